@@ -62,15 +62,15 @@ def closest_pairs(
     return best
 
 
-def first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The sorted row numbers left once each vector keeps only its first ``k`` copies.
+def first_copies(vectors: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """Those of the sorted ``rows`` that are among the first ``k`` copies of their vector.
 
     Later copies lose every tie against those, so they cannot be among anyone's ``k`` closest.
     """
     as_bytes = pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)]
+        pa.binary(vectors[0].nbytes), len(rows), [None, pa.py_buffer(vectors[rows])]
     )
-    return np.sort(_first_per_query(k, as_bytes.dictionary_encode().indices.to_numpy()))
+    return rows[np.sort(_first_per_query(k, as_bytes.dictionary_encode().indices.to_numpy()))]
 
 
 def _shortlists(

@@ -15,9 +15,13 @@ def digest(*columns: Column | str) -> Column:
 def fixed_point(value: Column, decimals: int) -> Column:
     """A number with exactly ``decimals`` decimals; exact halves go to the even digit.
 
-    Adding zero turns a negative zero into a plain one, so only negative numbers get a minus.
+    Adding zero turns a negative zero into a plain one, so only negative numbers get a minus. Java
+    takes the double nearest to half a unit (0.00005) for an exact half, so that is settled here.
     """
-    return F.call_function("format_number", value + 0.0, F.lit("0." + "0" * decimals))
+    half_unit = float(f"5e-{decimals + 1}")
+    settled = F.signum(value) * round(half_unit, decimals)
+    number = F.when(F.abs(value) == half_unit, settled).otherwise(value + 0.0)
+    return F.call_function("format_number", number, F.lit("0." + "0" * decimals))
 
 
 def check_template(template: str, fields: Iterable[str]) -> None:

@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import from_matrix
@@ -18,7 +18,8 @@ from citerate.runtime import spread
 N_REPEATS = 15
 
 _ROWS_PER_SHUFFLE = 4096
-_FIRST_SAMPLE_ROWS = 50_000
+_PILOT_ROWS = 10_000
+_MAX_SAMPLE_GROWTH = 100
 _EXACT_SUM = "decimal(38,20)"
 
 
@@ -44,16 +45,12 @@ def native_importance(nodes: DataFrame, inputs: ModelInputs) -> DataFrame:
         .join(children("right"), ["tree_id", "right_id"])
         .select("feature", score.alias("score"))
     )
-    own_scores = [F.when(F.col("feature") == name, F.col("score")) for name in inputs.features]
-    totals = splits.agg(
-        F.array(*map(F.count, own_scores)).alias("counts"),
-        F.array(*(F.coalesce(F.sum(own), F.lit(0.0)) for own in own_scores)).alias("sums"),
-        F.sum("score").alias("total"),
+    total = F.sum("raw").over(Window.partitionBy())
+    return (
+        _by_feature(splits, inputs)
+        .agg(F.count("score").alias("n_splits"), F.zeroifnull(F.sum("score")).alias("raw"))
+        .withColumn("native", F.zeroifnull(F.try_divide(100 * F.col("raw"), total)))
     )
-    share = F.coalesce(F.try_divide(100 * F.col("raw"), "total"), F.lit(0.0))
-    return totals.select(
-        "total", per_feature(inputs.features, n_splits=F.col("counts"), raw=F.col("sums"))
-    ).select("feature", "n_splits", "raw", share.alias("native"))
 
 
 def contribution_summary(explained: DataFrame, inputs: ModelInputs) -> DataFrame:
@@ -63,18 +60,17 @@ def contribution_summary(explained: DataFrame, inputs: ModelInputs) -> DataFrame
     all rows. ``loss_change`` is the rise in RMSE, over the labelled rows, when the contribution is
     taken out of the predictions.
     """
-    phi = [F.col("phi")[place] for place in range(len(inputs.features))]
-    error = F.col("prediction") - F.col(inputs.label)
-    losses = [F.sqrt(F.avg(rest * rest)) for rest in (error - own for own in phi)]
-    rmse = F.sqrt(F.avg(error * error))
-    measures = {
-        "shap": [F.avg(F.abs(own)) for own in phi],
-        "loss_change": [loss - rmse for loss in losses],
-        "min_shap": [F.min(own) for own in phi],
-        "max_shap": [F.max(own) for own in phi],
-    }
-    totals = explained.agg(*(F.array(*values).alias(name) for name, values in measures.items()))
-    return totals.select(per_feature(inputs.features, **{name: F.col(name) for name in measures}))
+    error, own = F.col("error"), F.col("own")
+    contributions = explained.select(
+        (F.col("prediction") - F.col(inputs.label)).alias("error"),
+        per_feature(inputs.features, own=F.col("phi")),
+    )
+    return _by_feature(contributions, inputs).agg(
+        F.avg(F.abs(own)).alias("shap"),
+        (_root_mean_square(error - own) - _root_mean_square(error)).alias("loss_change"),
+        F.min(own).alias("min_shap"),
+        F.max(own).alias("max_shap"),
+    )
 
 
 def sampled_shap_importance(
@@ -87,31 +83,37 @@ def sampled_shap_importance(
     contribution the model could make, so rare large ones are not missed.
     """
     inputs, n_rows = model.inputs, rows.count()
-    sizes = [F.abs(F.col("phi")[place]) for place in range(len(inputs.features))]
-    ceilings = np.array([_contribution_ceiling(model, name) for name in inputs.features])
-    surprise = math.log(4 * len(inputs.features) / risk)
-    share = _FIRST_SAMPLE_ROWS / max(n_rows, 1)
+    ceilings = {name: _contribution_ceiling(model, name) for name in inputs.features}
+    size = F.abs(F.col("own"))
+    share = _PILOT_ROWS / max(n_rows, 1)
     while True:
         sample = rows.where(random_fraction("shap", seed, inputs.row_id) < share)
-        n_sampled, means, variances = (
-            explain(sample.hint("rebalance"), model)
+        contributions = explain(spread(sample), model).select(
+            per_feature(inputs.features, own=F.col("phi"))
+        )
+        estimates = (
+            _by_feature(contributions, inputs)
             .agg(
-                F.count("*"),
-                F.array(*(F.avg(size.cast(_EXACT_SUM)).cast("double") for size in sizes)),
-                F.array(*map(F.var_samp, sizes)),
+                # Rounding hides the last digits, which depend on the order of summing.
+                F.avg(size).cast("float").cast("double").alias("shap"),
+                F.var_samp(size).alias("variance"),
+                F.count(size).alias("n_sampled"),
             )
-            .first()
+            .toArrow()
         )
         if share >= 1:
             break
-        noise = np.sqrt(2 * surprise * np.array(variances) / n_sampled)
-        margin = noise + 7 * surprise * ceilings / (3 * (n_sampled - 1))
-        if np.all(margin * (1 + tolerance) <= tolerance * np.array(means)):
+        risk /= 2
+        shortfall = max(
+            _rows_needed(row, ceilings[row["feature"]], tolerance, risk / len(ceilings))
+            / row["n_sampled"]
+            for row in estimates.to_pylist()
+        )
+        if shortfall <= 1:
             break
-        share *= 4
-    estimates = pa.table({"feature": list(inputs.features), "shap": pa.array(means, pa.float64())})
-    counts = {"n_rows": F.lit(n_rows).cast("bigint"), "n_sampled": F.lit(n_sampled).cast("bigint")}
-    return rows.sparkSession.createDataFrame(estimates).withColumns(counts)
+        share *= min(1.25 * shortfall, _MAX_SAMPLE_GROWTH)
+    result = rows.sparkSession.createDataFrame(estimates.drop_columns("variance"))
+    return result.withColumn("n_rows", F.lit(n_rows).cast("bigint"))
 
 
 def permutation_importance(
@@ -146,14 +148,34 @@ def permutation_importance(
         .select("feature", "base", F.posexplode("added").alias("repeat", "added"))
         .groupBy("feature", "repeat")
         .agg((1 - unexplained("base")).alias("base_r2"), unexplained("added").alias("drop"))
-        .groupBy("feature")
-        .agg(
-            F.first("base_r2").alias("base_r2"),
-            F.avg("drop").alias("permutation"),
-            F.stddev_pop("drop").alias("perm_std"),
-        )
     )
-    return inputs.feature_frame(rows.sparkSession).join(drops, "feature", "left")
+    return _by_feature(drops, inputs).agg(
+        F.max("base_r2").alias("base_r2"),
+        F.avg("drop").alias("permutation"),
+        F.stddev_pop("drop").alias("perm_std"),
+    )
+
+
+def _by_feature(rows: DataFrame, inputs: ModelInputs) -> GroupedData:
+    """Group by ``feature``; a row of nulls for each feature gives all of them a group."""
+    every_feature = inputs.feature_frame(rows.sparkSession)
+    return rows.unionByName(every_feature, allowMissingColumns=True).groupBy("feature")
+
+
+def _root_mean_square(value: Column) -> Column:
+    return F.sqrt(F.avg(value * value))
+
+
+def _rows_needed(estimate: dict, ceiling: float, tolerance: float, risk: float) -> float:
+    """The sample size n at which the bound, ``noise / √n + tail / n``, meets the tolerance."""
+    if ceiling == 0:
+        return 0.0
+    allowed = estimate["shap"] * tolerance / (1 + tolerance)
+    if allowed == 0:
+        return math.inf
+    surprise = math.log(4 / risk)
+    noise, tail = math.sqrt(2 * estimate["variance"] * surprise), 7 * ceiling * surprise / 3
+    return 1 + ((noise + math.sqrt(noise**2 + 4 * allowed * tail)) / (2 * allowed)) ** 2
 
 
 def _added_errors(

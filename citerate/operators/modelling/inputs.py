@@ -1,5 +1,6 @@
 """The roles of a table's columns in a regression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,7 +37,7 @@ class ModelInputs:
         return F.col(feature) if feature in self.categorical else F.lit(None).cast("string")
 
 
-def per_feature(features: tuple[str, ...] | list[str], **arrays: Column) -> Column:
+def per_feature(features: Sequence[str], **arrays: Column) -> Column:
     """A generator that turns arrays in feature order into one row per ``feature``."""
     names = F.lit(list(features)).cast("array<string>").alias("feature")
     return F.inline(F.arrays_zip(names, *(array.alias(name) for name, array in arrays.items())))

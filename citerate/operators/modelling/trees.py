@@ -34,7 +34,7 @@ class Split(NamedTuple):
 Router = Callable[[Split], np.ndarray]
 
 
-@dataclass(slots=True)
+@dataclass
 class Node:
     value: float = 0.0
     cover: int = 0

@@ -31,6 +31,7 @@ def approximate_neighbours(
     candidates: DataFrame,
     cells: Cells,
     n_probe: int | None = None,
+    payload: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``join`` within each query's nearest cells; candidates carry their ``cell_id``.
 
@@ -38,9 +39,10 @@ def approximate_neighbours(
     are probed, and as none is empty every query gets its full number of hits.
     """
     if not cells:
-        return join.exact(queries, candidates)
+        return join.exact(queries, candidates, payload)
     n_probe = n_probe or choose_probe_count(join, queries, candidates, cells)
-    return join.in_cells(materialize(cells.probe(queries, max(n_probe, join.k))), candidates)
+    probing = materialize(cells.probe(queries, max(n_probe, join.k)))
+    return join.in_cells(probing, candidates, payload)
 
 
 def choose_probe_count(
@@ -59,7 +61,7 @@ def choose_probe_count(
     trial = queries.where(random_fraction("trial", SEED, *join.query_id) * stride < copies).select(
         *join.query_id, "embedding", F.greatest(copies, F.lit(stride)).alias("weight")
     )
-    with_cell = replace(join, candidate_id=[*join.candidate_id, "cell_id"], payload=())
+    with_cell = replace(join, candidate_id=[*join.candidate_id, "cell_id"])
     hits = with_cell.exact(trial, candidates).join(trial, list(join.query_id))
     table = hits.select("embedding", "cell_id", "weight").toArrow()
     norms = np.square(cells.centroids).sum(axis=1)

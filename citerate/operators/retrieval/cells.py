@@ -74,16 +74,22 @@ class Cells:
         return nearest_cells.asNondeterministic()("embedding")
 
 
+def group_into_cells(rows: DataFrame, n_cells: int | None = None) -> tuple[Cells, DataFrame]:
+    """Train cells on rows with a sound ``embedding``, and add each row's ``cell_id``."""
+    rows = materialize(rows.hint("rebalance"))
+    cells = train_cells(rows.select("embedding"), n_cells)
+    return cells, cells.assign(rows)
+
+
 def train_cells(
     vectors: DataFrame, n_cells: int | None = None, tolerance: float = 0.01, seed: int = SEED
 ) -> Cells:
-    """Cluster an ``embedding`` column of sound vectors.
+    """Cluster an ``embedding`` column of sound vectors, which is read once per pass.
 
     There are ``n_cells`` cells, by default the square root of the row count, but no more than
     there are distinct vectors. Training ends when moving every centroid to the mean of its cell
     would lower the total cost by at most ``tolerance``.
     """
-    vectors = materialize(vectors.select("embedding").hint("rebalance"))
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if n_vectors == 0:
         return Cells(np.empty((0, 0)), np.empty(0, np.int64), np.empty(0))

@@ -26,7 +26,7 @@ CHAT_TEMPLATE = "History:\n{history}\n\nContext:\n{context}\n\nQuestion: {questi
 # What a user types, in any case, to end a conversation.
 EXIT_WORDS = ("exit", "quit")
 
-_MESSAGES_PER_TASK = 256
+_STRETCH_BITS = 8
 _ANSWERS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -104,30 +104,28 @@ def until_exit(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_history(messages: DataFrame) -> DataFrame:
-    """Add ``history``, the role and text of all the earlier messages of the conversation.
+def with_history(messages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """To all messages, or the ``chosen`` ones, add ``history``: every earlier role and text.
 
-    Histories grow with the square of a conversation's length, so each stretch of its messages
-    takes a copy of the transcript up to its end and is expanded in a task of its own.
+    Histories grow with the square of a conversation's length, so they are made after the last
+    shuffle: each stretch of turns gets one copy of the transcript, and is expanded on its own.
     """
-    transcripts = messages.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("log")
+    log = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("said"))))
+    transcripts = (
+        messages.groupBy("conv_id")
+        .agg(log.alias("log"))
+        .select("conv_id", F.col("log.turn").alias("turns"), "log.said")
     )
-    starts = F.sequence(F.lit(0), F.size("log") - 1, F.lit(_MESSAGES_PER_TASK))
-    stretches = transcripts.withColumn("start", F.explode(starts)).select(
-        "conv_id",
-        "start",
-        F.slice("log", F.col("start") + 1, _MESSAGES_PER_TASK).alias("own"),
-        F.transform(
-            F.slice("log", 1, F.col("start") + _MESSAGES_PER_TASK),
-            lambda message: message.dropFields("turn"),
-        ).alias("said"),
+    stretches = (
+        (messages if chosen is None else chosen)
+        .groupBy("conv_id", F.shiftright("turn", _STRETCH_BITS))
+        .agg(F.collect_list(F.struct("*")).alias("own"))
     )
-    history = F.slice("said", 1, F.col("start") + F.col("place"))
+    history = F.slice("said", 1, F.array_position("turns", F.col("message.turn")) - 1)
     return (
-        spread(stretches)
-        .select("conv_id", "start", "said", F.posexplode("own").alias("place", "message"))
-        .select("conv_id", "message.*", history.alias("history"))
+        spread(stretches.join(transcripts, "conv_id", "left"))
+        .select("turns", "said", F.explode("own").alias("message"))
+        .select("message.*", history.alias("history"))
     )
 
 
@@ -155,13 +153,8 @@ def logged_prompts(
         context=F.col("context"),
         question=F.col("text"),
     )
-    contexts = with_context(messages.where(is_question()), retriever).select(*MESSAGE_ID, "context")
-    return (
-        with_history(messages)
-        .where(is_question())
-        .join(contexts, list(MESSAGE_ID))
-        .select(*MESSAGE_ID, prompt.alias("prompt"))
-    )
+    questions = with_context(messages.where(is_question()), retriever)
+    return with_history(messages, questions).select(*MESSAGE_ID, prompt.alias("prompt"))
 
 
 def answer_conversations(

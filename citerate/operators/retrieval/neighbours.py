@@ -35,16 +35,15 @@ class NeighbourJoin:
     """Finds the ``k`` nearest candidates of every query. Both sides hold a finite ``embedding``.
 
     ``query_id`` and ``candidate_id`` name the columns that identify a row; ties go to the lower
-    ``candidate_id``, nulls last. ``payload`` names further candidate columns, which are fetched
-    for the winners only. With ``decimals``, scores are rounded before they are ranked. Results
-    hold all of these columns, a ``rank`` from 1 and the ``score``. Both sides are read more than
-    once, so those that are costly to compute should be stored first.
+    ``candidate_id``, nulls last. With ``decimals``, scores are rounded before they are ranked.
+    Results hold both ids, a ``rank`` from 1, the ``score`` and the columns of ``payload``, a table
+    by ``candidate_id`` that is fetched for the winners only. Either side may be read twice, so one
+    that is costly to compute should be stored first.
     """
 
     k: int
     query_id: Sequence[str]
     candidate_id: Sequence[str]
-    payload: Sequence[str] = ()
     decimals: int | None = None
     broadcast_bytes: int = BROADCAST_BYTES
 
@@ -52,17 +51,26 @@ class NeighbourJoin:
         if self.k < 1:
             raise ValueError(f"the number of neighbours must be at least 1, not {self.k}")
 
-    def exact(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def exact(
+        self, queries: DataFrame, candidates: DataFrame, payload: DataFrame | None = None
+    ) -> DataFrame:
         """Search all the candidates that have the width of the query."""
         width = F.size("embedding")
-        return self._within_groups(queries, F.array(width), candidates, width)
+        return self._within_groups(queries, F.array(width), candidates, width, payload)
 
-    def in_cells(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def in_cells(
+        self, queries: DataFrame, candidates: DataFrame, payload: DataFrame | None = None
+    ) -> DataFrame:
         """Search the candidates whose ``cell_id`` is among the query's ``probes``."""
-        return self._within_groups(queries, F.col("probes"), candidates, F.col("cell_id"))
+        return self._within_groups(queries, F.col("probes"), candidates, F.col("cell_id"), payload)
 
     def _within_groups(
-        self, queries: DataFrame, wanted: Column, candidates: DataFrame, group: Column
+        self,
+        queries: DataFrame,
+        wanted: Column,
+        candidates: DataFrame,
+        group: Column,
+        payload: DataFrame | None,
     ) -> DataFrame:
         left = queries.select(*self.query_id, "embedding", wanted.alias(_GROUP))
         right = candidates.select(*self.candidate_id, "embedding", group.alias(_GROUP))
@@ -79,11 +87,16 @@ class NeighbourJoin:
             search(left, right)
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= self.k)
+            .select(*self.query_id, "rank", *self.candidate_id, "score")
         )
-        if self.payload:
-            few = n_queries * self.k <= _MAX_BROADCAST_HITS
-            hits = self._with_payload(F.broadcast(hits) if few else hits, candidates)
-        return hits.select(*self.query_id, "rank", *self.candidate_id, "score", *self.payload)
+        if payload is None:
+            return hits
+        identity = F.struct(*self.candidate_id).alias("_identity")
+        winners = hits.select("*", identity)
+        if n_queries * self.k <= _MAX_BROADCAST_HITS:
+            winners = F.broadcast(winners)
+        details = payload.select("*", identity).drop(*self.candidate_id)
+        return winners.join(details, "_identity").drop("_identity")
 
     def _by_broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         table = queries.toArrow().combine_chunks()
@@ -131,11 +144,15 @@ class NeighbourJoin:
         self, queries: pa.Table, candidates: pa.Table, askers: dict[int, np.ndarray]
     ) -> pa.Table:
         """The best pairs of two blocks; ``askers`` lists the query rows that want each group."""
-        candidates = candidates.sort_by([(name, "ascending") for name in self.candidate_id])
-        vectors = to_matrix(candidates["embedding"])
-        useful = first_copies(vectors, self.k) if len(vectors) else np.arange(0)
-        members = _rows_by_group(candidates[_GROUP].to_numpy()[useful], useful)
-        blocks = [(askers[group], rows) for group, rows in members.items() if group in askers]
+        by_id = pc.sort_indices(candidates, [(name, "ascending") for name in self.candidate_id])
+        vectors = to_matrix(candidates["embedding"])[by_id.to_numpy()]
+        candidates = candidates.drop_columns("embedding").take(by_id)
+        members = _rows_by_group(candidates[_GROUP].to_numpy(), np.arange(len(vectors)))
+        blocks = [
+            (askers[group], first_copies(vectors, rows, self.k))
+            for group, rows in members.items()
+            if group in askers
+        ]
         pairs = closest_pairs(
             to_matrix(queries["embedding"]), vectors, self.k, blocks, self.decimals
         )
@@ -150,12 +167,6 @@ class NeighbourJoin:
         ids += [candidates.schema[name] for name in self.candidate_id]
         return StructType([*ids, StructField("score", DoubleType())]).toNullable()
 
-    def _with_payload(self, hits: DataFrame, candidates: DataFrame) -> DataFrame:
-        identity = F.struct(*self.candidate_id).alias("_identity")
-        return candidates.select(identity, *self.payload).join(
-            hits.select("*", identity), "_identity"
-        )
-
 
 def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per group, the number of blocks on each side: enough to fit memory and to use every core."""

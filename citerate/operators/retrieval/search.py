@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.hits import distinct_sources
-from citerate.functions.vectors import is_sound
+from citerate.functions.vectors import is_searchable, is_sound
 from citerate.operators.repeats import VALUE_KEY, once_per_value
 from citerate.operators.retrieval.approximate import approximate_neighbours
 from citerate.operators.retrieval.cells import Cells
@@ -18,23 +18,25 @@ from citerate.runtime import materialize
 # Together these identify an index row, and their order settles ties between equal scores.
 PASSAGE_ORDER = ("passage_id", "source", "page", "chunk_no", "chunk_id")
 
-_PAYLOAD = ("title", "text")
-
 
 @dataclass(frozen=True)
 class Retriever:
-    """Finds the ``top_k`` nearest of the searchable index rows ``passages``.
+    """Finds the ``top_k`` nearest rows of an ``index`` among those that fit the encoder.
 
-    The search is exact unless ``cells`` are given, in which case the passages carry their
-    ``cell_id``. Equal texts or vectors are searched once.
+    The search is exact unless ``cells`` are given, in which case the rows carry their ``cell_id``.
+    Equal texts or vectors are searched once.
     """
 
-    passages: DataFrame
+    index: DataFrame
     encoder: Encoder
     top_k: int = 3
     cells: Cells | None = None
     n_probe: int | None = None
 
+    @property
+    def passages(self) -> DataFrame:
+        return self.index.where(is_searchable(self.encoder.name, self.encoder.width))
+
     def with_hits(
         self,
         rows: DataFrame,
@@ -50,7 +52,7 @@ class Retriever:
 
         def search(texts: DataFrame) -> DataFrame:
             embedded = materialize(self.encoder.embed(texts, text))
-            found = self.hit_lists(embedded.where(F.col("embedding").isNotNull()), VALUE_KEY)
+            found = self._hit_lists(embedded.where(F.col("embedding").isNotNull()))
             with_hits = embedded.drop("embedding").join(found, VALUE_KEY, "left")
             return then(with_hits.withColumn("hits", F.coalesce("hits", F.array())))
 
@@ -65,25 +67,24 @@ class Retriever:
 
         def search(vectors: DataFrame) -> DataFrame:
             vectors = materialize(vectors)
-            return vectors.join(self._neighbours(vectors, VALUE_KEY, payload=()), VALUE_KEY)
+            return vectors.join(self._neighbours(vectors), VALUE_KEY)
 
         sound = queries.where(is_sound(F.col("embedding"), self.encoder.width))
         return once_per_value(sound, "embedding", [row_id], search).drop("embedding")
 
-    def hit_lists(self, queries: DataFrame, key: str) -> DataFrame:
-        """The array of ``hits`` for each ``key`` of already embedded queries."""
-        hit = F.struct("rank", "score", *PASSAGE_ORDER, *_PAYLOAD)
-        return (
-            self._neighbours(queries, key, _PAYLOAD)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-        )
+    def _hit_lists(self, queries: DataFrame) -> DataFrame:
+        # Texts come from the unfiltered index, so that this second scan reads no vectors.
+        texts = self.index.select(*PASSAGE_ORDER, "title", "text")
+        hits = F.sort_array(F.collect_list(F.struct("rank", "score", *texts.columns)))
+        return self._neighbours(queries, texts).groupBy(VALUE_KEY).agg(hits.alias("hits"))
 
-    def _neighbours(self, queries: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
-        join = NeighbourJoin(self.top_k, [key], PASSAGE_ORDER, payload)
+    def _neighbours(self, queries: DataFrame, payload: DataFrame | None = None) -> DataFrame:
+        join = NeighbourJoin(self.top_k, [VALUE_KEY], PASSAGE_ORDER)
         if self.cells is None:
-            return join.exact(queries, self.passages)
-        return approximate_neighbours(join, queries, self.passages, self.cells, self.n_probe)
+            return join.exact(queries, self.passages, payload)
+        return approximate_neighbours(
+            join, queries, self.passages, self.cells, self.n_probe, payload
+        )
 
 
 def distinct_questions(questions: DataFrame) -> DataFrame:

@@ -60,9 +60,15 @@ def apply_recalibration(
     untouched = contracts.withColumns({"old_ptf": F.col("prime_ptf"), "repriced": F.lit(False)})
     if not table.commits():
         table.replace(untouched)
-    wanted = recalibration.reprice(untouched, bands, target)
-    wanted = wanted.withColumn("prime_ptf", F.col("new_ptf")).select(*untouched.columns)
-    table.upsert(wanted.subtract(table.latest(_CONTRACT_KEY, untouched.schema)), _CONTRACT_KEY)
+    stored = table.latest(_CONTRACT_KEY, untouched.schema)
+    merged = stored.where("repriced").select(*_CONTRACT_KEY, F.col("prime_ptf").alias("merged_ptf"))
+    changes = (
+        recalibration.reprice(untouched, bands, target)
+        .join(merged, _CONTRACT_KEY, "left")
+        .where(~F.when(F.col("repriced"), F.col("new_ptf")).eqNullSafe(F.col("merged_ptf")))
+        .withColumn("prime_ptf", F.col("new_ptf"))
+    )
+    table.upsert(changes.select(*untouched.columns), _CONTRACT_KEY)
     return table.latest(_CONTRACT_KEY, untouched.schema)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.operators.retrieval.cells import Cells, train_cells
+from citerate.operators.retrieval.cells import Cells, group_into_cells
 from citerate.operators.retrieval.chunking import Splitter, split_pages
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.operators.retrieval.search import Retriever, distinct_questions
@@ -20,8 +20,8 @@ _CENTROIDS_SCHEMA = """cell_id int, centroid array<double>, n_passages bigint, c
 
 def open_retriever(spark: SparkSession, settings: Settings) -> Retriever:
     """An exact search over the stored vectors that fit the configured encoder and width."""
-    passages = VectorIndex(spark, settings.index_location).searchable(settings.encoder)
-    return Retriever(passages, settings.encoder, settings.top_k)
+    index = VectorIndex(spark, settings.index_location)
+    return Retriever(index.rows(), settings.encoder, settings.top_k)
 
 
 def search_index(questions: DataFrame, settings: Settings) -> DataFrame:
@@ -37,8 +37,8 @@ def build_approximate_index(
     Files are sorted by cell, so a search that probes few cells skips the rest unread.
     """
     passages = VectorIndex(spark, settings.index_location).searchable(settings.encoder)
-    cells = train_cells(passages, n_cells)
-    by_cell = cells.assign(passages).hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
+    cells, in_cells = group_into_cells(passages, n_cells)
+    by_cell = in_cells.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
     centroids = cells.to_frame(spark).withColumn("encoder", F.lit(settings.encoder.name))
     table = StoredTable(spark, output)
     table.write({ROWS: by_cell, _CENTROIDS: centroids}, replace=True)

@@ -66,13 +66,13 @@ class HostedModel(LanguageModel):
     """A model behind a ``/chat/completions`` HTTP endpoint.
 
     The key is read from the environment variable ``key_variable`` wherever a call is made, so it
-    never enters a query plan, a column or a serialised task. Throttled calls, server errors and
-    lost connections are tried again after growing pauses.
+    never enters a query plan, a column or a serialised task; None is for endpoints without keys.
+    Throttled calls, server errors and lost connections are tried again after growing pauses.
     """
 
     name: str
     base_url: str
-    key_variable: str = "CITERATE_API_KEY"
+    key_variable: str | None = "CITERATE_API_KEY"
     concurrency: int = 4
     timeout_seconds: float = 60.0
     retries: int = 4
@@ -80,16 +80,13 @@ class HostedModel(LanguageModel):
     open_url: Callable = urllib.request.urlopen
 
     def check(self) -> None:
-        if not os.environ.get(self.key_variable):
+        if self.key_variable and not os.environ.get(self.key_variable):
             raise ValueError(f"the model {self.name} needs its key in {self.key_variable}")
 
     def connect(self, temperature: float) -> Complete:
         self.check()
         url = f"{self.base_url.rstrip('/')}/chat/completions"
-        headers = {
-            "Authorization": f"Bearer {os.environ[self.key_variable].strip()}",
-            "Content-Type": "application/json",
-        }
+        headers = {"Content-Type": "application/json"}
 
         def complete(prompt: str) -> str:
             body = {
@@ -98,6 +95,9 @@ class HostedModel(LanguageModel):
                 "messages": [{"role": "user", "content": prompt}],
             }
             request = urllib.request.Request(url, json.dumps(body).encode(), headers)
+            if self.key_variable:
+                key = os.environ[self.key_variable].strip()
+                request.add_unredirected_header("Authorization", f"Bearer {key}")
             return self._send_with_retries(request)["choices"][0]["message"]["content"] or ""
 
         return complete

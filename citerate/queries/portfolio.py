@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from citerate.operators import sampling
 from citerate.operators.pricing import features, rating
-from citerate.plans.portfolio import load_contracts
+from citerate.plans.portfolio import QUARANTINE, load_contracts
 from citerate.queries.workspace import Workspace
+from citerate.sources.stored import StoredTable
 from citerate.sources.tables import require_schema
 
 
@@ -16,6 +17,13 @@ def load_contracts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_contracts(spark, space.table("contract_lines"), space.output("contracts"))
 
 
+def rejected_contract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading a CSV export sets aside, each with its file name and the reason."""
+    space = Workspace(spark, data_dir)
+    load_contracts(spark, space.table("contract_lines"), space.output("contracts"))
+    return StoredTable(spark, space.output("contracts")).read(part=QUARANTINE)
+
+
 def profile_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the table's columns, and give its size, its mean price ratio and eight rows."""
     contracts = spark.read.parquet(Workspace(spark, data_dir).location("motor_contracts"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citerate.functions.vectors import is_finite, is_sound
 from citerate.operators.retrieval.approximate import recall_report
-from citerate.operators.retrieval.cells import train_cells
+from citerate.operators.retrieval.cells import group_into_cells
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.operators.retrieval.search import PASSAGE_ORDER, Retriever, distinct_questions
 from citerate.plans import search
@@ -97,6 +97,6 @@ def standing_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cell_retriever(space: Workspace) -> Retriever:
     exact = space.retriever(top_k=_VECTOR_NEIGHBOURS)
-    cells = train_cells(exact.passages)
-    in_cells = materialize(cells.assign(exact.passages.select(*PASSAGE_ORDER, "embedding")))
-    return replace(exact, passages=in_cells, cells=cells)
+    vectors = exact.passages.select(*PASSAGE_ORDER, "encoder", "embedding")
+    cells, in_cells = group_into_cells(vectors)
+    return replace(exact, index=materialize(in_cells), cells=cells)

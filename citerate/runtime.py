@@ -5,10 +5,12 @@ import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,20 @@ from citerate.sources.filesystem import SharedPath
 BROADCAST_BYTES = 128 * 2**20
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _BYTES_PER_FIELD = 16
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def get_session(name: str = "citerate", options: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session whose workers can import this package."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = SparkSession.builder.appName(name).config(map=defaults | (options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | (options or {}))
+    spark = builder.getOrCreate()
     ship_package(spark)
     return spark
 
@@ -79,6 +87,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
+def run_together(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent actions side by side, as none fills the cluster, and give their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def collect_at_most(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All the rows as an Arrow table, or None if there are more than ``max_rows``."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -1,14 +1,31 @@
 """The one set of settings that indexing, searching, answering and chat share."""
 
+import tomllib
 from dataclasses import dataclass
 
 from citerate.operators.retrieval.answers import QUESTION_TEMPLATE, TEMPERATURE
 from citerate.operators.retrieval.chunking import Splitter
 from citerate.operators.retrieval.conversations import CHAT_TEMPLATE
-from citerate.plugins.encoders import Encoder
-from citerate.plugins.extractors import Extractor, form_feed_extractor
-from citerate.plugins.language_models import LanguageModel
-from citerate.sources.folders import DocumentSource, FileFilter
+from citerate.plugins.encoders import (
+    Encoder,
+    HashingEncoder,
+    OnnxSentenceEncoder,
+    WordVectorEncoder,
+)
+from citerate.plugins.extractors import Extractor, form_feed_extractor, pdf_extractor
+from citerate.plugins.language_models import DigestModel, HostedModel, LanguageModel
+from citerate.sources.folders import DocumentSource, FileFilter, Folder
+
+_PLUGINS = {
+    "encoder": {
+        "hashing": HashingEncoder,
+        "word_vectors": WordVectorEncoder,
+        "onnx": OnnxSentenceEncoder,
+    },
+    "model": {"digest": DigestModel, "hosted": HostedModel},
+    "extractor": {"text": lambda: form_feed_extractor, "pdf": pdf_extractor},
+}
+_SECTIONS = {"folder": Folder, "file_filter": FileFilter, "splitter": Splitter}
 
 
 @dataclass(frozen=True)
@@ -34,6 +51,20 @@ class Settings:
     def __post_init__(self) -> None:
         self.require("index_location", "encoder", "top_k", "temperature")
 
+    @classmethod
+    def from_file(cls, path: str) -> "Settings":
+        """Read TOML whose keys are these fields. A plug-in's section names it by its ``kind``."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        for name in values.keys() & _SECTIONS:
+            values[name] = _SECTIONS[name](**values[name])
+        for name in values.keys() & _PLUGINS:
+            kind = values[name].pop("kind", None) if isinstance(values[name], dict) else None
+            if kind not in _PLUGINS[name]:
+                raise ValueError(f"[{name}] needs a kind, one of {', '.join(_PLUGINS[name])}")
+            values[name] = _PLUGINS[name][kind](**values[name])
+        return cls(**values)
+
     def require(self, *names: str) -> None:
         """Fail if one of these settings is missing."""
         missing = [name for name in names if getattr(self, name) in (None, "")]

@@ -59,27 +59,26 @@ class StoredTable:
         self, schema: StructType | str | None = None, part: str = ROWS, with_commit: bool = False
     ) -> DataFrame:
         """The current rows of a part, optionally with the name of the commit that wrote each."""
-        base = f"{self.location}/{part}"
-        folders = [f"{base}/{COMMIT}={commit.name}" for commit in self.commits()]
-        if not folders:
-            raise FileNotFoundError(f"nothing has been stored at {self.location}")
-        reader = self.spark.read.option("basePath", base)
-        rows = (reader.schema(schema) if schema else reader).parquet(*folders)
+        rows = self._read(self.commits(), schema, part)
         return rows if with_commit else rows.drop(COMMIT)
 
     def latest(
         self, key: Sequence[str], schema: StructType | str | None = None, part: str = ROWS
     ) -> DataFrame:
-        """The row last written for each key, which is how upserted tables are read."""
-        if len(self.commits()) == 1:
-            return self.read(schema, part)
-        newest_first = Window.partitionBy(*key).orderBy(F.desc(COMMIT))
-        return (
-            self.read(schema, part, with_commit=True)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_age", COMMIT)
-        )
+        """The row last written for each key, which is how upserted tables are read.
+
+        The first write is usually by far the largest, so it is only filtered, not ranked.
+        """
+        commits = self.commits()
+        first = self._read(commits[:1], schema, part).drop(COMMIT)
+        if len(commits) == 1:
+            return first
+        later = self._read(commits[1:], first.schema, part)
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT)))
+        newest = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", COMMIT)
+        rewritten = later.select(F.struct(*key).alias("_key"))
+        untouched = first.join(rewritten, F.struct(*key) == F.col("_key"), "left_anti")
+        return untouched.unionByName(newest)
 
     def write(
         self, parts: Mapping[str, DataFrame], *, replace: bool = False, label: str = "job"
@@ -113,11 +112,25 @@ class StoredTable:
         if len(self.commits()) > _MAX_UPSERT_COMMITS:
             self.replace(self.latest(key, rows.schema))
 
+    def _read(self, commits: list[Commit], schema: StructType | str | None, part: str) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored at {self.location}")
+        base = f"{self.location}/{part}"
+        reader = self.spark.read.option("basePath", base)
+        folders = (f"{base}/{COMMIT}={commit.name}" for commit in commits)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
     def _history(self) -> list[Commit]:
         names = SharedPath(self.spark, self._markers).names()
         return [Commit(*name.split("_", 3)) for name in names]
 
 
+def read_any(spark: SparkSession, location: str) -> DataFrame:
+    """Read plain Parquet, or a table that a job has stored."""
+    table = StoredTable(spark, location)
+    return spark.read.parquet(location) if table.holds_other_files() else table.read()
+
+
 def write_report(rows: DataFrame, location: str, *order: Column | str) -> DataFrame:
     """Store a table of a few rows as one sorted file, and return it as stored."""
     ordered = rows.repartition(1).sortWithinPartitions(*order)
