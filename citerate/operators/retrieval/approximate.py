@@ -9,6 +9,7 @@ from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,11 +103,11 @@ def recall_report(
         .agg(*(F.count_if(is_right & (F.col("tier") <= n)).alias(f"right_{n}") for n in counts))
         .agg(*(F.sum(F.least(f"right_{n}", "n_exact")) / F.sum("n_exact") for n in counts))
     )
-    sizes = F.broadcast(cells.to_frame(spark).select("cell_id", "n_passages"))
+    sizes = pa.table({"cell_id": np.arange(len(cells)), "n_passages": cells.sizes})
     n_pairs = float(n_queries) * float(cells.sizes.sum())
     shares = (
         tiers.select("tier", F.explode("probes").alias("cell_id"))
-        .join(sizes, "cell_id")
+        .join(F.broadcast(spark.createDataFrame(sizes)), "cell_id")
         .agg(*(F.sum(F.when(F.col("tier") <= n, F.col("n_passages"))) / n_pairs for n in counts))
     )
     return (

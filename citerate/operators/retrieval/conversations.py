@@ -104,29 +104,9 @@ def until_exit(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_history(messages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """To all messages, or the ``chosen`` ones, add ``history``: every earlier role and text.
-
-    Histories grow with the square of a conversation's length, so they are made after the last
-    shuffle: each stretch of turns gets one copy of the transcript, and is expanded on its own.
-    """
-    log = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "text").alias("said"))))
-    transcripts = (
-        messages.groupBy("conv_id")
-        .agg(log.alias("log"))
-        .select("conv_id", F.col("log.turn").alias("turns"), "log.said")
-    )
-    stretches = (
-        (messages if chosen is None else chosen)
-        .groupBy("conv_id", F.shiftright("turn", _STRETCH_BITS))
-        .agg(F.collect_list(F.struct("*")).alias("own"))
-    )
-    history = F.slice("said", 1, F.array_position("turns", F.col("message.turn")) - 1)
-    return (
-        spread(stretches.join(transcripts, "conv_id", "left"))
-        .select("turns", "said", F.explode("own").alias("message"))
-        .select("message.*", history.alias("history"))
-    )
+def with_history(messages: DataFrame) -> DataFrame:
+    """Add ``history``, the role and text of all the earlier messages of the conversation."""
+    return _with_earlier(messages, messages, F.struct("role", "text"))
 
 
 def with_context(questions: DataFrame, retriever: Retriever) -> DataFrame:
@@ -143,18 +123,15 @@ def logged_prompts(
     messages: DataFrame, retriever: Retriever, template: str = CHAT_TEMPLATE
 ) -> DataFrame:
     """The ``prompt`` of every logged question, from the logged history and a fresh context."""
-
-    def line(message: Column) -> Column:
-        return F.concat(message["role"], F.lit(": "), F.coalesce(message["text"], F.lit("")))
-
+    line = F.concat("role", F.lit(": "), F.coalesce("text", F.lit("")))
     prompt = fill_template(
         template,
-        history=F.array_join(F.transform("history", line), "\n"),
+        history=F.array_join("history", "\n"),
         context=F.col("context"),
         question=F.col("text"),
     )
     questions = with_context(messages.where(is_question()), retriever)
-    return with_history(messages, questions).select(*MESSAGE_ID, prompt.alias("prompt"))
+    return _with_earlier(questions, messages, line).select(*MESSAGE_ID, prompt.alias("prompt"))
 
 
 def answer_conversations(
@@ -189,6 +166,28 @@ def answer_waiting(
     return _answer_in_order(script, assistant)
 
 
+def _with_earlier(chosen: DataFrame, messages: DataFrame, entry: Column) -> DataFrame:
+    """To the ``chosen`` messages, add a ``history`` with an ``entry`` for each earlier message.
+
+    Histories grow with the square of a conversation's length, so they are made after the last
+    shuffle: each stretch of turns gets one copy of the transcript, and is expanded on its own.
+    """
+    log = F.sort_array(F.collect_list(F.struct("turn", entry.alias("said"))))
+    transcripts = (
+        messages.groupBy("conv_id")
+        .agg(log.alias("log"))
+        .select("conv_id", F.col("log.turn").alias("turns"), "log.said")
+    )
+    stretch = F.shiftright("turn", _STRETCH_BITS)
+    stretches = chosen.groupBy("conv_id", stretch).agg(F.collect_list(F.struct("*")).alias("own"))
+    history = F.slice("said", 1, F.array_position("turns", F.col("message.turn")) - 1)
+    return (
+        spread(stretches.join(transcripts, "conv_id", "left"))
+        .select("turns", "said", F.explode("own").alias("message"))
+        .select("message.*", history.alias("history"))
+    )
+
+
 def _with_conversation_facts(messages: DataFrame, facts: DataFrame) -> DataFrame:
     """Join one row per conversation, stored first so that Spark can split a long conversation."""
     return messages.join(materialize(facts), "conv_id", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citerate.operators.pricing import recalibration
 from citerate.operators.pricing.bands import TARGET, Bands, band_totals
-from citerate.runtime import materialize
+from citerate.runtime import materialize, on_all_cores
 from citerate.sources import contract_csv
 from citerate.sources.stored import ROWS, StoredTable, write_report
 from citerate.sources.tables import require_schema
@@ -21,7 +21,8 @@ def load_contracts(spark: SparkSession, export: DataFrame | str, output: str) ->
     Bad lines go to the table's ``quarantine`` part with their file name, line id and reason.
     """
     lines = contract_csv.read_csv_lines(spark, export) if isinstance(export, str) else export
-    parsed = materialize(contract_csv.parse_lines(require_schema(lines, "contract_lines")))
+    lines = on_all_cores(require_schema(lines, "contract_lines"))
+    parsed = materialize(contract_csv.parse_lines(lines))
     contracts, table = contract_csv.latest_contracts(parsed), StoredTable(spark, output)
     table.write({ROWS: contracts, QUARANTINE: contract_csv.rejected_lines(parsed)}, replace=True)
     return table.read(contracts.schema)

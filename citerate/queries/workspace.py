@@ -11,7 +11,7 @@ from citerate.operators.retrieval.search import Retriever
 from citerate.plans.search import open_retriever
 from citerate.plugins.encoders import WordVectorEncoder
 from citerate.plugins.language_models import DigestModel
-from citerate.runtime import scratch_folder, ship_package
+from citerate.runtime import on_all_cores, scratch_folder, ship_package
 from citerate.settings import Settings
 from citerate.sources.folders import PackedFolder
 from citerate.sources.tables import read_table
@@ -63,7 +63,7 @@ class Workspace:
 
     def explained(self) -> DataFrame:
         """Every contract's features with the imported model's prediction and contributions."""
-        return explain(self.features(), self.model)
+        return explain(on_all_cores(self.features()), self.model)
 
     @cached_property
     def encoder(self) -> WordVectorEncoder:

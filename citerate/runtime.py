@@ -8,13 +8,14 @@ import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.sources.filesystem import SharedPath
+from citerate.sources.filesystem import SharedPath, count_input_files
 
 BROADCAST_BYTES = 128 * 2**20
 
@@ -26,6 +27,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _BYTES_PER_FIELD = 16
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -87,6 +89,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows whose files are too few and too small to be split over all cores."""
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if not 0 < count_input_files(rows) < n_cores:
+        return rows
+    n_bytes = sum(SharedPath(spark, unquote(uri)).size() for uri in rows.inputFiles())
+    return spread(rows) if n_bytes < n_cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions side by side, as none fills the cluster, and give their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -17,6 +17,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def size(self) -> int:
+        return self._filesystem.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():
@@ -34,3 +37,8 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())

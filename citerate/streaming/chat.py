@@ -6,12 +6,13 @@ that table, puts each conversation in order and answers it. The second drops rep
 it does no harm if the first stages a batch twice after a stop.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import astuple, replace
+from dataclasses import astuple
 from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,8 +30,8 @@ from citerate.plans.answering import open_assistant
 from citerate.plans.search import open_retriever
 from citerate.plugins.language_models import Complete
 from citerate.settings import Settings
-from citerate.sources.filesystem import SharedPath
-from citerate.streaming.feeds import Run
+from citerate.sources.filesystem import SharedPath, count_input_files
+from citerate.streaming.feeds import Run, read_feed
 
 ANSWERS_SCHEMA = "conv_id bigint, turn bigint, n_earlier int, answer string, error string"
 
@@ -47,17 +48,20 @@ def run_chat(
 
     Without an interval, they run one after the other and have finished when this returns.
     """
-    assistant, staging = open_assistant(settings), f"{run.checkpoint}/staged"
-    retrieving = replace(run, checkpoint=f"{run.checkpoint}/retrieving")
-    conversing = replace(run, checkpoint=f"{run.checkpoint}/conversing")
-    SharedPath(messages.sparkSession, staging).make_folder()
-    first = _start_retrieving(messages, settings, staging, retrieving)
+    spark, assistant = messages.sparkSession, open_assistant(settings)
+    staging, files_per_batch = f"{run.checkpoint}/staged", None
+    SharedPath(spark, staging).make_folder()
+    retrieving = _start_retrieving(messages, settings, staging, run.part("retrieving"))
     if not run.interval:
-        first.awaitTermination()
-    second = _start_conversing(messages.sparkSession, staging, assistant, output, conversing)
+        retrieving.awaitTermination()
+        # A backlog is answered in as many batches as it was retrieved in, not all at once.
+        n_files = count_input_files(spark.read.schema(_STAGED_SCHEMA).parquet(staging))
+        files_per_batch = math.ceil(n_files / max(len(retrieving.recentProgress), 1))
+    staged = read_feed(spark, staging, _STAGED_SCHEMA, files_per_batch)
+    conversing = run.part("conversing").to_files(_answer_in_order(staged, assistant), output)
     if not run.interval:
-        second.awaitTermination()
-    return [first, second]
+        conversing.awaitTermination()
+    return [retrieving, conversing]
 
 
 def _start_retrieving(
@@ -76,18 +80,14 @@ def _start_retrieving(
     return run.each_batch(messages, stage)
 
 
-def _start_conversing(
-    spark: SparkSession, staging: str, assistant: Assistant, output: str, run: Run
-) -> StreamingQuery:
-    staged = spark.readStream.schema(_STAGED_SCHEMA).parquet(staging)
-    answers = staged.groupBy("conv_id").applyInPandasWithState(
+def _answer_in_order(staged: DataFrame, assistant: Assistant) -> DataFrame:
+    return staged.groupBy("conv_id").applyInPandasWithState(
         _Conversations(assistant).advance,
         ANSWERS_SCHEMA,
         _STATE_SCHEMA,
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return run.to_files(answers, output)
 
 
 class _Conversations:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citerate.runtime import materialize, scratch_folder
+from citerate.sources.filesystem import count_input_files
 from citerate.sources.tables import SCHEMAS, read_table
 
 
@@ -21,6 +22,10 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
+    def part(self, name: str) -> "Run":
+        """The run of one of several queries that make up a job."""
+        return Run(f"{self.checkpoint}/{name}", self.interval)
+
     def to_files(self, rows: DataFrame, output: str) -> StreamingQuery:
         """Append to a Parquet table, which Spark's file sink does exactly once."""
         return self._writer(rows).format("parquet").start(output)
@@ -47,10 +52,10 @@ class Run:
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the schema declared for ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive in a folder; ``schema`` is DDL or an input table's name."""
+    reader = spark.readStream.schema(SCHEMAS.get(schema, schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -62,7 +67,7 @@ def replay(spark: SparkSession, location: str, table: str, n_batches: int = 3) -
     A table with enough files is read in place; one with fewer is first copied into more.
     """
     rows = read_table(spark, location, table)
-    n_files = len(rows.inputFiles())
+    n_files = count_input_files(rows)
     if n_files < n_batches:
         n_files = n_batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / n_batches)
         location = scratch_folder(spark, table)

@@ -112,3 +112,12 @@ def test_collects_and_broadcasts_are_measured_first(spark):
     assert runtime.collect_at_most(rows, 1) is None
     assert runtime.broadcast_if_small(rows, max_bytes=1000) is rows
     assert runtime.broadcast_if_small(rows, max_bytes=2000) is not rows
+
+
+def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path, monkeypatch):
+    pairs(spark, (1, "a")).write.parquet(f"{tmp_path}/100% full")
+    rows = spark.read.parquet(f"{tmp_path}/100% full")
+    n_cores = spark.sparkContext.defaultParallelism
+    assert runtime.on_all_cores(rows).rdd.getNumPartitions() >= n_cores
+    monkeypatch.setattr(runtime, "_SMALLEST_SPLIT_BYTES", 1)
+    assert runtime.on_all_cores(rows) is rows
