@@ -146,11 +146,15 @@ def _sum_batch(vectors: np.ndarray, centroids: np.ndarray) -> pa.RecordBatch:
 
 
 def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold batches of per-cell sums into one, holding no more than one row per cell."""
+
+    def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [to_matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for c in batch.columns]
+
     merged: list[pa.RecordBatch] = []
     for batch in batches:
-        columns = pa.Table.from_batches([*merged, batch.cast((merged or [batch])[0].schema)])
-        arrays = [to_matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for c in columns]
-        merged = [_sum_by_cell(*arrays)]
+        columns = zip(*map(arrays, [*merged, batch]))
+        merged = [_sum_by_cell(*map(np.concatenate, columns))]
     yield from merged
 
 

@@ -23,6 +23,8 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams checkpoint every batch, so let Spark drop those checkpoints once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,7 +50,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, 'package')}/{package.name}-workers.zip"
+    location = f"{scratch_folder(spark, package.name)}.zip"
     SharedPath(spark, location).create_file(content.getvalue())
     spark.sparkContext.addPyFile(location)
     _contexts_with_package.add(spark.sparkContext)

@@ -56,7 +56,7 @@ class PackedFolder:
 
 @dataclass(frozen=True)
 class Folder:
-    """A real folder that all executors can reach; paths are given relative to ``root``.
+    """A real folder, at a URI or mounted on every node; paths are given relative to ``root``.
 
     Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or
     ``.``, which would then be neither indexed nor reported. So a task lists the names, and the

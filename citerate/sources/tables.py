@@ -1,7 +1,6 @@
 """The declared schemas of the input tables, and readers that hold the data to them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -55,13 +54,13 @@ def require_schema(rows: DataFrame, name: str) -> DataFrame:
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Put the declared columns first, in their types and null if absent; others follow."""
     declared, present = StructType.fromDDL(schema), rows.columns
+    values = [f"`{name}`" if name in present else "NULL" for name in declared.names]
     columns = [
-        (F.col(field.name) if field.name in present else F.lit(None))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in declared
+        f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for value, field in zip(values, declared)
     ]
-    return rows.select(*columns, *(name for name in present if name not in declared.names))
+    others = [f"`{name}`" for name in present if name not in declared.names]
+    return rows.selectExpr(*columns, *others)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citerate.runtime import materialize, scratch_folder
+from citerate.runtime import scratch_folder
 from citerate.sources.filesystem import count_input_files
 from citerate.sources.tables import SCHEMAS, read_table
 
@@ -33,14 +33,11 @@ class Run:
     def each_batch(
         self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store`` with each micro-batch and a label that is the same if it is replayed.
-
-        The batch is computed first, whole and once, as stateful operators require.
-        """
+        """Call ``store`` with each micro-batch and a label that is the same if it is replayed."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(materialize(batch), f"{stream_id}-{batch_id}")
+            store(batch, f"{stream_id}-{batch_id}")
 
         return self._writer(rows).outputMode(mode).foreachBatch(handle).start()
 

@@ -43,6 +43,8 @@ def start_answering(
     model = settings.ready_model()
 
     def answer(batch: DataFrame, label: str) -> None:
+        # The state store must see each batch whole and once, even one whose answers are stored.
+        batch = materialize(batch)
         retriever = open_retriever(batch.sparkSession, settings)
         answers = answer_from_passages(
             batch, retriever, model, settings.temperature, settings.question_template

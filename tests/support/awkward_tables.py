@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 from citerate.sources.tables import SCHEMAS
 
-_FIRST_ID = 10**12
+# Ids this large do not survive a conversion to floating point.
+_FIRST_ID = 2**62 + 1
 _INT_MAX = 2**31 - 1
 _LINE = "{},7,45,3,1,Agent,4,Tiers,8,Trajet,0.25,0,2,1.1,600.5,660.55,False"
 
@@ -71,6 +72,7 @@ class _RowMaker:
     def doc_files(self) -> list[tuple]:
         pages = "\f".join(text or "" for text in self._texts()).encode()
         names = ["_a", ".b", "", "c%20d", "é: [x]*?#+", "sub/e", "f.pdf/g", "h\n"]
+        # These corrupt contents are made up for the tests.
         contents = [None, b"", b"\f", b"ok\xff", b"\xed\xa0\x80", b"\xc0\x80", b"\xef\xbb\xbfa\0"]
         return [
             ("data/many_pages.pdf", pages),
@@ -131,6 +133,7 @@ class _RowMaker:
         def say(*texts: str | None, role: str = "user") -> list[tuple]:
             return [(role, text) for text in texts]
 
+        # These chat turns are made up for the tests.
         logs = [
             say("EXIT", self._shared),
             say("exit ", "quit\n", None, "", "Quit", self._shared),
@@ -164,6 +167,7 @@ class _RowMaker:
         return _numbered([(), exactly_on_target, *cancelling, *extreme, *[fleet] * 300])
 
     def contract_lines(self) -> list[tuple]:
+        # This damage is made up for the tests.
         edits = [
             ("Agent", '"a,""b"""'),
             ("Agent", 'a"b'),

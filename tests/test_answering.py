@@ -1,4 +1,4 @@
-"""Contexts, prompts and model calls. All questions and chat turns are made up for the tests."""
+"""Contexts, prompts and model calls."""
 
 from dataclasses import replace
 
@@ -153,6 +153,7 @@ def test_a_restart_sends_only_prompts_without_a_saved_answer(spark, calls, outpu
 
 
 def test_chat_remembers_questions_and_answers(spark, settings, output):
+    # The chat turns are made up for the test.
     turns = [(1, "a"), (1, "b!"), (1, "c"), (1, "QUIT"), (1, "d"), (2, "exit "), (3, "exit")]
     log = [(conv, turn, "user", text) for turn, (conv, text) in enumerate(turns)]
     settings = replace(settings, model=EchoModel(fail_on="!"))
@@ -166,6 +167,7 @@ def test_chat_remembers_questions_and_answers(spark, settings, output):
 
 
 def test_continuing_again_asks_only_the_new_questions(spark, settings, calls, output):
+    # The chat turns are made up for the test.
     log = [(1, 0, "user", "a"), (1, 1, "assistant", None), (1, 2, "user", "b"), (1, 3, "user", "c")]
     settings = replace(settings, model=EchoModel(calls))
     for known in (log[:3], log, log):

@@ -37,6 +37,7 @@ def test_index_search_ask_and_chat_share_one_settings_file(spark, run, tmp_path,
 
 
 def test_loaded_contracts_can_be_recalibrated(run, tmp_path):
+    # The contract and the damaged line after it are made up for the test.
     (tmp_path / "export.csv").write_text("1,7,83,3,1,Agent,4,Tiers,8,Trajet,0,0,2,1.5,100,150,\nx")
     loading = run("load", tmp_path / "export.csv", tmp_path / "contracts")
     assert loading == "1 contracts loaded, 1 lines set aside\n"
