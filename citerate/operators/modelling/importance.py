@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import from_matrix
@@ -13,6 +13,7 @@ from citerate.operators.modelling.inputs import ModelInputs, per_feature
 from citerate.operators.modelling.scoring import explain
 from citerate.operators.modelling.trees import Ensemble, Node, Router, Split
 from citerate.operators.sampling import SEED, random_bits, random_fraction
+from citerate.operators.small_tables import with_totals
 from citerate.runtime import spread
 
 N_REPEATS = 15
@@ -45,12 +46,11 @@ def native_importance(nodes: DataFrame, inputs: ModelInputs) -> DataFrame:
         .join(children("right"), ["tree_id", "right_id"])
         .select("feature", score.alias("score"))
     )
-    total = F.sum("raw").over(Window.partitionBy())
-    return (
-        _by_feature(splits, inputs)
-        .agg(F.count("score").alias("n_splits"), F.zeroifnull(F.sum("score")).alias("raw"))
-        .withColumn("native", F.zeroifnull(F.try_divide(100 * F.col("raw"), total)))
+    sums = _by_feature(splits, inputs).agg(
+        F.count("score").alias("n_splits"), F.zeroifnull(F.sum("score")).alias("raw")
     )
+    share = F.zeroifnull(F.try_divide(100 * F.col("raw"), "total"))
+    return with_totals(sums, {"total": F.sum("raw")}).select(*sums.columns, share.alias("native"))
 
 
 def contribution_summary(explained: DataFrame, inputs: ModelInputs) -> DataFrame:

@@ -4,15 +4,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import from_matrix
 from citerate.operators.modelling.shapley import Explainer
 from citerate.operators.modelling.trees import Ensemble
 
-PATIENCE = 50
-
 
 def predict(rows: DataFrame, model: Ensemble, name: str = "prediction") -> DataFrame:
     """Add the model's prediction to a table or stream of feature rows."""
@@ -68,8 +66,8 @@ def error_measures(scored: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
     )
 
 
-def error_curve(rows: DataFrame, model: Ensemble) -> DataFrame:
-    """The ``mae`` of the first ``n_trees`` trees for every count, from one pass over the rows."""
+def error_curve(rows: DataFrame, model: Ensemble) -> list[float]:
+    """The mean absolute error after each tree, from one pass; empty without labelled rows."""
     inputs, shared = model.inputs, rows.sparkSession.sparkContext.broadcast(model)
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,30 +85,12 @@ def error_curve(rows: DataFrame, model: Ensemble) -> DataFrame:
 
     # Decimal sums are the same in any order, so a tree that changes nothing ties exactly.
     total_error = F.sum(F.col("error").cast("decimal(38,18)")).cast("double")
-    return (
+    curve = (
         rows.where(F.col(inputs.label).isNotNull())
         .select(inputs.label, *inputs.features)
         .mapInArrow(sum_errors, "n_rows bigint, errors array<double>")
         .select("n_rows", F.posexplode("errors").alias("place", "error"))
-        .groupBy((F.col("place") + 1).alias("n_trees"))
-        .agg((total_error / F.sum("n_rows")).alias("mae"))
-    )
-
-
-def early_stopping(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Cut an error curve (one row per tree) ``patience`` trees after its best point so far.
-
-    ``is_best`` marks that point, and ``kept`` the trees up to it.
-    """
-    so_far = Window.orderBy("n_trees").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_trees, best = F.col("n_trees"), F.col("best")
-    return (
-        curve.withColumn("best", F.min(F.struct("mae", "n_trees")).over(so_far)["n_trees"])
-        .withColumn("stop", F.min(F.when(n_trees - best >= patience, n_trees)).over(so_far))
-        .where(F.col("stop").isNull() | (F.col("stop") == n_trees))
-        .withColumn("best", F.max("best").over(whole))
-        .select(
-            "n_trees", "mae", (n_trees == best).alias("is_best"), (n_trees <= best).alias("kept")
-        )
+        .groupBy("place")
+        .agg(total_error / F.sum("n_rows"))
     )
+    return [mae for _, mae in sorted(curve.collect())]

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.money import EUROS, exact_ratio, quotient, total_euros
+from citerate.operators.small_tables import with_totals
 
 # The price ratio that a recalibration brings a band down to.
 TARGET = 1.25
@@ -66,17 +67,17 @@ def band_totals(contracts: DataFrame, bands: Bands = Bands(), by: Sequence[str]
 
 def against_portfolio(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the premiums of the whole portfolio, and the lapse rates within and outside each band."""
-    portfolio = Window.partitionBy(*by)
-
-    def outside(name: str) -> Column:
-        return F.sum(name).over(portfolio) - F.col(name)
-
-    return sums.withColumns(
+    totals = {
+        "portfolio_ptf": F.sum("sum_ptf").cast(EUROS),
+        "portfolio_known": F.sum("n_band"),
+        "portfolio_lapsed": F.sum("n_lapsed"),
+    }
+    n_rest = F.col("portfolio_known") - F.col("n_band")
+    return with_totals(sums, totals, by).withColumns(
         {
-            "portfolio_ptf": F.sum("sum_ptf").over(portfolio).cast(EUROS),
             "lapse_rate": F.try_divide("n_lapsed", "n_band"),
-            "n_rest": outside("n_band"),
-            "rest_rate": F.try_divide(outside("n_lapsed"), outside("n_band")),
+            "n_rest": n_rest,
+            "rest_rate": F.try_divide(F.col("portfolio_lapsed") - F.col("n_lapsed"), n_rest),
         }
     )
 

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citerate.operators.small_tables import with_position
+
 SEED = 42
 
 _BITS_PER_PASS = 12
@@ -77,12 +79,7 @@ def split_train_test(
 def draw_sample(rows: DataFrame, row_id: str, size: int = 3000, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, with a ``sample_no`` from 1 in id order."""
     draw = draw_exactly(rows, random_bits("sample", seed, row_id), lambda n_rows: min(size, n_rows))
-    return (
-        rows.where(draw.is_drawn)
-        .orderBy(row_id)
-        .limit(size)
-        .withColumn("sample_no", F.row_number().over(Window.orderBy(row_id)))
-    )
+    return with_position(rows.where(draw.is_drawn), "sample_no", row_id)
 
 
 def _count_buckets(rows: DataFrame, ticket: Column, shift: int) -> tuple[np.ndarray, np.ndarray]:
