@@ -14,11 +14,11 @@ from citerate.operators.modelling.scoring import explain
 from citerate.operators.modelling.trees import Ensemble, Node, Router, Split
 from citerate.operators.sampling import SEED, random_bits, random_fraction
 from citerate.operators.small_tables import with_totals
-from citerate.runtime import spread
+from citerate.runtime import spread, task_count
 
 N_REPEATS = 15
 
-_ROWS_PER_SHUFFLE = 4096
+_ROWS_PER_SHUFFLE = 2048
 _PILOT_ROWS = 10_000
 _MAX_SAMPLE_GROWTH = 100
 _EXACT_SUM = "decimal(38,20)"
@@ -121,7 +121,7 @@ def permutation_importance(
 ) -> DataFrame:
     """The drop in R² when one feature is shuffled among the labelled rows: mean and deviation.
 
-    Rows are dealt at random into groups of a few thousand, within which each repeat passes the
+    Rows are dealt at random into groups of about two thousand, within which each repeat passes the
     values along a random cycle. Every other row of the table is thus equally likely to be a row's
     donor, and a single shuffle of the table serves all features and repeats.
     """
@@ -141,8 +141,9 @@ def permutation_importance(
         return total / F.lit(variance and variance * n_rows).cast("double")
 
     drops = (
-        labelled.select(group.alias("group"), inputs.row_id, inputs.label, *inputs.features)
-        .transform(spread, "group")
+        labelled.select(inputs.row_id, inputs.label, *inputs.features)
+        .withColumn("group", group.cast("int"))
+        .repartitionById(task_count(rows.sparkSession), "group")
         .groupBy("group")
         .applyInArrow(shuffle_group, "feature string, base double, added array<double>")
         .select("feature", "base", F.posexplode("added").alias("repeat", "added"))
@@ -182,18 +183,19 @@ def _added_errors(
     model: Ensemble, rows: pa.Table, n_repeats: int, random: np.random.Generator
 ) -> pa.Table:
     """The summed squared error of one group, and what each feature's shuffles add to it."""
-    features, used = model.inputs.features, model.used_features()
-    goes_left, label = model.router(rows), rows[model.inputs.label].to_numpy()
-    base = np.square(model.predict(goes_left, len(rows)) - label)
+    features, goes_left = model.inputs.features, model.router(rows)
+    error = model.predict(goes_left, len(rows)) - rows[model.inputs.label].to_numpy()
     cycles = random.permuted(np.tile(np.arange(len(rows)), (n_repeats, 1)), axis=1)
     donors = np.empty_like(cycles)
     np.put_along_axis(donors, cycles, np.roll(cycles, 1, axis=1), axis=1)
     added = np.zeros((len(features), n_repeats))
-    for place, feature in enumerate(features):
-        if feature in used:
-            shuffled = model.predict(_with_donors(goes_left, feature, donors), donors.shape)
-            added[place] = (np.square(shuffled - label) - base).sum(axis=1)
-    bases = np.full(len(features), base.sum())
+    # The first line of sources leaves every value in place, for the others to be compared with.
+    sources = np.vstack([np.arange(len(rows)), donors])
+    for feature, part in model.by_feature.items():
+        outputs = part.predict(_with_donors(goes_left, feature, sources), sources.shape)
+        shift = outputs[1:] - outputs[0]
+        added[features.index(feature)] = (shift * (2 * error + shift)).sum(axis=1)
+    bases = np.full(len(features), np.square(error).sum())
     return pa.table({"feature": list(features), "base": bases, "added": from_matrix(added)})
 
 

@@ -46,13 +46,13 @@ class Node:
         """The leaves from left to right."""
         return self.left.leaves() + self.right.leaves() if self.split else [self]
 
-    def route(self, goes_left: Router) -> np.ndarray:
-        """For each row, the place among ``leaves`` of the leaf that it reaches."""
+    def route(self, goes_left: Router) -> np.ndarray | int:
+        """For each row, the place among ``leaves`` of the leaf that it reaches; 0 for a leaf."""
         return self._route(goes_left, itertools.count())
 
-    def _route(self, goes_left: Router, places: Iterator[int]) -> np.ndarray:
+    def _route(self, goes_left: Router, places: Iterator[int]) -> np.ndarray | int:
         if self.split is None:
-            return np.uint8(next(places))
+            return next(places)
         left, right = self.left._route(goes_left, places), self.right._route(goes_left, places)
         return right ^ (left ^ right) * goes_left(self.split)
 
@@ -98,9 +98,14 @@ class Ensemble:
         rows = [row for number, tree in enumerate(self.trees) for row in _node_rows(number, tree)]
         return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
-    def used_features(self) -> set[str]:
-        nodes = (node for tree in self.trees for node in _level_order(tree.root))
-        return {node.split.feature for node in nodes if node.split}
+    @functools.cached_property
+    def by_feature(self) -> dict[str, "Ensemble"]:
+        """For each feature in use, the part of the model whose trees split on it."""
+        trees: dict[str, list[Tree]] = {}
+        for tree in self.trees:
+            for feature in {node.split.feature for node in _level_order(tree.root) if node.split}:
+                trees.setdefault(feature, []).append(tree)
+        return {feature: Ensemble(self.inputs, part) for feature, part in trees.items()}
 
     def router(self, batch: pa.RecordBatch | pa.Table) -> Router:
         """Route the rows of a batch, evaluating a split that several trees share only once."""

@@ -66,9 +66,10 @@ def shap_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all chart tables from one sample of 3,000 contracts, and give the summary table."""
     space = Workspace(spark, data_dir)
-    order = shap_order(contribution_summary(space.explained(), CONTRACT_INPUTS))
+    explained = space.explained()
+    order = shap_order(contribution_summary(explained, CONTRACT_INPUTS))
     return write_chart_tables(
-        space.features(), space.model, order, space.table("feature_catalog"), space.output("charts")
+        explained, CONTRACT_INPUTS, order, space.table("feature_catalog"), space.output("charts")
     )
 
 

@@ -84,11 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all cores, ahead of work that is heavy for their size in bytes."""
-    spark = rows.sparkSession
+def task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions, but at least one for every core."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over all cores, ahead of work that is heavy for their size in bytes."""
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

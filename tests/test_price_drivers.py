@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from citerate.operators.pricing.features import CONTRACT_INPUTS
+from citerate.operators.sampling import draw_sample
 from citerate.queries import diagnostics, diagnostics_sql, models, workspace
 from citerate.queries.portfolio_sql import PREPARE_FEATURES
 from citerate.sources.stored import StoredTable
@@ -57,6 +58,12 @@ def test_chart_tables_share_one_sample(spark, data_dir, stored):
         np.testing.assert_allclose(rows["scaled"], np.interp(values, [low, high], [0, 1]))
 
 
+def test_only_sampled_rows_are_explained(spark, data_dir, capsys):
+    draw_sample(workspace.Workspace(spark, data_dir).explained(), "contract_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("ArrowEvalPython") < plan.index("Filter (shiftright(xxhash64")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_sketched_percentiles_are_within_a_thousandth_in_rank(spark, data_root, scale):
     features = run_sql(PREPARE_FEATURES, str(data_root / scale))
