@@ -84,6 +84,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide rows of which most readers want few columns."""
+    location = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of shuffle partitions, but at least one for every core."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
