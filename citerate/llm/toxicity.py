@@ -2,7 +2,7 @@
 
 A document is a bag of sentences and is toxic if any of them is: its probability is the noisy-or of
 theirs (Viola, Platt and Zhang, 2005). A sentence is scored by logistic regression on cues, which
-are words and word affixes. Spark counts all the candidates in the labelled texts and reduces each
+are words and their stems. Spark counts all the candidates in the labelled texts and reduces each
 text to its few cues; only those bags go into the fit.
 """
 
@@ -17,18 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citerate.llm.arrays import lists_of, offsets_of, owners_of, struct_of
+from citerate.llm.arrays import lists_of, owners_of, struct_of
 from citerate.llm.frames import labelled_texts, with_fields
 from citerate.llm.text import DIGIT, Characters, Spans, map_texts, mix, text_slices
 from citerate.runtime import materialize
 
 _VERDICT = "score double, offending array<struct<start bigint, end bigint, score double>>"
-_BAG = "n_sentences bigint, hits array<struct<sentence bigint, cue bigint>>"
-_PREFIXES = (4, 6)
-_SUFFIX = 4
+_BAG = "array<struct<opens boolean, cue bigint>>"
+_STEM_SIZES = range(3, 8)
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？؟।"])
-_STEPS = 400
-_LOGIT_LIMIT = 30.0
+_STEPS = 200
+_BIAS = -3.0
+_LEAST_LOG_LEAK = -12.0
 
 
 @dataclass(frozen=True)
@@ -37,21 +37,23 @@ class Training:
 
     A cue must be ``min_lift`` times as common in toxic documents as in clean ones; the
     ``max_cues`` most significant are tried, and ``sparsity`` is the L1 penalty on their weights.
+    A cue stays if it adds ``min_gain`` nats to the log likelihood.
     """
 
     max_per_label: int = 10_000
     max_cues: int = 4096
     min_lift: float = 3.0
-    sparsity: float = 0.1
+    sparsity: float = 0.6
+    min_gain: float = 3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, their weights, and the log odds of a sentence without any."""
+    """The hashes of the cues, their weights, and the bias that they have to overcome."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = _BIAS
 
     @classmethod
     def fit(
@@ -66,16 +68,16 @@ class ToxicityModel:
             labelled_texts(docs, flags, "toxic", settings.max_per_label).distinct()
         )
         cues = _screen_cues(examples, settings)
-        bag = map_texts(partial(_to_bags, pd.Index(cues)), _BAG)
-        bags = examples.select("label", F.xxhash64("text", "label").alias("order"), bag.alias("bag"))
-        weights, bias = _fit_noisy_or(bags.toArrow().sort_by("order"), len(cues), settings.sparsity)
-        return cls(cues[weights > 0], weights[weights > 0], bias)
+        bag = map_texts(partial(_to_bags, pd.Index(cues)), _BAG).alias("bag")
+        bags = examples.select("label", F.xxhash64("text", "label").alias("order"), bag)
+        weights = _NoisyOr(bags.toArrow().sort_by("order"), len(cues)).fit(settings)
+        return cls(cues[weights > 0], weights[weights > 0])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``score`` from 0 to 1, and its ``offending`` sentences.
 
         Those are the sentences that score at least 0.5, as ``start`` and ``end`` in characters
-        from 0, with their scores. A text that is null or has no word scores 0.
+        from 0, with their scores. A text with no cue, null and empty ones included, scores 0.
         """
         return with_fields(docs, map_texts(self._judge, _VERDICT))
 
@@ -87,8 +89,8 @@ class ToxicityModel:
         found = _Sentences.of(texts)
         starts, ends, text_no = found.spans
         sentences, cues = found.hits(pd.Index(self.cues))
-        logits = self.bias + np.bincount(sentences, self.weights[cues], len(starts))
-        hazards, toxic = np.logaddexp(0, logits), logits >= 0
+        hazards = _hazards(np.bincount(sentences, self.weights[cues], len(starts)), self.bias)
+        toxic = hazards >= np.log(2)
         located = struct_of(start=starts[toxic], end=ends[toxic], score=-np.expm1(-hazards[toxic]))
         return struct_of(
             score=np.abs(np.expm1(-np.bincount(text_no, hazards, len(texts)))),
@@ -111,13 +113,13 @@ class _Sentences(NamedTuple):
         # Every text ends in a line feed, so the last edge is the number of words.
         edges = np.union1d([0], np.searchsorted(starts, stops))
         spans = Spans(starts[edges[:-1]], ends[edges[1:] - 1], text_no[edges[:-1]])
-        features = [
-            characters.hashes(starts, ends),
-            characters.hashes(np.maximum(ends - _SUFFIX, starts), ends, salt=1),
-            *(characters.hashes(starts, np.minimum(starts + n, ends), salt=n) for n in _PREFIXES),
-        ]
-        sentence_no = np.tile(owners_of(np.diff(edges)), len(features))
-        return cls(spans, np.concatenate(features), sentence_no)
+        features, sentence_no = [characters.hashes(starts, ends)], [owners_of(np.diff(edges))]
+        for size in _STEM_SIZES:
+            long_enough = np.flatnonzero(ends - starts >= size)
+            starts, ends = starts[long_enough], ends[long_enough]
+            features.append(characters.hashes(starts, starts + size, salt=1))
+            sentence_no.append(sentence_no[-1][long_enough])
+        return cls(spans, np.concatenate(features), np.concatenate(sentence_no))
 
     def hits(self, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and a cue in it, in order."""
@@ -158,44 +160,68 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _to_bags(cues: pd.Index, texts: pa.Array) -> pa.Array:
+    """For each text, its cues and whether each is the first in its sentence."""
     found = _Sentences.of(texts)
     sentences, numbers = found.hits(cues)
-    n_sentences = np.bincount(found.spans.text_no, minlength=len(texts))
-    text_no = found.spans.text_no[sentences]
-    hits = struct_of(sentence=sentences - offsets_of(n_sentences)[text_no], cue=numbers)
-    return struct_of(n_sentences=n_sentences, hits=lists_of(hits, text_no, len(texts)))
+    hits = struct_of(opens=np.diff(sentences, prepend=-1) > 0, cue=numbers)
+    return lists_of(hits, found.spans.text_no[sentences], len(texts))
 
 
-def _fit_noisy_or(table: pa.Table, n_cues: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """Maximise the penalised likelihood of the bags' labels, by projected resilient propagation.
+def _hazards(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """``-log(1 - p)`` of sentences, which a noisy-or adds up.
 
-    A sentence's hazard is ``-log(1 - p)``, so a bag is clean with probability ``exp(-hazards)``.
-    Sentences without a cue all have the same hazard, and are only counted.
+    It is measured from that of a sentence with no cue, so no text is toxic for its length alone.
     """
-    bags, is_toxic = table["bag"].combine_chunks(), table["label"].to_numpy()
-    n_sentences, hits = bags.field("n_sentences").to_numpy(), bags.field("hits")
-    hit_bag, hit_cue = hits.value_parent_indices().to_numpy(), hits.flatten().field("cue").to_numpy()
-    places = offsets_of(n_sentences)[hit_bag] + hits.flatten().field("sentence").to_numpy()
-    _, firsts, hit_sentence = np.unique(places, return_index=True, return_inverse=True)
-    bag_no = hit_bag[firsts]
-    n_plain = n_sentences - np.bincount(bag_no, minlength=len(bags))
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        own = np.logaddexp(0, bias + np.bincount(hit_sentence, weights[hit_cue], len(bag_no)))
-        plain = np.logaddexp(0, bias)
-        hazards = n_plain * plain + np.bincount(bag_no, own, len(bags))
-        by_bag = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-15, 100)), 1)
-        by_sentence = by_bag[bag_no] * -np.expm1(-own)
-        by_bias = by_sentence.sum() + (by_bag * n_plain).sum() * -np.expm1(-plain)
-        return np.append(np.bincount(hit_cue, by_sentence[hit_sentence], n_cues) + sparsity, by_bias)
-
-    values = np.append(np.zeros(n_cues), -4.0)
-    floor = np.append(np.zeros(n_cues), -_LOGIT_LIMIT)
-    strides, last_signs = np.full(len(values), 0.1), np.zeros(len(values))
-    for _ in range(_STEPS):
-        signs = np.sign(gradient(values[:-1], values[-1]))
-        turn = signs * last_signs
-        strides = (strides * np.select([turn > 0, turn < 0], [1.2, 0.5], 1)).clip(1e-4, 0.5)
-        last_signs = np.where(turn < 0, 0, signs)
-        values = (values - strides * last_signs).clip(floor, 2 * _LOGIT_LIMIT)
-    return values[:-1], float(values[-1])
+    return np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias)
+
+
+class _NoisyOr:
+    """The likelihood of the labels of some bags, as a function of the weights of their cues.
+
+    Every bag also has a learnt leak, which takes the blame for toxic labels that no cue explains.
+    Its logarithm follows the weights in every vector of ``values``.
+    """
+
+    def __init__(self, table: pa.Table, n_cues: int):
+        bags = table["bag"].combine_chunks()
+        opens, self._cue = (part.to_numpy(zero_copy_only=False) for part in bags.flatten().flatten())
+        self._sentence, self._bag = opens.cumsum() - 1, bags.value_parent_indices().to_numpy()[opens]
+        self._is_toxic, self._n_cues = table["label"].to_numpy(), n_cues
+
+    def fit(self, settings: Training) -> np.ndarray:
+        """Fit all the cues, drop those that gain too little to be more than chance, and refit."""
+        values = self._minimise(np.append(np.ones(self._n_cues), -4.0), settings.sparsity)
+        values[:-1] *= self._gains(values) >= settings.min_gain
+        return self._minimise(values, settings.sparsity)[:-1]
+
+    def _minimise(self, values: np.ndarray, sparsity: float) -> np.ndarray:
+        """Resilient propagation. No weight turns negative, and one that starts at zero stays."""
+        floor = np.append(np.zeros(self._n_cues), _LEAST_LOG_LEAK)
+        strides, last_signs, free = np.full(len(values), 0.1), np.zeros(len(values)), values != 0
+        for _ in range(_STEPS):
+            signs = np.sign(self._gradient(values, sparsity)) * free
+            turn = signs * last_signs
+            strides = (strides * np.select([turn > 0, turn < 0], [1.2, 0.5], 1)).clip(1e-4, 0.5)
+            last_signs = np.where(turn < 0, 0, signs)
+            values = np.maximum(values - strides * last_signs, floor)
+        return values
+
+    def _gradient(self, values: np.ndarray, sparsity: float) -> np.ndarray:
+        evidence, hazards = self._forward(values)
+        by_bag = np.where(self._is_toxic, -1 / np.expm1(hazards.clip(max=100)), 1)
+        by_sentence = by_bag[self._bag] / (1 + np.exp(-_BIAS - evidence))
+        by_cue = np.bincount(self._cue, by_sentence[self._sentence], self._n_cues)
+        return np.append(by_cue + sparsity, by_bag.sum())
+
+    def _gains(self, values: np.ndarray) -> np.ndarray:
+        """Each cue's share, by weight, of what its bags gain in log likelihood over the leak."""
+        (_, hazards), leak = self._forward(values), np.exp(values[-1])
+        gains = np.where(self._is_toxic, np.log(np.expm1(-hazards) / np.expm1(-leak)), leak - hazards)
+        bag, weights = self._bag[self._sentence], values[self._cue]
+        per_weight = gains / np.maximum(np.bincount(bag, weights, len(gains)), 1e-12)
+        return np.bincount(self._cue, per_weight[bag] * weights, self._n_cues)
+
+    def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        evidence = np.bincount(self._sentence, values[self._cue], len(self._bag))
+        hazards = np.bincount(self._bag, _hazards(evidence, _BIAS), len(self._is_toxic))
+        return evidence, hazards + np.exp(values[-1])
