@@ -20,6 +20,7 @@ from citerate.llm.text import DIGIT, Characters, bucket_of, map_texts, mix, text
 from citerate.operators.sampling import SEED, random_fraction
 from citerate.runtime import materialize
 
+_DITTO = 1
 _STRATUM_WIDTH = 4.0
 
 
@@ -34,7 +35,7 @@ class Resampling:
     """
 
     bucket_bits: int = 14
-    prior_count: float = 4.0
+    prior_count: float = 16.0
     passage_grams: int = 128
     max_target: int = 50_000
     seed: int = SEED
@@ -113,11 +114,14 @@ def select_by_labels(
 def hashed_grams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket and text number of every token and pair of tokens.
 
-    Tokens are runs of word characters or of punctuation. Case is kept, since it tells of quality.
+    Tokens are runs of word characters or of punctuation. Case is kept, since it tells of quality,
+    and a word that repeats the word before it is read as one common ditto mark.
     """
     characters = Characters(texts, fold_case=False)
     starts, ends, text_no = characters.runs(np.minimum(characters.kinds, DIGIT))
     tokens = characters.hashes(starts, ends)
+    words = np.flatnonzero(characters.kinds[starts] >= DIGIT)
+    tokens[words[1:][(np.diff(tokens[words]) == 0) & (np.diff(text_no[words]) == 0)]] = _DITTO
     adjacent = text_no[1:] == text_no[:-1]
     pairs = mix(mix(tokens[:-1]) + tokens[1:])[adjacent]
     grams = np.concatenate([tokens, pairs])
@@ -149,7 +153,7 @@ def _top_keys(model: ImportanceModel, keys: DataFrame, k: int) -> Selection:
 
 
 def _estimate_good_rows(keys: DataFrame, labels: DataFrame) -> int:
-    """Sum the sizes of the strata times their share of good labels, or that of their neighbours.
+    """Sum the sizes of the strata times their share of good labels, or the nearest one's share.
 
     Weights are bounded by the passage size, and so is the number of strata.
     """
@@ -162,5 +166,6 @@ def _estimate_good_rows(keys: DataFrame, labels: DataFrame) -> int:
         .sort_by("level")
     )
     known = strata.drop_null()
-    shares = np.interp(strata["level"], known["level"], known["share"]) if len(known) else 1
-    return round(np.sum(strata["size"].to_numpy() * shares))
+    levels, shares = known["level"].to_numpy(), known["share"].to_numpy()
+    nearest = np.searchsorted((levels[:-1] + levels[1:]) / 2, strata["level"], "right")
+    return round(np.sum(strata["size"].to_numpy() * (shares[nearest] if len(known) else 1)))
