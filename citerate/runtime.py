@@ -85,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for wide rows of which most readers want few columns."""
+    """Like ``materialize``, but as Parquet, for wide rows whose readers want few columns."""
     location = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
