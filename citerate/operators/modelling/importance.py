@@ -2,6 +2,7 @@
 
 import functools
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ _ROWS_PER_SHUFFLE = 2048
 _PILOT_ROWS = 10_000
 _MAX_SAMPLE_GROWTH = 100
 _EXACT_SUM = "decimal(38,20)"
+_LOSSES = {"r2": np.square, "mae": np.abs}
 
 
 def native_importance(nodes: DataFrame, inputs: ModelInputs) -> DataFrame:
@@ -117,14 +119,22 @@ def sampled_shap_importance(
 
 
 def permutation_importance(
-    rows: DataFrame, model: Ensemble, n_repeats: int = N_REPEATS, seed: int = SEED
+    rows: DataFrame,
+    model: Ensemble,
+    n_repeats: int = N_REPEATS,
+    seed: int = SEED,
+    metric: str = "r2",
 ) -> DataFrame:
-    """The drop in R² when one feature is shuffled among the labelled rows: mean and deviation.
+    """How much worse the model gets when one feature is shuffled among the labelled rows.
+
+    Gives ``base_<metric>``, and the mean and deviation of the drop in ``r2`` or rise in ``mae``.
 
     Rows are dealt at random into groups of about two thousand, within which each repeat passes the
     values along a random cycle. Every other row of the table is thus equally likely to be a row's
     donor, and a single shuffle of the table serves all features and repeats.
     """
+    if metric not in _LOSSES:
+        raise ValueError(f"the metric must be one of {', '.join(_LOSSES)}, not {metric}")
     inputs, shared = model.inputs, rows.sparkSession.sparkContext.broadcast(model)
     labelled = rows.where(F.col(inputs.label).isNotNull())
     varies = F.min(inputs.label) < F.max(inputs.label)
@@ -133,13 +143,15 @@ def permutation_importance(
     group = F.pmod(random_bits("permutation", seed, inputs.row_id), F.lit(n_groups))
 
     def shuffle_group(key: tuple, table: pa.Table) -> pa.Table:
-        random = np.random.default_rng([seed, key[0].as_py()])
-        return _added_errors(shared.value, table.sort_by(inputs.row_id), n_repeats, random)
+        random, table = np.random.default_rng([seed, key[0].as_py()]), table.sort_by(inputs.row_id)
+        return _added_errors(shared.value, table, n_repeats, random, _LOSSES[metric])
 
-    def unexplained(errors: str) -> Column:
+    def scaled(errors: str) -> Column:
         total = F.sum(F.col(errors).cast(_EXACT_SUM)).cast("double")
-        return total / F.lit(variance and variance * n_rows).cast("double")
+        unit = variance if metric == "r2" else 1.0
+        return F.try_divide(total, F.lit(unit and unit * n_rows).cast("double"))
 
+    base = 1 - scaled("base") if metric == "r2" else scaled("base")
     drops = (
         labelled.select(inputs.row_id, inputs.label, *inputs.features)
         .withColumn("group", group.cast("int"))
@@ -148,10 +160,10 @@ def permutation_importance(
         .applyInArrow(shuffle_group, "feature string, base double, added array<double>")
         .select("feature", "base", F.posexplode("added").alias("repeat", "added"))
         .groupBy("feature", "repeat")
-        .agg((1 - unexplained("base")).alias("base_r2"), unexplained("added").alias("drop"))
+        .agg(base.alias("base"), scaled("added").alias("drop"))
     )
     return _by_feature(drops, inputs).agg(
-        F.max("base_r2").alias("base_r2"),
+        F.max("base").alias(f"base_{metric}"),
         F.avg("drop").alias("permutation"),
         F.stddev_pop("drop").alias("perm_std"),
     )
@@ -180,9 +192,9 @@ def _rows_needed(estimate: dict, ceiling: float, tolerance: float, risk: float)
 
 
 def _added_errors(
-    model: Ensemble, rows: pa.Table, n_repeats: int, random: np.random.Generator
+    model: Ensemble, rows: pa.Table, n_repeats: int, random: np.random.Generator, loss: Callable
 ) -> pa.Table:
-    """The summed squared error of one group, and what each feature's shuffles add to it."""
+    """The summed loss of one group, and what each feature's shuffles add to it."""
     features, goes_left = model.inputs.features, model.router(rows)
     error = model.predict(goes_left, len(rows)) - rows[model.inputs.label].to_numpy()
     cycles = random.permuted(np.tile(np.arange(len(rows)), (n_repeats, 1)), axis=1)
@@ -194,8 +206,8 @@ def _added_errors(
     for feature, part in model.by_feature.items():
         outputs = part.predict(_with_donors(goes_left, feature, sources), sources.shape)
         shift = outputs[1:] - outputs[0]
-        added[features.index(feature)] = (shift * (2 * error + shift)).sum(axis=1)
-    bases = np.full(len(features), np.square(error).sum())
+        added[features.index(feature)] = (loss(error + shift) - loss(error)).sum(axis=1)
+    bases = np.full(len(features), loss(error).sum())
     return pa.table({"feature": list(features), "base": bases, "added": from_matrix(added)})
 
 

@@ -6,52 +6,83 @@ lookup per leaf.
 """
 
 import functools
+import math
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 from citerate.operators.modelling.trees import Ensemble, Node, Router
 
+# A worker keeps this many bytes of tables, and makes those of further trees anew for each batch.
+_TABLE_BYTES = 128 * 2**20
+
 
 class _LeafTable(NamedTuple):
-    """Contributions by path feature (rows) and bit set of features disagreed with (columns)."""
+    """Amounts by column of the result (rows) and bit set of features disagreed with (columns)."""
 
-    features: list[int]
-    contributions: np.ndarray
+    columns: list[int]
+    amounts: np.ndarray
 
 
 class Explainer:
-    """Splits predictions into a common ``bias`` and one contribution per feature."""
+    """Splits predictions into a common ``bias`` and one contribution per feature.
+
+    Tables are made where they are first used, so a new explainer is no larger than its model.
+    """
+
+    # How many features act together in each contribution.
+    order = 1
 
     def __init__(self, model: Ensemble):
         self.model = model
-        self.bias = 0.0
-        self._tables: list[_LeafTable] = []
-        for tree in model.trees:
-            for shares, output in zip(_cover_shares(tree.root, {}), tree.outputs):
-                by_cover = np.array(list(shares.values()))
-                self.bias += float(output * by_cover.prod())
-                features = [model.inputs.features.index(name) for name in shares]
-                self._tables.append(_LeafTable(features, output * _shapley_weights(by_cover)))
-
-    def contributions(self, goes_left: Router, n_rows: int) -> np.ndarray:
-        """A matrix with one row per input row and one column per feature."""
-        phi = np.zeros((len(self.model.inputs.features), n_rows))
-        agreeing = np.zeros(n_rows, np.uint8)
-        patterns = (
-            pattern
+        self.columns = list(combinations(model.inputs.features, self.order))
+        self._tables: dict[int, list[_LeafTable]] = {}
+        self._n_bytes = 0
+
+    @property
+    def bias(self) -> float:
+        return math.fsum(
+            output * math.prod(shares.values())
             for tree in self.model.trees
-            for pattern in _disagreements(tree.root, goes_left, (), agreeing)
+            for shares, output in zip(cover_shares(tree.root, {}), tree.outputs)
         )
-        for pattern, table in zip(patterns, self._tables):
-            column = pattern.astype(np.intp)
-            for feature, contributions in zip(*table):
-                phi[feature] += contributions.take(column)
+
+    def contributions(self, goes_left: Router, n_rows: int) -> np.ndarray:
+        """A matrix with one row per input row and one column for each of ``columns``."""
+        phi, agreeing = np.zeros((len(self.columns), n_rows)), np.zeros(n_rows, np.uint8)
+        for number, tree in enumerate(self.model.trees):
+            patterns = disagreements(tree.root, goes_left, (), agreeing)
+            for pattern, table in zip(patterns, self._tables.get(number) or self._tabulate(number)):
+                pattern = pattern.astype(np.intp)
+                for column, amounts in zip(*table):
+                    phi[column] += amounts.take(pattern)
         return phi.T
 
+    def _tabulate(self, number: int) -> list[_LeafTable]:
+        tree = self.model.trees[number]
+        places = {frozenset(names): place for place, names in enumerate(self.columns)}
+        tables = [
+            _LeafTable(
+                [places[frozenset(names)] for names in combinations(shares, self.order)],
+                output * _shapley_weights(np.array(list(shares.values())), self.order),
+            )
+            for shares, output in zip(cover_shares(tree.root, {}), tree.outputs)
+        ]
+        if self._n_bytes < _TABLE_BYTES:
+            self._tables[number] = tables
+            self._n_bytes += sum(table.amounts.nbytes for table in tables)
+        return tables
+
+
+class PairExplainer(Explainer):
+    """Gives the Shapley interaction value of each pair of features."""
+
+    order = 2
+
 
-def _cover_shares(node: Node, shares: dict[str, float]) -> Iterator[dict[str, float]]:
+def cover_shares(node: Node, shares: dict[str, float]) -> Iterator[dict[str, float]]:
     """Per leaf and path feature, the share of rows that the splits on it send toward the leaf."""
     if node.split is None:
         yield shares
@@ -59,10 +90,10 @@ def _cover_shares(node: Node, shares: dict[str, float]) -> Iterator[dict[str, fl
     feature, cover = node.split.feature, node.left.cover + node.right.cover
     for child in (node.left, node.right):
         share = shares.get(feature, 1.0) * child.cover / cover
-        yield from _cover_shares(child, shares | {feature: share})
+        yield from cover_shares(child, shares | {feature: share})
 
 
-def _disagreements(
+def disagreements(
     node: Node, goes_left: Router, path: tuple[str, ...], pattern: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Per leaf and row, a bit for each path feature on which the row would turn away from it."""
@@ -73,20 +104,23 @@ def _disagreements(
         path += (node.split.feature,)
     bit = np.uint8(1 << path.index(node.split.feature))
     turns_left = goes_left(node.split) * bit
-    yield from _disagreements(node.left, goes_left, path, pattern | (turns_left ^ bit))
-    yield from _disagreements(node.right, goes_left, path, pattern | turns_left)
+    yield from disagreements(node.left, goes_left, path, pattern | (turns_left ^ bit))
+    yield from disagreements(node.right, goes_left, path, pattern | turns_left)
 
 
-def _shapley_weights(by_cover: np.ndarray) -> np.ndarray:
+def _shapley_weights(by_cover: np.ndarray, order: int) -> np.ndarray:
     """Shapley values of the chance of reaching one leaf, for every pattern of disagreement.
 
     That chance is a product with one factor per feature: 0 or 1 if it is known, its cover share if
-    not. A Shapley value is then the integral of a polynomial over the chance of being known.
+    not. A Shapley value is then the integral of a polynomial over the chance of being known. The
+    ``order`` features that act together share their value equally.
     """
     agrees, chances, weights = _quadrature(len(by_cover))
+    sets = np.array(list(combinations(range(len(by_cover)), order)), np.intp).reshape(-1, order)
     gains = agrees - by_cover[:, None]
     factors = by_cover[:, None] + chances * gains
-    return gains * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+    others = factors.prod(axis=1, keepdims=True) / factors[:, sets].prod(axis=2)
+    return gains[sets].prod(axis=1) * (weights * others).sum(axis=0) / order
 
 
 @functools.cache

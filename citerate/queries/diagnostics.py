@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citerate.operators.modelling import diagnostics, distributions
+from citerate.operators.modelling import diagnostics, distributions, effects
 from citerate.operators.modelling.importance import contribution_summary
-from citerate.operators.modelling.ranking import shap_order
+from citerate.operators.modelling.ranking import N_LEADING_FEATURES, shap_order
 from citerate.operators.pricing.bands import Bands
 from citerate.operators.pricing.features import CONTRACT_INPUTS
 from citerate.plans.price_drivers import write_chart_tables
 from citerate.queries.workspace import Workspace
-from citerate.runtime import materialize
+from citerate.runtime import materialize, on_all_cores
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,20 @@ def band_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.band_gaps(banded, CONTRACT_INPUTS)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's mean prediction if every contract had one value of a leading feature."""
+    space = Workspace(spark, data_dir)
+    order = shap_order(contribution_summary(space.explained(), CONTRACT_INPUTS))
+    curves = effects.partial_dependence(space.features(), space.model, order[:N_LEADING_FEATURES])
+    return curves.withColumnRenamed("n_rows", "n_contracts")
+
+
+def interaction_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of features, ranked by how much they act together beyond their separate effects."""
+    space = Workspace(spark, data_dir)
+    return effects.interaction_strength(on_all_cores(space.features()), space.model)
+
+
 def _explained_in_order(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     explained = materialize(Workspace(spark, data_dir).explained())
     return explained, shap_order(contribution_summary(explained, CONTRACT_INPUTS))
