@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if getattr(options, "questions", None) and not options.output:
         parser.error("--questions needs --output")
+    if getattr(options, "approximate", False):
+        options.settings = replace(options.settings, approximate=True)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("citerate").setLevel(logging.INFO)
     options.job(get_session(), options)
@@ -33,6 +36,13 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{index.rows().count()} chunks stored, {index.quarantine().count()} files unreadable")
 
 
+def _cells(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train the cells that approximate searches need. Indexing keeps them filled from then on."""
+    index = search.build_approximate_index(spark, options.settings, n_cells=options.count)
+    cells = index.cells(options.settings.encoder)
+    print(f"{len(cells)} cells trained, of which a search probes {cells.n_probe}")
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the closest passages for one question or a table of them."""
     questions = _questions(spark, options)
@@ -103,11 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citerate", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="job")
     jobs = {}
-    for job in (_index, _search, _ask, _chat, _load, _analyse, _recalibrate):
+    for job in (_index, _cells, _search, _ask, _chat, _load, _analyse, _recalibrate):
         jobs[job] = subparsers.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].set_defaults(job=job)
-    for job in (_index, _search, _ask, _chat):
+    for job in (_index, _cells, _search, _ask, _chat):
         jobs[job].add_argument("settings", type=_settings, help="a TOML file of settings")
+    jobs[_cells].add_argument("--count", type=int, help="by default the root of the row count")
+    for job in (_search, _ask, _chat):
+        jobs[job].add_argument("--approximate", action="store_true", help="probe the nearest cells")
     for job in (_search, _ask):
         asked = jobs[job].add_mutually_exclusive_group(required=True)
         asked.add_argument("--question", help="one question")

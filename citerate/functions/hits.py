@@ -3,6 +3,8 @@
 ``hits`` is an array of structs in rank order, as ``Retriever.with_hits`` gives it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ PLAIN_HEADER = "{rank}. Score: {score}"
 RULE = "-" * 50
 SCORE_DECIMALS = 4
 
+_REFERENCE = ("passage_id", "source", "page", "chunk_no", "score")
+
 
 def source_label(source: Column, page: Column, title: Column) -> Column:
     """A passage's citation line; empty if it has no metadata at all."""
@@ -37,6 +41,11 @@ def distinct_sources(hits: Column | str) -> Column:
     return F.array_distinct(F.array_compact(F.transform(hits, lambda hit: hit["source"])))
 
 
+def references(hits: Column | str, fields: Sequence[str] = _REFERENCE) -> Column:
+    """Some fields of every hit, as a record of what an answer rests on."""
+    return F.transform(hits, lambda hit: F.struct(*(hit[name].alias(name) for name in fields)))
+
+
 def context(hits: Column | str) -> Column:
     """One numbered and labelled block per hit, with a blank line between blocks."""
 

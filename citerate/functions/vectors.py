@@ -42,6 +42,11 @@ def vector_status(encoder_name: str, width: int) -> Column:
     )
 
 
+def vector_hash(vector: Column) -> Column:
+    """128 bits that stand for a sound vector, and cost far less than printing its values."""
+    return F.array(F.xxhash64(vector), F.xxhash64(F.reverse(vector), F.size(vector)))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Non-null vectors of one width as a matrix with one row each."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

@@ -31,8 +31,8 @@ def cut_annuli(
 ) -> Iterator[pa.RecordBatch]:
     """One row for every run of at most ``n_rows`` vectors that are sorted by pivot and distance."""
     for batch in filter(len, batches):
-        matrix = to_padded(batch["vector"], width)
-        ids, pivots, distances = (batch[name].to_numpy() for name in ("vec_id", "pivot", "distance"))
+        matrix, ids = to_padded(batch["vector"], width), batch["vec_id"].to_numpy()
+        pivots, distances = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
         place = np.arange(len(batch))
         cuts = np.flatnonzero((place - np.searchsorted(pivots, pivots)) % n_rows == 0)
         annuli = []
@@ -118,7 +118,7 @@ class _Leaders:
     """The ``k`` best rows of each query so far. Empty places hold the bar that a row must beat."""
 
     def __init__(self, bar_scores: np.ndarray, bar_ids: np.ndarray, k: int):
-        self.scores, self.ids = (np.repeat(bar[:, None], k, axis=1) for bar in (bar_scores, bar_ids))
+        self.scores, self.ids = (bar[:, None].repeat(k, axis=1) for bar in (bar_scores, bar_ids))
         self.is_hit = np.zeros(self.ids.shape, bool)
 
     def could_take(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -63,7 +63,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: Training = Training()) -> "LanguageModel":
-        """Learn from ``text`` and ``lang``; rows in which either or ``doc_id`` is null are unused."""
+        """Learn from ``text`` and ``lang``, skipping rows where either or the id is null."""
         examples = materialize(labelled_texts(docs, docs, "lang", settings.max_per_language))
         languages = sorted(row.label for row in examples.select("label").distinct().collect())
         model = cls(
@@ -102,7 +102,9 @@ class LanguageModel:
         best = marginals.argmax(axis=0)
         edges = np.flatnonzero(np.diff(words.text_no * len(names) + best, prepend=-1, append=-1))
         first, last = edges[:-1], edges[1:] - 1
-        spans = struct_of(start=words.starts[first], end=words.ends[last], lang=names.take(best[first]))
+        spans = struct_of(
+            start=words.starts[first], end=words.ends[last], lang=names.take(best[first])
+        )
         return struct_of(
             lang_pred=names.take(np.where(n_words > 0, votes.argmax(axis=0), len(names) - 1)),
             score=np.minimum(votes.max(axis=0) / np.maximum(n_words, 1), 1.0),
@@ -145,7 +147,8 @@ class _Words:
         for n in _GRAM_SIZES:
             of_words.append(characters.hashes(starts, np.minimum(starts + n, ends), salt=10 + n))
             of_words.append(characters.hashes(np.maximum(ends - n, starts), ends, salt=20 + n))
-            of_letters.append(characters.hashes(letters, np.minimum(letters + n, word_ends), salt=n))
+            gram_ends = np.minimum(letters + n, word_ends)
+            of_letters.append(characters.hashes(letters, gram_ends, salt=n))
 
         self.n_features = len(of_words) + len(of_letters) * (ends - starts)
         edges = offsets_of(self.n_features)
@@ -191,7 +194,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends, text_no = _find_words(characters)
         words = characters.hashes(starts, ends).view(np.int64)
         table = pa.table({"label": batch["label"].take(text_no), "word": words})
-        counted = table.group_by(["label", "word"], use_threads=False).aggregate([([], "count_all")])
+        groups = table.group_by(["label", "word"], use_threads=False)
+        counted = groups.aggregate([([], "count_all")])
         yield from counted.rename_columns(["label", "word", "uses"]).to_batches()
 
 

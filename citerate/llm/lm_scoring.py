@@ -95,12 +95,13 @@ class _Scorer:
         """Score texts as if no other word than the common ones were known, and list the others."""
         words, ranks, text_no, symbols, opens = self.common.encode(batch["text"])
         is_other = ranks == len(self.common.words)
+        n_common = np.bincount(text_no[~is_other], minlength=len(batch))
         at_root = np.log10((np.append(self.common.counts, [0, self.n_ends]) + _PRIOR) / self.mass)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.bincount(text_no, minlength=len(batch)) + 1,
-                "n_known": np.bincount(text_no[~is_other], minlength=len(batch)) + (self.n_ends > 0),
+                "n_known": n_common + (self.n_ends > 0),
                 "base_score": np.bincount(text_no, at_root[ranks], len(batch)) + at_root[-1],
                 "lift": np.add.reduceat(self.tree.lifts(symbols, opens), np.flatnonzero(opens)),
                 "others": lists_of(words.filter(is_other), text_no[is_other], len(batch)),

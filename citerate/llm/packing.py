@@ -27,7 +27,7 @@ _SLICE_BYTES = 4 * 2**20
 
 
 class Run(NamedTuple):
-    """Consecutive ranks of one length, dealt ``per_sequence`` at a time to consecutive sequences."""
+    """Consecutive ranks of one length, dealt ``per_sequence`` each to consecutive sequences."""
 
     length: int
     first_rank: int
@@ -114,7 +114,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placed.groupBy("sequence_id")

@@ -71,8 +71,8 @@ class PivotIndex:
         n_rows, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
         n_pivots = min(math.isqrt(n_rows) // 4 + 1, max_pivots)
         pivots = spark.sparkContext.broadcast(_fit_pivots(usable, n_rows, width or 1, n_pivots))
-        key = ["pivot", "distance", "vec_id"]
-        ordered = store(_with_pivots(usable, pivots), "keyed").repartitionByRange(task_count(spark), *key)
+        keyed, key = store(_with_pivots(usable, pivots), "keyed"), ["pivot", "distance", "vec_id"]
+        ordered = keyed.repartitionByRange(task_count(spark), *key)
         cut = partial(cut_annuli, width or 1, annulus_rows)
         return cls(pivots, materialize(ordered.sortWithinPartitions(*key).mapInArrow(cut, ANNULI)))
 

@@ -111,7 +111,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language and its switches of language, learnt from three quarters of them."""
+    """Every document's language and number of switches, learnt from three quarters of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
     labelled = LanguageModel.fit(docs.where(~held_out)).label(docs)
     n_switches = F.greatest(F.size("lang_spans") - 1, F.lit(0)).alias("n_switches")
@@ -126,7 +126,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and number of offending sentences, from four fifths of the labels."""
+    """Every document's toxicity and offending sentences, learnt from four fifths of the labels."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
     model = ToxicityModel.fit(docs, open_table(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select(

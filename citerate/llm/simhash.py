@@ -122,7 +122,8 @@ def link_fingerprints(distinct: DataFrame, n_distinct: int, settings: SimHash) -
     entries = distinct.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket"
     )
-    sized = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.bucket_rows).alias("parts"))
+    parts = F.ceil(F.count("*") / settings.bucket_rows)
+    sized = entries.groupBy("bucket").agg(parts.alias("parts"))
     crowded = broadcast_if_small(materialize(sized.where("parts > 1")))
     tiles = (
         entries.join(crowded, "bucket", "left")

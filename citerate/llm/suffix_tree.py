@@ -45,7 +45,7 @@ class SequenceCounts:
     def extend(
         self, nodes: np.ndarray, symbols: np.ndarray, opens: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the sequences, one longer, whose prefix and suffix are both known."""
+        """The ends and keys of the sequences, one longer, whose prefix and suffix are known."""
         known = nodes != ABSENT
         places = np.flatnonzero(known[:-1] & known[1:] & ~opens[1:]) + 1
         return places, nodes[places - 1] * self.n_symbols + symbols[places]
@@ -97,8 +97,8 @@ class SuffixTree:
 
             shorter = (counts + smoothing * inherited) / (totals[contexts] + smoothing)
             backoff = (rest / rest_mass + smoothing) / (totals + smoothing)
-            lifts = shorter / root[index.to_numpy() % sequences.n_symbols]
-            self._levels.append(_Level(np.append(passes, False), np.log10(backoff), np.log10(lifts)))
+            lifts = np.log10(shorter / root[index.to_numpy() % sequences.n_symbols])
+            self._levels.append(_Level(np.append(passes, False), np.log10(backoff), lifts))
             suffixes.append(suffix)
         for depth in range(len(self._levels) - 1, 0, -1):
             states = np.flatnonzero(self._levels[depth].is_state)

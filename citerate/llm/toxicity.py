@@ -184,8 +184,9 @@ class _NoisyOr:
 
     def __init__(self, table: pa.Table, n_cues: int):
         bags = table["bag"].combine_chunks()
-        opens, self._cue = (part.to_numpy(zero_copy_only=False) for part in bags.flatten().flatten())
-        self._sentence, self._bag = opens.cumsum() - 1, bags.value_parent_indices().to_numpy()[opens]
+        opens, self._cue = map(np.asarray, bags.flatten().flatten())
+        self._sentence = opens.cumsum() - 1
+        self._bag = bags.value_parent_indices().to_numpy()[opens]
         self._is_toxic, self._n_cues = table["label"].to_numpy(), n_cues
 
     def fit(self, settings: Training) -> np.ndarray:
@@ -216,7 +217,8 @@ class _NoisyOr:
     def _gains(self, values: np.ndarray) -> np.ndarray:
         """Each cue's share, by weight, of what its bags gain in log likelihood over the leak."""
         (_, hazards), leak = self._forward(values), np.exp(values[-1])
-        gains = np.where(self._is_toxic, np.log(np.expm1(-hazards) / np.expm1(-leak)), leak - hazards)
+        if_toxic = np.log(np.expm1(-hazards) / np.expm1(-leak))
+        gains = np.where(self._is_toxic, if_toxic, leak - hazards)
         bag, weights = self._bag[self._sentence], values[self._cue]
         per_weight = gains / np.maximum(np.bincount(bag, weights, len(gains)), 1e-12)
         return np.bincount(self._cue, per_weight[bag] * weights, self._n_cues)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.text import digest
+from citerate.functions.vectors import vector_hash
 
 VALUE_KEY = "_value_key"
 COPIES = "_copies"
@@ -28,7 +29,7 @@ def once_per_value(
     to each salt in use, so a value that fills the table does not fill a task.
     """
     keyed = rows.withColumns(
-        {VALUE_KEY: digest(column), _SALT: F.pmod(F.xxhash64(*row_id), F.lit(_N_SALTS))}
+        {VALUE_KEY: _key(rows, column), _SALT: F.pmod(F.xxhash64(*row_id), F.lit(_N_SALTS))}
     )
     values = keyed.groupBy(VALUE_KEY).agg(
         F.first(column).alias(column),
@@ -37,3 +38,8 @@ def once_per_value(
     )
     results = compute(values).drop(column, COPIES).withColumn(_SALT, F.explode(_SALT))
     return keyed.join(results, [VALUE_KEY, _SALT]).drop(VALUE_KEY, _SALT)
+
+
+def _key(rows: DataFrame, column: str) -> Column:
+    is_vector = dict(rows.dtypes)[column] in ("array<float>", "array<double>")
+    return digest(vector_hash(F.col(column)) if is_vector else column)

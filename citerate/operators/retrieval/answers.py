@@ -1,16 +1,17 @@
 """Prompts and answers for tables of independent questions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citerate.functions.hits import citations, context, distinct_sources
+from citerate.functions.hits import citations, context, distinct_sources, references
 from citerate.functions.text import fill_template
 from citerate.operators.retrieval.search import Retriever
 from citerate.plugins.language_models import LanguageModel, Reply, ask
+from citerate.runtime import spread
 
 TEMPERATURE = 0.1
 QUESTION_TEMPLATE = (
@@ -36,6 +37,7 @@ def generate(
 ) -> DataFrame:
     """Add the model's ``answer`` to each row's prompt, or the ``error`` of a failed call.
 
+    Calls cost waiting, not bytes, so the rows are first dealt over all tasks however few they are.
     Every action on the result calls the model again, so store it before using it twice.
     """
     model.check()
@@ -52,31 +54,32 @@ def generate(
             for prompts in batches:
                 yield pa.array(list(run(reply, prompts.to_pylist())), _REPLY_TYPE)
 
-    replied = rows.withColumn("_reply", call_model.asNondeterministic()(prompt))
+    replied = spread(rows).withColumn("_reply", call_model.asNondeterministic()(prompt))
     return replied.select("*", "_reply.answer", "_reply.error").drop("_reply")
 
 
 def answer_from_passages(
     questions: DataFrame,
     retriever: Retriever,
-    model: LanguageModel,
-    temperature: float = TEMPERATURE,
+    complete: Callable[[DataFrame, Column], DataFrame],
     template: str = QUESTION_TEMPLATE,
 ) -> DataFrame:
     """Retrieve, prompt, answer and cite, with one search and one call per distinct question.
 
-    The model is asked even without hits. Sources and citations survive a failed call.
+    ``complete`` does what ``generate`` does. The model is asked even without hits. Sources,
+    citations and hits survive a failed call.
     """
     prompt = question_prompt(template)
     evidence = {
         "n_hits": F.size("hits"),
         "sources": distinct_sources("hits"),
         "citations": citations("hits"),
+        "hits": references("hits"),
     }
 
     def answer(texts: DataFrame) -> DataFrame:
-        return generate(texts, prompt, model, temperature).withColumns(evidence).drop("hits")
+        return complete(texts, prompt).withColumns(evidence)
 
     return retriever.with_hits(questions.where(is_asked("question")), then=answer).select(
-        "query_id", "n_hits", "answer", "sources", "citations", "error"
+        "query_id", "n_hits", "answer", "sources", "citations", "error", "hits"
     )

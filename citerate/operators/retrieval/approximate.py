@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import to_matrix
-from citerate.operators.repeats import COPIES
 from citerate.operators.retrieval.cells import Cells
-from citerate.operators.retrieval.neighbours import NeighbourJoin
+from citerate.operators.retrieval.neighbours import NeighbourJoin, is_among
 from citerate.operators.sampling import SEED, random_fraction
+from citerate.plugins.encoders import Encoder
 from citerate.runtime import materialize
 
 TARGET_RECALL = 0.97
 PROBE_COUNTS = (1, 2, 4, 8, 16, 32)
 
-_TRIAL_QUERIES = 256
+_TRIAL_PASSAGES = 256
+_TRIAL_HITS = 5
+_QUESTION_WORDS = 8
 
 
 def approximate_neighbours(
@@ -31,47 +33,57 @@ def approximate_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
     cells: Cells,
-    n_probe: int | None = None,
     payload: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``join`` within each query's nearest cells; candidates carry their ``cell_id``.
+    """Run ``join`` within each query's nearest cells, and read no others.
 
-    Without ``n_probe``, the number of cells is measured for these queries. At least ``k`` cells
-    are probed, and as none is empty every query gets its full number of hits.
+    Candidates and payload carry their ``cell_id``. At least ``k`` cells with members are probed, so
+    every query gets its full number of hits. They do not depend on the other queries.
+    """
+    if cells.sizes.any():
+        probing = materialize(cells.probe(queries, max(cells.n_probe, join.k)))
+    else:
+        probing = queries.withColumn("probes", F.array().cast("array<int>"))
+    probed = probing.select(F.explode("probes")).distinct().toArrow()[0]
+    is_probed = is_among("cell_id", probed.to_pylist())
+    details = None if payload is None else payload.where(is_probed).drop("cell_id")
+    return join.in_cells(probing, candidates.where(is_probed), details)
+
+
+def with_probe_count(cells: Cells, passages: DataFrame, encoder: Encoder) -> Cells:
+    """Set how many cells a search should probe, by one trial when the index is built.
+
+    The trial's queries come from a few hundred passages: their vectors, and their opening words,
+    which are as short as a question.
     """
     if not cells:
-        return join.exact(queries, candidates, payload)
-    n_probe = n_probe or choose_probe_count(join, queries, candidates, cells)
-    probing = materialize(cells.probe(queries, max(n_probe, join.k)))
-    return join.in_cells(probing, candidates, payload)
+        return cells
+    ticket = random_fraction("trial", SEED, "embedding") * int(cells.sizes.sum())
+    drawn = passages.where(ticket < _TRIAL_PASSAGES).groupBy("embedding")
+    opening = F.min(F.substring_index("text", " ", _QUESTION_WORDS)).alias("text")
+    both = encoder.embed(drawn.agg(opening).withColumnRenamed("embedding", "own"))
+    vectors = both.select(F.explode(F.array("own", "embedding")).alias("embedding")).dropna()
+    trial = materialize(vectors.withColumn("query", F.monotonically_increasing_id()))
+    join = NeighbourJoin(_TRIAL_HITS, ["query"], [])
+    return replace(cells, n_probe=choose_probe_count(join, trial, passages, cells))
 
 
 def choose_probe_count(
     join: NeighbourJoin,
-    queries: DataFrame,
+    trial: DataFrame,
     candidates: DataFrame,
     cells: Cells,
     recall: float = TARGET_RECALL,
 ) -> int:
-    """The fewest cells that reach ``recall`` on a few hundred queries searched exactly.
-
-    A query that stands for many ``COPIES`` is that much likelier to be tried, and weighs more.
-    """
-    copies = F.col(COPIES) if COPIES in queries.columns else F.lit(1)
-    stride = max((queries.agg(F.sum(copies)).first()[0] or 0) / _TRIAL_QUERIES, 1.0)
-    trial = queries.where(random_fraction("trial", SEED, *join.query_id) * stride < copies).select(
-        *join.query_id, "embedding", F.greatest(copies, F.lit(stride)).alias("weight")
-    )
+    """The fewest cells that reach ``recall`` on a few hundred queries, searched exactly."""
     with_cell = replace(join, candidate_id=[*join.candidate_id, "cell_id"])
     hits = with_cell.exact(trial, candidates).join(trial, list(join.query_id))
-    table = hits.select("embedding", "cell_id", "weight").toArrow()
+    table = hits.select("embedding", "cell_id").toArrow()
     norms = np.square(cells.centroids).sum(axis=1)
     found_at = np.zeros(len(cells) + 1)
-    for vector, cell, weight in zip(
-        to_matrix(table["embedding"]), table["cell_id"].to_pylist(), table["weight"].to_pylist()
-    ):
+    for vector, cell in zip(to_matrix(table["embedding"]), table["cell_id"].to_pylist()):
         closeness = norms - 2 * (cells.centroids @ vector)
-        found_at[np.count_nonzero(closeness <= closeness[cell])] += weight
+        found_at[np.count_nonzero(closeness <= closeness[cell])] += 1
     return max(1, int(np.searchsorted(found_at.cumsum(), recall * found_at.sum())))
 
 

@@ -7,7 +7,7 @@ to the vectors and shuffles only per-cell sums.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,15 @@ _SUMS_SCHEMA = """cell_id int, n_passages bigint, cost double, total array<doubl
 
 @dataclass(frozen=True)
 class Cells:
-    """Centroids in order of cell id, with the size and summed squared distance of each cell."""
+    """Centroids in order of cell id, with the size and summed squared distance of each cell.
+
+    A search looks into the ``n_probe`` cells nearest to each query.
+    """
 
     centroids: np.ndarray
     sizes: np.ndarray
     costs: np.ndarray
+    n_probe: int = 1
 
     def __len__(self) -> int:
         return len(self.centroids)
@@ -42,9 +46,9 @@ class Cells:
     def from_frame(cls, cells: DataFrame) -> "Cells":
         _check_size(cells.agg(F.sum(F.size("centroid"))).first()[0] or 0)
         table = cells.toArrow().sort_by("cell_id")
-        return cls(
-            to_matrix(table["centroid"]), table["n_passages"].to_numpy(), table["cost"].to_numpy()
-        )
+        sizes, costs = table["n_passages"].to_numpy(), table["cost"].to_numpy()
+        n_probe = max(table["n_probe"].to_pylist(), default=1)
+        return cls(to_matrix(table["centroid"]), sizes, costs, n_probe)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         columns = {
@@ -52,28 +56,52 @@ class Cells:
             "centroid": from_matrix(self.centroids),
             "n_passages": self.sizes,
             "cost": self.costs,
+            "n_probe": np.full(len(self), self.n_probe, np.int32),
         }
         return spark.createDataFrame(pa.table(columns))
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add the ``cell_id`` of the nearest centroid; ties go to the lower one."""
-        return vectors.withColumn("cell_id", self._nearest(vectors.sparkSession, 1)[0])
+        nearest = self._nearest(vectors.sparkSession, 1, np.arange(len(self)))
+        return vectors.withColumn("cell_id", nearest[0])
 
     def probe(self, queries: DataFrame, n_probe: int) -> DataFrame:
-        """Add ``probes``, the ids of the ``n_probe`` nearest cells, nearest first."""
-        return queries.withColumn("probes", self._nearest(queries.sparkSession, n_probe))
+        """Add ``probes``, the ids of the ``n_probe`` nearest cells with members, nearest first."""
+        nearest = self._nearest(queries.sparkSession, n_probe, np.flatnonzero(self.sizes))
+        return queries.withColumn("probes", nearest)
+
+    def recounted(self, rows: DataFrame) -> "Cells":
+        """The same cells with the sizes that they have among these rows."""
+        counted = rows.groupBy("cell_id").count().dropna().toArrow()
+        sizes = np.zeros(len(self), np.int64)
+        sizes[counted["cell_id"].to_numpy()] = counted["count"].to_numpy()
+        return replace(self, sizes=sizes)
 
-    def _nearest(self, spark: SparkSession, count: int) -> Column:
-        centroids = spark.sparkContext.broadcast(self.centroids)
+    def _nearest(self, spark: SparkSession, count: int, among: np.ndarray) -> Column:
+        shared = spark.sparkContext.broadcast((among.astype(np.int32), self.centroids[among]))
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            pairs = closest_pairs(to_matrix(vectors), centroids.value, count)
-            return from_matrix(pairs.candidate.astype(np.int32).reshape(len(vectors), -1))
+            ids, centroids = shared.value
+            pairs = closest_pairs(to_matrix(vectors), centroids, count)
+            return from_matrix(ids[pairs.candidate].reshape(len(vectors), -1))
 
         return nearest_cells.asNondeterministic()("embedding")
 
 
+def cell_growth(centroids: DataFrame, added: DataFrame) -> DataFrame:
+    """Give each cell the count ``n_added`` and the summed squared distance of later members."""
+    gaps = F.zip_with("embedding", "centroid", lambda value, centre: (value - centre) ** 2)
+    cost = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    # Training refuses centroids that are too large to broadcast.
+    sums = (
+        added.join(F.broadcast(centroids), "cell_id")
+        .groupBy("cell_id")
+        .agg(F.count("*").alias("n_added"), F.sum(cost).alias("added_cost"))
+    )
+    return centroids.join(sums, "cell_id", "left").fillna(0, ["n_added", "added_cost"])
+
+
 def group_into_cells(rows: DataFrame, n_cells: int | None = None) -> tuple[Cells, DataFrame]:
     """Train cells on rows with a sound ``embedding``, and add each row's ``cell_id``."""
     rows = materialize(rows.hint("rebalance"))

@@ -5,20 +5,25 @@ the only thing here that grows with a conversation. Retrieval runs for all turns
 the histories of a long conversation are written by many tasks.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from citerate.functions.hits import context
+from citerate.functions.hits import context, references
 from citerate.functions.text import check_template, fill_template
 from citerate.operators.retrieval.answers import TEMPERATURE
 from citerate.operators.retrieval.search import Retriever
 from citerate.plugins.language_models import Complete, LanguageModel, Reply, ask
-from citerate.runtime import materialize, spread
+from citerate.runtime import materialize, spread, task_count
 
 MESSAGE_ID = ("conv_id", "turn")
 CHAT_TEMPLATE = "History:\n{history}\n\nContext:\n{context}\n\nQuestion: {question}"
@@ -27,16 +32,8 @@ CHAT_TEMPLATE = "History:\n{history}\n\nContext:\n{context}\n\nQuestion: {questi
 EXIT_WORDS = ("exit", "quit")
 
 _STRETCH_BITS = 8
-_ANSWERS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "turn": pa.int64(),
-        "n_earlier": pa.int32(),
-        "n_history": pa.int32(),
-        "answer": pa.string(),
-        "error": pa.string(),
-    }
-)
+_MESSAGES_PER_JOB = 64
+_OUTCOME = "n_earlier int, n_history int, call_id string, answer string, error string"
 
 
 @dataclass
@@ -68,15 +65,29 @@ class Assistant:
     def connect(self) -> Complete:
         return self.model.connect(self.temperature)
 
-    def reply(self, complete: Complete, memory: Memory, question: str, found: str) -> Reply:
-        """Answer one question. It joins the memory with its answer, if any; the context doesn't."""
-        prompt = self.template.format(history=memory.history, context=found, question=question)
-        reply = ask(complete, prompt)
-        memory.n_questions += 1
-        memory.remember("user", question)
-        if reply.error is None:
-            memory.remember("assistant", reply.answer)
-        return reply
+    def follow(self, complete: Complete, memory: Memory, message: dict) -> dict | None:
+        """Answer a line of a script if it is to be asked, and remember it with its answer, if any.
+
+        The context does not join the memory.
+        """
+        outcome = None if message["context"] is None else self._reply(complete, memory, message)
+        answer = outcome["answer"] if outcome else message.get("saved")
+        memory.n_questions += message["role"] == "user" and message["text"] is not None
+        memory.remember(message["role"], message["text"])
+        if answer is not None:
+            memory.remember("assistant", answer)
+        return outcome
+
+    def _reply(self, complete: Complete, memory: Memory, message: dict) -> dict:
+        prompt = self.template.format(
+            history=memory.history, context=message["context"], question=message["text"]
+        )
+        call = f"{self.model.name}:{float(self.temperature)}:{prompt}"
+        call_id = hashlib.sha256(call.encode()).hexdigest()
+        paid = {reply["call_id"]: reply["answer"] for reply in message.get("paid") or ()}
+        reply = Reply(paid[call_id]) if call_id in paid else ask(complete, prompt)
+        counts = {"n_earlier": memory.n_questions, "n_history": memory.n_entries}
+        return message | counts | {"call_id": call_id} | reply._asdict()
 
 
 def is_question() -> Column:
@@ -110,12 +121,10 @@ def with_history(messages: DataFrame) -> DataFrame:
 
 
 def with_context(questions: DataFrame, retriever: Retriever) -> DataFrame:
-    """Add the ``context`` retrieved for each message's own text; history plays no part in it."""
+    """Add the ``context`` and ``hits`` of each message's own text; history plays no part."""
+    found = {"context": context("hits"), "hits": references("hits")}
     return retriever.with_hits(
-        questions,
-        "text",
-        MESSAGE_ID,
-        then=lambda texts: texts.withColumn("context", context("hits")).drop("hits"),
+        questions, "text", MESSAGE_ID, then=lambda texts: texts.withColumns(found)
     )
 
 
@@ -130,25 +139,22 @@ def logged_prompts(
         context=F.col("context"),
         question=F.col("text"),
     )
-    questions = with_context(messages.where(is_question()), retriever)
+    questions = with_context(messages.where(is_question()), retriever).drop("hits")
     return _with_earlier(questions, messages, line).select(*MESSAGE_ID, prompt.alias("prompt"))
 
 
-def answer_conversations(
-    messages: DataFrame, retriever: Retriever, assistant: Assistant
-) -> DataFrame:
-    """Answer each conversation's questions up to its exit, ignoring any logged replies."""
-    questions = until_exit(messages.where(is_question()))
-    return _answer_in_order(with_context(questions, retriever), assistant)
+def fresh_script(messages: DataFrame, retriever: Retriever) -> DataFrame:
+    """A script that asks each conversation's questions up to its exit, ignoring logged replies."""
+    return with_context(until_exit(messages.where(is_question())), retriever)
 
 
-def answer_waiting(
-    messages: DataFrame, retriever: Retriever, assistant: Assistant, saved: DataFrame | None = None
+def waiting_script(
+    messages: DataFrame, retriever: Retriever, saved: DataFrame | None = None
 ) -> DataFrame:
-    """Answer the questions after the last logged reply of each open conversation.
+    """A script that asks the questions after the last logged reply of each open conversation.
 
-    The whole log is the memory. Questions with an ``answer`` in ``saved`` are not asked again and
-    give no row, but that answer is remembered.
+    The whole log is the memory. Questions with an ``answer`` in ``saved`` are not asked again, but
+    that answer is remembered.
     """
     facts = messages.groupBy("conv_id").agg(
         F.max(is_exit()).alias("_ended"),
@@ -162,8 +168,29 @@ def answer_waiting(
         waits &= F.col("saved").isNull()
     waiting = materialize(log.where(waits))
     earlier = log.where(~waits).join(waiting.select("conv_id"), "conv_id", "left_semi")
-    script = with_context(waiting, retriever).unionByName(earlier, allowMissingColumns=True)
-    return _answer_in_order(script, assistant)
+    return with_context(waiting, retriever).unionByName(earlier, allowMissingColumns=True)
+
+
+def answer_in_order(script: DataFrame, assistant: Assistant) -> DataFrame:
+    """Answer the messages that have a ``context``; the others are only remembered.
+
+    A script may give such another message its ``saved`` answer, and list for a question the replies
+    already ``paid`` for; one of those is used if its ``call_id`` shows the very same prompt.
+
+    Each answer is part of the next prompt, so a conversation is sequential by nature. They are
+    dealt over all tasks, and each task holds as many at once as the model's ``concurrency``.
+    """
+    kept = script.select(*MESSAGE_ID, "text", "hits").schema
+    schema = StructType([*kept, *StructType.fromDDL(_OUTCOME)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def converse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        messages = (message for batch in batches for message in batch.to_pylist())
+        for answers in batched(_hold_conversations(messages, assistant), 1024):
+            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+    dealt = script.repartition(task_count(script.sparkSession), "conv_id")
+    return dealt.sortWithinPartitions(*MESSAGE_ID).mapInArrow(converse, schema)
 
 
 def _with_earlier(chosen: DataFrame, messages: DataFrame, entry: Column) -> DataFrame:
@@ -193,30 +220,22 @@ def _with_conversation_facts(messages: DataFrame, facts: DataFrame) -> DataFrame
     return messages.join(materialize(facts), "conv_id", "left")
 
 
-def _answer_in_order(script: DataFrame, assistant: Assistant) -> DataFrame:
-    """Ask the messages that have a ``context`` and only remember the others.
-
-    Each answer is part of the next prompt, so a conversation is sequential by nature. Its rows
-    stream past in sorted order, and a task holds no more than the current history.
-    """
-
-    def converse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        complete = assistant.connect()
-        current, memory = None, Memory()
-        for batch in batches:
-            answers = []
-            for message in batch.to_pylist():
-                if message["conv_id"] != current:
-                    current, memory = message["conv_id"], Memory()
-                if message["context"] is None:
-                    memory.remember(message["role"], message["text"])
-                    if message.get("saved") is not None:
-                        memory.remember("assistant", message["saved"])
-                    continue
-                before = (current, message["turn"], memory.n_questions, memory.n_entries)
-                reply = assistant.reply(complete, memory, message["text"], message["context"])
-                answers.append(dict(zip(_ANSWERS.names, before + reply)))
-            yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
-
-    ordered = script.repartition("conv_id").sortWithinPartitions(*MESSAGE_ID)
-    return ordered.mapInArrow(converse, from_arrow_schema(_ANSWERS))
+def _hold_conversations(messages: Iterator[dict], assistant: Assistant) -> Iterator[dict]:
+    """Follow sorted messages in short jobs, each of which waits for its conversation's last one."""
+    complete, concurrency = assistant.connect(), assistant.model.concurrency
+
+    def follow(earlier: Future | None, memory: Memory, lines: Sequence[dict]) -> list[dict]:
+        if earlier:
+            earlier.result()
+        return list(filter(None, (assistant.follow(complete, memory, line) for line in lines)))
+
+    with ThreadPoolExecutor(concurrency) as pool:
+        pending: set[Future] = set()
+        for _, conversation in groupby(messages, itemgetter("conv_id")):
+            latest, memory = None, Memory()
+            for lines in batched(conversation, _MESSAGES_PER_JOB):
+                pending.add(latest := pool.submit(follow, latest, memory, lines))
+                if len(pending) > 2 * concurrency:
+                    done, pending = wait(pending, return_when=FIRST_COMPLETED)
+                    yield from (answer for job in done for answer in job.result())
+        yield from (answer for job in pending for answer in job.result())

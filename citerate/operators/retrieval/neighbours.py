@@ -1,15 +1,17 @@
 """The nearest-neighbour join, by squared Euclidean distance.
 
 Pairs never become rows: each task multiplies two bounded blocks of vectors and emits at most
-``k`` rows per query, which a ranking window then merges. Queries that fit in a broadcast meet the
-candidates where these are stored. Otherwise both sides are hashed by id into blocks, and each
-tile of one query block and one candidate block is a task's unit of work. Since blocks go by id,
-neither a crowded cell nor a much-copied vector can make a tile large.
+``k`` rows per query, which a ranking window then merges. An exact search never shuffles the
+candidates: the queries are broadcast if they fit, and otherwise streamed past them from the shared
+folder. Only a search by cell with too many queries for a broadcast shuffles both sides, into tiles
+of one cell's query block and candidate block. Since blocks go by id, neither a crowded cell nor a
+much-copied vector can make a tile large.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from citerate.functions.batches import gather
 from citerate.functions.distances import closest_pairs, first_copies
 from citerate.functions.vectors import to_matrix
-from citerate.runtime import BROADCAST_BYTES, broadcast_if_small, materialize
+from citerate.runtime import BROADCAST_BYTES, broadcast_if_small, materialize, on_all_cores
+from citerate.sources.side_table import SideTable
+
+Search = Callable[[DataFrame], DataFrame]
 
 _GROUP = "_group"
+_QUERY_ROW = "_query_row"
 _BYTES_PER_VALUE = 8
 _MAX_BLOCK_VALUES = 2**24
 _MIN_BLOCK_ROWS = 512
-_MAX_BROADCAST_HITS = 250_000
-_MAX_LISTED_GROUPS = 1000
+_STREAMED_QUERIES = 4096
 
 
 @dataclass(frozen=True)
@@ -55,65 +61,87 @@ class NeighbourJoin:
         self, queries: DataFrame, candidates: DataFrame, payload: DataFrame | None = None
     ) -> DataFrame:
         """Search all the candidates that have the width of the query."""
+        return self._with_payload(self.prepare(queries)(candidates), payload)
+
+    def prepare(self, queries: DataFrame) -> Search:
+        """Send the queries out once, for an exact search of any number of candidate tables."""
         width = F.size("embedding")
-        return self._within_groups(queries, F.array(width), candidates, width, payload)
+        left = queries.select(*self.query_id, "embedding", F.array(width).alias(_GROUP))
+        search = self._by_broadcast(left) if self._fits(left) else self._by_side_table(left)
+        return partial(self._rank, search, width)
 
     def in_cells(
         self, queries: DataFrame, candidates: DataFrame, payload: DataFrame | None = None
     ) -> DataFrame:
         """Search the candidates whose ``cell_id`` is among the query's ``probes``."""
-        return self._within_groups(queries, F.col("probes"), candidates, F.col("cell_id"), payload)
-
-    def _within_groups(
-        self,
-        queries: DataFrame,
-        wanted: Column,
-        candidates: DataFrame,
-        group: Column,
-        payload: DataFrame | None,
-    ) -> DataFrame:
-        left = queries.select(*self.query_id, "embedding", wanted.alias(_GROUP))
-        right = candidates.select(*self.candidate_id, "embedding", group.alias(_GROUP))
+        left = queries.select(*self.query_id, "embedding", F.col("probes").alias(_GROUP))
+        search = self._by_broadcast(left) if self._fits(left) else partial(self._by_tiles, left)
+        return self._with_payload(self._rank(search, F.col("cell_id"), candidates), payload)
+
+    def _fits(self, queries: DataFrame) -> bool:
+        """Whether the queries make one matrix that is small enough to broadcast."""
         width = F.size("embedding")
-        n_queries, n_values, narrowest, widest = left.agg(
-            F.count("*"), F.sum(width + F.size(_GROUP)), F.min(width), F.max(width)
-        ).first()
-        fits = (n_values or 0) * _BYTES_PER_VALUE <= self.broadcast_bytes
-        search = self._by_broadcast if fits and narrowest == widest else self._by_tiles
+        id_bytes = F.octet_length(F.to_json(F.struct(*self.query_id)))
+        row_bytes = (width + F.size(_GROUP)) * _BYTES_PER_VALUE + id_bytes
+        sizes = queries.agg(F.sum(row_bytes), F.min(width), F.max(width))
+        n_bytes, narrowest, widest = sizes.first()
+        return (n_bytes or 0) <= self.broadcast_bytes and narrowest == widest
+
+    def _rank(self, search: Search, group: Column, candidates: DataFrame) -> DataFrame:
         best_first = Window.partitionBy(*self.query_id).orderBy(
             "score", *map(F.asc_nulls_last, self.candidate_id)
         )
-        hits = (
-            search(left, right)
+        return (
+            search(candidates.select(*self.candidate_id, "embedding", group.alias(_GROUP)))
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= self.k)
             .select(*self.query_id, "rank", *self.candidate_id, "score")
         )
+
+    def _with_payload(self, hits: DataFrame, payload: DataFrame | None) -> DataFrame:
         if payload is None:
             return hits
         identity = F.struct(*self.candidate_id).alias("_identity")
-        winners = hits.select("*", identity)
-        if n_queries * self.k <= _MAX_BROADCAST_HITS:
-            winners = F.broadcast(winners)
+        winners = broadcast_if_small(materialize(hits)).select("*", identity)
         details = payload.select("*", identity).drop(*self.candidate_id)
         return winners.join(details, "_identity").drop("_identity")
 
-    def _by_broadcast(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _by_broadcast(self, queries: DataFrame) -> Search:
         table = queries.toArrow().combine_chunks()
         askers = _rows_by_group(
             pc.list_flatten(table[_GROUP]).to_numpy(),
             pc.list_parent_indices(table[_GROUP]).to_numpy(),
         )
         shared = queries.sparkSession.sparkContext.broadcast((table.drop_columns(_GROUP), askers))
-        if len(askers) <= _MAX_LISTED_GROUPS:
-            candidates = candidates.where(F.col(_GROUP).isin(list(askers)))
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            all_queries, rows_by_group = shared.value
+            (all_queries, rows_by_group), best = shared.value, []
             for batch in batches:
-                yield from self._search(all_queries, pa.table(batch), rows_by_group).to_batches()
+                found = self._search(all_queries, pa.table(batch), rows_by_group)
+                best = [self._keep_best(pa.concat_tables([*best, found])) if best else found]
+            for pairs in best:
+                yield from pairs.drop_columns(_QUERY_ROW).to_batches()
+
+        return lambda candidates: candidates.where(is_among(_GROUP, askers)).mapInArrow(
+            search_batches, self._schema(queries, candidates)
+        )
 
-        return candidates.mapInArrow(search_batches, self._schema(queries, candidates))
+    def _by_side_table(self, queries: DataFrame) -> Search:
+        waiting = SideTable.write(queries.withColumn(_GROUP, F.col(_GROUP)[0]), "queries")
+
+        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for held in gather(batches, _MAX_BLOCK_VALUES, lambda b: pc.sum(b[_GROUP]).as_py()):
+                by_width = _split_by_group(held)
+                for block in waiting.blocks(_STREAMED_QUERIES):
+                    for width, asked in _split_by_group(block).items():
+                        if width in by_width:
+                            askers = {width: np.arange(len(asked))}
+                            pairs = self._search(asked, by_width[width], askers)
+                            yield from pairs.drop_columns(_QUERY_ROW).to_batches()
+
+        return lambda candidates: on_all_cores(candidates).mapInArrow(
+            search_batches, self._schema(queries, candidates)
+        )
 
     def _by_tiles(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         queries = queries.withColumn(_GROUP, F.explode(_GROUP))
@@ -132,7 +160,7 @@ class NeighbourJoin:
 
         def search_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
             askers = _rows_by_group(query_block[_GROUP].to_numpy(), np.arange(len(query_block)))
-            return self._search(query_block, candidate_block, askers)
+            return self._search(query_block, candidate_block, askers).drop_columns(_QUERY_ROW)
 
         tile = [_GROUP, "_query_block", "_candidate_block"]
         left = tiled(queries, self.query_id, "_query_block", "_candidate_block")
@@ -159,15 +187,31 @@ class NeighbourJoin:
         return pa.table(
             {name: queries[name].take(pairs.query) for name in self.query_id}
             | {name: candidates[name].take(pairs.candidate) for name in self.candidate_id}
-            | {"score": pairs.score}
+            | {"score": pairs.score, _QUERY_ROW: pairs.query}
         )
 
+    def _keep_best(self, pairs: pa.Table) -> pa.Table:
+        keys = [_QUERY_ROW, "score", *self.candidate_id]
+        ordered = pairs.sort_by([(name, "ascending") for name in keys])
+        rows = ordered[_QUERY_ROW].to_numpy()
+        return ordered.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k)
+
     def _schema(self, queries: DataFrame, candidates: DataFrame) -> StructType:
         ids = [queries.schema[name] for name in self.query_id]
         ids += [candidates.schema[name] for name in self.candidate_id]
         return StructType([*ids, StructField("score", DoubleType())]).toNullable()
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """A filter that Parquet can skip by. One SQL string is built faster than many literals."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def _split_by_group(rows: pa.Table) -> dict[int, pa.Table]:
+    return {g.as_py(): rows.filter(pc.equal(rows[_GROUP], g)) for g in rows[_GROUP].unique()}
+
+
 def _tile_grid(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per group, the number of blocks on each side: enough to fit memory and to use every core."""
     sizes = (

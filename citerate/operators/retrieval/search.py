@@ -18,6 +18,8 @@ from citerate.runtime import materialize
 # Together these identify an index row, and their order settles ties between equal scores.
 PASSAGE_ORDER = ("passage_id", "source", "page", "chunk_no", "chunk_id")
 
+_HIT_COLUMNS = (*PASSAGE_ORDER, "title", "text")
+
 
 @dataclass(frozen=True)
 class Retriever:
@@ -31,7 +33,6 @@ class Retriever:
     encoder: Encoder
     top_k: int = 3
     cells: Cells | None = None
-    n_probe: int | None = None
 
     @property
     def passages(self) -> DataFrame:
@@ -62,6 +63,16 @@ class Retriever:
         """One row per ``query_id`` and hit of its ``question``."""
         return self.with_hits(questions).select("query_id", F.inline("hits"))
 
+    def count_hits(self, questions: DataFrame) -> DataFrame:
+        """The ``n_hits`` of each ``query_id``. Any text with a vector gets all there are to get."""
+        n_hits = F.nvl2("embedding", F.lit(self.passages.limit(self.top_k).count()), F.lit(0))
+
+        def count(texts: DataFrame) -> DataFrame:
+            embedded = self.encoder.embed(texts, "question")
+            return embedded.withColumn("n_hits", n_hits).drop("embedding")
+
+        return once_per_value(questions, "question", ["query_id"], count).drop("question")
+
     def search_vectors(self, queries: DataFrame, row_id: str) -> DataFrame:
         """One row per hit of each sound ``embedding``, without the passage's text."""
 
@@ -73,18 +84,18 @@ class Retriever:
         return once_per_value(sound, "embedding", [row_id], search).drop("embedding")
 
     def _hit_lists(self, queries: DataFrame) -> DataFrame:
-        # Texts come from the unfiltered index, so that this second scan reads no vectors.
-        texts = self.index.select(*PASSAGE_ORDER, "title", "text")
-        hits = F.sort_array(F.collect_list(F.struct("rank", "score", *texts.columns)))
-        return self._neighbours(queries, texts).groupBy(VALUE_KEY).agg(hits.alias("hits"))
+        hits = F.sort_array(F.collect_list(F.struct("rank", "score", *_HIT_COLUMNS)))
+        found = self._neighbours(queries, with_texts=True)
+        return found.groupBy(VALUE_KEY).agg(hits.alias("hits"))
 
-    def _neighbours(self, queries: DataFrame, payload: DataFrame | None = None) -> DataFrame:
+    def _neighbours(self, queries: DataFrame, with_texts: bool = False) -> DataFrame:
         join = NeighbourJoin(self.top_k, [VALUE_KEY], PASSAGE_ORDER)
+        columns = _HIT_COLUMNS if self.cells is None else (*_HIT_COLUMNS, "cell_id")
+        # Texts come from the unfiltered index, so that this second scan reads no vectors.
+        texts = self.index.select(*columns) if with_texts else None
         if self.cells is None:
-            return join.exact(queries, self.passages, payload)
-        return approximate_neighbours(
-            join, queries, self.passages, self.cells, self.n_probe, payload
-        )
+            return join.exact(queries, self.passages, texts)
+        return approximate_neighbours(join, queries, self.passages, self.cells, texts)
 
 
 def distinct_questions(questions: DataFrame) -> DataFrame:

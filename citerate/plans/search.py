@@ -1,27 +1,32 @@
 """Jobs that search a stored index, exactly or through a stored approximate index."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.operators.retrieval.cells import Cells, group_into_cells
+from citerate.functions.vectors import is_searchable
+from citerate.operators.retrieval.approximate import with_probe_count
+from citerate.operators.retrieval.cells import group_into_cells
 from citerate.operators.retrieval.chunking import Splitter, split_pages
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.operators.retrieval.search import Retriever, distinct_questions
 from citerate.plugins.encoders import Encoder
-from citerate.runtime import materialize
+from citerate.runtime import materialize, store
 from citerate.settings import Settings
-from citerate.sources.index import INDEX_SCHEMA, VectorIndex
-from citerate.sources.stored import ROWS, StoredTable
-
-_CENTROIDS = "centroids"
-_CENTROIDS_SCHEMA = """cell_id int, centroid array<double>, n_passages bigint, cost double,
-    encoder string"""
+from citerate.sources.index import VectorIndex
 
 
 def open_retriever(spark: SparkSession, settings: Settings) -> Retriever:
-    """An exact search over the stored vectors that fit the configured encoder and width."""
-    index = VectorIndex(spark, settings.index_location)
-    return Retriever(index.rows(), settings.encoder, settings.top_k)
+    """A search over the stored vectors that fit the configured encoder and width.
+
+    It is exact unless ``settings.approximate`` is set; cells of another encoder are then refused.
+    """
+    index, cells = VectorIndex(spark, settings.index_location), None
+    if settings.approximate:
+        cells = index.cells_to_search(settings.encoder)
+        cells = replace(cells, n_probe=settings.n_probe or cells.n_probe)
+    return Retriever(index.rows(), settings.encoder, settings.top_k, cells)
 
 
 def search_index(questions: DataFrame, settings: Settings) -> DataFrame:
@@ -30,35 +35,22 @@ def search_index(questions: DataFrame, settings: Settings) -> DataFrame:
 
 
 def build_approximate_index(
-    spark: SparkSession, settings: Settings, output: str, n_cells: int | None = None
-) -> DataFrame:
-    """Store the searchable passages grouped by cell, with the centroids, which are returned.
+    spark: SparkSession, settings: Settings, output: str | None = None, n_cells: int | None = None
+) -> VectorIndex:
+    """Train cells on the searchable passages, and store the index by cell, by default in place.
 
-    Files are sorted by cell, so a search that probes few cells skips the rest unread.
+    The number of cells to probe is measured now and stored too. Indexing jobs then keep the cells
+    filled without training them again.
     """
-    passages = VectorIndex(spark, settings.index_location).searchable(settings.encoder)
-    cells, in_cells = group_into_cells(passages, n_cells)
-    by_cell = in_cells.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")
-    centroids = cells.to_frame(spark).withColumn("encoder", F.lit(settings.encoder.name))
-    table = StoredTable(spark, output)
-    table.write({ROWS: by_cell, _CENTROIDS: centroids}, replace=True)
-    return table.read(_CENTROIDS_SCHEMA, _CENTROIDS)
-
-
-def open_approximate_retriever(
-    spark: SparkSession, settings: Settings, location: str, n_probe: int | None = None
-) -> Retriever:
-    """Reopen a stored approximate index; one of another encoder or width is refused."""
-    table, encoder = StoredTable(spark, location), settings.encoder
-    centroids = table.read(_CENTROIDS_SCHEMA, _CENTROIDS)
-    stored = centroids.select("encoder", F.size("centroid")).first()
-    if stored and tuple(stored) != (encoder.name, encoder.width):
-        raise ValueError(
-            f"the index at {location} holds {stored[0]} vectors of width {stored[1]}, "
-            f"not {encoder.name} vectors of width {encoder.width}"
-        )
-    passages = table.read(f"{INDEX_SCHEMA}, cell_id int")
-    return Retriever(passages, encoder, settings.top_k, Cells.from_frame(centroids), n_probe)
+    source, encoder = VectorIndex(spark, settings.index_location), settings.encoder
+    rows, searchable = source.rows(), is_searchable(encoder.name, encoder.width)
+    cells, in_cells = group_into_cells(rows.where(searchable), n_cells)
+    in_cells = store(in_cells, "cells")
+    cells = with_probe_count(cells, in_cells, encoder)
+    others = rows.where(~searchable).withColumn("cell_id", F.lit(None))
+    target = VectorIndex(spark, output or settings.index_location)
+    target.replace_trained(in_cells.unionByName(others), source.files(), cells, encoder)
+    return target
 
 
 def search_unindexed(

@@ -7,20 +7,27 @@ is set, so that a bad file marks its own row instead of stopping the job.
 import importlib.util
 import io
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Extractor = Callable[[Column], Column]
 Parser = Callable[[bytes], Iterable[str]]
 
 _EMPTY_FILE = "the file is empty"
 _RESULT_TYPE = pa.struct([("pages", pa.list_(pa.string())), ("error", pa.string())])
 
 
-def form_feed_extractor(content: Column) -> Column:
-    """Read strict UTF-8 with a form feed between pages, as PDF-to-text converters write it."""
+@dataclass(frozen=True)
+class Extractor:
+    """An index notes the ``name`` beside every file, and extracts it again when that changes."""
+
+    name: str
+    extract: Callable[[Column], Column]
+
+
+def _split_at_form_feeds(content: Column) -> Column:
     text = content.cast("string")
     is_empty = content.isNull() | (F.octet_length(content) == 0)
     error = F.when(is_empty, _EMPTY_FILE).when(~F.is_valid_utf8(text), "the file is not UTF-8")
@@ -28,8 +35,14 @@ def form_feed_extractor(content: Column) -> Column:
     return F.struct(pages.alias("pages"), error.alias("error"))
 
 
-def parser_extractor(parse: Parser) -> Extractor:
-    """Run any function from bytes to page texts on the executors."""
+# Reads strict UTF-8 with a form feed between pages, as PDF-to-text converters write it.
+form_feed_extractor = Extractor("form-feeds", _split_at_form_feeds)
+
+
+def parser_extractor(parse: Parser, name: str | None = None) -> Extractor:
+    """Run any function from bytes to page texts on the executors, by default under its own name."""
+    named = parse if hasattr(parse, "__qualname__") else type(parse)
+    name = name or f"{named.__module__}.{named.__qualname__}"
 
     def attempt(content: bytes | None) -> dict:
         if not content:
@@ -45,7 +58,7 @@ def parser_extractor(parse: Parser) -> Extractor:
     def parse_files(contents: pa.Array) -> pa.Array:
         return pa.array([attempt(content.as_py()) for content in contents], _RESULT_TYPE)
 
-    return parse_files.asNondeterministic()
+    return Extractor(name, parse_files.asNondeterministic())
 
 
 def pdf_extractor() -> Extractor:

@@ -1,15 +1,19 @@
 """Conversations with memory, from a message log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citerate.functions.hits import references
 from citerate.operators.retrieval import conversations
 from citerate.plans import answering
 from citerate.plugins.language_models import DigestModel
 from citerate.queries.workspace import Workspace
-from citerate.settings import Settings
-from citerate.streaming.chat import ANSWERS_SCHEMA, run_chat
+from citerate.sources.stored import StoredTable
+from citerate.streaming.chat import start_chat
 
 _ANSWER = ("conv_id", "turn", "n_earlier", "answer")
+# Histories are never cut, so the model must take prompts of any length.
+_MODEL = DigestModel(max_prompt_length=None)
 
 
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +35,25 @@ def chat_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """New answers to each conversation's questions, each made with the earlier ones in memory."""
     space = Workspace(spark, data_dir)
-    answers = answering.chat(space.table("chat_turns"), _settings(space), space.output("answers"))
+    settings = space.settings(model=_MODEL)
+    answers = answering.chat(space.table("chat_turns"), settings, space.output("answers"))
     return answers.select(*_ANSWER)
 
 
+def chat_from_approx_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``chat``, but from a stored approximate index, with the passages behind each answer."""
+    space = Workspace(spark, data_dir)
+    settings = space.approximate_settings(model=_MODEL)
+    answers = answering.chat(space.table("chat_turns"), settings, space.output("answers"))
+    n_hits, hits = F.size("hits").alias("n_hits"), references("hits", ["passage_id", "score"])
+    return answers.select("conv_id", "turn", "n_earlier", n_hits, hits.alias("hits"), "answer")
+
+
 def chat_continue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the questions left waiting in open conversations."""
     space = Workspace(spark, data_dir)
     answers = answering.continue_chats(
-        space.table("chat_turns"), _settings(space), space.output("answers")
+        space.table("chat_turns"), space.settings(model=_MODEL), space.output("answers")
     )
     return answers.select("conv_id", "turn", "n_history", "answer")
 
@@ -47,15 +61,10 @@ def chat_continue(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers given to a stream of messages; a turn waits for all the turns before it."""
     space = Workspace(spark, data_dir)
-    output = space.output("answers")
-    run_chat(space.stream("chat_turns"), _settings(space), output, space.run())
-    return spark.read.schema(ANSWERS_SCHEMA).parquet(output).select(*_ANSWER)
+    settings, output = space.settings(model=_MODEL), space.output("answers")
+    start_chat(space.stream("chat_turns"), settings, output, space.run()).awaitTermination()
+    return StoredTable(spark, output).read().select(*_ANSWER)
 
 
 def _messages(space: Workspace) -> DataFrame:
     return conversations.distinct_messages(space.table("chat_turns"))
-
-
-def _settings(space: Workspace) -> Settings:
-    """Histories are never cut, so the model must take prompts of any length."""
-    return space.settings(model=DigestModel(max_prompt_length=None))

@@ -54,12 +54,17 @@ def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's index after merging the later puts and deletes into it."""
-    return indexing.rows_with_change(_refreshed(Workspace(spark, data_dir))).select(*_CHANGED_CHUNK)
+    space = Workspace(spark, data_dir)
+    settings = space.folder_settings()
+    indexing.index_folder(spark, settings)
+    index = indexing.merge_changes(space.table("file_changes"), settings)
+    return indexing.rows_with_change(index).select(*_CHANGED_CHUNK)
 
 
 def quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that the refreshed index could not read, each with the reason."""
-    return _refreshed(Workspace(spark, data_dir)).quarantine()
+    """The files that cannot be read after the later puts and deletes, each with the reason."""
+    space = Workspace(spark, data_dir)
+    return indexing.unreadable_files(space.table("file_changes"), space.folder_settings())
 
 
 def index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +90,3 @@ def reembed_index(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, space.settings(), space.output("index"), space.output("quarantine")
     )
     return migrated.select("passage_id", "encoder", "embedding", "reembedded")
-
-
-def _refreshed(space: Workspace) -> VectorIndex:
-    settings = space.folder_settings()
-    indexing.index_folder(space.spark, settings)
-    return indexing.merge_changes(space.table("file_changes"), settings)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import is_finite, is_sound
-from citerate.operators.retrieval.approximate import recall_report
-from citerate.operators.retrieval.cells import group_into_cells
+from citerate.operators.retrieval.approximate import recall_report, with_probe_count
+from citerate.operators.retrieval.cells import cell_growth, group_into_cells
 from citerate.operators.retrieval.neighbours import NeighbourJoin
-from citerate.operators.retrieval.search import PASSAGE_ORDER, Retriever, distinct_questions
-from citerate.plans import search
+from citerate.operators.retrieval.search import PASSAGE_ORDER, Retriever
+from citerate.plans import indexing, search
 from citerate.plugins.encoders import HashingEncoder
 from citerate.queries.workspace import Workspace
-from citerate.runtime import materialize
+from citerate.runtime import store
 from citerate.streaming.retrieval import standing_hits, start_standing_search
 
 _TEXT_HIT = ("query_id", "rank", "passage_id", "score", "source", "page", "text")
 _VECTOR_HIT = ("probe_id", "rank", "passage_id", "score")
+_CELL = ("cell_id", "centroid", "n_passages", "cost")
 _VECTOR_NEIGHBOURS = 5
 
 
@@ -44,24 +45,32 @@ def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near stored vectors of every query vector, from its nearest cells only."""
     space = Workspace(spark, data_dir)
-    hits = _cell_retriever(space).search_vectors(space.table("query_vectors"), "probe_id")
+    retriever = _cell_retriever(space)
+    cells = with_probe_count(retriever.cells, retriever.index, space.encoder)
+    hits = replace(retriever, cells=cells).search_vectors(space.table("query_vectors"), "probe_id")
     return hits.select(*_VECTOR_HIT)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the passages grouped into cells, and give each cell's centroid, size and cost."""
     space = Workspace(spark, data_dir)
-    cells = search.build_approximate_index(spark, space.settings(), space.output("index"))
-    return cells.drop("encoder")
+    index = search.build_approximate_index(spark, space.settings(), space.output("index"))
+    return index.centroids().select(*_CELL)
+
+
+def grow_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add newly loaded pages to trained cells, and show each cell's growth and fit."""
+    space = Workspace(spark, data_dir)
+    index = indexing.append_pages(space.table("doc_pages").distinct(), space.approximate_settings())
+    added = index.rows().where(F.col("passage_id").isNull())
+    return cell_growth(index.centroids().select(*_CELL), added)
 
 
 def search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an approximate index, reopen it and find three near passages for every question."""
     space = Workspace(spark, data_dir)
-    settings, location = space.settings(), space.output("index")
-    search.build_approximate_index(spark, settings, location)
-    retriever = search.open_approximate_retriever(spark, settings, location)
-    return retriever.search(distinct_questions(space.table("questions"))).select(*_TEXT_HIT)
+    hits = search.search_index(space.table("questions"), space.approximate_settings())
+    return hits.select(*_TEXT_HIT)
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +106,6 @@ def standing_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cell_retriever(space: Workspace) -> Retriever:
     exact = space.retriever(top_k=_VECTOR_NEIGHBOURS)
-    vectors = exact.passages.select(*PASSAGE_ORDER, "encoder", "embedding")
+    vectors = exact.passages.select(*PASSAGE_ORDER, "text", "encoder", "embedding")
     cells, in_cells = group_into_cells(vectors)
-    return replace(exact, index=materialize(in_cells), cells=cells)
+    return replace(exact, index=store(in_cells, "cells"), cells=cells)

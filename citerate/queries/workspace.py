@@ -8,7 +8,7 @@ from citerate.operators.modelling.scoring import explain
 from citerate.operators.modelling.trees import Ensemble
 from citerate.operators.pricing.features import CONTRACT_INPUTS, prepare_features
 from citerate.operators.retrieval.search import Retriever
-from citerate.plans.search import open_retriever
+from citerate.plans.search import build_approximate_index, open_retriever
 from citerate.plugins.encoders import WordVectorEncoder
 from citerate.plugins.language_models import DigestModel
 from citerate.runtime import on_all_cores, scratch_folder, ship_package
@@ -55,6 +55,12 @@ class Workspace:
         folder = PackedFolder(self.table("doc_files"))
         return self.settings(index_location=self.output("index"), folder=folder)
 
+    def approximate_settings(self, **changes) -> Settings:
+        """Store ``passages`` as a new approximate index, and give settings that serve from it."""
+        location = self.output("index")
+        build_approximate_index(self.spark, self.settings(), location)
+        return self.settings(index_location=location, approximate=True, **changes)
+
     def retriever(self, **changes) -> Retriever:
         return open_retriever(self.spark, self.settings(**changes))
 

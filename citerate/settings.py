@@ -16,6 +16,8 @@ from citerate.plugins.extractors import Extractor, form_feed_extractor, pdf_extr
 from citerate.plugins.language_models import DigestModel, HostedModel, LanguageModel
 from citerate.sources.folders import DocumentSource, FileFilter, Folder
 
+CALLS_PER_INSTALMENT = 100_000
+
 _PLUGINS = {
     "encoder": {
         "hashing": HashingEncoder,
@@ -34,6 +36,9 @@ class Settings:
 
     Every job needs ``index_location`` and ``encoder``. Indexing a folder also needs ``folder``,
     and whatever answers questions needs ``model``.
+
+    With ``approximate``, searches look only into the nearest cells of the index: as many as it was
+    built for, or ``n_probe``. Answers are saved after about every ``calls_per_instalment`` calls.
     """
 
     index_location: str
@@ -47,6 +52,9 @@ class Settings:
     splitter: Splitter = Splitter()
     question_template: str = QUESTION_TEMPLATE
     chat_template: str = CHAT_TEMPLATE
+    approximate: bool = False
+    n_probe: int | None = None
+    calls_per_instalment: int = CALLS_PER_INSTALMENT
 
     def __post_init__(self) -> None:
         self.require("index_location", "encoder", "top_k", "temperature")

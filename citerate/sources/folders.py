@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 from urllib.parse import quote, urlsplit
 
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.runtime import materialize, spread
-from citerate.sources.tables import SCHEMAS
 
 _BATCH_BYTES = 16 * 2**20
+_NAMES_PER_PAGE = 10_000
+_READ_TYPE = pa.struct([("content", pa.binary()), ("read_error", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,10 @@ class FileFilter:
 
 class DocumentSource(Protocol):
     def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
-        """One row of ``path`` and ``content`` for each file that passes the filter."""
+        """One row of ``path`` and ``content`` for each file that passes the filter.
+
+        A source may add a ``read_error`` to say why a file has no content.
+        """
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,8 @@ class Folder:
 
     Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or
     ``.``, which would then be neither indexed nor reported. So a task lists the names, and the
-    matching files, and no others, are read across the cluster.
+    matching files, and no others, are read across the cluster. A file that cannot be opened gets
+    a ``read_error``.
     """
 
     root: str
@@ -69,29 +75,26 @@ class Folder:
         root = self.root if urlsplit(self.root).scheme else os.path.abspath(self.root)
 
         def list_paths(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = _file_names(f"{root.rstrip('/')}/{wanted.prefix}")
+            paths = (wanted.prefix + name for name in names if name.endswith(wanted.suffix))
+            for page in batched(paths, _NAMES_PER_PAGE):
+                yield pa.record_batch({"path": list(page)})
+
+        @F.arrow_udf("content binary, read_error string")
+        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             filesystem, base = open_filesystem(root)
-            paths = [
-                wanted.prefix + entry.base_name
-                for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{wanted.prefix}"))
-                if entry.is_file and entry.base_name.endswith(wanted.suffix)
-            ]
-            yield from pa.table({"path": pa.array(paths, pa.string())}).to_batches(10_000)
-
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, base = open_filesystem(root)
-            files, n_bytes = [], 0
-            for path in (path for batch in batches for path in batch["path"].to_pylist()):
-                with filesystem.open_input_file(f"{base}/{path}") as file:
-                    files.append({"path": path, "content": file.read()})
-                n_bytes += len(files[-1]["content"])
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(files)
-                    files, n_bytes = [], 0
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
+            for paths in batches:
+                files, n_bytes = [], 0
+                for number, path in enumerate(paths.to_pylist(), 1):
+                    files.append(_read_file(filesystem, f"{base}/{path}"))
+                    n_bytes += len(files[-1].get("content", b""))
+                    if n_bytes >= _BATCH_BYTES or number == len(paths):
+                        yield pa.array(files, _READ_TYPE)
+                        files, n_bytes = [], 0
 
-        paths = materialize(spark.range(1, numPartitions=1).mapInArrow(list_paths, "path string"))
-        return spread(paths).mapInArrow(read_files, SCHEMAS["doc_files"])
+        listed = materialize(spark.range(1, numPartitions=1).mapInArrow(list_paths, "path string"))
+        file = read_files.asNondeterministic()("path").alias("file")
+        return spread(listed).select("path", file).select("path", "file.*")
 
 
 def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
@@ -101,3 +104,22 @@ def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), location.rstrip("/")
     rest = quote(location.removeprefix(scheme).rstrip("/"), safe=":/@")
     return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + rest)
+
+
+def _file_names(location: str) -> Iterator[str]:
+    """The names in a folder. Those of a mounted one are streamed; Arrow lists others whole."""
+    filesystem, folder = open_filesystem(location)
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+
+
+def _read_file(filesystem: fs.FileSystem, path: str) -> dict:
+    try:
+        with filesystem.open_input_file(path) as file:
+            return {"content": file.read()}
+    except OSError as failure:
+        return {"read_error": f"the file cannot be opened: {failure}"}

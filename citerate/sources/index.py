@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import is_searchable
+from citerate.operators.retrieval.cells import Cells
 from citerate.plugins.encoders import Encoder
 from citerate.runtime import broadcast_if_small
 from citerate.sources.stored import COMMIT, ROWS, StoredTable
 from citerate.sources.tables import conform, empty_frame
 
 INDEX_SCHEMA = """passage_id bigint, chunk_id string, source string, page int, chunk_no int,
-    title string, text string, encoder string, embedding array<float>"""
+    title string, text string, encoder string, embedding array<float>, cell_id int"""
 
 _FILES = "files"
 _FILES_SCHEMA = """source string, changed_at timestamp, change_id bigint, fingerprint string,
     error string, supersedes boolean"""
+_CENTROIDS = "centroids"
+_CENTROIDS_SCHEMA = """cell_id int, centroid array<double>, n_passages bigint, cost double,
+    n_probe int, encoder string"""
+_TRAINED = "trained"
 
 
 class VectorIndex:
@@ -24,6 +29,9 @@ class VectorIndex:
     file changes or goes, its record says that it ``supersedes`` the rows of earlier writes, which
     readers then skip; so an update costs as much as the change, not as the index. A plain Parquet
     table of passages can be opened too, for reading only.
+
+    Once it has been given cells, the index also serves approximate searches. Its files are then
+    sorted by cell, and every later row joins the cell of its nearest centroid.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -64,14 +72,65 @@ class VectorIndex:
         """The files whose current content cannot be read, each with the reason."""
         return self.files().where(F.col("error").isNotNull()).select("source", "change_id", "error")
 
-    def add(self, rows: DataFrame, files: DataFrame | None = None) -> None:
-        """Store more rows and file records together, creating the location if it is absent."""
+    def centroids(self) -> DataFrame | None:
+        """One row per cell, with its size and cost when it was trained; None without cells."""
+        return self._table.read_first(_CENTROIDS_SCHEMA, _CENTROIDS)
+
+    def cells(self, encoder: Encoder) -> Cells | None:
+        """The cells as they were trained. Those of another encoder or width are refused."""
+        centroids = self.centroids()
+        if centroids is None:
+            return None
+        stored = centroids.select("encoder", F.size("centroid")).first()
+        if stored and tuple(stored) != (encoder.name, encoder.width):
+            raise ValueError(
+                f"the index at {self._table.location} holds {stored[0]} vectors of width "
+                f"{stored[1]}, not {encoder.name} vectors of width {encoder.width}"
+            )
+        return Cells.from_frame(centroids)
+
+    def cells_to_search(self, encoder: Encoder) -> Cells:
+        """The cells with their present sizes, since deletions may have emptied some."""
+        cells = self.cells(encoder)
+        if cells is None:
+            raise ValueError(f"the index at {self._table.location} has no cells; train them first")
+        is_unchanged = self._table.commits()[-1].label == _TRAINED
+        return cells if is_unchanged else cells.recounted(self.rows())
+
+    def add(self, rows: DataFrame, encoder: Encoder, files: DataFrame | None = None) -> None:
+        """Store rows that the encoder has embedded, together with their file records."""
+        if cells := self.cells(encoder):
+            rows = _by_cell(cells.assign(rows))
         self._table.write(self._parts(rows, files))
-
-    def replace(self, rows: DataFrame, files: DataFrame | None = None) -> None:
-        self._table.write(self._parts(rows, files), replace=True)
+        if self._table.is_fragmented():
+            self.replace(self.rows(), self.files(), self.centroids())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        files: DataFrame | None = None,
+        centroids: DataFrame | None = None,
+        label: str = "job",
+    ) -> None:
+        """Make these the whole content. With ``centroids``, the rows carry their ``cell_id``."""
+        if centroids is None:
+            parts = self._parts(rows.drop("cell_id"), files)
+        else:
+            parts = self._parts(_by_cell(rows), files) | {_CENTROIDS: centroids}
+        self._table.write(parts, replace=True, label=label)
+
+    def replace_trained(
+        self, rows: DataFrame, files: DataFrame, cells: Cells, encoder: Encoder
+    ) -> None:
+        """Make newly trained cells and their rows the whole content."""
+        centroids = cells.to_frame(self.spark).withColumn("encoder", F.lit(encoder.name))
+        self.replace(rows, files, centroids, _TRAINED)
 
     def _parts(self, rows: DataFrame, files: DataFrame | None) -> dict[str, DataFrame]:
         if files is None:
             files = empty_frame(self.spark, _FILES_SCHEMA)
         return {ROWS: conform(rows, INDEX_SCHEMA), _FILES: conform(files, _FILES_SCHEMA)}
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")

@@ -20,7 +20,7 @@ COMMIT = "commit"
 ROWS = "rows"
 
 _FULL, _DELTA = "full", "delta"
-_MAX_UPSERT_COMMITS = 32
+_MAX_COMMITS = 32
 
 
 class Commit(NamedTuple):
@@ -50,6 +50,14 @@ class StoredTable:
         full = [place for place, commit in enumerate(history) if commit.kind == _FULL]
         return history[max(full, default=0) :]
 
+    def is_fragmented(self) -> bool:
+        """Whether so many writes have piled up that they should be folded into one."""
+        return len(self.commits()) > _MAX_COMMITS
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label has ever finished."""
+        return any(commit.label == label for commit in self._history())
+
     def holds_other_files(self) -> bool:
         """Whether the location has data that was not written through this class."""
         names = SharedPath(self.spark, self.location).names()
@@ -62,6 +70,13 @@ class StoredTable:
         rows = self._read(self.commits(), schema, part)
         return rows if with_commit else rows.drop(COMMIT)
 
+    def read_first(self, schema: str, part: str) -> DataFrame | None:
+        """A part that only the first of the current writes can have, if it does."""
+        for commit in self.commits()[:1]:
+            if SharedPath(self.spark, f"{self.location}/{part}/{COMMIT}={commit.name}").exists():
+                return self._read([commit], schema, part).drop(COMMIT)
+        return None
+
     def latest(
         self, key: Sequence[str], schema: StructType | str | None = None, part: str = ROWS
     ) -> DataFrame:
@@ -102,14 +117,16 @@ class StoredTable:
         self.write({ROWS: rows})
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append unless a write with this label has finished before."""
-        if all(commit.label != label for commit in self._history()):
+        """Append unless a write with this label has finished, and fold old writes now and then."""
+        if not self.has_label(label):
             self.write({ROWS: rows}, label=label)
+        if self.is_fragmented():
+            self.replace(self.read(rows.schema))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add or replace rows by their unique key, folding old writes together now and then."""
         self.append(rows)
-        if len(self.commits()) > _MAX_UPSERT_COMMITS:
+        if self.is_fragmented():
             self.replace(self.latest(key, rows.schema))
 
     def _read(self, commits: list[Commit], schema: StructType | str | None, part: str) -> DataFrame:

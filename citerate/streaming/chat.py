@@ -1,15 +1,12 @@
-"""Chat on a stream of messages, with each conversation's memory in Spark's state store.
+"""Chat on a stream of messages.
 
-Searching ranks rows, which a streaming plan cannot do ahead of a stateful step. So there are two
-queries: the first retrieves the context of each batch into a staging table, and the second reads
-that table, puts each conversation in order and answers it. The second drops repeated turns, so
-it does no harm if the first stages a batch twice after a stop.
+Spark's state store puts each conversation in order: it holds the next turn, whether the
+conversation has ended, and the turns that came early. Only the questions that it releases are
+searched and answered. The table of answers is the conversations' memory, so no history is ever
+rewritten.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import astuple
-from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,108 +16,69 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citerate.operators.retrieval.conversations import (
     MESSAGE_ID,
-    Assistant,
-    Memory,
-    distinct_messages,
+    answer_in_order,
     is_exit,
     is_question,
     with_context,
 )
 from citerate.plans.answering import open_assistant
 from citerate.plans.search import open_retriever
-from citerate.plugins.language_models import Complete
+from citerate.runtime import broadcast_if_small, materialize
 from citerate.settings import Settings
-from citerate.sources.filesystem import SharedPath, count_input_files
-from citerate.streaming.feeds import Run, read_feed
+from citerate.sources.stored import StoredTable
+from citerate.streaming.feeds import Run
 
-ANSWERS_SCHEMA = "conv_id bigint, turn bigint, n_earlier int, answer string, error string"
-
-_STAGED_SCHEMA = "conv_id bigint, turn bigint, is_exit boolean, text string, context string"
+_QUESTIONS_SCHEMA = "conv_id bigint, turn bigint, text string"
 _STATE_SCHEMA = """next_turn bigint, ended boolean,
-    waiting array<struct<turn: bigint, is_exit: boolean, text: string, context: string>>,
-    history string, n_entries bigint, n_questions int"""
-
-
-def run_chat(
-    messages: DataFrame, settings: Settings, output: str, run: Run
-) -> list[StreamingQuery]:
-    """Start both queries of the chat stream, which appends its answers to ``output``.
-
-    Without an interval, they run one after the other and have finished when this returns.
-    """
-    spark, assistant = messages.sparkSession, open_assistant(settings)
-    staging, files_per_batch = f"{run.checkpoint}/staged", None
-    SharedPath(spark, staging).make_folder()
-    retrieving = _start_retrieving(messages, settings, staging, run.part("retrieving"))
-    if not run.interval:
-        retrieving.awaitTermination()
-        # A backlog is answered in as many batches as it was retrieved in, not all at once.
-        n_files = count_input_files(spark.read.schema(_STAGED_SCHEMA).parquet(staging))
-        files_per_batch = math.ceil(n_files / max(len(retrieving.recentProgress), 1))
-    staged = read_feed(spark, staging, _STAGED_SCHEMA, files_per_batch)
-    conversing = run.part("conversing").to_files(_answer_in_order(staged, assistant), output)
-    if not run.interval:
-        conversing.awaitTermination()
-    return [retrieving, conversing]
-
-
-def _start_retrieving(
-    messages: DataFrame, settings: Settings, staging: str, run: Run
-) -> StreamingQuery:
-    """Stage questions with their context; of other messages only the turn and exits matter."""
-
-    def stage(batch: DataFrame, _: str) -> None:
-        batch = distinct_messages(batch).withColumn("is_exit", is_exit())
-        asks = is_question() & ~F.col("is_exit")
-        questions = with_context(batch.where(asks), open_retriever(batch.sparkSession, settings))
-        others = batch.where(~asks).select(*MESSAGE_ID, "is_exit")
-        staged = questions.drop("role").unionByName(others, allowMissingColumns=True)
-        staged.write.mode("append").parquet(staging)
-
-    return run.each_batch(messages, stage)
-
-
-def _answer_in_order(staged: DataFrame, assistant: Assistant) -> DataFrame:
-    return staged.groupBy("conv_id").applyInPandasWithState(
-        _Conversations(assistant).advance,
-        ANSWERS_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    waiting array<struct<turn: bigint, is_exit: boolean, text: string>>"""
+
+
+def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -> StreamingQuery:
+    """Answer each question once all the turns before it have arrived, and append to ``output``."""
+    assistant = open_assistant(settings)
+
+    def answer(batch: DataFrame, label: str) -> None:
+        # The state store must see each batch whole and once, even one whose answers are stored.
+        questions, table = materialize(batch), StoredTable(batch.sparkSession, output)
+        if table.has_label(label):
+            return
+        script = with_context(questions, open_retriever(batch.sparkSession, settings))
+        if table.commits():
+            script = script.unionByName(_memories(table, questions), allowMissingColumns=True)
+        answers = answer_in_order(script.withColumn("role", F.lit("user")), assistant)
+        table.append_once(answers.drop("call_id"), label)
+
+    question = F.when(is_question() & ~is_exit(), F.col("text"))
+    turns = messages.select(*MESSAGE_ID, is_exit().alias("is_exit"), question.alias("text"))
+    released = turns.groupBy("conv_id").applyInPandasWithState(
+        _release_in_order, _QUESTIONS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-
-
-class _Conversations:
-    """The state transition of a conversation, with one connection to the model per task."""
-
-    def __init__(self, assistant: Assistant):
-        self._assistant = assistant
-
-    @cached_property
-    def _complete(self) -> Complete:
-        return self._assistant.connect()
-
-    def advance(
-        self, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Handle every turn whose predecessors have all arrived, and keep the rest waiting."""
-        stored = state.get if state.exists else (0, False, [], *astuple(Memory()))
-        next_turn, ended, held, *remembered = stored
-        memory, waiting = Memory(*remembered), {turn: tuple(rest) for turn, *rest in held}
-        for frame in arrivals:
-            columns = (frame[name].tolist() for name in ("turn", "is_exit", "text", "context"))
-            waiting |= {turn: tuple(rest) for turn, *rest in zip(*columns) if turn >= next_turn}
-        answers = []
-        while not ended and next_turn in waiting:
-            ended, question, context = waiting.pop(next_turn)
-            if not pd.isna(context):
-                n_earlier = memory.n_questions
-                reply = self._assistant.reply(self._complete, memory, question, context)
-                answers.append((key[0], next_turn, n_earlier, *reply))
-            next_turn += 1
-        if ended:
-            memory, waiting = Memory(), {}
-        held = [(turn, *rest) for turn, rest in waiting.items()]
-        state.update((next_turn, ended, held, *astuple(memory)))
-        if answers:
-            yield pd.DataFrame(answers, columns=["conv_id", "turn", "n_earlier", "answer", "error"])
+    return run.each_batch(released, answer)
+
+
+def _memories(answers: StoredTable, questions: DataFrame) -> DataFrame:
+    """The earlier questions of these conversations, each with its ``saved`` answer."""
+    speaking = broadcast_if_small(questions.select("conv_id"))
+    earlier = answers.read(f"{_QUESTIONS_SCHEMA}, answer string")
+    return earlier.join(speaking, "conv_id", "left_semi").withColumnRenamed("answer", "saved")
+
+
+def _release_in_order(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Pass on the questions whose predecessors have all arrived, and keep the rest waiting."""
+    next_turn, ended, held = state.get if state.exists else (0, False, [])
+    waiting = {turn: tuple(rest) for turn, *rest in held}
+    for frame in arrivals:
+        columns = (frame[name].tolist() for name in ("turn", "is_exit", "text"))
+        waiting |= {turn: tuple(rest) for turn, *rest in zip(*columns) if turn >= next_turn}
+    released = []
+    while not ended and next_turn in waiting:
+        ended, question = waiting.pop(next_turn)
+        if not pd.isna(question):
+            released.append((key[0], next_turn, question))
+        next_turn += 1
+    held = [] if ended else [(turn, *rest) for turn, rest in waiting.items()]
+    state.update((next_turn, ended, held))
+    if released:
+        yield pd.DataFrame(released, columns=[*MESSAGE_ID, "text"])

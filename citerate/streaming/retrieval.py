@@ -1,5 +1,7 @@
 """Streams that keep an index, the answers to questions and standing searches current."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citerate.functions.text import digest
 from citerate.functions.vectors import is_searchable
 from citerate.operators.repeats import once_per_value
-from citerate.operators.retrieval.answers import answer_from_passages, is_asked
+from citerate.operators.retrieval.answers import answer_from_passages, generate, is_asked
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.operators.retrieval.search import distinct_questions
 from citerate.plans.indexing import merge_changes
@@ -40,15 +42,13 @@ def start_answering(
 
     Ids stay in the state store for good, since a repeat may come at any later time.
     """
-    model = settings.ready_model()
+    complete = partial(generate, model=settings.ready_model(), temperature=settings.temperature)
 
     def answer(batch: DataFrame, label: str) -> None:
         # The state store must see each batch whole and once, even one whose answers are stored.
         batch = materialize(batch)
         retriever = open_retriever(batch.sparkSession, settings)
-        answers = answer_from_passages(
-            batch, retriever, model, settings.temperature, settings.question_template
-        )
+        answers = answer_from_passages(batch, retriever, complete, settings.question_template)
         StoredTable(batch.sparkSession, output).append_once(answers, label)
 
     asked = questions.where(is_asked("question")).select("query_id", "question")
@@ -70,14 +70,14 @@ def start_standing_search(
     """
     texts = questions.select(_question_key(), "question").distinct()
     queries = materialize(encoder.embed(texts, "question").where(F.col("embedding").isNotNull()))
-    join = NeighbourJoin(top_k, _STANDING_KEY, ["passage_id"])
+    search = NeighbourJoin(top_k, _STANDING_KEY, ["passage_id"]).prepare(queries)
     table = StoredTable(questions.sparkSession, output)
     if not table.commits():
         table.append(empty_frame(questions.sparkSession, _STANDING_SCHEMA))
 
     def merge(batch: DataFrame, _: str) -> None:
         found = (
-            join.exact(queries, batch)
+            search(batch)
             .groupBy(*_STANDING_KEY)
             .agg(F.collect_list(F.struct("score", "passage_id")).alias("found"))
         )

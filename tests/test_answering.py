@@ -1,13 +1,17 @@
 """Contexts, prompts and model calls."""
 
-from dataclasses import replace
+import time
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from citerate.functions import hits
 from citerate.functions.text import fill_template, fixed_point
 from citerate.operators.repeats import once_per_value
+from citerate.operators.retrieval import neighbours
 from citerate.plans import answering
 from citerate.plans.search import open_retriever
 from citerate.plugins.encoders import WordVectorEncoder
@@ -70,7 +74,8 @@ def test_labels_sources_and_context(spark, settings):
     )
 
 
-def test_fetching_texts_reads_no_vectors(spark, settings, capsys):
+def test_fetching_texts_reads_no_vectors(spark, settings, capsys, monkeypatch):
+    monkeypatch.setattr(neighbours, "materialize", lambda hits: hits)
     found = open_retriever(spark, settings).with_hits(frame(spark, "questions", [(1, "east")]))
     found.explain("formatted")
     plan = capsys.readouterr().out
@@ -177,3 +182,44 @@ def test_continuing_again_asks_only_the_new_questions(spark, settings, calls, ou
     expected = [(2, 2, f"[{first}]"), (3, 4, f"[{second}]")]
     assert rows_of(answers, "turn", "n_history", "answer") == expected
     assert calls.entries() == sorted([first, second])
+
+
+@dataclass(frozen=True)
+class SlowModel(EchoModel):
+    """Notes the task of each call, and when it began and ended."""
+
+    def connect(self, temperature):
+        task = TaskContext.get().partitionId()
+
+        def complete(prompt):
+            began = time.time()
+            time.sleep(0.05)
+            self.journal.note([(task, began, time.time())])
+            return ""
+
+        return complete
+
+
+@pytest.fixture(params=["questions", "chat"])
+def job(request, spark, output):
+    """Runs a job that has 64 made-up questions to answer."""
+    if request.param == "questions":
+        questions = frame(spark, "questions", [(n, f"q{n}") for n in range(64)])
+        return lambda settings: answering.answer_questions(questions, settings, output)
+    log = frame(spark, "chat_turns", [(n // 2, n % 2, "user", f"q{n}") for n in range(64)])
+    return lambda settings: answering.chat(log, settings, output)
+
+
+def test_calls_are_spread_over_tasks_and_overlap_within_them(job, settings, calls):
+    assert job(replace(settings, model=SlowModel(calls, concurrency=3))).count() == 64
+    assert len({task for task, _, _ in calls.entries()}) > 3
+    assert any(a[0] == b[0] and b[1] < a[2] for a, b in pairwise(calls.entries()))
+
+
+def test_no_saved_call_is_repeated_after_a_stop(job, settings, calls):
+    settings = replace(settings, model=EchoModel(calls), calls_per_instalment=32)
+    with stopping(StoredTable, "append", on_call=2):
+        job(settings)
+    assert 0 < len(calls.entries()) < 64
+    answers = rows_of(job(settings), "answer")
+    assert answers == sorted((f"[{prompt}]",) for prompt in calls.entries()) and len(answers) == 64

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,12 +11,15 @@ from citerate.operators.retrieval import cells as cell_training
 from citerate.operators.retrieval.approximate import choose_probe_count
 from citerate.operators.retrieval.cells import group_into_cells, train_cells
 from citerate.operators.retrieval.neighbours import NeighbourJoin
-from citerate.plans.search import build_approximate_index, open_approximate_retriever
+from citerate.plans import indexing
+from citerate.plans.search import build_approximate_index, open_retriever, search_index
 from citerate.plugins.encoders import HashingEncoder
-from citerate.queries import search, search_sql
+from citerate.queries import answers, chat, chat_sql, indexing_sql, search, search_sql
 from citerate.queries.workspace import Workspace
+from citerate.settings import Settings
+from citerate.sources.folders import PackedFolder
 from tests.support.building import frame
-from tests.support.comparing import run_sql
+from tests.support.comparing import rows_of, run_sql
 
 
 def squared_distances(left, right):
@@ -115,7 +119,77 @@ def test_recall_report_agrees_with_brute_force(spark, data_dir, space, cells, pa
 
 def test_stored_index_refuses_another_encoder_or_width(spark, space, tmp_path):
     build_approximate_index(spark, space.settings(), str(tmp_path), n_cells=4)
-    assert len(open_approximate_retriever(spark, space.settings(), str(tmp_path)).cells) == 4
+    settings = space.settings(index_location=str(tmp_path), approximate=True)
+    assert len(open_retriever(spark, settings).cells) == 4
     for encoder in (HashingEncoder(384, "other"), HashingEncoder(128, "base-384")):
         with pytest.raises(ValueError, match="holds base-384 vectors of width 384"):
-            open_approximate_retriever(spark, space.settings(encoder=encoder), str(tmp_path))
+            open_retriever(spark, replace(settings, encoder=encoder))
+    with pytest.raises(ValueError, match="has no cells"):
+        open_retriever(spark, space.settings(approximate=True))
+
+
+def test_hits_need_no_exact_pass_and_do_not_depend_on_the_batch(space, monkeypatch, capsys):
+    settings, questions = space.approximate_settings(), space.table("questions")
+    monkeypatch.delattr(NeighbourJoin, "prepare")
+    together = rows_of(search_index(questions, settings))
+    alone = search_index(questions.where(F.col("query_id") == together[0][0]), settings)
+    alone.explain("formatted")
+    assert "PushedFilters: [In(cell_id" in capsys.readouterr().out
+    assert rows_of(alone) == together[:3]
+
+
+def test_cells_that_deletions_have_emptied_are_not_probed(spark, tmp_path):
+    def folder(words):
+        files = [(f"data/{word}.pdf", word.encode()) for word in words]
+        return PackedFolder(frame(spark, "doc_files", files))
+
+    settings = Settings(str(tmp_path), HashingEncoder(), folder("abcdefgh"), top_k=2)
+    settings = replace(settings, approximate=True)
+    indexing.index_folder(spark, settings)
+    trained = rows_of(build_approximate_index(spark, settings, n_cells=8).centroids())
+    index = indexing.index_folder(spark, replace(settings, folder=folder(["h", "h new"])))
+    hits = search_index(frame(spark, "questions", [(1, "a b c new")]), replace(settings, n_probe=1))
+    assert rows_of(hits, "rank", "text") == [(1, "h new"), (2, "h")]
+    assert rows_of(index.centroids()) == trained
+
+
+def test_added_chunks_join_their_nearest_cells(spark, data_dir, space, cells):
+    grown = search.grow_index_cells(spark, data_dir).toArrow().sort_by("cell_id")
+    appended = run_sql(indexing_sql.APPEND_INDEX, data_dir)
+    added = appended.filter(appended["passage_id"].is_null()).select(["text"])
+    vectors = matrix_of(space.encoder.embed(spark.createDataFrame(added)))
+    scores = squared_distances(vectors, to_matrix(cells["centroid"]))
+    nearest, cost = scores.argmin(axis=1), scores.min(axis=1)
+    assert grown["n_passages"] == cells["n_passages"]
+    assert grown["n_added"].to_pylist() == np.bincount(nearest, minlength=len(cells)).tolist()
+    assert grown["added_cost"].to_pylist() == pytest.approx(np.bincount(nearest, cost, len(cells)))
+
+
+def test_answers_cite_the_refreshed_index(spark, data_dir, space):
+    chunks = run_sql(indexing_sql.REFRESH_INDEX, data_dir)
+    vectors = to_matrix(chunks["embedding"]).astype(float)
+    keys = zip(*(chunks[name].to_pylist() for name in ("source", "page", "chunk_no")))
+    places = {key: place for place, key in enumerate(keys)}
+    asked = space.encoder.embed(space.table("questions").where("question != ''"), "question")
+    questions, is_right = dict(rows_of(asked, "query_id", "embedding")), []
+    rows = answers.refresh_and_answer(spark, data_dir).collect()
+    assert {r.query_id: r.n_hits for r in rows} == {i: 3 * bool(v) for i, v in questions.items()}
+    norms = np.square(vectors).sum(axis=1)
+    for row in (row for row in rows if row.hits):
+        question = np.array(questions[row.query_id])
+        scores = norms - 2 * (vectors @ question) + question @ question
+        found = [hit.score for hit in row.hits]
+        assert found == pytest.approx(sorted(scores[places[hit[:3]]] for hit in row.hits), abs=1e-6)
+        is_right += [score <= np.partition(scores, 2)[2] + 1e-6 for score in found]
+    assert np.mean(is_right) >= 0.9
+    later = set(chunks["source"].filter(chunks["change_id"].is_valid()).to_pylist())
+    assert later & {source for row in rows for source in row.sources}
+
+
+def test_chat_from_cells_mostly_equals_the_exact_chat(spark, data_dir):
+    found = chat.chat_from_approx_index(spark, data_dir).toPandas()
+    exact = run_sql(chat_sql.CHAT, data_dir).to_pandas()
+    both = found.merge(exact, on=["conv_id", "turn", "n_earlier"])
+    assert len(both) == len(found) == len(exact) and set(found["n_hits"]) == {0, 3}
+    opening = both[both["n_earlier"] == 0]
+    assert (opening["answer_x"] == opening["answer_y"]).mean() >= 0.85

@@ -10,7 +10,7 @@ from citerate.runtime import BROADCAST_BYTES
 from tests.support.building import frame
 from tests.support.comparing import rows_of
 
-BOTH_STRATEGIES = pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "tiles"])
+BOTH_STRATEGIES = pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["few", "many"])
 
 
 def brute_force(queries, candidates, k, allowed=lambda query, candidate: True):
@@ -59,7 +59,7 @@ def test_only_the_first_copies_of_a_vector_are_searched():
 
 @BOTH_STRATEGIES
 def test_exact_join_agrees_with_brute_force(spark, monkeypatch, limit):
-    monkeypatch.setattr(neighbours, "_MIN_BLOCK_ROWS", 20)
+    monkeypatch.setattr(neighbours, "_STREAMED_QUERIES", 20)
     queries, candidates = crowded_vectors(1, 70), crowded_vectors(2, 400)
     hits = NeighbourJoin(4, ["q"], ["c"], broadcast_bytes=limit).exact(
         frame(spark, "q int, embedding array<float>", enumerate(queries)),
@@ -104,4 +104,16 @@ def test_pairs_are_never_rows(spark, capsys, limit):
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    assert ("CoGroups" in plan) == (limit == 0)
+    assert plan.count("Exchange") == 1
+
+
+def test_a_task_emits_k_rows_per_query_however_many_batches_it_reads(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    queries, candidates = crowded_vectors(6, 5), crowded_vectors(7, 200)
+    left = frame(session, "q int, embedding array<float>", enumerate(queries))
+    right = frame(session, "c int, embedding array<float>", enumerate(candidates)).coalesce(1)
+    search = NeighbourJoin(4, ["q"], ["c"])._by_broadcast(left.selectExpr("*", "array(6) _group"))
+    emitted = search(right.selectExpr("*", "6 _group").sortWithinPartitions(-right.c))
+    expected = brute_force(queries, candidates, 4)
+    assert rows_of(emitted) == sorted((q, c, score) for q, _, c, score in expected)

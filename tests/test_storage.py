@@ -35,7 +35,7 @@ def test_folder_lists_hidden_and_empty_files_but_no_subfolders(spark, tmp_path,
     (root / "data/empty.pdf").touch()
     files = Folder(f"{scheme}{root}").files(spark, FileFilter())
     expected = {path: path.encode() for path in wanted} | {"data/empty.pdf": b""}
-    assert dict(rows_of(files)) == expected
+    assert dict(rows_of(files, "path", "content")) == expected
 
 
 def test_a_table_can_be_replaced_from_itself(spark, table):
@@ -64,8 +64,15 @@ def test_a_labelled_batch_is_appended_once(spark, table):
     assert rows_of(table.read(), "value") == [("batch-1",), ("batch-2",)]
 
 
+def test_forty_batches_are_read_from_few_folders(spark, table):
+    for number in [*range(40), 3]:
+        table.append_once(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert rows_of(table.read()) == [(number,) for number in range(40)]
+    assert len(table.commits()) == 8
+
+
 def test_upserts_keep_the_last_row_of_each_key_and_are_folded(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "_MAX_UPSERT_COMMITS", 3)
+    monkeypatch.setattr(stored, "_MAX_COMMITS", 3)
     expected = {}
     for step, keys in enumerate([(None, 1, 2), (None, 3), (1, 3), (4,), (2,)]):
         expected |= dict.fromkeys(keys, str(step))

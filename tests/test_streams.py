@@ -111,16 +111,17 @@ def test_costing(spark, space, deliveries, agrees_with):
 
 def test_scoring(spark, space, deliveries, agrees_with):
     output = space.output("scores")
-    for feed in deliveries("motor_contracts"):
-        portfolio.start_scoring(feed, space.model, output, space.run()).awaitTermination()
+    for feed, interval in zip(deliveries("motor_contracts"), [None, "1 second"]):
+        run = Run(space.output("checkpoint"), interval)
+        query = portfolio.start_scoring(feed, space.model, output, run)
+        query.processAllAvailable()
+        query.stop()
     agrees_with(spark.read.parquet(output), models_sql.SCORE_STREAM)
 
 
 def test_chat_keeps_memory_and_waiting_turns(spark, space, deliveries, agrees_with):
     settings, output = space.settings(model=DigestModel(None)), space.output("answers")
-    for feed, interval in zip(deliveries("chat_turns"), [None, "1 second"]):
-        run = Run(space.output("checkpoint"), interval)
-        for query in chat.run_chat(feed, settings, output, run):
-            query.processAllAvailable()
-            query.stop()
-    agrees_with(spark.read.parquet(output), chat_sql.CHAT_STREAM)
+    run_with_a_crash(
+        deliveries("chat_turns"), lambda feed: chat.start_chat(feed, settings, output, space.run())
+    )
+    agrees_with(StoredTable(spark, output).read(), chat_sql.CHAT_STREAM)
