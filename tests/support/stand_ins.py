@@ -1,61 +1,32 @@
-"""Queries that need a pretrained encoder or a hosted model, neither of which is available here.
-
-The library's real adapters run unchanged. Only what lies behind them is made up: an ONNX export of
-the table word_vectors, and an in-process function in the place of the HTTP service.
-"""
+"""What lies behind the real adapters, made up for the tests: PDFs, an ONNX model and a service."""
 
 import io
 import json
 import re
-import sys
+import zlib
 from urllib.request import Request
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from citerate.functions.vectors import to_matrix
-from citerate.operators.retrieval.chunking import split_pages
-from citerate.plans.answering import answer_questions
-from citerate.plugins.encoders import OnnxSentenceEncoder, words
-from citerate.plugins.language_models import HostedModel
-from citerate.queries.workspace import Workspace
-from citerate.runtime import collect_at_most
+from citerate.plugins.encoders import words
 from citerate.sources.filesystem import SharedPath
 
-# Only the library is shipped to the workers, so functions of this module travel with their tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NOT_ENOUGH = "The context is not enough to answer."
 
-_MAX_WORDS = 100_000
 _FLOAT, _INT64 = 1, 7
-
-
-def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chunk of doc_pages as 384 values of unit length, computed by ONNX Runtime."""
-    space = Workspace(spark, data_dir)
-    export_encoder(space.table("word_vectors"), space.output("encoder"))
-    encoder = OnnxSentenceEncoder(space.output("encoder"), "onnx-384")
-    chunks = split_pages(space.table("doc_pages").select("page_id", "text").distinct())
-    return encoder.embed(chunks)
-
-
-def answer_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cited answers through the chat-completions client, from a service that quotes the context."""
-    space = Workspace(spark, data_dir)
-    model = HostedModel("quoting", "https://model.invalid", None, open_url=quoting_service)
-    settings = space.settings(model=model)
-    return answer_questions(space.table("questions"), settings, space.output("answers"))
+_FONT = (
+    b"<< /Type /Font /Subtype /Type0 /BaseFont /Arial /Encoding /Identity-H /ToUnicode /Identity-H"
+    b" /DescendantFonts [<< /Type /Font /Subtype /CIDFontType2 /BaseFont /Arial"
+    b" /CIDSystemInfo << /Registry (Adobe) /Ordering (Identity) /Supplement 0 >> >>] >>"
+)
 
 
 def export_encoder(word_vectors: DataFrame, folder: str) -> None:
     """Write a tokenizer and a one-node ONNX model that looks tokens up in the word vectors."""
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
-
-    table = collect_at_most(word_vectors, _MAX_WORDS)
-    if table is None:
-        raise ValueError(f"the exported encoder takes at most {_MAX_WORDS} words")
+    table = word_vectors.toArrow()
     weights = to_matrix(table["weights"])
     weights = np.vstack([np.full_like(weights[:1], 1e-6), weights])
     vocabulary = {word: n for n, word in enumerate(["[UNK]", *table["word"].to_pylist()])}
@@ -80,6 +51,46 @@ def quoting_service(request: Request, timeout: float) -> io.BytesIO:
     return io.BytesIO(json.dumps({"choices": [{"message": {"content": answer}}]}).encode())
 
 
+def as_pdf(content: bytes) -> bytes:
+    """A PDF with one page per form-feed page. Unreadable content stays as it is: a broken file."""
+    try:
+        pages = content.decode().split("\f") if content else []
+    except UnicodeDecodeError:
+        pages = []
+    if not pages:
+        return content
+    kids = b" ".join(b"%d 0 R" % (4 + 2 * number) for number in range(len(pages)))
+    objects = [
+        b"<< /Type /Catalog /Pages 2 0 R >>",
+        b"<< /Type /Pages /Kids [%b] /Count %d /MediaBox [0 0 595 842]"
+        b" /Resources << /Font << /F 3 0 R >> >> >>" % (kids, len(pages)),
+        _FONT,
+    ]
+    for page in pages:
+        lines = " ".join(f"<{line.encode('utf-16-be').hex()}> Tj T*" for line in page.split("\n"))
+        stream = zlib.compress(f"BT /F 9 Tf 11 TL 40 800 Td {lines} ET".encode())
+        objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(objects) + 2))
+        objects.append(
+            b"<< /Filter /FlateDecode /Length %d >>\nstream\n%b\nendstream" % (len(stream), stream)
+        )
+    pdf, entries = bytearray(b"%PDF-1.4\n"), [b"0000000000 65535 f \n"]
+    for number, body in enumerate(objects, 1):
+        entries.append(b"%010d 00000 n \n" % len(pdf))
+        pdf += b"%d 0 obj\n%b\nendobj\n" % (number, body)
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n" % (len(entries), len(pdf))
+    return bytes(pdf + b"xref\n0 %d\n%b%b%%%%EOF\n" % (len(entries), b"".join(entries), trailer))
+
+
+def read_pdf(content: bytes) -> Iterator[str]:
+    """The parser that is plugged in, as none is installed. It reads what ``as_pdf`` writes."""
+    if not content.startswith(b"%PDF-"):
+        raise ValueError("not a PDF file")
+    for start in re.finditer(rb"/FlateDecode /Length (\d+) >>\nstream\n", content):
+        stream = zlib.decompress(content[start.end() : start.end() + int(start[1])]).decode()
+        lines = re.findall(r"<([0-9a-f]*)> Tj", stream)
+        yield "\n".join(bytes.fromhex(line).decode("utf-16-be") for line in lines)
+
+
 def _lookup_model(weights: np.ndarray) -> bytes:
     """The ONNX package is not installed, so the protocol buffer is written field by field."""
 
