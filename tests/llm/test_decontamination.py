@@ -71,7 +71,8 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(error_percent)
         [
             (number, distance)
             for number, item in enumerate(map(normalised, items))
-            if (distance := last_row(item, normalised(text)).min()) <= len(item) * error_percent // 100
+            for distance in [last_row(item, normalised(text)).min()]
+            if distance <= len(item) * error_percent // 100
         ]
         for text in texts
     ]

@@ -71,7 +71,7 @@ def test_notices_get_their_most_specific_labels(spark):
 
 def test_gated_scan_equals_brute_force(spark):
     rng = random.Random(0)
-    parts = [*NOTICES, "gnu", "lesser", "version 3", "license", "2.0", "licence", "creative commons"]
+    parts = [*NOTICES, "gnu", "lesser", "version 3", "license", "2.0", "licence", "attribution"]
     texts = [" ".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(80)]
     for row in scan_licenses(docs_frame(spark, [*texts, " ".join(texts[:30])])).collect():
         assert detections_of(row) == plain_detections(row.text, RULES)

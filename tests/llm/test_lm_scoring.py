@@ -60,7 +60,8 @@ class PlainModel:
         if not context or len(context) > self.settings.max_context or not self.followers(context):
             return not context
         parent, total = self.predict(context[1:]), self.grams[context]
-        gain = sum(n * math.log(n / total / parent[s]) for s, n in self.observed(context).items() if n)
+        observed = self.observed(context)
+        gain = sum(n * math.log(n / total / parent[s]) for s, n in observed.items() if n)
         passes = gain > self.settings.divergence * len(self.followers(context))
         return passes or any(self.is_state((symbol, *context)) for symbol in self.alphabet)
 
@@ -84,7 +85,8 @@ def test_scores_equal_a_plain_suffix_tree(spark, broadcast_words):
     rng, settings = random.Random(0), TreeSettings(broadcast_words=broadcast_words)
     training = [phrases(rng) for _ in range(300)]
     texts = [*(phrases(rng) for _ in range(40)), "x y never seen b b", "a b c x", "a b c y"]
-    model, plain = SuffixTreeModel.fit(docs_frame(spark, training), settings), PlainModel(training, settings)
+    model = SuffixTreeModel.fit(docs_frame(spark, training), settings)
+    plain = PlainModel(training, settings)
     found = rows_of(model.score(docs_frame(spark, texts)))
     for row, text in zip(found, texts, strict=True):
         assert row[1:] == pytest.approx((*plain.base(text), plain.score(text)))

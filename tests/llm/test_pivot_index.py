@@ -27,7 +27,8 @@ def plain_search(rows, asked, k, skip_own_id=True):
 
 def clustered(n_rows: int) -> np.ndarray:
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(12, 8))[rng.integers(12, size=n_rows)] + rng.normal(0, 0.1, (n_rows, 8))
+    points = rng.normal(size=(12, 8))[rng.integers(12, size=n_rows)]
+    points += rng.normal(0, 0.1, (n_rows, 8))
     return (256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.int64)
 
 

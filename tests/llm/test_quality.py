@@ -69,7 +69,8 @@ def test_odd_rows_all_stay_when_none_is_known_to_be_bad(spark, odd_docs, known):
     selection = select_by_labels(odd_docs, spark.createDataFrame(known, "doc_id long, quality int"))
     kept = selection.apply(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert rows_of(kept, "doc_id", "text", "log_weight") == in_order((*r, "extra") for r in ODD_ROWS)
+    unchanged = in_order((*row, "extra") for row in ODD_ROWS)
+    assert rows_of(kept, "doc_id", "text", "log_weight") == unchanged
     assert rows_of(selection.verdicts().where("doc_id IN (1, 2, 3)"), "log_weight") == [(0,)] * 3
 
 
