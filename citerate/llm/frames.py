@@ -52,9 +52,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
     Rows that tie get their numbers in any order, and a range may end in the middle of them.
     """
     place = F.col(name)
+    # Stored first, so that a task which is run again sends tied rows to the same ranges.
+    tagged = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     ranges = materialize(
-        rows.withColumn(name, F.monotonically_increasing_id())
-        .repartitionByRange(*order, place)
+        tagged.repartitionByRange(*order, place)
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
     )
