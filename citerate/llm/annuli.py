@@ -104,14 +104,16 @@ class Annuli:
         gap = np.maximum(away - self._outer, self._inner - away).clip(0)
         by_distance = (lengths**2 + self._longest**2 - gap**2) / 2
         bounds = np.minimum(by_distance, along + lengths * self._outer)
-        return np.floor(bounds + _SLACK * (lengths + centre_lengths + self._longest) ** 2)
+        slack = _SLACK * (lengths + centre_lengths + self._longest) ** 2
+        return np.floor(bounds + slack).clip(NO_SCORE)
 
     def _scores(self, annulus: int, queries: np.ndarray, longest_query: float) -> np.ndarray:
         n_rows, packed = len(self._ids[annulus]), self._packed[annulus]
         members = np.frombuffer(packed, f"i{len(packed) // (n_rows * self._width)}")
-        kind = float if longest_query * self._longest[annulus] < _EXACT_IN_FLOATS else np.int64
         self.n_scored += len(queries) * n_rows
-        return (queries.astype(kind) @ members.reshape(n_rows, -1).T.astype(kind)).astype(np.int64)
+        kind = float if longest_query * self._longest[annulus] < _EXACT_IN_FLOATS else object
+        scores = queries.astype(kind) @ members.reshape(n_rows, -1).T.astype(kind)
+        return (scores if kind is float else scores.clip(NO_SCORE + 1, -NO_SCORE)).astype(np.int64)
 
 
 class _Leaders:

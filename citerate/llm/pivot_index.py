@@ -27,7 +27,6 @@ from citerate.operators.sampling import SEED, random_fraction
 from citerate.runtime import materialize, store, task_count
 from citerate.sources.side_table import SideTable
 
-_MAX_SQUARED_LENGTH = 2.0**62
 _SAMPLE_VALUES = 2**22
 _SAMPLE_PER_PIVOT = 32
 _LLOYD_STEPS = 8
@@ -50,9 +49,9 @@ def quantize(vector: Column, scale: int) -> Column:
 class PivotIndex:
     """Integer vectors, as rows of ``vec_id`` and ``vector``, sorted into annuli around pivots.
 
-    A row takes no part, on either side, if its id, its vector or a component is null, or if it is
-    so long (2³¹) that a score could overflow. Missing components of a shorter vector are zero, so
-    an empty one scores 0. Other columns are not read.
+    A row takes no part, on either side, if its id, its vector or a component is null. Missing
+    components of a shorter vector are zero, so an empty one scores 0. A score beyond 64 bits stops
+    at the end of that range. Other columns are not read.
     """
 
     pivots: Broadcast
@@ -119,9 +118,8 @@ class PivotIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<bigint>)")
-    return rows.where(F.col("vec_id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
+    return rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
 
 
 def _fit_pivots(vectors: DataFrame, n_rows: int, width: int, n_pivots: int) -> np.ndarray:

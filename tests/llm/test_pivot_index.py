@@ -67,13 +67,22 @@ def test_bounds_spare_most_of_a_clustered_index(spark):
 def test_odd_vectors(spark):
     big = 2**30 + 1
     usable = [(1, [1, 2]), (2, [0, 0]), (3, []), (4, [3]), (5, [-1, -2, 9]), (6, [big, big - 2])]
-    unusable = [(7, None), (8, [1, None]), (None, [5, 5]), (9, [2**40, 1])]
+    unusable = [(7, None), (8, [1, None]), (None, [5, 5])]
     frame = vector_frame(spark, [*usable, usable[0], *unusable])
     frame = frame.withColumns(dict.fromkeys(["pivot", "score", "rank", "query_id"], F.lit("extra")))
     found = PivotIndex.build(frame).search(frame, 10)
     assert rows_of(found) == list(plain_search([*usable, usable[0]], usable, 10, False))
 
 
+def test_huge_vectors_score_exactly_and_overflow_stops_at_the_range(spark):
+    frame = vector_frame(spark, [(1, [3, 1]), (2, [2**60 + 1, 1]), (3, [-(2**60), 0])])
+    found = rows_of(PivotIndex.build(frame).search(frame.where("vec_id < 3"), 3))
+    assert [row[2:] for row in found] == [
+        *[(2, 3 * 2**60 + 4), (1, 10), (3, -3 * 2**60)],
+        *[(2, 2**63 - 1), (1, 3 * 2**60 + 4), (3, -(2**63) + 2)],
+    ]
+
+
 def test_components_that_cannot_be_quantised_become_null(spark):
     values = [0.5, -0.001, math.nan, math.inf, -math.inf, 3e38, None]
     frame = spark.createDataFrame([(values,), (None,)], "embedding array<float>")
