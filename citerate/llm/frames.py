@@ -88,7 +88,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, per_label: i
     """``text`` and ``label`` of a reproducible sample of at most ``per_label`` ids for each label.
 
     Null ids, labels and texts are left out. An id with several labels takes the greatest one
-    drawn, and an id on several rows gives one of its texts.
+    drawn, and an id on several rows gives one of its texts. More than ``MAX_LABELS`` different
+    labels are refused.
     """
     ticket = random_fraction("training", SEED, "doc_id")
     known = labels.select("doc_id", F.col(column).alias("label")).dropna()

@@ -50,7 +50,7 @@ class Training:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageTagger:
     """A row of feature weights per language, and the scores of the transitions between languages.
 
     ``lexicon`` maps the hash of a common word to a hash of the languages that list it.
@@ -62,7 +62,7 @@ class LanguageModel:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: Training = Training()) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, settings: Training = Training()) -> "LanguageTagger":
         """Learn from ``text`` and ``lang``, skipping rows where either or the id is null."""
         examples = materialize(labelled_texts(docs, docs, "lang", settings.max_per_language))
         languages = sorted(row.label for row in examples.select("label").distinct().collect())
@@ -111,7 +111,7 @@ class LanguageModel:
             lang_spans=lists_of(spans, words.text_no[first], len(texts)),
         )
 
-    def _after_pass(self, shards: DataFrame, settings: Training, number: int) -> "LanguageModel":
+    def _after_pass(self, shards: DataFrame, settings: Training, number: int) -> "LanguageTagger":
         shared = shards.sparkSession.sparkContext.broadcast(self)
 
         def train(rows: pa.Table) -> pa.Table:
@@ -131,7 +131,7 @@ class LanguageModel:
 class _Words:
     """The words of some texts. Features are listed once per distinct form, form after form."""
 
-    def __init__(self, texts: pa.Array, model: LanguageModel):
+    def __init__(self, texts: pa.Array, model: LanguageTagger):
         characters = Characters(texts)
         self.starts, self.ends, self.text_no = _find_words(characters)
         line_ends = np.searchsorted(self.starts, np.flatnonzero(characters.codes == ord("\n")))
@@ -217,7 +217,7 @@ def _deal_to_shards(examples: DataFrame, n_shards: int) -> DataFrame:
     return materialize(texts.join(seats, ["label", "ticket"])).repartition(n_shards, "shard")
 
 
-def _train_shard(model: LanguageModel, rows: pa.Table, rate: float, number: int) -> pa.Table:
+def _train_shard(model: LanguageTagger, rows: pa.Table, rate: float, number: int) -> pa.Table:
     """How a pass of AdaGrad over a shard changes the weights, as integers that add up exactly."""
     random = np.random.default_rng([SEED, number, rows["shard"][0].as_py()])
     before = np.hstack([model.weights, model.transitions])

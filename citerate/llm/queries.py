@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.llm.decontamination import find_contamination
-from citerate.llm.language_id import LanguageModel
+from citerate.llm.language_id import LanguageTagger
 from citerate.llm.license_rules import BASE_RULES, RULES
 from citerate.llm.licenses import scan_licenses
 from citerate.llm.lm_scoring import SuffixTreeModel
@@ -113,7 +113,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and number of switches, learnt from three quarters of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
-    labelled = LanguageModel.fit(docs.where(~held_out)).label(docs)
+    labelled = LanguageTagger.fit(docs.where(~held_out)).label(docs)
     n_switches = F.greatest(F.size("lang_spans") - 1, F.lit(0)).alias("n_switches")
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_switches)
 
