@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.runtime import materialize, spread
+from citerate.runtime import broadcast_if_small, materialize, spread
 
 _BATCH_BYTES = 16 * 2**20
 _NAMES_PER_PAGE = 10_000
@@ -46,6 +46,9 @@ class DocumentSource(Protocol):
         A source may add a ``read_error`` to say why a file has no content.
         """
 
+    def read(self, paths: DataFrame) -> DataFrame:
+        """The same rows for a stored table of some of those paths."""
+
 
 @dataclass(frozen=True)
 class PackedFolder:
@@ -54,9 +57,13 @@ class PackedFolder:
     table: DataFrame
 
     def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
-        return self.table.where(wanted.matches(F.col("path"))).select(
-            "path", F.coalesce("content", F.lit(b"")).alias("content")
-        )
+        return self._all_files().where(wanted.matches(F.col("path")))
+
+    def read(self, paths: DataFrame) -> DataFrame:
+        return self._all_files().join(broadcast_if_small(paths), "path", "left_semi")
+
+    def _all_files(self) -> DataFrame:
+        return self.table.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 @dataclass(frozen=True)
@@ -72,29 +79,37 @@ class Folder:
     root: str
 
     def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
-        root = self.root if urlsplit(self.root).scheme else os.path.abspath(self.root)
+        folder = f"{self._absolute_root().rstrip('/')}/{wanted.prefix}"
 
         def list_paths(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = _file_names(f"{root.rstrip('/')}/{wanted.prefix}")
+            names = _file_names(folder)
             paths = (wanted.prefix + name for name in names if name.endswith(wanted.suffix))
             for page in batched(paths, _NAMES_PER_PAGE):
                 yield pa.record_batch({"path": list(page)})
 
+        listed = spark.range(1, numPartitions=1).mapInArrow(list_paths, "path string")
+        return self.read(materialize(listed))
+
+    def read(self, paths: DataFrame) -> DataFrame:
+        root = self._absolute_root()
+
         @F.arrow_udf("content binary, read_error string")
         def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             filesystem, base = open_filesystem(root)
-            for paths in batches:
+            for batch in batches:
                 files, n_bytes = [], 0
-                for number, path in enumerate(paths.to_pylist(), 1):
+                for number, path in enumerate(batch.to_pylist(), 1):
                     files.append(_read_file(filesystem, f"{base}/{path}"))
                     n_bytes += len(files[-1].get("content", b""))
-                    if n_bytes >= _BATCH_BYTES or number == len(paths):
+                    if n_bytes >= _BATCH_BYTES or number == len(batch):
                         yield pa.array(files, _READ_TYPE)
                         files, n_bytes = [], 0
 
-        listed = materialize(spark.range(1, numPartitions=1).mapInArrow(list_paths, "path string"))
         file = read_files.asNondeterministic()("path").alias("file")
-        return spread(listed).select("path", file).select("path", "file.*")
+        return spread(paths).select("path", file).select("path", "file.*")
+
+    def _absolute_root(self) -> str:
+        return self.root if urlsplit(self.root).scheme else os.path.abspath(self.root)
 
 
 def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:

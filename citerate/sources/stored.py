@@ -1,13 +1,14 @@
 """Parquet output that can be rerun safely, with no table format installed.
 
 Every write goes to a folder of its own, ``<part>/commit=<name>``, and counts only once an empty
-marker ``_commits/<name>`` exists. A job that stops halfway therefore leaves nothing visible, a
+marker under ``_commits`` exists. A job that stops halfway therefore leaves nothing visible, a
 job may replace a table that it is reading, and no file is ever overwritten or deleted. A table
 takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ ROWS = "rows"
 
 _FULL, _DELTA = "full", "delta"
 _MAX_COMMITS = 32
+_LABELS_REMEMBERED = 100
 
 
 class Commit(NamedTuple):
@@ -46,17 +48,21 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the current content: the last full one and those after it."""
-        history = self._history()
-        full = [place for place, commit in enumerate(history) if commit.kind == _FULL]
-        return history[max(full, default=0) :]
+        current = []
+        for commit in self._newest_first(self._markers):
+            current.insert(0, commit)
+            if commit.kind == _FULL:
+                break
+        return current
 
     def is_fragmented(self) -> bool:
         """Whether so many writes have piled up that they should be folded into one."""
         return len(self.commits()) > _MAX_COMMITS
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
-        return any(commit.label == label for commit in self._history())
+        """Whether a write with this label is among the last hundred; a stream replays one."""
+        recent = islice(self._newest_first(self._markers), _LABELS_REMEMBERED)
+        return any(commit.label == label for commit in recent)
 
     def holds_other_files(self) -> bool:
         """Whether the location has data that was not written through this class."""
@@ -102,11 +108,13 @@ class StoredTable:
         if self.holds_other_files():
             raise FileExistsError(f"{self.location} holds other files; choose a new location")
         SharedPath(self.spark, self._markers).make_folder()
-        number = f"{len(self._history()):010d}"
+        last = next(self._newest_first(self._markers), None)
+        number = f"{int(last.number) + 1 if last else 0:010d}"
         commit = Commit(number, _FULL if replace else _DELTA, uuid.uuid4().hex[:12], label)
         for part, rows in parts.items():
             rows.write.parquet(f"{self.location}/{part}/{COMMIT}={commit.name}")
-        SharedPath(self.spark, f"{self._markers}/{commit.name}").create_file()
+        marker = f"{self._markers}/{number[:5]}/{number[5:8]}/{commit.name}"
+        SharedPath(self.spark, marker).create_file()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -137,9 +145,12 @@ class StoredTable:
         folders = (f"{base}/{COMMIT}={commit.name}" for commit in commits)
         return (reader.schema(schema) if schema else reader).parquet(*folders)
 
-    def _history(self) -> list[Commit]:
-        names = SharedPath(self.spark, self._markers).names()
-        return [Commit(*name.split("_", 3)) for name in names]
+    def _newest_first(self, folder: str) -> Iterator[Commit]:
+        """Markers lie a hundred to a folder, so those of a long past are never listed."""
+        names = SharedPath(self.spark, folder).names()[::-1]
+        for subfolder in filter(str.isdigit, names):
+            yield from self._newest_first(f"{folder}/{subfolder}")
+        yield from (Commit(*name.split("_", 3)) for name in names if not name.isdigit())
 
 
 def read_any(spark: SparkSession, location: str) -> DataFrame:

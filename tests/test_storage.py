@@ -71,6 +71,16 @@ def test_forty_batches_are_read_from_few_folders(spark, table):
     assert len(table.commits()) == 8
 
 
+def test_the_markers_of_a_long_past_are_not_listed(spark, table, monkeypatch):
+    table.replace(pairs(spark, (1, "first")))
+    SharedPath(spark, f"{table.location}/_commits/00000/041/0000004199_delta_0_job").create_file()
+    table.replace(pairs(spark, (2, "last")))
+    listed, names = [], SharedPath.names
+    monkeypatch.setattr(SharedPath, "names", lambda path: listed.extend(names(path)) or names(path))
+    assert rows_of(table.read()) == [(2, "last")]
+    assert [name[:10] for name in listed if not name.isdigit()] == ["0000004200"]
+
+
 def test_upserts_keep_the_last_row_of_each_key_and_are_folded(spark, table, monkeypatch):
     monkeypatch.setattr(stored, "_MAX_COMMITS", 3)
     expected = {}
