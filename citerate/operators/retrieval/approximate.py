@@ -24,8 +24,8 @@ TARGET_RECALL = 0.97
 PROBE_COUNTS = (1, 2, 4, 8, 16, 32)
 
 _TRIAL_PASSAGES = 256
-_TRIAL_HITS = 5
-_QUESTION_WORDS = 8
+_TRIAL_HITS = 40
+_QUESTION_WORDS = 6
 
 
 def approximate_neighbours(
@@ -54,7 +54,8 @@ def with_probe_count(cells: Cells, passages: DataFrame, encoder: Encoder) -> Cel
     """Set how many cells a search should probe, by one trial when the index is built.
 
     The trial's queries come from a few hundred passages: their vectors, and their opening words,
-    which are as short as a question.
+    which are as short as a question. Those always have close hits, which a real question may not,
+    so the trial looks for many more hits than a search does.
     """
     if not cells:
         return cells
@@ -77,13 +78,14 @@ def choose_probe_count(
 ) -> int:
     """The fewest cells that reach ``recall`` on a few hundred queries, searched exactly."""
     with_cell = replace(join, candidate_id=[*join.candidate_id, "cell_id"])
-    hits = with_cell.exact(trial, candidates).join(trial, list(join.query_id))
-    table = hits.select("embedding", "cell_id").toArrow()
+    hits = with_cell.exact(trial, candidates)
+    homes = hits.groupBy(*join.query_id).agg(F.collect_list("cell_id").alias("homes"))
+    table = homes.join(trial, list(join.query_id)).toArrow()
     norms = np.square(cells.centroids).sum(axis=1)
     found_at = np.zeros(len(cells) + 1)
-    for vector, cell in zip(to_matrix(table["embedding"]), table["cell_id"].to_pylist()):
+    for vector, cell_ids in zip(to_matrix(table["embedding"]), table["homes"].to_pylist()):
         closeness = norms - 2 * (cells.centroids @ vector)
-        found_at[np.count_nonzero(closeness <= closeness[cell])] += 1
+        np.add.at(found_at, np.searchsorted(np.sort(closeness), closeness[cell_ids], "right"), 1)
     return max(1, int(np.searchsorted(found_at.cumsum(), recall * found_at.sum())))
 
 
