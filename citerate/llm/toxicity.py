@@ -36,14 +36,16 @@ class Training:
     """``max_per_label`` bounds the toxic and the clean documents that the model is fitted on.
 
     A cue must be ``min_lift`` times as common in toxic documents as in clean ones; the
-    ``max_cues`` most significant are tried, and ``sparsity`` is the L1 penalty on their weights.
+    ``max_cues`` most significant are tried. A weight's L1 penalty is ``sparsity`` over its cue's
+    squared z-score, and the L2 penalty ``ridge`` shares the blame among cues that occur together.
     A cue stays if it adds ``min_gain`` nats to the log likelihood.
     """
 
     max_per_label: int = 10_000
     max_cues: int = 4096
     min_lift: float = 3.0
-    sparsity: float = 0.6
+    sparsity: float = 6.0
+    ridge: float = 0.15
     min_gain: float = 3.0
 
 
@@ -67,10 +69,10 @@ class ToxicityModel:
         examples = materialize(
             labelled_texts(docs, flags, "toxic", settings.max_per_label).distinct()
         )
-        cues = _screen_cues(examples, settings)
+        cues, z_scores = _screen_cues(examples, settings)
         bag = map_texts(partial(_to_bags, pd.Index(cues)), _BAG).alias("bag")
         bags = examples.select("label", F.xxhash64("text", "label").alias("order"), bag)
-        weights = _NoisyOr(bags.toArrow().sort_by("order"), len(cues)).fit(settings)
+        weights = _NoisyOr(bags.toArrow().sort_by("order"), z_scores, settings).fit()
         return cls(cues[weights > 0], weights[weights > 0])
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -128,23 +130,25 @@ class _Sentences(NamedTuple):
         return np.divmod(np.unique(self.sentence_no[found] * n_cues + numbers[found]), n_cues)
 
 
-def _screen_cues(examples: DataFrame, settings: Training) -> np.ndarray:
-    """The features that most surely favour toxic documents, by a two-proportion z-test."""
+def _screen_cues(examples: DataFrame, settings: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most surely favour toxic documents, with their two-proportion z-scores."""
     sizes = dict(examples.groupBy("label").count().collect())
     n_toxic, n_clean = sizes.get(True, 0) + 1, sizes.get(False, 0) + 1
     toxic, clean = F.sum("toxic"), F.sum("clean")
     pooled = (toxic + clean) / (n_toxic + n_clean)
-    evidence = (toxic / n_toxic - clean / n_clean) / F.sqrt(pooled * (1 - pooled))
+    variance = pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean)
+    z_score = (toxic / n_toxic - clean / n_clean) / F.sqrt(variance)
     telling = (toxic > 1) & (toxic / n_toxic >= settings.min_lift * clean / n_clean)
     best = (
         examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
-        .agg(evidence.alias("evidence"), telling.alias("telling"))
-        .where("telling")
-        .orderBy(F.desc("evidence"), "feature")
+        .agg(z_score.alias("z_score"), telling.alias("telling"))
+        .where("telling AND z_score > 0")
+        .orderBy(F.desc("z_score"), "feature")
         .limit(settings.max_cues)
+        .toArrow()
     )
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    return best["feature"].to_numpy().view(np.uint64), best["z_score"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,37 +186,39 @@ class _NoisyOr:
     Its logarithm follows the weights in every vector of ``values``.
     """
 
-    def __init__(self, table: pa.Table, n_cues: int):
+    def __init__(self, table: pa.Table, z_scores: np.ndarray, settings: Training):
         bags = table["bag"].combine_chunks()
         opens, self._cue = map(np.asarray, bags.flatten().flatten())
         self._sentence = opens.cumsum() - 1
         self._bag = bags.value_parent_indices().to_numpy()[opens]
-        self._is_toxic, self._n_cues = table["label"].to_numpy(), n_cues
+        self._is_toxic, self._n_cues = table["label"].to_numpy(), len(z_scores)
+        self._sparsity, self._settings = settings.sparsity / z_scores**2, settings
 
-    def fit(self, settings: Training) -> np.ndarray:
+    def fit(self) -> np.ndarray:
         """Fit all the cues, drop those that gain too little to be more than chance, and refit."""
-        values = self._minimise(np.append(np.ones(self._n_cues), -4.0), settings.sparsity)
-        values[:-1] *= self._gains(values) >= settings.min_gain
-        return self._minimise(values, settings.sparsity)[:-1]
+        values = self._minimise(np.append(np.ones(self._n_cues), -4.0))
+        values[:-1] *= self._gains(values) >= self._settings.min_gain
+        return self._minimise(values)[:-1]
 
-    def _minimise(self, values: np.ndarray, sparsity: float) -> np.ndarray:
+    def _minimise(self, values: np.ndarray) -> np.ndarray:
         """Resilient propagation. No weight turns negative, and one that starts at zero stays."""
         floor = np.append(np.zeros(self._n_cues), _LEAST_LOG_LEAK)
         strides, last_signs, free = np.full(len(values), 0.1), np.zeros(len(values)), values != 0
         for _ in range(_STEPS):
-            signs = np.sign(self._gradient(values, sparsity)) * free
+            signs = np.sign(self._gradient(values)) * free
             turn = signs * last_signs
             strides = (strides * np.select([turn > 0, turn < 0], [1.2, 0.5], 1)).clip(1e-4, 0.5)
             last_signs = np.where(turn < 0, 0, signs)
             values = np.maximum(values - strides * last_signs, floor)
         return values
 
-    def _gradient(self, values: np.ndarray, sparsity: float) -> np.ndarray:
+    def _gradient(self, values: np.ndarray) -> np.ndarray:
         evidence, hazards = self._forward(values)
         by_bag = np.where(self._is_toxic, -1 / np.expm1(hazards.clip(max=100)), 1)
         by_sentence = by_bag[self._bag] / (1 + np.exp(-_BIAS - evidence))
         by_cue = np.bincount(self._cue, by_sentence[self._sentence], self._n_cues)
-        return np.append(by_cue + sparsity, by_bag.sum())
+        penalties = self._sparsity + self._settings.ridge * values[:-1]
+        return np.append(by_cue + penalties, by_bag.sum())
 
     def _gains(self, values: np.ndarray) -> np.ndarray:
         """Each cue's share, by weight, of what its bags gain in log likelihood over the leak."""
