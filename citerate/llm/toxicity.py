@@ -38,15 +38,15 @@ class Training:
     A cue must be ``min_lift`` times as common in toxic documents as in clean ones; the
     ``max_cues`` most significant are tried. A weight's L1 penalty is ``sparsity`` over its cue's
     squared z-score, and the L2 penalty ``ridge`` shares the blame among cues that occur together.
-    A cue stays if it adds ``min_gain`` nats to the log likelihood.
+    A cue stays if its sentences score ``min_strength`` on average; faint ones add up in long texts.
     """
 
     max_per_label: int = 10_000
     max_cues: int = 4096
     min_lift: float = 3.0
-    sparsity: float = 6.0
-    ridge: float = 0.15
-    min_gain: float = 3.0
+    sparsity: float = 4.0
+    ridge: float = 0.1
+    min_strength: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -195,9 +195,9 @@ class _NoisyOr:
         self._sparsity, self._settings = settings.sparsity / z_scores**2, settings
 
     def fit(self) -> np.ndarray:
-        """Fit all the cues, drop those that gain too little to be more than chance, and refit."""
+        """Fit all the cues, drop the faint ones, and fit the others again."""
         values = self._minimise(np.append(np.ones(self._n_cues), -4.0))
-        values[:-1] *= self._gains(values) >= self._settings.min_gain
+        values[:-1] *= self._strengths(values) >= self._settings.min_strength
         return self._minimise(values)[:-1]
 
     def _minimise(self, values: np.ndarray) -> np.ndarray:
@@ -220,14 +220,11 @@ class _NoisyOr:
         penalties = self._sparsity + self._settings.ridge * values[:-1]
         return np.append(by_cue + penalties, by_bag.sum())
 
-    def _gains(self, values: np.ndarray) -> np.ndarray:
-        """Each cue's share, by weight, of what its bags gain in log likelihood over the leak."""
-        (_, hazards), leak = self._forward(values), np.exp(values[-1])
-        if_toxic = np.log(np.expm1(-hazards) / np.expm1(-leak))
-        gains = np.where(self._is_toxic, if_toxic, leak - hazards)
-        bag, weights = self._bag[self._sentence], values[self._cue]
-        per_weight = gains / np.maximum(np.bincount(bag, weights, len(gains)), 1e-12)
-        return np.bincount(self._cue, per_weight[bag] * weights, self._n_cues)
+    def _strengths(self, values: np.ndarray) -> np.ndarray:
+        """The mean score of the sentences that hold each cue."""
+        scores = -np.expm1(-_hazards(self._forward(values)[0], _BIAS))
+        totals = np.bincount(self._cue, scores[self._sentence], self._n_cues)
+        return totals / np.bincount(self._cue, minlength=self._n_cues)
 
     def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         evidence = np.bincount(self._sentence, values[self._cue], len(self._bag))
