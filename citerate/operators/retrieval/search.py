@@ -25,7 +25,7 @@ _HIT_COLUMNS = (*PASSAGE_ORDER, "title", "text")
 class Retriever:
     """Finds the ``top_k`` nearest rows of an ``index`` among those that fit the encoder.
 
-    The search is exact unless ``cells`` are given, in which case the rows carry their ``cell_id``.
+    The search is exact unless there are ``cells``, in which case the rows carry their ``cell_id``.
     Equal texts or vectors are searched once.
     """
 
@@ -90,10 +90,10 @@ class Retriever:
 
     def _neighbours(self, queries: DataFrame, with_texts: bool = False) -> DataFrame:
         join = NeighbourJoin(self.top_k, [VALUE_KEY], PASSAGE_ORDER)
-        columns = _HIT_COLUMNS if self.cells is None else (*_HIT_COLUMNS, "cell_id")
+        columns = (*_HIT_COLUMNS, "cell_id") if self.cells else _HIT_COLUMNS
         # Texts come from the unfiltered index, so that this second scan reads no vectors.
         texts = self.index.select(*columns) if with_texts else None
-        if self.cells is None:
+        if not self.cells:
             return join.exact(queries, self.passages, texts)
         return approximate_neighbours(join, queries, self.passages, self.cells, texts)
 
