@@ -33,6 +33,7 @@ _PRIOR = 0.5
 _LONGEST_COMMON_WORD = 48
 _SLICE_BYTES = 4 * 2**20
 _KEYS_AT_ONCE = 2**22
+_ROWS_PER_BATCH = 2**17
 _SCORED = """doc_id bigint, n_tokens bigint, n_known bigint, base_score double, lift double,
     others array<string>"""
 
@@ -183,7 +184,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for counts in gather(map(tally, text_slices(batches, _SLICE_BYTES)), _KEYS_AT_ONCE // 4):
         summed = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        yield from summed.rename_columns(["word", "count"]).to_batches()
+        yield from summed.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
 
 
 def _common_words(vocabulary: DataFrame, least: int, n_others: int) -> _CommonWords:
@@ -218,7 +219,7 @@ def _count_longer(
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in gather(map(candidates, text_slices(batches)), _KEYS_AT_ONCE):
             keys, counts = np.unique(found["key"].to_numpy(), return_counts=True)
-            yield from pa.table({"key": keys, "count": counts}).to_batches(2**17)
+            yield from pa.table({"key": keys, "count": counts}).to_batches(_ROWS_PER_BATCH)
 
     frequent = (
         texts.mapInArrow(tally, "key bigint, count bigint")

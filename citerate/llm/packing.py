@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citerate.llm.arrays import offsets_of, owners_of, ranges
 from citerate.llm.text import text_slices
-from citerate.llm.tokens import shared_encoder
+from citerate.llm.tokens import TokenEncoder
 from citerate.runtime import materialize, store, task_count
 
 CAPACITY = 2048
@@ -55,11 +55,11 @@ def cut_pieces(
     holding ``end_id``; repeated rows and null ids give pieces like any other. Other columns are
     not read.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            ids, n_ids = shared_encoder(definition.value).encode(batch["text"])
+            ids, n_ids = encoder.value.encode(batch["text"])
             ids = np.insert(ids, n_ids.cumsum(), end_id).astype(_ID, copy=False)
             n_pieces = n_ids // capacity + 1
             rows, numbers = owners_of(n_pieces), ranges(0, n_pieces)

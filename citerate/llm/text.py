@@ -32,6 +32,9 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
         for part in slices_within(sizes, n_bytes):
             yield batch[part]
+    # A worker outlives its task, and both allocators would keep its peak for the jobs that follow.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(

@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -38,17 +37,21 @@ class TokenEncoder:
 
     If the tokenizer treats every word on its own, a word is encoded when it is first met and then
     remembered, which is several times faster. Any other tokenizer is handed the whole texts.
+    As a broadcast value, an encoder serves all of a job's tasks in a worker and is then freed.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
         self._memory = pa.array([], pa.string()), pa.array([], _IDS)
 
+    def __reduce__(self) -> tuple:
+        return TokenEncoder, (self._definition,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and how many each has. A null text has none."""
         if not self._wordwise:
@@ -84,12 +87,6 @@ class TokenEncoder:
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> TokenEncoder:
-    """One encoder for all the tasks that a worker runs."""
-    return TokenEncoder(definition)
-
-
 def _is_wordwise(definition: dict) -> bool:
     """Whether the ids of a text are sure to be the ids of its words, one after another."""
 

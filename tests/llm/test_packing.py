@@ -24,6 +24,11 @@ def tokenizer(definition) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@pytest.fixture(scope="module")
+def encoder(definition) -> tokens.TokenEncoder:
+    return tokens.TokenEncoder(definition)
+
+
 def plain_pieces(tokenizer, rows, capacity):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -72,8 +77,8 @@ def test_plan_stays_small_for_trillions_of_pieces():
 
 @settings(deadline=None)
 @given(st.lists(st.text(st.sampled_from("aB's ΣİÉ́ \x1c\n\t.,1<|>😀")), min_size=1))
-def test_remembered_words_give_the_ids_of_whole_texts(definition, tokenizer, texts):
-    ids, n_ids = tokens.shared_encoder(definition).encode(pa.array(texts))
+def test_remembered_words_give_the_ids_of_whole_texts(encoder, tokenizer, texts):
+    ids, n_ids = encoder.encode(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, n_ids.cumsum()[:-1])] == expected
 
