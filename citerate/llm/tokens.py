@@ -14,7 +14,9 @@ from citerate.llm.text import split_words
 
 _IDS = pa.list_(pa.uint32())
 _MEMORY_BYTES = 96 * 2**20
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 512
+_WORDS_PER_LINE = 64
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
 # A split pattern that drops white space and never matches across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = [
@@ -47,6 +49,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
+        self._closes_word = _closing_tokens(self._tokenizer)
         self._memory = pa.array([], pa.string()), pa.array([], _IDS)
 
     def __reduce__(self) -> tuple:
@@ -72,10 +75,28 @@ class TokenEncoder:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new_words))
-        ids = pa.concat_arrays([ids, self._encode_each(new_words)])
+        ids = pa.concat_arrays([ids, self._encode_words(new_words)])
         self._memory = pa.concat_arrays([known, new_words]), ids
         return ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words are encoded in lines, which is faster, and parted at closing tokens."""
+        if not self._closes_word.any():
+            return self._encode_each(words)
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = words.filter(is_plain)
+        edges = np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain))
+        lines = pc.binary_join(pa.ListArray.from_arrays(edges, plain), " ")
+        ids = self._encode_each(lines).flatten().to_numpy()
+        ends = np.append(0, np.flatnonzero(self._closes_word[ids]) + 1)
+        # The letters close once, and a punctuation mark once more.
+        closings = offsets_of(2 - np.asarray(pc.utf8_is_alpha(plain)))
+        if closings[-1] != len(ends) - 1:
+            return self._encode_each(words)
+        others = self._encode_each(words.filter(~is_plain))
+        both = pa.concat_arrays([others, pa.ListArray.from_arrays(ends[closings], ids)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -87,6 +108,15 @@ class TokenEncoder:
         return pa.concat_arrays(parts)
 
 
+def _closing_tokens(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, whether a token bears the vocabulary's mark for the end of a word, if it has one."""
+    vocabulary = tokenizer.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
+        closes[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+    return closes
+
+
 def _is_wordwise(definition: dict) -> bool:
     """Whether the ids of a text are sure to be the ids of its words, one after another."""
 
