@@ -1,20 +1,20 @@
 """Score texts with a variable-order language model of words: a probabilistic suffix tree.
 
-The root is the smoothed distribution of all the training words. That vocabulary grows with the
-corpus and stays a table. Contexts are grown one word at a time, each length in one counting pass
-over all the training text, from the sequences that reach a least probability. Words below it share
-one symbol in contexts, and are told apart by their counts at the root.
+The root is the smoothed distribution of all the training words. Contexts are grown one word at a
+time, each length in one counting pass over all the training text, from the sequences that reach a
+fixed least count. Words below it share one symbol in contexts, and are told apart by their counts
+at the root.
 
-Scoring moves no text: the tree and the commonest words are broadcast, and only the remaining words
-are joined to the vocabulary.
+The vocabulary and the tree grow with the corpus and stay tables. Their commonest rows are
+broadcast, and the remaining words and sequences of a text are joined to them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,127 +22,175 @@ from pyspark.sql import functions as F
 
 from citerate.functions.batches import gather
 from citerate.llm.arrays import lists_of, offsets_of, owners_of
-from citerate.llm.suffix_tree import SequenceCounts, SuffixTree
+from citerate.llm.suffix_tree import KeyFilter, Sequences, join_keys, smooth_level, weigh_states
 from citerate.llm.text import split_words, text_slices
 from citerate.runtime import store
 
-_END, _RARE, _FIRST_WORD = range(3)
+_END, _RARE = range(2)
 # No word is empty, so the empty string can stand for the end of a text in the vocabulary.
 _END_WORD = ""
 _PRIOR = 0.5
 _LONGEST_COMMON_WORD = 48
 _SLICE_BYTES = 4 * 2**20
-_KEYS_AT_ONCE = 2**22
+_KEYS_AT_ONCE = 2**20
 _ROWS_PER_BATCH = 2**17
-_SCORED = """doc_id bigint, n_tokens bigint, n_known bigint, base_score double, lift double,
-    others array<string>"""
+_RANKED = "doc_id bigint, text binary, others array<string>"
+_COUNTED = "prefix bigint, suffix bigint, count bigint"
+_SCORED = """row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double,
+    lift double, others array<bigint>"""
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The longest context, and the least probability and count of a sequence in the tree.
+    """The longest context, and the least count of a sequence in the tree.
 
-    The least probability bounds each level to its reciprocal in sequences. ``smoothing`` and
-    ``divergence`` are those of ``SuffixTree``. Up to ``broadcast_words`` words of at most 48 bytes
-    are looked up without a join besides those of the tree, which changes no score.
+    ``smoothing`` and ``divergence`` are those of ``weigh_states``. Up to ``broadcast_words`` words
+    of at most 48 bytes and ``broadcast_sequences`` sequences are looked up without a join, which
+    changes no score.
     """
 
     max_context: int = 3
-    min_probability: float = 4e-6
     min_count: int = 4
     smoothing: float = 20.0
     divergence: float = 1.0
     broadcast_words: int = 500_000
+    broadcast_sequences: int = 750_000
 
 
 @dataclass(frozen=True)
-class _CommonWords:
-    """The commonest words with their counts; the first ``n_symbols`` have symbols of their own."""
+class _Lexicon:
+    """The ``word``, ``count`` and ``symbol`` of all words as a table, and of the commonest ones."""
+
+    vocabulary: DataFrame
+    common: pa.Table
+
+    def rank(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each ``text`` as the 32-bit ranks of its words, and the known uncommon words by ``row``.
+
+        Those of them that have a symbol of their own are also listed with their text, in ``own``.
+        """
+        shared = docs.sparkSession.sparkContext.broadcast(self.common["word"].combine_chunks())
+
+        def rank_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_rank(batch, shared.value) for batch in text_slices(batches, _SLICE_BYTES))
+
+        ranked = docs.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(rank_texts, _RANKED)
+        ranked = store(ranked.withColumn("row", F.monotonically_increasing_id()), "ranks")
+        others = ranked.select("row", F.posexplode("others").alias("place", "word"))
+        known = others.join(self.vocabulary.hint("shuffle_hash"), "word")
+        known = store(known.drop("word"), "words")
+        own = (
+            known.where(F.col("symbol") != _RARE)
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "symbol")).alias("own"))
+        )
+        return ranked.drop("others").join(store(own, "symbols"), "row", "left"), known
 
-    words: pa.Array
-    counts: np.ndarray
-    n_symbols: int
-
-    def encode(self, texts: pa.Array) -> "_Encoded":
-        words, n_words = split_words(pc.ascii_lower(texts))
-        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        edges = offsets_of(n_words + 2)
-        symbols, opens = np.full(edges[-1], _END), np.zeros(edges[-1], bool)
-        text_no = owners_of(n_words)
-        places = np.arange(len(words)) + 2 * text_no + 1
-        symbols[places] = np.where(ranks < self.n_symbols, ranks + _FIRST_WORD, _RARE)
-        opens[edges[:-1]] = True
-        return _Encoded(words, ranks, text_no, symbols, opens)
-
-
-class _Encoded(NamedTuple):
-    words: pa.Array
-    ranks: np.ndarray
-    text_no: np.ndarray
-    symbols: np.ndarray
-    opens: np.ndarray
+
+@dataclass(frozen=True)
+class _TreeHead:
+    """The weights of the commonest sequences, a filter of all, and the states of each depth."""
+
+    keys: pd.Index
+    weights: np.ndarray
+    weighted: KeyFilter
+    n_states: list[int]
+
+    @classmethod
+    def of(cls, tree: DataFrame, settings: TreeSettings) -> "_TreeHead":
+        head = _commonest(tree.drop("depth"), settings.broadcast_sequences)
+        by_depth = dict(tree.groupBy("depth").count().collect())
+        n_states = [by_depth.get(depth + 1, 0) for depth in range(settings.max_context)]
+        keys = pd.Index(head["key"].to_numpy())
+        return cls(keys, np.append(head["weight"].to_numpy(), 0), KeyFilter(tree), n_states)
+
+    def lifts(self, symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Each text's sum of these weights, and its other keys that may have a weight."""
+        levels = [Sequences(np.arange(len(symbols)), symbols)]
+        for _ in self.n_states:
+            levels.append(levels[-1].extend(opens)[0])
+        found = Sequences(*map(np.concatenate, zip(*levels)))
+        ends, keys = found.where(~opens[found.ends] & self.weighted.passes(found.keys))
+        text_no, n_texts = (opens.cumsum() - 1)[ends], int(opens.sum())
+        places = self.keys.get_indexer(keys)
+        missed = np.flatnonzero(places < 0)
+        missed = missed[np.argsort(text_no[missed], kind="stable")]
+        lifts = np.bincount(text_no, self.weights[places], n_texts).astype(float)
+        return lifts, lists_of(keys[missed], text_no[missed], n_texts)
 
 
 @dataclass(frozen=True)
 class _Scorer:
     """The part of the model that is broadcast. ``mass`` is the denominator at the root."""
 
-    common: _CommonWords
-    tree: SuffixTree
+    symbols: np.ndarray
+    counts: np.ndarray
+    tree: _TreeHead
     n_ends: int
     mass: float
 
-    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Score texts as if no other word than the common ones were known, and list the others."""
-        words, ranks, text_no, symbols, opens = self.common.encode(batch["text"])
-        is_other = ranks == len(self.common.words)
-        n_common = np.bincount(text_no[~is_other], minlength=len(batch))
-        at_root = np.log10((np.append(self.common.counts, [0, self.n_ends]) + _PRIOR) / self.mass)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.bincount(text_no, minlength=len(batch)) + 1,
-                "n_known": n_common + (self.n_ends > 0),
-                "base_score": np.bincount(text_no, at_root[ranks], len(batch)) + at_root[-1],
-                "lift": np.add.reduceat(self.tree.lifts(symbols, opens), np.flatnonzero(opens)),
-                "others": lists_of(words.filter(is_other), text_no[is_other], len(batch)),
-            }
-        )
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score ranked texts as if only the common words and sequences were known."""
+        at_root = np.log10((np.append(self.counts, [0, self.n_ends]) + _PRIOR) / self.mass)
+        for batch in text_slices(batches):
+            ranks, text_no, symbols, opens = _spell(batch, self.symbols)
+            n_common = np.bincount(text_no[ranks < len(self.counts)], minlength=len(batch))
+            lifts, others = self.tree.lifts(symbols, opens)
+            yield pa.record_batch(
+                {
+                    "row": batch["row"],
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.bincount(text_no, minlength=len(batch)) + 1,
+                    "n_known": n_common + (self.n_ends > 0),
+                    "base_score": np.bincount(text_no, at_root[ranks], len(batch)) + at_root[-1],
+                    "lift": lifts,
+                    "others": others,
+                }
+            )
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``word`` and ``count`` of all ``n_tokens`` training tokens, and the tree over them.
+    """The words of all ``n_tokens`` training tokens, and the weights of the tree over them.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end.
     """
 
-    vocabulary: DataFrame
+    lexicon: _Lexicon
+    tree: DataFrame
     n_tokens: int
     scorer: _Scorer
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        return self.lexicon.vocabulary.select("word", "count")
+
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTreeModel":
         """Learn from every row; a null text is empty, and a repeated row counts each time."""
         texts = docs.selectExpr("string(text)")
         counted = texts.mapInArrow(_count_words, "word string, count bigint")
         vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-        ends = F.when(F.col("word") == _END_WORD, F.col("count"))
-        totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
-        n_tokens, n_distinct, n_ends = (total or 0 for total in totals)
-        least = max(math.ceil(n_tokens * settings.min_probability), settings.min_count)
-        common = _common_words(vocabulary, least, settings.broadcast_words)
-
-        own = common.counts[: common.n_symbols]
-        sequences = SequenceCounts([np.concatenate([[n_ends, n_tokens - n_ends - own.sum()], own])])
-        while len(sequences.keys) < settings.max_context and len(sequences.counts[-1]):
-            sequences.add_level(*_count_longer(texts, common, sequences, least))
-
+        is_end = F.col("word") == _END_WORD
+        totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
+        n_tokens, n_distinct, n_ends = (total or 0 for total in totals.first())
         mass = n_tokens + _PRIOR * (n_distinct + 1)
-        root = sequences.counts[0] + _PRIOR
-        root[_RARE] = max(mass - (root.sum() - root[_RARE]), _PRIOR)
-        tree = SuffixTree(sequences, root / root.sum(), settings.smoothing, settings.divergence)
-        return cls(vocabulary, n_tokens, _Scorer(common, tree, n_ends, mass))
+
+        symbol = F.when(is_end, _END).when(F.col("count") < settings.min_count, _RARE)
+        vocabulary = vocabulary.withColumn("symbol", symbol.otherwise(F.xxhash64("word")))
+        short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
+        lexicon = _Lexicon(vocabulary, _commonest(short, settings.broadcast_words))
+        symbols = np.append(lexicon.common["symbol"].to_numpy(), _RARE)
+        ranked, _ = lexicon.rank(texts.withColumn("doc_id", F.lit(None)))
+
+        levels = [_root(vocabulary, mass)]
+        for depth in range(settings.max_context):
+            known = KeyFilter(levels[-1]) if depth else None
+            longer = _count_longer(ranked, symbols, depth + 1, known, settings.min_count)
+            levels.append(smooth_level(longer, levels[-1], settings.smoothing))
+        tree = weigh_states(levels[0], levels[1:], settings.smoothing, settings.divergence)
+        counts, head = lexicon.common["count"].to_numpy(), _TreeHead.of(tree, settings)
+        return cls(lexicon, tree, n_tokens, _Scorer(symbols, counts, head, n_ends, mass))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
@@ -152,27 +200,25 @@ class SuffixTreeModel:
         are scored one by one, whatever their ids; other columns are not read.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.scorer)
-
-        def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(shared.value.score, text_slices(batches, _SLICE_BYTES))
-
-        scored = docs.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(score_texts, _SCORED)
-        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-        found = (
-            scored.select("row", F.explode("others").alias("word"))
-            .join(self.vocabulary.hint("shuffle_hash"), "word")
+        ranked, known = self.lexicon.rank(docs)
+        scored = store(ranked.mapInArrow(lambda rows: shared.value.score(rows), _SCORED), "scores")
+        words = known.groupBy("row").agg(
+            F.count("*").alias("n_found"),
+            F.sum(F.log10(F.col("count") / _PRIOR + 1)).alias("gain"),
+        )
+        sequences = (
+            scored.select("row", F.explode("others").alias("key"))
+            .join(self.tree.hint("shuffle_hash"), "key")
             .groupBy("row")
-            .agg(
-                F.count("*").alias("n_found"),
-                F.sum(F.log10(F.col("count") / _PRIOR + 1)).alias("gain"),
-            )
+            .agg(F.sum("weight").alias("other_lift"))
         )
-        return scored.join(found, "row", "left").selectExpr(
+        found = scored.join(words, "row", "left").join(sequences, "row", "left")
+        return found.selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + nvl(n_found, 0) AS n_known",
             "base_score + nvl(gain, 0) AS base_score",
-            "least(base_score + nvl(gain, 0) + lift, 0) AS score",
+            "least(base_score + nvl(gain, 0) + lift + nvl(other_lift, 0), 0) AS score",
         )
 
 
@@ -182,51 +228,100 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.concat_arrays([words, pa.array([_END_WORD] * len(batch), words.type)])
         return pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
 
-    for counts in gather(map(tally, text_slices(batches, _SLICE_BYTES)), _KEYS_AT_ONCE // 4):
+    for counts in gather(map(tally, text_slices(batches, _SLICE_BYTES)), _KEYS_AT_ONCE):
         summed = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from summed.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
 
 
-def _common_words(vocabulary: DataFrame, least: int, n_others: int) -> _CommonWords:
-    """The short words with at least ``least`` uses, and at most ``n_others`` of the next commonest.
+def _commonest(table: DataFrame, n_rows: int) -> pa.Table:
+    """At most ``n_rows`` rows, those with the highest ``count``.
 
     N tokens have fewer than √(2N) different counts, so the histogram of the counts is small.
     """
-    short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
-    rarer = short.where(F.col("count") < least).groupBy("count").agg(F.count("*").alias("words"))
-    histogram = rarer.toArrow().sort_by([("count", "descending")])
-    fitting = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() <= n_others]
-    table = short.where(F.col("count") >= int(fitting.min(initial=least))).toArrow()
-    table = table.sort_by([("count", "descending"), ("word", "ascending")])
-    counts = table["count"].to_numpy()
-    return _CommonWords(table["word"].combine_chunks(), counts, int((counts >= least).sum()))
+    order = [("count", "descending")]
+    histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by(order)
+    left_out = histogram["count"].to_numpy()[histogram["rows"].to_numpy().cumsum() > n_rows]
+    return table.where(F.col("count") > int(left_out.max(initial=0))).toArrow().sort_by(order)
+
+
+def _root(vocabulary: DataFrame, mass: float) -> DataFrame:
+    """The level of the single symbols. The rare one also holds the prior of the unseen words."""
+    priors = _PRIOR * (F.count("*") + (F.col("key") == _RARE).cast("int"))
+    symbols = vocabulary.withColumnRenamed("symbol", "key").groupBy("key")
+    root = symbols.agg(
+        F.sum("count").alias("count"), ((F.sum("count") + priors) / mass).alias("probability")
+    )
+    return store(root.withColumn("suffix", F.lit(None).cast("bigint")), "sequences")
+
+
+def _rank(batch: pa.RecordBatch, common: pa.Array) -> pa.RecordBatch:
+    """Words that are not common take the rank after the last, and are listed in order."""
+    words, n_words = split_words(pc.ascii_lower(batch["text"]))
+    ranks = pc.index_in(words, common).fill_null(len(common)).to_numpy()
+    is_other = ranks == len(common)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "text": [ranks[start:end].tobytes() for start, end in pairwise(offsets_of(n_words))],
+            "others": lists_of(words.filter(is_other), owners_of(n_words)[is_other], len(batch)),
+        }
+    )
+
+
+def _spell(batch: pa.RecordBatch, by_rank: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rank and text number of each word of ranked texts, and their symbols and ``opens``."""
+    ranks = np.frombuffer(b"".join(batch["text"].to_pylist()), np.int32)
+    n_words = pc.binary_length(batch["text"]).to_numpy() // ranks.itemsize
+    text_no, edges = owners_of(n_words), offsets_of(n_words + 2)
+    symbols, opens = np.full(edges[-1], _END), np.zeros(edges[-1], bool)
+    places = np.arange(len(ranks)) + 2 * text_no + 1
+    symbols[places], opens[edges[:-1]] = by_rank[ranks], True
+
+    others = np.flatnonzero(ranks == len(by_rank) - 1)
+    owners = owners_of(batch["own"].value_lengths().fill_null(0).to_numpy())
+    numbers, own = map(np.asarray, batch["own"].flatten().flatten())
+    symbols[places[others[np.searchsorted(text_no[others], owners) + numbers]]] = own
+    return ranks, text_no, symbols, opens
 
 
 def _count_longer(
-    texts: DataFrame, common: _CommonWords, sequences: SequenceCounts, least: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of the frequent sequences that are one longer than the known ones."""
-    own = np.arange(common.n_symbols)
-    alphabet = _CommonWords(common.words.take(own), common.counts[own], common.n_symbols)
-    shared = texts.sparkSession.sparkContext.broadcast((alphabet, sequences))
+    ranked: DataFrame, by_rank: np.ndarray, length: int, known: KeyFilter | None, least: int
+) -> DataFrame:
+    """The sequences of ``length + 1`` symbols that occur at least ``least`` times.
+
+    Their prefixes and suffixes occur as often, so only those that pass ``known`` are extended.
+    """
+    shared = ranked.sparkSession.sparkContext.broadcast((by_rank, known))
 
     def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, known = shared.value
-        *_, symbols, opens = words.encode(batch["text"])
-        *_, nodes = known.descend(symbols, opens)
-        return pa.record_batch({"key": known.extend(nodes, symbols, opens)[1]})
+        alphabet, frequent = shared.value
+        *_, symbols, opens = _spell(batch, alphabet)
+        found = Sequences(np.arange(len(symbols)), symbols)
+        for _ in range(length - 1):
+            found = found.extend(opens)[0]
+        if frequent is not None:
+            found = found.where(frequent.passes(found.keys))
+        longer, prefixes, suffixes = found.extend(opens)
+        return pa.record_batch({"key": longer.keys, "prefix": prefixes, "suffix": suffixes})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in gather(map(candidates, text_slices(batches)), _KEYS_AT_ONCE):
-            keys, counts = np.unique(found["key"].to_numpy(), return_counts=True)
-            yield from pa.table({"key": keys, "count": counts}).to_batches(_ROWS_PER_BATCH)
-
-    frequent = (
-        texts.mapInArrow(tally, "key bigint, count bigint")
-        .groupBy("key")
+            numbers, keys = pd.factorize(found["key"].to_numpy())
+            rows = np.empty(len(keys), np.int64)
+            rows[numbers] = np.arange(len(numbers))
+            distinct = found.drop_columns("key").take(rows)
+            counts = pa.array(np.bincount(numbers))
+            yield from distinct.append_column("count", counts).to_batches(_ROWS_PER_BATCH)
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = join_keys(batch["prefix"].to_numpy(), batch["suffix"].to_numpy())
+            yield batch.append_column("key", pa.array(keys))
+
+    return (
+        ranked.mapInArrow(tally, _COUNTED)
+        .groupBy("prefix", "suffix")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= least)
-        .toArrow()
-        .sort_by("key")
+        .mapInArrow(add_keys, f"{_COUNTED}, key bigint")
     )
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()

@@ -1,123 +1,108 @@
-"""A probabilistic suffix tree over integer symbols (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree over 64-bit symbols (Ron, Singer and Tishby, 1996), held in tables.
 
-The sequences of each length form one level. A sequence is keyed by the number of its prefix in the
-level below and by its last symbol, so whole arrays of positions descend the tree together.
+The sequences of each length form one level. A symbol is its own key, and a longer sequence is keyed
+by a 64-bit hash of the keys of its ``prefix`` and ``suffix``, which are both one symbol shorter.
+
+The finished tree is one weight for each sequence. Over all the sequences in a text, the weights add
+up to log10 of its probability by the tree over that at the root, so they can be found in any order.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from citerate.llm.text import mix
+from citerate.runtime import store
+
+_CELL_BITS = 21
+_BIT_SHIFTS = (25, 31, 37)
 
-ABSENT = -1
 
+def join_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(prefixes.view(np.uint64), 1) + suffixes.view(np.uint64)).view(np.int64)
 
-@dataclass
-class SequenceCounts:
-    """The frequent sequences, level by level. Those of the first level are the symbols.
+
+class Sequences(NamedTuple):
+    """Sequences of one length in some texts: the positions where they end, and their keys.
 
     A text is given as its symbols between two boundary symbols; ``opens`` marks the first of those,
     which is a context but is not predicted.
     """
 
-    counts: list[np.ndarray]
-    keys: list[pd.Index] = field(default_factory=list)
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.counts[0])
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys.append(pd.Index(keys))
-        self.counts.append(counts)
-
-    def descend(self, symbols: np.ndarray, opens: np.ndarray) -> Iterator[np.ndarray]:
-        """For each level, the number of the sequence that ends at each position, or ``ABSENT``."""
-        nodes = symbols
-        yield nodes
-        for index in self.keys:
-            places, keys = self.extend(nodes, symbols, opens)
-            nodes = np.full(len(symbols), ABSENT)
-            nodes[places] = index.get_indexer(keys)
-            yield nodes
-
-    def extend(
-        self, nodes: np.ndarray, symbols: np.ndarray, opens: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the sequences, one longer, whose prefix and suffix are known."""
-        known = nodes != ABSENT
-        places = np.flatnonzero(known[:-1] & known[1:] & ~opens[1:]) + 1
-        return places, nodes[places - 1] * self.n_symbols + symbols[places]
-
-
-@dataclass(frozen=True)
-class _Level:
-    """What the contexts of one length predict, as log10 ratios to the root's prediction.
-
-    ``lifts`` is given for each counted continuation. Any other symbol keeps the lift of the shorter
-    context plus ``backoff``. ``is_state`` has a last, false entry for ``ABSENT``.
-    """
+    ends: np.ndarray
+    keys: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Sequences":
+        return Sequences(self.ends[kept], self.keys[kept])
 
-    is_state: np.ndarray
-    backoff: np.ndarray
-    lifts: np.ndarray
+    def extend(self, opens: np.ndarray) -> tuple["Sequences", np.ndarray, np.ndarray]:
+        """The sequences whose prefix and suffix are among these, and the keys of those two."""
+        first = np.flatnonzero((np.diff(self.ends) == 1) & ~opens[self.ends[1:]])
+        prefixes, suffixes = self.keys[first], self.keys[first + 1]
+        return Sequences(self.ends[first + 1], join_keys(prefixes, suffixes)), prefixes, suffixes
 
 
-class SuffixTree:
-    """The contexts that pass a divergence test, with all their suffixes.
+class KeyFilter:
+    """A Bloom filter of fixed size. It passes every ``key`` of a table, and spares most others."""
+
+    def __init__(self, table: DataFrame):
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _BIT_SHIFTS)
+        cell = F.shiftright("key", 64 - _CELL_BITS).alias("cell")
+        filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        self._cells = np.zeros(2**_CELL_BITS, np.int64)
+        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in _BIT_SHIFTS))
+        return self._cells[keys >> 64 - _CELL_BITS] & bits == bits
+
+
+def smooth_level(counted: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Give each sequence the ``probability`` of its last symbol after the others, its context.
 
     A context's distribution is its counts plus ``smoothing`` observations drawn from that of its
-    suffix; continuations too rare to be counted share their total in the suffix's proportions. A
-    context passes if its count times its Kullback-Leibler divergence from the suffix exceeds
-    ``divergence`` nats for each continuation that it stores.
+    suffix, which is its ``parent`` in the tree.
     """
-
-    def __init__(
-        self, sequences: SequenceCounts, root: np.ndarray, smoothing: float, divergence: float
-    ):
-        self._sequences = sequences
-        self._levels: list[_Level] = []
-        shorter, suffixes = root, []
-        for depth, index in enumerate(sequences.keys):
-            contexts, suffix = np.divmod(index.to_numpy(), sequences.n_symbols)
-            if depth:
-                keys = suffixes[-1][contexts] * sequences.n_symbols + suffix
-                suffix = sequences.keys[depth - 1].get_indexer(keys)
-            totals, counts = sequences.counts[depth : depth + 2]
-            inherited = shorter[suffix]
-
-            def per_context(values: np.ndarray | None) -> np.ndarray:
-                return np.bincount(contexts, values, len(totals))
-
-            rest, rest_mass = totals - per_context(counts), (1 - per_context(inherited)).clip(1e-15)
-            surprise = np.maximum(rest, 1) / np.maximum(totals, 1) / rest_mass
-            gain = per_context(counts * np.log(counts / totals[contexts] / inherited))
-            passes = gain + rest * np.log(surprise) > divergence * per_context(None).clip(1)
-
-            shorter = (counts + smoothing * inherited) / (totals[contexts] + smoothing)
-            backoff = (rest / rest_mass + smoothing) / (totals + smoothing)
-            lifts = np.log10(shorter / root[index.to_numpy() % sequences.n_symbols])
-            self._levels.append(_Level(np.append(passes, False), np.log10(backoff), lifts))
-            suffixes.append(suffix)
-        for depth in range(len(self._levels) - 1, 0, -1):
-            states = np.flatnonzero(self._levels[depth].is_state)
-            self._levels[depth - 1].is_state[suffixes[depth - 1][states]] = True
-
-    @property
-    def n_states(self) -> list[int]:
-        """How many contexts of each length, from 1, were retained."""
-        return [int(level.is_state.sum()) for level in self._levels]
-
-    def lifts(self, symbols: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """log10 of each symbol's probability in its longest suffix state over that at the root."""
-        lifts = np.zeros(len(symbols))
-        descent = self._sequences.descend(symbols, opens)
-        contexts = next(descent)
-        for level, nodes in zip(self._levels, descent):
-            places = np.flatnonzero(level.is_state[contexts[:-1]] & ~opens[1:]) + 1
-            lifts[places] += level.backoff[contexts[places - 1]]
-            counted = places[nodes[places] != ABSENT]
-            lifts[counted] = level.lifts[nodes[counted]]
-            contexts = nodes
-        return lifts
+    contexts = shorter.selectExpr("key AS prefix", "count AS total", "suffix AS parent")
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+    probability = (F.col("count") + smoothing * F.col("inherited")) / (F.col("total") + smoothing)
+    level = counted.join(contexts, "prefix").join(suffixes, "suffix")
+    return store(level.withColumn("probability", probability), "sequences")
+
+
+def weigh_states(
+    root: DataFrame, levels: list[DataFrame], smoothing: float, divergence: float
+) -> DataFrame:
+    """``key``, ``count`` and ``weight`` of the states and their continuations, and ``depth``.
+
+    The states are the contexts that pass a divergence test, with all their suffixes; only they have
+    a depth. A context passes if its count times its Kullback-Leibler divergence from the suffix
+    exceeds ``divergence`` nats for each continuation that it stores. Continuations too rare to be
+    counted share their total in the suffix's proportions: that gives the weight of a state, and the
+    weight of a counted continuation makes up the difference to its own probability.
+    """
+    count, total, inherited = map(F.col, ["count", "total", "inherited"])
+    rest, rest_mass = total - F.sum(count), F.greatest(1 - F.sum(inherited), F.lit(1e-15))
+    surprise = F.greatest(rest, F.lit(1)) / total / rest_mass
+    gain = F.sum(count * F.log(count / total / inherited)) + rest * F.log(surprise)
+
+    parts = [root.selectExpr("key", "count", "0D AS weight", "int(NULL) AS depth").limit(0)]
+    parents = root.selectExpr("key AS prefix", "true AS needed").limit(0)
+    for depth, level in reversed(list(enumerate(levels, 1))):
+        contexts = level.groupBy("prefix", "total", "parent").agg(
+            (gain > divergence * F.count("*")).alias("passes"),
+            F.log10((rest / rest_mass + smoothing) / (total + smoothing)).alias("backoff"),
+        )
+        states = store(contexts.join(parents, "prefix", "left").where("passes OR needed"), "states")
+        parents = states.selectExpr("parent AS prefix", "true AS needed").distinct()
+        parts += [
+            states.selectExpr("prefix", "total", "backoff", str(depth)),
+            level.join(states.select("prefix", "backoff"), "prefix").selectExpr(
+                "key", "count", "log10(probability / inherited) - backoff", "NULL"
+            ),
+        ]
+    by_key = reduce(DataFrame.union, parts).groupBy("key", "count")
+    return store(by_key.agg(F.sum("weight").alias("weight"), F.max("depth").alias("depth")), "tree")

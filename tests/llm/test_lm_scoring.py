@@ -95,6 +95,23 @@ def test_scores_equal_a_plain_suffix_tree(spark, broadcast_words):
     assert 2 <= model.scorer.tree.n_states[2] < sum(len(gram) == 3 for gram in plain.grams) / 4
 
 
+def test_a_large_corpus_keeps_the_sequences_at_the_least_count(spark):
+    docs = docs_frame(spark, ["filler " * 13_000] * 100 + ["a b c x", "d b c y"] * 4)
+    found = SuffixTreeModel.fit(docs).score(docs_frame(spark, ["a b c x", "x c b a"]))
+    (_, seen), (_, backwards) = rows_of(found, "doc_id", "score")
+    assert seen > backwards + 10
+
+
+def test_joined_words_and_sequences_score_as_in_a_plain_suffix_tree(spark):
+    rng, settings = random.Random(1), TreeSettings(broadcast_words=4, broadcast_sequences=20)
+    texts = [phrases(rng).replace("x", "x" * 60) for _ in range(240)]
+    model = SuffixTreeModel.fit(docs_frame(spark, texts[:200]), settings)
+    plain = PlainModel(texts[:200], settings)
+    assert 0 < len(model.scorer.tree.keys) <= 20 < model.tree.count()
+    found = [row[-1] for row in rows_of(model.score(docs_frame(spark, texts)))]
+    assert found == pytest.approx([plain.score(text) for text in texts])
+
+
 def test_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, data_dir, documents):
     texts = {row["doc_id"]: row["text"] for row in documents}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
