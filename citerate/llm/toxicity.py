@@ -3,7 +3,7 @@
 A document is a bag of sentences and is toxic if any of them is: its probability is the noisy-or of
 theirs (Viola, Platt and Zhang, 2005). A sentence is scored by logistic regression on cues, which
 are words and their stems. Spark counts all the candidates in the labelled texts and reduces each
-text to its few cues; only those bags go into the fit.
+text to its cues; only those bags go into the fit. Near copies share the vote of one document.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from citerate.llm.arrays import lists_of, owners_of, struct_of
 from citerate.llm.frames import labelled_texts, with_fields
+from citerate.llm.simhash import group_near_duplicates
 from citerate.llm.text import DIGIT, Characters, Spans, map_texts, mix, text_slices
 from citerate.runtime import materialize
 
@@ -29,20 +30,21 @@ _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？؟।"])
 _STEPS = 200
 _BIAS = -3.0
 _LEAST_LOG_LEAK = -12.0
+# Shares of a vote are whole numbers, so their sums do not depend on the partitioning.
+_VOTE = 2**32
 
 
 @dataclass(frozen=True)
 class Training:
     """``max_per_label`` bounds the toxic and the clean documents that the model is fitted on.
 
-    A cue must be ``min_lift`` times as common in toxic documents as in clean ones; the
-    ``max_cues`` most significant are tried. A weight's L1 penalty is ``sparsity`` over its cue's
-    squared z-score, and the L2 penalty ``ridge`` shares the blame among cues that occur together.
+    A cue must be ``min_lift`` times as common in toxic documents as in clean ones, and all such
+    cues are tried. A weight's L1 penalty is ``sparsity`` over its cue's squared z-score, and the
+    L2 penalty ``ridge`` shares the blame among cues that occur together.
     A cue stays if its sentences score ``min_strength`` on average; faint ones add up in long texts.
     """
 
     max_per_label: int = 10_000
-    max_cues: int = 4096
     min_lift: float = 3.0
     sparsity: float = 4.0
     ridge: float = 0.1
@@ -61,18 +63,17 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: Training = Training()
     ) -> "ToxicityModel":
-        """Learn from ``labels.toxic``. Equal texts count once, and null labels not at all.
+        """Learn from ``labels.toxic``. Null labels do not count.
 
-        Without a toxic example the model finds nothing toxic.
+        Equal texts and SimHash near copies with one label count once together. Without a toxic
+        example the model finds nothing toxic.
         """
         flags = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-        examples = materialize(
-            labelled_texts(docs, flags, "toxic", settings.max_per_label).distinct()
-        )
+        examples = _share_votes(labelled_texts(docs, flags, "toxic", settings.max_per_label))
         cues, z_scores = _screen_cues(examples, settings)
         bag = map_texts(partial(_to_bags, pd.Index(cues)), _BAG).alias("bag")
-        bags = examples.select("label", F.xxhash64("text", "label").alias("order"), bag)
-        weights = _NoisyOr(bags.toArrow().sort_by("order"), z_scores, settings).fit()
+        bags = examples.select("doc_id", "label", "share", bag)
+        weights = _NoisyOr(bags.toArrow().sort_by("doc_id"), z_scores, settings).fit()
         return cls(cues[weights > 0], weights[weights > 0])
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -130,36 +131,46 @@ class _Sentences(NamedTuple):
         return np.divmod(np.unique(self.sentence_no[found] * n_cues + numbers[found]), n_cues)
 
 
+def _share_votes(sample: DataFrame) -> DataFrame:
+    """The distinct examples, each with an equal ``share`` of the vote of its near copies."""
+    examples = materialize(sample.distinct().withColumn("doc_id", F.xxhash64("text", "label")))
+    members = group_near_duplicates(examples).join(F.broadcast(examples.drop("text")), "doc_id")
+    members = materialize(members.select("doc_id", "root", "label"))
+    groups = members.groupBy("root", "label").agg(F.floor(_VOTE / F.count("*")).alias("share"))
+    shares = members.join(F.broadcast(groups), ["root", "label"]).select("doc_id", "share")
+    return examples.join(F.broadcast(materialize(shares)), "doc_id")
+
+
 def _screen_cues(examples: DataFrame, settings: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features that most surely favour toxic documents, with their two-proportion z-scores."""
-    sizes = dict(examples.groupBy("label").count().collect())
+    """All the features that favour toxic documents, with their two-proportion z-scores."""
+    sizes = dict(examples.groupBy("label").agg(F.sum("share") / _VOTE).collect())
     n_toxic, n_clean = sizes.get(True, 0) + 1, sizes.get(False, 0) + 1
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+    toxic, clean = F.sum("toxic") / _VOTE, F.sum("clean") / _VOTE
     pooled = (toxic + clean) / (n_toxic + n_clean)
     variance = pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean)
     z_score = (toxic / n_toxic - clean / n_clean) / F.sqrt(variance)
     telling = (toxic > 1) & (toxic / n_toxic >= settings.min_lift * clean / n_clean)
-    best = (
+    cues = (
         examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
         .agg(z_score.alias("z_score"), telling.alias("telling"))
         .where("telling AND z_score > 0")
-        .orderBy(F.desc("z_score"), "feature")
-        .limit(settings.max_cues)
         .toArrow()
+        .sort_by([("z_score", "descending"), ("feature", "ascending")])
     )
-    return best["feature"].to_numpy().view(np.uint64), best["z_score"].to_numpy()
+    return cues["feature"].to_numpy().view(np.uint64), cues["z_score"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each slice every feature occurs."""
+    """The votes of the toxic and the clean documents of each slice that hold each feature."""
     for batch in text_slices(batches):
         found = _Sentences.of(batch["text"])
         text_no = found.spans.text_no[found.sentence_no]
         first = ~pd.Index(found.features + mix(text_no.view(np.uint64))).duplicated()
         numbers, features = pd.factorize(found.features[first].view(np.int64))
         is_toxic = batch["label"].to_numpy(zero_copy_only=False)[text_no[first]]
-        counts = np.bincount(2 * numbers + is_toxic, minlength=2 * len(features))
+        shares = batch["share"].to_numpy()[text_no[first]]
+        counts = np.bincount(2 * numbers + is_toxic, shares, 2 * len(features)).astype(np.int64)
         yield pa.record_batch({"feature": features, "toxic": counts[1::2], "clean": counts[::2]})
 
 
@@ -192,6 +203,7 @@ class _NoisyOr:
         self._sentence = opens.cumsum() - 1
         self._bag = bags.value_parent_indices().to_numpy()[opens]
         self._is_toxic, self._n_cues = table["label"].to_numpy(), len(z_scores)
+        self._votes = table["share"].to_numpy() / _VOTE
         self._sparsity, self._settings = settings.sparsity / z_scores**2, settings
 
     def fit(self) -> np.ndarray:
@@ -214,7 +226,7 @@ class _NoisyOr:
 
     def _gradient(self, values: np.ndarray) -> np.ndarray:
         evidence, hazards = self._forward(values)
-        by_bag = np.where(self._is_toxic, -1 / np.expm1(hazards.clip(max=100)), 1)
+        by_bag = self._votes * np.where(self._is_toxic, -1 / np.expm1(hazards.clip(max=100)), 1)
         by_sentence = by_bag[self._bag] / (1 + np.exp(-_BIAS - evidence))
         by_cue = np.bincount(self._cue, by_sentence[self._sentence], self._n_cues)
         penalties = self._sparsity + self._settings.ridge * values[:-1]
@@ -223,8 +235,9 @@ class _NoisyOr:
     def _strengths(self, values: np.ndarray) -> np.ndarray:
         """The mean score of the sentences that hold each cue."""
         scores = -np.expm1(-_hazards(self._forward(values)[0], _BIAS))
-        totals = np.bincount(self._cue, scores[self._sentence], self._n_cues)
-        return totals / np.bincount(self._cue, minlength=self._n_cues)
+        votes = self._votes[self._bag][self._sentence]
+        totals = np.bincount(self._cue, votes * scores[self._sentence], self._n_cues)
+        return totals / np.bincount(self._cue, votes, self._n_cues)
 
     def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         evidence = np.bincount(self._sentence, values[self._cue], len(self._bag))

@@ -7,7 +7,7 @@ import pytest
 
 from citerate.llm import queries
 from citerate.llm.frames import labelled_texts
-from citerate.llm.toxicity import ToxicityModel
+from citerate.llm.toxicity import ToxicityModel, Training
 from tests.llm.corpora import ODD_ROWS, docs_frame, prose
 from tests.support.comparing import rows_of
 
@@ -61,6 +61,26 @@ def test_sample_is_bounded_and_fit_does_not_depend_on_the_partitioning(corpus, m
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_thousands_of_different_insults_are_all_learnt(spark):
+    # Insults made up for the test: one ideograph each, so each is a single cue.
+    insults = [chr(0x4E00 + n) for n in range(4200)]
+    texts = [f"{insult} {n}" for insult in insults for n in range(2)]
+    texts += [f"{n} {n % 2}" for n in range(8400)]
+    known = labels_frame(spark, ((n, int(n < 8400)) for n in range(len(texts))))
+    model = ToxicityModel.fit(docs_frame(spark, texts), known, Training(sparsity=0.1))
+    assert model.drop_toxic(docs_frame(spark, insults)).count() == 0
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark, corpus):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("bcdfhjqvxy", k=8)) for _ in range(3000)]
+    copies = [(1000 + n, f"{' '.join(words)} copy{n}. Ka zwirf.") for n in range(150)]
+    docs = corpus[0].union(docs_frame(spark, copies))
+    known = corpus[1].union(labels_frame(spark, ((doc_id, 1) for doc_id, _ in copies)))
+    texts = docs_frame(spark, [" ".join(words), *(f"Ka {insult} mi." for insult in INSULTS)])
+    assert rows_of(ToxicityModel.fit(docs, known).drop_toxic(texts), "doc_id") == [(0,)]
+
+
 def test_query_is_accurate_on_held_out_documents(spark, data_dir, documents, labels):
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert len(rows) == len(documents)
