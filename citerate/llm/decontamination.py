@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,15 @@ _GROUP_PIECES = 3
 # Characters that share a class count as equal in the first level, which can only pass more hits.
 _CLASSES = 61
 _HITS_AT_ONCE = 2**14
+# Ideographs, kana and the scripts of South East Asia, which put no spaces between words.
+_UNSPACED = regex.compile(r"[\p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Line_Break=SA}]")
 
 
 @dataclass(frozen=True)
 class Matching:
     """An item may differ in ``error_percent`` of its characters, rounded down.
 
-    Items with fewer than ``min_chars`` prove no leak and are not looked for. Both count characters
+    One with fewer than ``min_chars`` must occur unchanged and as whole words. Both count characters
     after normalising. A benchmark is broadcast in blocks of about ``block_bytes``, with one pass
     over the documents for each.
     """
@@ -56,8 +59,8 @@ def find_contamination(
 
     Both sides are compared in lower case, with a single space for anything between words. A match
     has the ``item_id``, the edit ``distance``, and ``start`` and ``end`` in the characters of the
-    original text. Null and empty texts have no match, null items are skipped, and a repeated item
-    counts once. Documents are never shuffled.
+    original text. Null and empty texts have no match, nor have items without a letter or digit,
+    and a repeated item counts once. Documents are never shuffled.
     """
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, found in enumerate(_matches_by_block(benchmark, settings)):
@@ -94,17 +97,25 @@ class _Normalised:
         self.origins = np.flatnonzero(in_word | np.roll(in_word, 1))
         self.codes = np.where(in_word, characters.codes, ord(" "))[self.origins]
         self.string = self.codes.tobytes().decode("utf-32-le")
+        self.text_origins = characters.bounds
         bounds = np.searchsorted(self.origins, characters.bounds)
         self.starts, self.ends = bounds[:-1], np.maximum(bounds[1:] - 1, bounds[:-1])
 
+    def may_part_words(self, places: np.ndarray) -> np.ndarray:
+        """Whether a space or an unspaced script stands at or just before each place."""
+        codes, numbers = np.unique(self.codes[np.append(places - 1, places)], return_inverse=True)
+        parting = [char == " " or bool(_UNSPACED.match(char)) for char in map(chr, codes)]
+        return np.array(parting, bool)[numbers].reshape(2, -1).any(axis=0)
+
 
 class _Pieces:
     """The pieces of some items, in an automaton, and the bit masks of their groups."""
 
     def __init__(self, items: _Normalised, settings: Matching):
         self.items, self.lengths = items, items.ends - items.starts
-        self.budgets = self.lengths * settings.error_percent // 100
-        counts = np.where(self.lengths >= settings.min_chars, self.budgets + 1, 0)
+        self.is_short = self.lengths < settings.min_chars
+        self.budgets = np.where(self.is_short, 0, self.lengths * settings.error_percent // 100)
+        counts = np.where(self.lengths > 0, self.budgets + 1, 0)
         self.item, number = owners_of(counts), ranges(0, counts)
         length, count = self.lengths[self.item], counts[self.item]
         start, self.end = number * length // count, (number + 1) * length // count
@@ -152,8 +163,8 @@ class ItemMatcher:
         matches = struct_of(
             item_id=self._items["item_id"].combine_chunks().take(item),
             distance=distance,
-            start=docs.origins[first],
-            end=docs.origins[last] + 1,
+            start=docs.origins[first] - docs.text_origins[text_no],
+            end=docs.origins[last] + 1 - docs.text_origins[text_no],
         )
         return lists_of(matches, text_no, len(texts))
 
@@ -194,5 +205,8 @@ class ItemMatcher:
                 for step in range((length + 2 * budget).max())
             )
             passed = least_distances(matching_rows, length) <= budget
+            short = np.flatnonzero(pieces.is_short[pieces.item[piece]])
+            for edges in (start, last + 1):
+                passed[short] &= docs.may_part_words(edges[short])
             text_no = np.searchsorted(docs.starts, last[passed], "right") - 1
             yield zip(pieces.item[piece[passed]].tolist(), text_no.tolist(), start[passed].tolist())

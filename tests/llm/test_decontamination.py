@@ -93,6 +93,23 @@ def test_spans_point_into_the_original_text_in_every_block(spark):
     assert rows_of(drop_contaminated(docs, benchmark, in_blocks), "doc_id") == [(1,)]
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words():
+    # Questions made up for the test, and deliberately corrupted copies of them.
+    items = pa.table({"item_id": range(3), "text": ["Who wrote Emma?", "日本の首都は？", "art"]})
+    quotes = {
+        "Quiz: WHO wrote -- Emma": [(0, "WHO wrote -- Emma")],
+        "Who wrote Emmanuel? Who wrte Emma?": [],
+        "では日本の首都はどこ": [(1, "日本の首都は")],
+        "start artful ART, art": [(2, "ART")],
+        "Art": [(2, "Art")],
+        "smart": [],
+    }
+    found = ItemMatcher(items, Matching()).match(pa.array(list(quotes))).to_pylist()
+    for (text, expected), matches in zip(quotes.items(), found, strict=True):
+        assert [(m["item_id"], text[m["start"] : m["end"]]) for m in matches] == expected
+        assert all(m["distance"] == 0 for m in matches)
+
+
 def test_query_flags_the_documents_that_quote_an_item(spark, data_dir, documents):
     table = pq.read_table(f"{data_dir}/benchmark.parquet")
     items = [normalised(text) for text in table["text"].to_pylist()]
@@ -107,10 +124,11 @@ def test_odd_rows_and_items(spark, odd_docs):
     items = [twice, twice, (None, LONG_TEXT[-300:]), (2, None), (3, ""), (4, "One"), (5, "?!" * 30)]
     benchmark = benchmark_frame(spark, items)
     found = find_contamination(odd_docs, benchmark).selectExpr("doc_id", "matches.distance")
-    leaking = (5, 2**63 - 1)
-    assert rows_of(found) == in_order((i, [0] * (i in leaking)) for i, _ in ODD_ROWS)
+    leaking = [row for row in ODD_ROWS if row[0] in (5, 2**63 - 1)]
+    leaking += [(4, "One"), (6, "the first of two texts under one id")]
+    assert rows_of(found) == in_order((row[0], [0] * (row in leaking)) for row in ODD_ROWS)
     kept = drop_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns
-    assert rows_of(kept, "doc_id", "text") == in_order(r for r in ODD_ROWS if r[0] not in leaking)
+    assert rows_of(kept, "doc_id", "text") == in_order(r for r in ODD_ROWS if r not in leaking)
     assert find_contamination(odd_docs.limit(0), benchmark).collect() == []
     assert drop_contaminated(odd_docs, benchmark.limit(0)).count() == len(ODD_ROWS)
