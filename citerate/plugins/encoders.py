@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from citerate.functions.text import digest
 from citerate.functions.vectors import from_matrix, to_matrix
 from citerate.runtime import BROADCAST_BYTES, collect_at_most, materialize
-from citerate.sources.folders import open_filesystem
+from citerate.sources.filesystem import open_filesystem
 from citerate.sources.tables import read_table
 
 Encode = Callable[[list[str]], np.ndarray]

@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system Spark is configured for."""
 
+from urllib.parse import quote, urlsplit
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,11 +17,16 @@ class SharedPath:
         """The path with its scheme and authority spelt out."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """Where an existing path really is, behind any mount table; tasks can open that."""
+        return self._filesystem.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
     def size(self) -> int:
-        return self._filesystem.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all the files under this folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
@@ -39,6 +47,15 @@ class SharedPath:
             stream.close()
 
 
+def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system behind a Spark location, and the path within it; for use in tasks."""
+    scheme = urlsplit(location).scheme
+    if not scheme:
+        return fs.LocalFileSystem(), location.rstrip("/")
+    rest = quote(location.removeprefix(scheme).rstrip("/"), safe=":/@")
+    return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + rest)
+
+
 def count_input_files(rows: DataFrame) -> int:
     """How many files a DataFrame reads, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 from typing import Protocol
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.runtime import broadcast_if_small, materialize, spread
+from citerate.sources.filesystem import open_filesystem
 
 _BATCH_BYTES = 16 * 2**20
 _NAMES_PER_PAGE = 10_000
@@ -112,15 +113,6 @@ class Folder:
         return self.root if urlsplit(self.root).scheme else os.path.abspath(self.root)
 
 
-def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a Spark location, and the path within it."""
-    scheme = urlsplit(location).scheme
-    if not scheme:
-        return fs.LocalFileSystem(), location.rstrip("/")
-    rest = quote(location.removeprefix(scheme).rstrip("/"), safe=":/@")
-    return fs.FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + rest)
-
-
 def _file_names(location: str) -> Iterator[str]:
     """The names in a folder. Those of a mounted one are streamed; Arrow lists others whole."""
     filesystem, folder = open_filesystem(location)

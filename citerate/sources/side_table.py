@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from citerate.functions.batches import gather
 from citerate.runtime import scratch_folder
-from citerate.sources.folders import open_filesystem
+from citerate.sources.filesystem import open_filesystem
 
 
 @dataclass(frozen=True)
