@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citerate.operators.modelling.inputs import per_feature
-from citerate.operators.modelling.shapley import PairExplainer, cover_shares, disagreements
+from citerate.operators.modelling.shapley import PairExplainer
 from citerate.operators.modelling.trees import Ensemble, Node, Router
 from citerate.operators.ordering import rank_values
 from citerate.operators.small_tables import with_position
@@ -90,8 +90,8 @@ def _count_reachable(
             goes_left, agreeing = shared.value.router(batch), np.zeros(len(batch), np.uint8)
             per_leaf = iter(counts)
             for tree in shared.value.trees:
-                patterns = disagreements(tree.root, goes_left, (), agreeing)
-                for path, pattern, own in zip(cover_shares(tree.root, {}), patterns, per_leaf):
+                leaves = _disagreements(tree.root, goes_left, (), agreeing)
+                for (path, pattern), own in zip(leaves, per_leaf):
                     seen = np.bincount(pattern, minlength=2 ** len(path))
                     held_back = {feature: seen[1 << bit] for bit, feature in enumerate(path)}
                     own += [seen[0] + held_back.get(feature, 0) for feature in features]
@@ -104,6 +104,21 @@ def _count_reachable(
     return totals
 
 
+def _disagreements(
+    node: Node, goes_left: Router, path: tuple[str, ...], pattern: np.ndarray
+) -> Iterator[tuple[tuple[str, ...], np.ndarray]]:
+    """Per leaf, the features on its path, and a bit for each on which a row would turn away."""
+    if node.split is None:
+        yield path, pattern
+        return
+    if node.split.feature not in path:
+        path += (node.split.feature,)
+    bit = np.uint8(1 << path.index(node.split.feature))
+    turns_left = goes_left(node.split) * bit
+    yield from _disagreements(node.left, goes_left, path, pattern | (turns_left ^ bit))
+    yield from _disagreements(node.right, goes_left, path, pattern | turns_left)
+
+
 def _open_worth(
     node: Node, feature: str, goes_left: Router, leaf_worths: Iterator[float]
 ) -> np.ndarray | float:

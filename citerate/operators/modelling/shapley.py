@@ -1,13 +1,15 @@
 """Exact path-dependent SHAP values of a tree ensemble (Lundberg, Erion and Lee, 2018).
 
-What a leaf adds to a row's contributions depends only on which of the features along its path
-the row agrees with. That is tabulated once per leaf (Yang, 2021), so explaining a row takes one
-lookup per leaf.
+Let every feature be known with some chance, and let a split on an unknown feature send a row both
+ways in the proportions of its covers. A feature's Shapley value is the slope of the expected output
+in its own chance, integrated as all the chances rise together from 0 to 1 (Owen, 1972). That slope
+is a polynomial of a degree below the depth, so a few Gauss-Legendre points give the integral
+exactly, and one walk down and up a tree gives the slopes of all features (Yu and others, 2022).
+The work is in proportion to the nodes, and nothing is tabulated or kept between batches.
 """
 
 import functools
 import math
-from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -15,22 +17,19 @@ import numpy as np
 
 from citerate.operators.modelling.trees import Ensemble, Node, Router
 
-# A worker keeps this many bytes of tables, and makes those of further trees anew for each batch.
-_TABLE_BYTES = 128 * 2**20
 
+class _Trail(NamedTuple):
+    """What the splits on one feature have asked on the way to a node.
 
-class _LeafTable(NamedTuple):
-    """Amounts by column of the result (rows) and bit set of features disagreed with (columns)."""
+    ``agrees`` tells which rows have passed them all, and ``share`` is what passes by the covers.
+    """
 
-    columns: list[int]
-    amounts: np.ndarray
+    agrees: np.ndarray | int = 1
+    share: float = 1.0
 
 
 class Explainer:
-    """Splits predictions into a common ``bias`` and one contribution per feature.
-
-    Tables are made where they are first used, so a new explainer is no larger than its model.
-    """
+    """Splits predictions into a common ``bias`` and one contribution per feature."""
 
     # How many features act together in each contribution.
     order = 1
@@ -38,94 +37,116 @@ class Explainer:
     def __init__(self, model: Ensemble):
         self.model = model
         self.columns = list(combinations(model.inputs.features, self.order))
-        self._tables: dict[int, list[_LeafTable]] = {}
-        self._n_bytes = 0
 
     @property
     def bias(self) -> float:
-        return math.fsum(
-            output * math.prod(shares.values())
-            for tree in self.model.trees
-            for shares, output in zip(cover_shares(tree.root, {}), tree.outputs)
-        )
+        return math.fsum(tree.weight * _mean_value(tree.root) for tree in self.model.trees)
 
     def contributions(self, goes_left: Router, n_rows: int) -> np.ndarray:
         """A matrix with one row per input row and one column for each of ``columns``."""
-        phi, agreeing = np.zeros((len(self.columns), n_rows)), np.zeros(n_rows, np.uint8)
-        for number, tree in enumerate(self.model.trees):
-            patterns = disagreements(tree.root, goes_left, (), agreeing)
-            for pattern, table in zip(patterns, self._tables.get(number) or self._tabulate(number)):
-                pattern = pattern.astype(np.intp)
-                for column, amounts in zip(*table):
-                    phi[column] += amounts.take(pattern)
+        phi = np.zeros((len(self.columns), n_rows))
+        totals = dict(zip(map(frozenset, self.columns), phi))
+        for tree in self.model.trees:
+            chances, weights = _quadrature(_most_features(tree.root, frozenset()))
+            walk = _Walk(goes_left, chances, totals, in_pairs=self.order == 2)
+            walk.expected_value(tree.root, tree.weight * weights, {})
         return phi.T
 
-    def _tabulate(self, number: int) -> list[_LeafTable]:
-        tree = self.model.trees[number]
-        places = {frozenset(names): place for place, names in enumerate(self.columns)}
-        tables = [
-            _LeafTable(
-                [places[frozenset(names)] for names in combinations(shares, self.order)],
-                output * _shapley_weights(np.array(list(shares.values())), self.order),
-            )
-            for shares, output in zip(cover_shares(tree.root, {}), tree.outputs)
-        ]
-        if self._n_bytes < _TABLE_BYTES:
-            self._tables[number] = tables
-            self._n_bytes += sum(table.amounts.nbytes for table in tables)
-        return tables
-
 
 class PairExplainer(Explainer):
-    """Gives the Shapley interaction value of each pair of features."""
+    """Gives the Shapley interaction value of each pair of features, from the mixed slopes."""
 
     order = 2
 
 
-def cover_shares(node: Node, shares: dict[str, float]) -> Iterator[dict[str, float]]:
-    """Per leaf and path feature, the share of rows that the splits on it send toward the leaf."""
+class _Walk(NamedTuple):
+    """One batch's walk through a tree. Arrays have a row per chance and a column per input row."""
+
+    goes_left: Router
+    chances: np.ndarray
+    totals: dict[frozenset[str], np.ndarray]
+    in_pairs: bool
+
+    def expected_value(
+        self, node: Node, reach: np.ndarray, trails: dict[str, _Trail]
+    ) -> np.ndarray | float:
+        """The expected value below a node, after adding the slopes of its splits to ``totals``.
+
+        ``reach`` is the chance of coming to the node, times the weight of the point.
+        """
+        if node.split is None:
+            return node.value
+        feature, is_left = node.split.feature, self.goes_left(node.split)
+        trail, share = trails.get(feature, _Trail()), _left_share(node)
+        # A row that has agreed so far makes it likelier that the feature is known.
+        passing = trail.share + self.chances * (1 - trail.share)
+        turn = is_left - share
+        if feature in trails:
+            turn *= trail.agrees
+        known, known_slope = self.chances / passing, trail.share / passing**2
+
+        if node.left.split is None and node.right.split is None:
+            turn *= node.left.value - node.right.value
+            self._add_slope(feature, known_slope, reach, turn, trails)
+            value = known * turn
+            value += _mean_value(node)
+            return value
+
+        to_left = known * turn
+        to_left += share
+        left_reach = reach * to_left
+        left_trail = _Trail(trail.agrees & is_left, trail.share * share)
+        right_trail = _Trail(trail.agrees & ~is_left, trail.share * (1 - share))
+        left = self.expected_value(node.left, left_reach, trails | {feature: left_trail})
+        right = self.expected_value(node.right, reach - left_reach, trails | {feature: right_trail})
+        gap = left - right
+        self._add_slope(feature, known_slope, reach * gap, turn, trails)
+        to_left *= gap
+        to_left += right
+        return to_left
+
+    def _add_slope(
+        self,
+        feature: str,
+        by_chance: np.ndarray,
+        by_both: np.ndarray,
+        by_row: np.ndarray,
+        trails: dict[str, _Trail],
+    ) -> None:
+        """Integrate one split's slope, which is the product of these three factors."""
+        if not self.in_pairs:
+            self.totals[frozenset([feature])] += by_chance[:, 0] @ by_both * by_row
+            return
+        for other in trails.keys() - {feature}:
+            agrees, share = trails[other]
+            # How fast the reach grows with the other's chance, for rows that agree and that don't.
+            rates = [1 / (self.chances + share / (1 - share)), 1 / (self.chances - 1)]
+            agreeing, differing = (np.hstack(rates) * by_chance / 2).T @ by_both
+            mixed = np.where(agrees, agreeing, differing) * by_row
+            self.totals[frozenset([feature, other])] += mixed
+
+
+def _left_share(node: Node) -> float:
+    return node.left.cover / (node.left.cover + node.right.cover)
+
+
+def _mean_value(node: Node) -> float:
     if node.split is None:
-        yield shares
-        return
-    feature, cover = node.split.feature, node.left.cover + node.right.cover
-    for child in (node.left, node.right):
-        share = shares.get(feature, 1.0) * child.cover / cover
-        yield from cover_shares(child, shares | {feature: share})
-
-
-def disagreements(
-    node: Node, goes_left: Router, path: tuple[str, ...], pattern: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Per leaf and row, a bit for each path feature on which the row would turn away from it."""
+        return node.value
+    share = _left_share(node)
+    return share * _mean_value(node.left) + (1 - share) * _mean_value(node.right)
+
+
+def _most_features(node: Node, seen: frozenset[str]) -> int:
+    """The most different features on any path through this node."""
     if node.split is None:
-        yield pattern
-        return
-    if node.split.feature not in path:
-        path += (node.split.feature,)
-    bit = np.uint8(1 << path.index(node.split.feature))
-    turns_left = goes_left(node.split) * bit
-    yield from disagreements(node.left, goes_left, path, pattern | (turns_left ^ bit))
-    yield from disagreements(node.right, goes_left, path, pattern | turns_left)
-
-
-def _shapley_weights(by_cover: np.ndarray, order: int) -> np.ndarray:
-    """Shapley values of the chance of reaching one leaf, for every pattern of disagreement.
-
-    That chance is a product with one factor per feature: 0 or 1 if it is known, its cover share if
-    not. A Shapley value is then the integral of a polynomial over the chance of being known. The
-    ``order`` features that act together share their value equally.
-    """
-    agrees, chances, weights = _quadrature(len(by_cover))
-    sets = np.array(list(combinations(range(len(by_cover)), order)), np.intp).reshape(-1, order)
-    gains = agrees - by_cover[:, None]
-    factors = by_cover[:, None] + chances * gains
-    others = factors.prod(axis=1, keepdims=True) / factors[:, sets].prod(axis=2)
-    return gains[sets].prod(axis=1) * (weights * others).sum(axis=0) / order
+        return len(seen)
+    seen |= {node.split.feature}
+    return max(_most_features(node.left, seen), _most_features(node.right, seen))
 
 
 @functools.cache
-def _quadrature(n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All agreement patterns, and Gauss-Legendre points on [0, 1] that are exact at this degree."""
-    agrees = 1 - ((np.arange(2**n_features) >> np.arange(n_features)[:, None]) & 1)
-    points, weights = np.polynomial.legendre.leggauss(n_features // 2 + 1)
-    return agrees, (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+def _quadrature(n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of points on [0, 1] and their weights, exact below the degree ``n_features``."""
+    points, weights = np.polynomial.legendre.leggauss(max(math.ceil(n_features / 2), 1))
+    return (points[:, None] + 1) / 2, weights[:, None] / 2
