@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from citerate.functions.hits import citations, context, distinct_sources, references
 from citerate.functions.text import fill_template
+from citerate.operators.retrieval.calls import Caller, CallJournal
 from citerate.operators.retrieval.search import Retriever
-from citerate.plugins.language_models import LanguageModel, Reply, ask
-from citerate.runtime import spread
+from citerate.plugins.language_models import LanguageModel, Reply
+from citerate.runtime import task_count
 
 TEMPERATURE = 0.1
 QUESTION_TEMPLATE = (
@@ -33,28 +35,33 @@ def question_prompt(template: str = QUESTION_TEMPLATE) -> Column:
 
 
 def generate(
-    rows: DataFrame, prompt: Column, model: LanguageModel, temperature: float = TEMPERATURE
+    rows: DataFrame,
+    prompt: Column,
+    model: LanguageModel,
+    temperature: float = TEMPERATURE,
+    journal: CallJournal | None = None,
 ) -> DataFrame:
     """Add the model's ``answer`` to each row's prompt, or the ``error`` of a failed call.
 
     Calls cost waiting, not bytes, so the rows are first dealt over all tasks however few they are.
-    Every action on the result calls the model again, so store it before using it twice.
+    Without a ``journal``, a task that is tried again repeats its calls, as does a second action.
     """
     model.check()
 
     @F.arrow_udf("answer string, error string")
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        complete = model.connect(temperature)
+        caller = Caller(model, temperature, journal)
 
         def reply(text: str | None) -> Reply:
-            return ask(complete, text) if text else Reply()
+            return caller.reply(text) if text else Reply()
 
-        with ThreadPoolExecutor(model.concurrency) as pool:
+        with closing(caller), ThreadPoolExecutor(model.concurrency) as pool:
             run = pool.map if model.concurrency > 1 else map
             for prompts in batches:
                 yield pa.array(list(run(reply, prompts.to_pylist())), _REPLY_TYPE)
 
-    replied = spread(rows).withColumn("_reply", call_model.asNondeterministic()(prompt))
+    dealt = rows.repartition(journal.n_tasks if journal else task_count(rows.sparkSession))
+    replied = dealt.withColumn("_reply", call_model.asNondeterministic()(prompt))
     return replied.select("*", "_reply.answer", "_reply.error").drop("_reply")
 
 
@@ -67,7 +74,7 @@ def answer_from_passages(
     """Retrieve, prompt, answer and cite, with one search and one call per distinct question.
 
     ``complete`` does what ``generate`` does. The model is asked even without hits. Sources,
-    citations and hits survive a failed call.
+    citations and hits survive a failed call, and so does ``prompt_id``, the prompt's hash.
     """
     prompt = question_prompt(template)
     evidence = {
@@ -78,8 +85,9 @@ def answer_from_passages(
     }
 
     def answer(texts: DataFrame) -> DataFrame:
-        return complete(texts, prompt).withColumns(evidence)
+        prompted = texts.withColumn("prompt_id", F.sha2(prompt, 256))
+        return complete(prompted, prompt).withColumns(evidence)
 
     return retriever.with_hits(questions.where(is_asked("question")), then=answer).select(
-        "query_id", "n_hits", "answer", "sources", "citations", "error", "hits"
+        "query_id", "question", "prompt_id", "answer", "error", *evidence
     )

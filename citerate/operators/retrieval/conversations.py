@@ -5,9 +5,9 @@ the only thing here that grows with a conversation. Retrieval runs for all turns
 the histories of a long conversation are written by many tasks.
 """
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from citerate.functions.hits import context, references
 from citerate.functions.text import check_template, fill_template
 from citerate.operators.retrieval.answers import TEMPERATURE
+from citerate.operators.retrieval.calls import Caller, CallJournal
 from citerate.operators.retrieval.search import Retriever
-from citerate.plugins.language_models import Complete, LanguageModel, Reply, ask
+from citerate.plugins.language_models import LanguageModel
 from citerate.runtime import materialize, spread, task_count
 
 MESSAGE_ID = ("conv_id", "turn")
@@ -33,7 +34,7 @@ EXIT_WORDS = ("exit", "quit")
 
 _STRETCH_BITS = 8
 _MESSAGES_PER_JOB = 64
-_OUTCOME = "n_earlier int, n_history int, call_id string, answer string, error string"
+_OUTCOME = "n_earlier int, n_history int, answer string, error string"
 
 
 @dataclass
@@ -62,15 +63,12 @@ class Assistant:
         self.model.check()
         check_template(self.template, ["history", "context", "question"])
 
-    def connect(self) -> Complete:
-        return self.model.connect(self.temperature)
-
-    def follow(self, complete: Complete, memory: Memory, message: dict) -> dict | None:
+    def follow(self, caller: Caller, memory: Memory, message: dict) -> dict | None:
         """Answer a line of a script if it is to be asked, and remember it with its answer, if any.
 
         The context does not join the memory.
         """
-        outcome = None if message["context"] is None else self._reply(complete, memory, message)
+        outcome = None if message["context"] is None else self._reply(caller, memory, message)
         answer = outcome["answer"] if outcome else message.get("saved")
         memory.n_questions += message["role"] == "user" and message["text"] is not None
         memory.remember(message["role"], message["text"])
@@ -78,16 +76,14 @@ class Assistant:
             memory.remember("assistant", answer)
         return outcome
 
-    def _reply(self, complete: Complete, memory: Memory, message: dict) -> dict:
+    def _reply(self, caller: Caller, memory: Memory, message: dict) -> dict:
         prompt = self.template.format(
             history=memory.history, context=message["context"], question=message["text"]
         )
-        call = f"{self.model.name}:{float(self.temperature)}:{prompt}"
-        call_id = hashlib.sha256(call.encode()).hexdigest()
         paid = {reply["call_id"]: reply["answer"] for reply in message.get("paid") or ()}
-        reply = Reply(paid[call_id]) if call_id in paid else ask(complete, prompt)
+        reply = caller.reply(prompt, paid, conv_id=message["conv_id"], turn=message["turn"])
         counts = {"n_earlier": memory.n_questions, "n_history": memory.n_entries}
-        return message | counts | {"call_id": call_id} | reply._asdict()
+        return message | counts | reply._asdict()
 
 
 def is_question() -> Column:
@@ -171,11 +167,14 @@ def waiting_script(
     return with_context(waiting, retriever).unionByName(earlier, allowMissingColumns=True)
 
 
-def answer_in_order(script: DataFrame, assistant: Assistant) -> DataFrame:
+def answer_in_order(
+    script: DataFrame, assistant: Assistant, journal: CallJournal | None = None
+) -> DataFrame:
     """Answer the messages that have a ``context``; the others are only remembered.
 
     A script may give such another message its ``saved`` answer, and list for a question the replies
-    already ``paid`` for; one of those is used if its ``call_id`` shows the very same prompt.
+    already ``paid`` for; one of those is used if its ``call_id`` shows the very same prompt. With a
+    ``journal``, a task that is tried again takes up its conversations from the saved answers.
 
     Each answer is part of the next prompt, so a conversation is sequential by nature. They are
     dealt over all tasks, and each task holds as many at once as the model's ``concurrency``.
@@ -186,10 +185,12 @@ def answer_in_order(script: DataFrame, assistant: Assistant) -> DataFrame:
 
     def converse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         messages = (message for batch in batches for message in batch.to_pylist())
-        for answers in batched(_hold_conversations(messages, assistant), 1024):
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+        with closing(Caller(assistant.model, assistant.temperature, journal)) as caller:
+            for answers in batched(_hold_conversations(messages, assistant, caller), 1024):
+                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    dealt = script.repartition(task_count(script.sparkSession), "conv_id")
+    n_tasks = journal.n_tasks if journal else task_count(script.sparkSession)
+    dealt = script.repartition(n_tasks, "conv_id")
     return dealt.sortWithinPartitions(*MESSAGE_ID).mapInArrow(converse, schema)
 
 
@@ -220,14 +221,16 @@ def _with_conversation_facts(messages: DataFrame, facts: DataFrame) -> DataFrame
     return messages.join(materialize(facts), "conv_id", "left")
 
 
-def _hold_conversations(messages: Iterator[dict], assistant: Assistant) -> Iterator[dict]:
+def _hold_conversations(
+    messages: Iterator[dict], assistant: Assistant, caller: Caller
+) -> Iterator[dict]:
     """Follow sorted messages in short jobs, each of which waits for its conversation's last one."""
-    complete, concurrency = assistant.connect(), assistant.model.concurrency
+    concurrency = assistant.model.concurrency
 
     def follow(earlier: Future | None, memory: Memory, lines: Sequence[dict]) -> list[dict]:
         if earlier:
             earlier.result()
-        return list(filter(None, (assistant.follow(complete, memory, line) for line in lines)))
+        return list(filter(None, (assistant.follow(caller, memory, line) for line in lines)))
 
     with ThreadPoolExecutor(concurrency) as pool:
         pending: set[Future] = set()

@@ -1,6 +1,6 @@
 """Listings, contexts, prompts and answers stated in DuckDB's SQL."""
 
-from citerate.queries.indexing_sql import folder_index
+from citerate.queries.indexing_sql import CHANGED_FOLDER, folder_index
 from citerate.queries.search_sql import QUESTION_HITS, REQUESTS, SEARCHABLE, hits
 
 _LABEL = """
@@ -42,6 +42,13 @@ def _listing(header: str, k: int) -> str:
     return rf"coalesce(string_agg({entry}, E'\n' ORDER BY rank) FILTER (rank <= {k}), '')"
 
 
+def _from_folder(files: str) -> str:
+    return f"""
+WITH RECURSIVE {folder_index(f"SELECT *, NULL::VARCHAR AS title FROM ({files})")}, {REQUESTS},
+{hits("SELECT question FROM requests", "folder_index", "source, page, chunk_no")}, {_ANSWERED}
+FROM answered"""
+
+
 FORMAT_HITS = f"""
 WITH {SEARCHABLE}, {REQUESTS}, {hits("SELECT question FROM requests", k=5)}
 SELECT query_id, {_listing("%d. (Score: %.4f)", 3)} AS listing_3,
@@ -86,7 +93,12 @@ FROM answered
 ANSWER_STREAM = f"{_FROM_PASSAGES} SELECT query_id, n_hits, answer, sources FROM answered"
 
 INDEX_AND_ANSWER = f"""
-WITH RECURSIVE {folder_index("SELECT *, NULL::VARCHAR AS title FROM doc_files")}, {REQUESTS},
-{hits("SELECT question FROM requests", "folder_index", "source, page, chunk_no")}, {_ANSWERED}
-SELECT query_id, citations, sources, answer FROM answered
+SELECT query_id, citations, sources, answer FROM ({_from_folder("FROM doc_files")})
+"""
+
+UPDATE_STALE_ANSWERS = f"""
+SELECT query_id, earlier.prompt <> later.prompt AS stale, earlier.answer AS old_answer,
+       later.answer, later.citations
+FROM ({_from_folder("FROM doc_files")}) AS earlier
+JOIN ({_from_folder(CHANGED_FOLDER)}) AS later USING (query_id)
 """

@@ -114,6 +114,7 @@ _LATEST_CHANGES = """
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY changed_at DESC, change_id DESC) = 1"""
 _PUT_FILES = f"SELECT path, content, change_id FROM ({_LATEST_CHANGES}) WHERE change_kind = 'put'"
 _UNCHANGED_FILES = "SELECT path, content, NULL FROM doc_files ANTI JOIN file_changes USING (path)"
+CHANGED_FOLDER = f"{_PUT_FILES} UNION ALL {_UNCHANGED_FILES}"
 _LOADED_CHUNKS = chunks("SELECT DISTINCT * FROM doc_pages")
 _IS_UNREADABLE = f"{IS_DOCUMENT} AND coalesce(try(decode(content)), '') = ''"
 _ERROR = "if(octet_length(content) > 0, 'the file is not UTF-8', 'the file is empty')"
@@ -166,13 +167,13 @@ FROM passages GROUP BY status
 """
 
 REFRESH_INDEX = f"""
-WITH RECURSIVE {folder_index(f"{_PUT_FILES} UNION ALL {_UNCHANGED_FILES}")}
+WITH RECURSIVE {folder_index(CHANGED_FOLDER)}
 SELECT source, page, chunk_no, text, embedding, change_id FROM folder_index
 """
 
 QUARANTINED_FILES = f"""
 SELECT path AS source, change_id, {_ERROR} AS error
-FROM ({_PUT_FILES} UNION ALL {_UNCHANGED_FILES}) WHERE {_IS_UNREADABLE}
+FROM ({CHANGED_FOLDER}) WHERE {_IS_UNREADABLE}
 """
 
 INDEX_STREAM = f"""

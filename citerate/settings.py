@@ -16,7 +16,7 @@ from citerate.plugins.extractors import Extractor, form_feed_extractor, pdf_extr
 from citerate.plugins.language_models import DigestModel, HostedModel, LanguageModel
 from citerate.sources.folders import DocumentSource, FileFilter, Folder
 
-CALLS_PER_INSTALMENT = 100_000
+REPLIES_PER_SAVE = 1000
 
 _PLUGINS = {
     "encoder": {
@@ -38,7 +38,8 @@ class Settings:
     and whatever answers questions needs ``model``.
 
     With ``approximate``, searches look only into the nearest cells of the index: as many as it was
-    built for, or ``n_probe``. Answers are saved after about every ``calls_per_instalment`` calls.
+    built for, or ``n_probe``. A task that calls the model saves its answers every few seconds, and
+    after ``replies_per_save`` of them at the latest.
     """
 
     index_location: str
@@ -54,7 +55,7 @@ class Settings:
     chat_template: str = CHAT_TEMPLATE
     approximate: bool = False
     n_probe: int | None = None
-    calls_per_instalment: int = CALLS_PER_INSTALMENT
+    replies_per_save: int = REPLIES_PER_SAVE
 
     def __post_init__(self) -> None:
         self.require("index_location", "encoder", "top_k", "temperature")

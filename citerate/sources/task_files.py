@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count, takewhile
@@ -28,6 +29,17 @@ class TaskFiles:
         folder.make_folder()
         return cls(folder.resolved())
 
+    @classmethod
+    @contextmanager
+    def until_success(cls, spark: SparkSession, parent: str) -> Iterator["TaskFiles"]:
+        """Create a folder, and remove it unless the body fails."""
+        files = cls.create(spark, parent)
+        yield files
+        filesystem, folder = files._opened
+        # A task that Spark has given up on may still be writing there.
+        with suppress(OSError):
+            filesystem.delete_dir(folder)
+
     def __reduce__(self) -> tuple:
         return TaskFiles, (self.location,)
 

@@ -1,9 +1,12 @@
 """Contexts, prompts and model calls."""
 
+import os
 import time
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -12,15 +15,17 @@ from citerate.functions import hits
 from citerate.functions.text import fill_template, fixed_point
 from citerate.operators.repeats import once_per_value
 from citerate.operators.retrieval import neighbours
-from citerate.plans import answering
+from citerate.operators.retrieval.calls import Caller, CallJournal
+from citerate.plans import answering, indexing
 from citerate.plans.search import open_retriever
-from citerate.plugins.encoders import WordVectorEncoder
+from citerate.plugins.encoders import HashingEncoder, WordVectorEncoder
 from citerate.plugins.language_models import HostedModel
 from citerate.settings import Settings
+from citerate.sources.folders import PackedFolder
 from citerate.sources.stored import StoredTable
+from citerate.sources.task_files import TaskFiles
 from tests.support.building import EchoModel, Journal, frame
 from tests.support.comparing import rows_of
-from tests.support.stopping import stopping
 
 
 @pytest.fixture(scope="module")
@@ -139,15 +144,35 @@ def test_answering_refuses_to_start_without_model_or_key(spark, settings, output
         replace(settings, index_location="", temperature=None)
 
 
+@dataclass(frozen=True)
+class FragileModel(EchoModel):
+    """Takes down the first ``n_losses`` attempts of a task, at a prompt that ends in ``fatal``."""
+
+    fatal: str | tuple[str, ...] = ()
+    n_losses: int = 2
+
+    def connect(self, temperature):
+        complete, attempt = super().connect(temperature), TaskContext.get().attemptNumber()
+
+        def complete_or_die(prompt):
+            if prompt.endswith(self.fatal) and attempt < self.n_losses:
+                # The other tasks end meanwhile, so that none is cut off in the middle of a call.
+                time.sleep(0.5 * attempt)
+                os._exit(1)
+            return complete(prompt)
+
+        return complete_or_die
+
+
 def test_a_restart_sends_only_prompts_without_a_saved_answer(spark, calls, output):
     texts = [f"prompt {number}" for number in range(10)]
     prompts = frame(spark, "query_id int, prompt string", enumerate([*texts, *texts, "", None]))
 
     def run(model):
-        return answering.complete_prompts(prompts, model, output, calls_per_instalment=4)
+        return answering.complete_prompts(prompts, model, output, replies_per_save=1)
 
-    with stopping(StoredTable, "append", on_call=2):
-        run(EchoModel(calls))
+    with pytest.raises(Exception, match="crashed"):
+        run(FragileModel(calls, fatal="7"))
     assert 0 < len(calls.entries()) < len(texts)
     unlucky = min(set(texts) - set(calls.entries()))
     statuses = run(EchoModel(calls, fail_on=unlucky)).groupBy("status").count()
@@ -216,10 +241,61 @@ def test_calls_are_spread_over_tasks_and_overlap_within_them(job, settings, call
     assert any(a[0] == b[0] and b[1] < a[2] for a, b in pairwise(calls.entries()))
 
 
-def test_no_saved_call_is_repeated_after_a_stop(job, settings, calls):
-    settings = replace(settings, model=EchoModel(calls), calls_per_instalment=32)
-    with stopping(StoredTable, "append", on_call=2):
-        job(settings)
+def assert_each_call_was_made_once(answers, calls):
+    found = rows_of(answers, "answer")
+    assert found == sorted((f"[{prompt}]",) for prompt in calls.entries()) and len(found) == 64
+
+
+def test_no_saved_call_is_repeated_after_a_stop(spark, job, settings, calls, output):
+    with pytest.raises(Exception, match="crashed"):
+        job(replace(settings, model=FragileModel(calls, fatal="q41"), replies_per_save=1))
     assert 0 < len(calls.entries()) < 64
-    answers = rows_of(job(settings), "answer")
-    assert answers == sorted((f"[{prompt}]",) for prompt in calls.entries()) and len(answers) == 64
+    for _ in range(2):
+        assert_each_call_was_made_once(job(replace(settings, model=EchoModel(calls))), calls)
+    log = StoredTable(spark, f"{output}/_calls")
+    assert (len(log.commits()), log.read().count()) == (2, 64)
+    assert len(os.listdir(f"{log.location}/_journals")) == 1
+
+
+def test_a_task_that_is_tried_again_repeats_no_saved_call(job, settings, calls, output):
+    model = FragileModel(calls, fatal=("q41", "q59", "q63"), n_losses=1)
+    assert_each_call_was_made_once(job(replace(settings, model=model, replies_per_save=1)), calls)
+    assert os.listdir(f"{output}/_calls/_journals") == []
+
+
+def test_a_task_saves_by_count_by_time_and_at_its_end(tmp_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 5))
+    caller = Caller(EchoModel(fail_on="!"), 0.1, CallJournal(TaskFiles(str(tmp_path)), 1, 3))
+    for prompt in "ab!cd":
+        caller.reply(prompt)
+    with monkeypatch.context() as later:
+        later.setattr("citerate.operators.retrieval.calls.SECONDS_PER_SAVE", 0)
+        caller.reply("e")
+    caller.reply("f")
+    caller.close()
+    saves = [pq.read_table(file)["answer"].to_pylist() for file in sorted(tmp_path.iterdir())]
+    assert saves == [["[a]", "[b]", "[c]"], ["[d]", "[e]"], ["[f]"]]
+
+
+def test_only_stale_questions_are_asked_again(spark, calls, output, tmp_path):
+    def index(*texts):
+        files = [(f"data/{text}.pdf", text.encode()) for text in texts]
+        folder = PackedFolder(frame(spark, "doc_files", files))
+        indexing.index_folder(spark, replace(settings, folder=folder))
+
+    model = EchoModel(calls, fail_on="!")
+    settings = Settings(str(tmp_path / "index"), HashingEncoder(), model=model, top_k=1)
+    questions = [(1, "hail"), (2, "hail!"), (3, "theft"), (4, "theft"), (5, " ")]
+    index("hail", "theft of a car")
+    first = answering.answer_questions(frame(spark, "questions", questions), settings, output)
+    index("hail", "theft of a car", "theft")
+    renewed = answering.update_stale_answers(spark, settings, output)
+    assert rows_of(renewed.where("stale"), "query_id", "sources") == [
+        (query_id, ["data/theft.pdf"]) for query_id in (3, 4)
+    ]
+    assert rows_of(renewed, "query_id", "old_answer") == rows_of(first, "query_id", "answer")
+    assert renewed.where("stale = (answer <=> old_answer)").isEmpty()
+    again = answering.update_stale_answers(spark, settings, output)
+    assert again.where("stale").isEmpty()
+    assert rows_of(again, *first.columns) == rows_of(renewed, *first.columns)
+    assert len(calls.entries()) == 4 + 1
