@@ -140,13 +140,15 @@ def band_standing(totals: DataFrame, target: float = TARGET) -> DataFrame:
     )
 
 
+def capped_ratios(contracts: DataFrame, bands: Bands, target: float) -> DataFrame:
+    """One row for each ``band`` above the target, with its present ratio as ``band_ct``."""
+    capped = band_totals(contracts, bands).where(is_over(exact_ratio(target)))
+    return capped.select("band", current_ct().alias("band_ct"))
+
+
 def reprice(contracts: DataFrame, bands: Bands = Bands(), target: float = TARGET) -> DataFrame:
     """Add ``repriced`` and ``new_ptf``: one factor per capped band brings it to the target."""
-    capped = (
-        band_totals(contracts, bands)
-        .where(is_over(exact_ratio(target)))
-        .select(F.col("band").alias("_band"), current_ct().alias("_band_ct"))
-    )
+    capped = capped_ratios(contracts, bands, target).toDF("_band", "_band_ct")
     repriced, premium = is_priced() & F.col("_band_ct").isNotNull(), F.col("prime_ptf")
     new_premium = F.when(repriced, premium * target / F.col("_band_ct")).otherwise(premium)
     return (
