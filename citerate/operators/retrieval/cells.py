@@ -3,6 +3,9 @@
 This is Lloyd's algorithm with two guarantees that searches rely on and MLlib's ``KMeans`` does
 not give: there are as many cells as asked for, and none is empty. Each pass sends the centroids
 to the vectors and shuffles only per-cell sums.
+
+A vector finds its cell through ``Regions``, which now and then misses the very nearest centroid.
+Searches allow for that, since their number of probes is measured on the cells as they are.
 """
 
 import math
@@ -14,15 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.functions.distances import closest_pairs
+from citerate.functions.distances import Pairs, closest_pairs
 from citerate.functions.vectors import from_matrix, to_matrix
+from citerate.operators.retrieval.regions import Regions
 from citerate.operators.sampling import SEED, random_bits
 from citerate.runtime import materialize
 
 # Room for the square root of a hundred billion vectors of width 384.
 MAX_CENTROID_BYTES = 2**30
+# A region's centre is stored with the first of its cells.
+CELLS_SCHEMA = """cell_id int, centroid array<double>, n_passages bigint, cost double, n_probe int,
+    region int, region_centre array<double>"""
 
 _MAX_PASSES = 100
+# The regions follow the centroids while those move most; fixed regions let the cost only fall.
+_REGROUPING_PASSES = 3
 _SUMS_SCHEMA = """cell_id int, n_passages bigint, cost double, total array<double>,
     farthest_score double, farthest array<double>"""
 
@@ -31,13 +40,15 @@ _SUMS_SCHEMA = """cell_id int, n_passages bigint, cost double, total array<doubl
 class Cells:
     """Centroids in order of cell id, with the size and summed squared distance of each cell.
 
-    A search looks into the ``n_probe`` cells nearest to each query.
+    A search looks into the ``n_probe`` cells nearest to each query. Cells without ``regions`` are
+    strict: a vector is compared with all the centroids, and joins the very nearest.
     """
 
     centroids: np.ndarray
     sizes: np.ndarray
     costs: np.ndarray
     n_probe: int = 1
+    regions: Regions | None = None
 
     def __len__(self) -> int:
         return len(self.centroids)
@@ -48,7 +59,9 @@ class Cells:
         table = cells.toArrow().sort_by("cell_id")
         sizes, costs = table["n_passages"].to_numpy(), table["cost"].to_numpy()
         n_probe = max(table["n_probe"].to_pylist(), default=1)
-        return cls(to_matrix(table["centroid"]), sizes, costs, n_probe)
+        centres = table.sort_by("region")["region_centre"].drop_null()
+        regions = Regions(to_matrix(centres), table["region"].to_numpy()) if len(centres) else None
+        return cls(to_matrix(table["centroid"]), sizes, costs, n_probe, regions)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         columns = {
@@ -58,35 +71,44 @@ class Cells:
             "cost": self.costs,
             "n_probe": np.full(len(self), self.n_probe, np.int32),
         }
+        if self.regions:
+            centres, of_cell = self.regions
+            is_later = ~np.isin(columns["cell_id"], np.unique(of_cell, return_index=True)[1])
+            columns["region"] = of_cell
+            columns["region_centre"] = from_matrix(centres).take(pa.array(of_cell, mask=is_later))
         return spark.createDataFrame(pa.table(columns))
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``cell_id`` of the nearest centroid; ties go to the lower one."""
-        nearest = self._nearest(vectors.sparkSession, 1, np.arange(len(self)))
-        return vectors.withColumn("cell_id", nearest[0])
+        """Add the ``cell_id`` that each vector belongs to; ties go to the lower one."""
+        shared = vectors.sparkSession.sparkContext.broadcast((self.centroids, self.regions))
+
+        @F.arrow_udf("int")
+        def home_cell(embeddings: pa.Array) -> pa.Array:
+            return pa.array(_homes(to_matrix(embeddings), *shared.value).candidate, pa.int32())
+
+        return vectors.withColumn("cell_id", home_cell.asNondeterministic()("embedding"))
 
     def probe(self, queries: DataFrame, n_probe: int) -> DataFrame:
-        """Add ``probes``, the ids of the ``n_probe`` nearest cells with members, nearest first."""
-        nearest = self._nearest(queries.sparkSession, n_probe, np.flatnonzero(self.sizes))
-        return queries.withColumn("probes", nearest)
-
-    def recounted(self, rows: DataFrame) -> "Cells":
-        """The same cells with the sizes that they have among these rows."""
-        counted = rows.groupBy("cell_id").count().dropna().toArrow()
-        sizes = np.zeros(len(self), np.int64)
-        sizes[counted["cell_id"].to_numpy()] = counted["count"].to_numpy()
-        return replace(self, sizes=sizes)
+        """Add ``probes``, the ids of the ``n_probe`` nearest cells with members, nearest first.
 
-    def _nearest(self, spark: SparkSession, count: int, among: np.ndarray) -> Column:
-        shared = spark.sparkContext.broadcast((among.astype(np.int32), self.centroids[among]))
+        A query meets all the centroids, which costs about as much as one more cell.
+        """
+        filled = np.flatnonzero(self.sizes).astype(np.int32)
+        shared = queries.sparkSession.sparkContext.broadcast((filled, self.centroids[filled]))
 
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
             ids, centroids = shared.value
-            pairs = closest_pairs(to_matrix(vectors), centroids, count)
+            pairs = closest_pairs(to_matrix(vectors), centroids, n_probe)
             return from_matrix(ids[pairs.candidate].reshape(len(vectors), -1))
 
-        return nearest_cells.asNondeterministic()("embedding")
+        return queries.withColumn("probes", nearest_cells.asNondeterministic()("embedding"))
+
+    def resized(self, counts: DataFrame) -> "Cells":
+        """The same cells with the sizes in a table of one ``count`` per ``cell_id``."""
+        counted, sizes = counts.toArrow(), np.zeros(len(self), np.int64)
+        sizes[counted["cell_id"].to_numpy()] = counted["count"].to_numpy()
+        return replace(self, sizes=sizes)
 
 
 def cell_growth(centroids: DataFrame, added: DataFrame) -> DataFrame:
@@ -102,21 +124,28 @@ def cell_growth(centroids: DataFrame, added: DataFrame) -> DataFrame:
     return centroids.join(sums, "cell_id", "left").fillna(0, ["n_added", "added_cost"])
 
 
-def group_into_cells(rows: DataFrame, n_cells: int | None = None) -> tuple[Cells, DataFrame]:
+def group_into_cells(
+    rows: DataFrame, n_cells: int | None = None, strict: bool = False
+) -> tuple[Cells, DataFrame]:
     """Train cells on rows with a sound ``embedding``, and add each row's ``cell_id``."""
     rows = materialize(rows.hint("rebalance"))
-    cells = train_cells(rows.select("embedding"), n_cells)
+    cells = train_cells(rows.select("embedding"), n_cells, strict)
     return cells, cells.assign(rows)
 
 
 def train_cells(
-    vectors: DataFrame, n_cells: int | None = None, tolerance: float = 0.01, seed: int = SEED
+    vectors: DataFrame,
+    n_cells: int | None = None,
+    strict: bool = False,
+    tolerance: float = 0.01,
+    seed: int = SEED,
 ) -> Cells:
     """Cluster an ``embedding`` column of sound vectors, which is read once per pass.
 
     There are ``n_cells`` cells, by default the square root of the row count, but no more than
     there are distinct vectors. Training ends when moving every centroid to the mean of its cell
-    would lower the total cost by at most ``tolerance``.
+    would lower the total cost by at most ``tolerance``. For ``strict`` cells it then goes on
+    without the regions, which usually takes one more pass.
     """
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if n_vectors == 0:
@@ -124,23 +153,38 @@ def train_cells(
     n_cells = n_cells or math.isqrt(n_vectors - 1) + 1
     _check_size(n_cells * width)
     centroids = _distinct_seeds(vectors, n_cells, seed)
-    for _ in range(_MAX_PASSES):
-        sums = _sum_cells(vectors, centroids)
+    regions = Regions.around(centroids)
+    for n_passes in range(1, _MAX_PASSES + 1):
+        sums = _sum_cells(vectors, centroids, regions)
         filled, sizes = sums["cell_id"].to_numpy(), sums["n_passages"].to_numpy()
         costs = sums["cost"].to_numpy()
         means = to_matrix(sums["total"]) / sizes[:, None]
         saving = sizes @ np.square(means - centroids[filled]).sum(axis=1)
-        n_empty = len(centroids) - len(filled)
-        if n_empty == 0 and saving <= tolerance * costs.sum():
-            return Cells(centroids, sizes, costs)
-        # An empty cell starts again from one of the vectors that lie farthest from their centroid.
-        outliers = sums.sort_by([("farthest_score", "descending")])["farthest"][:n_empty]
-        empty = np.setdiff1d(np.arange(len(centroids)), filled)[: len(outliers)]
+        if len(filled) == len(centroids) and saving <= tolerance * costs.sum():
+            if regions is None or not strict:
+                return Cells(centroids, sizes, costs, regions=regions)
+            regions = None
         centroids[filled] = means
-        centroids[empty] = to_matrix(outliers).reshape(len(empty), width)
+        restarted = _restart_empty_cells(centroids, sums)
+        if regions and n_passes < _REGROUPING_PASSES:
+            regions = Regions.around(centroids)
+        elif regions:
+            regions = regions.after_moving(restarted, centroids[restarted])
     raise RuntimeError(f"the cells did not settle within {_MAX_PASSES} passes")
 
 
+def _restart_empty_cells(centroids: np.ndarray, sums: pa.Table) -> np.ndarray:
+    """Move them to the vectors that lie farthest from their centroids, and give their ids."""
+    empty = np.setdiff1d(np.arange(len(centroids)), sums["cell_id"])[: len(sums)]
+    outliers = sums.sort_by([("farthest_score", "descending")])["farthest"][: len(empty)]
+    centroids[empty] = to_matrix(outliers).reshape(len(empty), centroids.shape[1])
+    return empty
+
+
+def _homes(vectors: np.ndarray, centroids: np.ndarray, regions: Regions | None) -> Pairs:
+    return closest_pairs(vectors, centroids, 1, regions.blocks(vectors) if regions else None)
+
+
 def _check_size(n_values: int) -> None:
     if 8 * n_values > MAX_CENTROID_BYTES:
         raise ValueError("the centroids are too large to broadcast; ask for fewer cells")
@@ -155,12 +199,12 @@ def _distinct_seeds(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     return to_matrix(table["embedding"]).astype(np.float64)
 
 
-def _sum_cells(vectors: DataFrame, centroids: np.ndarray) -> pa.Table:
+def _sum_cells(vectors: DataFrame, centroids: np.ndarray, regions: Regions | None) -> pa.Table:
     """One row of sums for each cell that is not empty, in order of cell id."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    shared = vectors.sparkSession.sparkContext.broadcast((centroids, regions))
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_sums(_sum_batch(to_matrix(b["embedding"]), shared.value) for b in batches)
+        return _merge_sums(_sum_batch(to_matrix(b["embedding"]), *shared.value) for b in batches)
 
     partial = vectors.mapInArrow(sum_batches, _SUMS_SCHEMA)
     sums = partial.repartition("cell_id").mapInArrow(_merge_sums, _SUMS_SCHEMA).toArrow()
@@ -168,8 +212,10 @@ def _sum_cells(vectors: DataFrame, centroids: np.ndarray) -> pa.Table:
     return sums.sort_by("cell_id")
 
 
-def _sum_batch(vectors: np.ndarray, centroids: np.ndarray) -> pa.RecordBatch:
-    _, cell, score = closest_pairs(vectors, centroids, 1)
+def _sum_batch(
+    vectors: np.ndarray, centroids: np.ndarray, regions: Regions | None
+) -> pa.RecordBatch:
+    _, cell, score = _homes(vectors, centroids, regions)
     return _sum_by_cell(cell, np.ones(len(cell), np.int64), score, vectors, score, vectors)
 
 

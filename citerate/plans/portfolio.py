@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.operators.pricing import recalibration
+from citerate.operators.pricing import lapses, recalibration
 from citerate.operators.pricing.bands import TARGET, Bands, band_totals
 from citerate.runtime import materialize, on_all_cores
 from citerate.sources import contract_csv
@@ -24,7 +24,7 @@ def load_contracts(spark: SparkSession, export: DataFrame | str, output: str) ->
     lines = on_all_cores(require_schema(lines, "contract_lines"))
     parsed = materialize(contract_csv.parse_lines(lines))
     contracts, table = contract_csv.latest_contracts(parsed), StoredTable(spark, output)
-    table.write({ROWS: contracts, QUARANTINE: contract_csv.rejected_lines(parsed)}, replace=True)
+    table.write({ROWS: contracts, QUARANTINE: contract_csv.rejected_lines(parsed)}, since=0)
     return table.read(contracts.schema)
 
 
@@ -48,6 +48,15 @@ def write_business_case(
     return write_report(case, output, _band_order(bands))
 
 
+def write_retention_forecast(
+    contracts: DataFrame, output: str, bands: Bands = Bands(), target: float = TARGET
+) -> DataFrame:
+    """Learn how lapses follow the price ratio, and store what the cap would retain per band."""
+    response = lapses.fit_lapse_response(contracts)
+    forecast = lapses.expected_retention(contracts, response, bands, target)
+    return write_report(forecast, output, _band_order(bands))
+
+
 def apply_recalibration(
     contracts: DataFrame, output: str, bands: Bands = Bands(), target: float = TARGET
 ) -> DataFrame:

@@ -35,16 +35,21 @@ def search_index(questions: DataFrame, settings: Settings) -> DataFrame:
 
 
 def build_approximate_index(
-    spark: SparkSession, settings: Settings, output: str | None = None, n_cells: int | None = None
+    spark: SparkSession,
+    settings: Settings,
+    output: str | None = None,
+    n_cells: int | None = None,
+    strict: bool = False,
 ) -> VectorIndex:
     """Train cells on the searchable passages, and store the index by cell, by default in place.
 
     The number of cells to probe is measured now and stored too. Indexing jobs then keep the cells
-    filled without training them again.
+    filled without training them again. With ``strict``, every passage joins its very nearest
+    centroid, now and later, at the cost of being compared with all of them.
     """
     source, encoder = VectorIndex(spark, settings.index_location), settings.encoder
     rows, searchable = source.rows(), is_searchable(encoder.name, encoder.width)
-    cells, in_cells = group_into_cells(rows.where(searchable), n_cells)
+    cells, in_cells = group_into_cells(rows.where(searchable), n_cells, strict)
     in_cells = store(in_cells, "cells")
     cells = with_probe_count(cells, in_cells, encoder)
     others = rows.where(~searchable).withColumn("cell_id", F.lit(None))

@@ -14,6 +14,7 @@ from citerate.plans import indexing, search
 from citerate.plugins.encoders import HashingEncoder
 from citerate.queries.workspace import Workspace
 from citerate.runtime import store
+from citerate.sources.index import VectorIndex
 from citerate.streaming.retrieval import standing_hits, start_standing_search
 
 _TEXT_HIT = ("query_id", "rank", "passage_id", "score", "source", "page", "text")
@@ -52,16 +53,16 @@ def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the passages grouped into cells, and give each cell's centroid, size and cost."""
-    space = Workspace(spark, data_dir)
-    index = search.build_approximate_index(spark, space.settings(), space.output("index"))
-    return index.centroids().select(*_CELL)
+    """Store each passage with its very nearest centroid, and give each cell's size and cost."""
+    return _strict_index(Workspace(spark, data_dir)).centroids().select(*_CELL)
 
 
 def grow_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly loaded pages to trained cells, and show each cell's growth and fit."""
     space = Workspace(spark, data_dir)
-    index = indexing.append_pages(space.table("doc_pages").distinct(), space.approximate_settings())
+    _strict_index(space)
+    settings = space.settings(index_location=space.output("index"))
+    index = indexing.append_pages(space.table("doc_pages").distinct(), settings)
     added = index.rows().where(F.col("passage_id").isNull())
     return cell_growth(index.centroids().select(*_CELL), added)
 
@@ -76,7 +77,7 @@ def search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall against work for 1 to 32 probed cells."""
     space = Workspace(spark, data_dir)
-    retriever = _cell_retriever(space)
+    retriever = _cell_retriever(space, strict=True)
     queries = space.table("query_vectors").where(is_sound(F.col("embedding"), space.encoder.width))
     join = NeighbourJoin(_VECTOR_NEIGHBOURS, ["probe_id"], ["passage_id"])
     return recall_report(join, queries, retriever.passages, retriever.cells)
@@ -104,8 +105,13 @@ def standing_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing_hits(spark, questions, output)
 
 
-def _cell_retriever(space: Workspace) -> Retriever:
+def _strict_index(space: Workspace) -> VectorIndex:
+    output = space.output("index")
+    return search.build_approximate_index(space.spark, space.settings(), output, strict=True)
+
+
+def _cell_retriever(space: Workspace, strict: bool = False) -> Retriever:
     exact = space.retriever(top_k=_VECTOR_NEIGHBOURS)
     vectors = exact.passages.select(*PASSAGE_ORDER, "text", "encoder", "embedding")
-    cells, in_cells = group_into_cells(vectors)
+    cells, in_cells = group_into_cells(vectors, strict=strict)
     return replace(exact, index=store(in_cells, "cells"), cells=cells)

@@ -1,11 +1,19 @@
 """The few file operations that jobs need, on any file system Spark is configured for."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
+class FileEntry(NamedTuple):
+    name: str
+    n_bytes: int
+    changed_ns: int
+
+
 class SharedPath:
     """A path on the cluster's storage, resolved exactly as Spark's readers resolve it."""
 
@@ -35,6 +43,15 @@ class SharedPath:
         entries = self._filesystem.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self) -> Iterator[FileEntry]:
+        """The files in this folder. The storage is asked for a page of them only when it is due."""
+        entries = self._filesystem.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                name = entry.getPath().getName()
+                yield FileEntry(name, entry.getLen(), entry.getModificationTime() * 10**6)
+
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 

@@ -1,6 +1,7 @@
 """Document folders as tables of ``(path, content)``: real ones, and ones packed in a table."""
 
 import os
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -8,15 +9,18 @@ from typing import Protocol
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.runtime import broadcast_if_small, materialize, spread
-from citerate.sources.filesystem import open_filesystem
+from citerate.runtime import broadcast_if_small, materialize, scratch_folder, spread
+from citerate.sources.filesystem import FileEntry, SharedPath, open_filesystem
 
 _BATCH_BYTES = 16 * 2**20
 _NAMES_PER_PAGE = 10_000
+_SECOND_NS = 10**9
+_LISTING_SCHEMA = "path string, stamp string"
 _READ_TYPE = pa.struct([("content", pa.binary()), ("read_error", pa.string())])
 
 
@@ -41,58 +45,86 @@ class FileFilter:
 
 
 class DocumentSource(Protocol):
-    def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
-        """One row of ``path`` and ``content`` for each file that passes the filter.
+    def listing(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
+        """A stored table of the ``path`` and ``stamp`` of each file that passes the filter.
+
+        A file whose stamp is the same as before has not changed. A null stamp tells nothing.
+        """
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add the ``content`` to stored rows of the listing, which may have further columns.
 
         A source may add a ``read_error`` to say why a file has no content.
         """
 
-    def read(self, paths: DataFrame) -> DataFrame:
-        """The same rows for a stored table of some of those paths."""
+    def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
+        """The whole listing with its contents."""
+        return self.read(self.listing(spark, wanted))
 
 
 @dataclass(frozen=True)
-class PackedFolder:
-    """A folder kept as a table with one row per file, as is usual for very many small files."""
+class PackedFolder(DocumentSource):
+    """A folder kept as a table with one row per file, as is usual for very many small files.
+
+    ``stamp_column`` may name a column that changes whenever a file does, such as its time of
+    modification. Without one, contents have to be hashed to be told apart.
+    """
 
     table: DataFrame
+    stamp_column: str | None = None
+
+    def listing(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
+        return materialize(self.files(spark, wanted).drop("content"))
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        return self._all_files().drop("stamp").join(broadcast_if_small(listed), "path")
 
     def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
         return self._all_files().where(wanted.matches(F.col("path")))
 
-    def read(self, paths: DataFrame) -> DataFrame:
-        return self._all_files().join(broadcast_if_small(paths), "path", "left_semi")
-
     def _all_files(self) -> DataFrame:
-        return self.table.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
+        content = F.coalesce("content", F.lit(b""))
+        stamp = F.col(self.stamp_column) if self.stamp_column else F.sha2(content, 256)
+        columns = "path", stamp.cast("string").alias("stamp"), content.alias("content")
+        return self.table.select(*columns)
 
 
 @dataclass(frozen=True)
-class Folder:
+class Folder(DocumentSource):
     """A real folder, at a URI or mounted on every node; paths are given relative to ``root``.
 
     Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or
-    ``.``, which would then be neither indexed nor reported. So a task lists the names, and the
-    matching files, and no others, are read across the cluster. A file that cannot be opened gets
-    a ``read_error``.
+    ``.``, which would then be neither indexed nor reported. So the names are listed here, one page
+    at a time, and the matching files, and no others, are read across the cluster. A file that
+    cannot be opened gets a ``read_error``.
+
+    A file's stamp is its size and the time of its last change. Turn ``trust_times`` off for storage
+    on which a file can change while both stay the same; every file is then read on every run.
     """
 
     root: str
+    trust_times: bool = True
 
-    def files(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
+    def listing(self, spark: SparkSession, wanted: FileFilter) -> DataFrame:
         folder = f"{self._absolute_root().rstrip('/')}/{wanted.prefix}"
-
-        def list_paths(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = _file_names(folder)
-            paths = (wanted.prefix + name for name in names if name.endswith(wanted.suffix))
-            for page in batched(paths, _NAMES_PER_PAGE):
-                yield pa.record_batch({"path": list(page)})
-
-        listed = spark.range(1, numPartitions=1).mapInArrow(list_paths, "path string")
-        return self.read(materialize(listed))
-
-    def read(self, paths: DataFrame) -> DataFrame:
+        if self._is_mounted():
+            listed = spark.range(1, numPartitions=1).mapInArrow(
+                lambda _: self._pages(_mounted_files(folder), wanted), _LISTING_SCHEMA
+            )
+            return materialize(listed)
+        # Arrow lists an object store whole; Hadoop, which tasks cannot call, does it in pages.
+        location = scratch_folder(spark, "listing")
+        SharedPath(spark, location).make_folder()
+        for number, page in enumerate(self._pages(SharedPath(spark, folder).files(), wanted)):
+            content = pa.BufferOutputStream()
+            pq.write_table(pa.table(page), content)
+            SharedPath(spark, f"{location}/{number}.parquet").create_file(bytes(content.getvalue()))
+        return spark.read.schema(_LISTING_SCHEMA).parquet(location)
+
+    def read(self, listed: DataFrame) -> DataFrame:
         root = self._absolute_root()
+        if not self._is_mounted():
+            root = SharedPath(listed.sparkSession, root).resolved()
 
         @F.arrow_udf("content binary, read_error string")
         def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -106,22 +138,39 @@ class Folder:
                         yield pa.array(files, _READ_TYPE)
                         files, n_bytes = [], 0
 
-        file = read_files.asNondeterministic()("path").alias("file")
-        return spread(paths).select("path", file).select("path", "file.*")
+        file = read_files.asNondeterministic()("path")
+        return spread(listed).withColumn("file", file).select(*listed.columns, "file.*")
+
+    def _pages(self, entries: Iterator[FileEntry], wanted: FileFilter) -> Iterator[pa.RecordBatch]:
+        began_ns = time.time_ns()
+        documents = (entry for entry in entries if entry.name.endswith(wanted.suffix))
+        for page in batched(documents, _NAMES_PER_PAGE):
+            paths = [wanted.prefix + entry.name for entry in page]
+            stamps = [_stamp(entry, began_ns) if self.trust_times else None for entry in page]
+            yield pa.record_batch({"path": paths, "stamp": pa.array(stamps, pa.string())})
+
+    def _is_mounted(self) -> bool:
+        return urlsplit(self.root).scheme in ("", "file")
 
     def _absolute_root(self) -> str:
         return self.root if urlsplit(self.root).scheme else os.path.abspath(self.root)
 
 
-def _file_names(location: str) -> Iterator[str]:
-    """The names in a folder. Those of a mounted one are streamed; Arrow lists others whole."""
-    filesystem, folder = open_filesystem(location)
-    if isinstance(filesystem, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
-    else:
-        entries = filesystem.get_file_info(fs.FileSelector(folder))
-        yield from (entry.base_name for entry in entries if entry.is_file)
+def _mounted_files(location: str) -> Iterator[FileEntry]:
+    """Copying tools can set a file's time of modification back, but not that of its status."""
+    with os.scandir(open_filesystem(location)[1]) as entries:
+        for entry in filter(os.DirEntry.is_file, entries):
+            try:
+                status = entry.stat()
+            except FileNotFoundError:
+                continue
+            yield FileEntry(entry.name, status.st_size, status.st_ctime_ns)
+
+
+def _stamp(entry: FileEntry, listed_ns: int) -> str | None:
+    """None while a clock of whole seconds could give a further change the very same time."""
+    is_open = entry.changed_ns % _SECOND_NS == 0 and entry.changed_ns > listed_ns - 2 * _SECOND_NS
+    return None if is_open else f"{entry.n_bytes}:{entry.changed_ns}"
 
 
 def _read_file(filesystem: fs.FileSystem, path: str) -> dict:

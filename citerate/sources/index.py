@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import is_searchable
-from citerate.operators.retrieval.cells import Cells
+from citerate.operators.retrieval.cells import CELLS_SCHEMA, Cells
 from citerate.plugins.encoders import Encoder
-from citerate.runtime import broadcast_if_small
-from citerate.sources.stored import COMMIT, ROWS, StoredTable
+from citerate.runtime import broadcast_if_small, materialize
+from citerate.sources.stored import COMMIT, ROWS, Commit, Parts, StoredTable
 from citerate.sources.tables import conform, empty_frame
 
 INDEX_SCHEMA = """passage_id bigint, chunk_id string, source string, page int, chunk_no int,
@@ -15,11 +15,11 @@ INDEX_SCHEMA = """passage_id bigint, chunk_id string, source string, page int, c
 
 _FILES = "files"
 _FILES_SCHEMA = """source string, changed_at timestamp, change_id bigint, fingerprint string,
-    error string, supersedes boolean"""
+    stamp string, error string, supersedes boolean"""
 _CENTROIDS = "centroids"
-_CENTROIDS_SCHEMA = """cell_id int, centroid array<double>, n_passages bigint, cost double,
-    n_probe int, encoder string"""
-_TRAINED = "trained"
+_CENTROIDS_SCHEMA = f"{CELLS_SCHEMA}, encoder string"
+_SIZES = "cell_sizes"
+_SIZES_SCHEMA = "cell_id int, count bigint"
 
 
 class VectorIndex:
@@ -27,11 +27,12 @@ class VectorIndex:
 
     Imported passages have a ``passage_id``, and chunks cut by this library a ``chunk_id``. When a
     file changes or goes, its record says that it ``supersedes`` the rows of earlier writes, which
-    readers then skip; so an update costs as much as the change, not as the index. A plain Parquet
-    table of passages can be opened too, for reading only.
+    readers then skip; so an update writes as much as the change, not as the index. Small writes
+    are folded together, and only ``replace`` rewrites the base. A plain Parquet table of passages
+    can be opened too, for reading only.
 
     Once it has been given cells, the index also serves approximate searches. Its files are then
-    sorted by cell, and every later row joins the cell of its nearest centroid.
+    sorted by cell, every later row joins a cell, and every write records the cells' sizes.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -46,17 +47,7 @@ class VectorIndex:
         schema = ", ".join(filter(None, [INDEX_SCHEMA, extra_columns]))
         if self._table.holds_other_files():
             return self.spark.read.schema(schema).parquet(self._table.location)
-        commits = self._table.commits()
-        if len(commits) <= 1:
-            return self._table.read(schema)
-        superseded = (
-            self._table.read(_FILES_SCHEMA, _FILES, with_commit=True)
-            .where(F.col("supersedes") & (F.col(COMMIT) > commits[0].name))
-            .select(F.col("source").alias("_source"), F.col(COMMIT).alias("_since"))
-        )
-        is_stale = (F.col("source") == F.col("_source")) & (F.col(COMMIT) < F.col("_since"))
-        rows = self._table.read(schema, with_commit=True)
-        return rows.join(broadcast_if_small(superseded), is_stale, "left_anti").drop(COMMIT)
+        return self._rows_of(self._table.commits(), schema)
 
     def searchable(self, encoder: Encoder) -> DataFrame:
         """The rows with a sound vector of this encoder."""
@@ -74,7 +65,10 @@ class VectorIndex:
 
     def centroids(self) -> DataFrame | None:
         """One row per cell, with its size and cost when it was trained; None without cells."""
-        return self._table.read_first(_CENTROIDS_SCHEMA, _CENTROIDS)
+        base = self._table.commits()[:1]
+        if not (base and self._table.has_part(_CENTROIDS, *base)):
+            return None
+        return self._table.read_commits(base, _CENTROIDS_SCHEMA, _CENTROIDS).drop(COMMIT)
 
     def cells(self, encoder: Encoder) -> Cells | None:
         """The cells as they were trained. Those of another encoder or width are refused."""
@@ -94,37 +88,80 @@ class VectorIndex:
         cells = self.cells(encoder)
         if cells is None:
             raise ValueError(f"the index at {self._table.location} has no cells; train them first")
-        is_unchanged = self._table.commits()[-1].label == _TRAINED
-        return cells if is_unchanged else cells.recounted(self.rows())
+        return cells.resized(self._sizes())
 
     def add(self, rows: DataFrame, encoder: Encoder, files: DataFrame | None = None) -> None:
         """Store rows that the encoder has embedded, together with their file records."""
-        if cells := self.cells(encoder):
-            rows = _by_cell(cells.assign(rows))
-        self._table.write(self._parts(rows, files))
-        if self._table.is_fragmented():
-            self.replace(self.rows(), self.files(), self.centroids())
+        cells, outdated = self.cells(encoder), empty_frame(self.spark, _SIZES_SCHEMA)
+        if files is not None and self.is_written():
+            files, outdated = self._supersede(files)
+        if cells:
+            rows = materialize(cells.assign(rows))
+        parts = self._parts(rows, files)
+        if cells is not None:
+            gone = outdated.select("cell_id", -F.col("count"))
+            parts |= _in_cells(parts[ROWS], self._sizes().union(gone))
+        self._table.write(parts)
+        self._table.fold(self._merge)
 
     def replace(
-        self,
-        rows: DataFrame,
-        files: DataFrame | None = None,
-        centroids: DataFrame | None = None,
-        label: str = "job",
+        self, rows: DataFrame, files: DataFrame | None = None, centroids: DataFrame | None = None
     ) -> None:
         """Make these the whole content. With ``centroids``, the rows carry their ``cell_id``."""
-        if centroids is None:
-            parts = self._parts(rows.drop("cell_id"), files)
-        else:
-            parts = self._parts(_by_cell(rows), files) | {_CENTROIDS: centroids}
-        self._table.write(parts, replace=True, label=label)
+        parts = self._parts(rows.drop("cell_id") if centroids is None else rows, files)
+        if centroids is not None:
+            parts |= _in_cells(parts[ROWS], empty_frame(self.spark, _SIZES_SCHEMA))
+            parts[_CENTROIDS] = centroids
+        self._table.write(parts, since=0)
 
     def replace_trained(
         self, rows: DataFrame, files: DataFrame, cells: Cells, encoder: Encoder
     ) -> None:
         """Make newly trained cells and their rows the whole content."""
         centroids = cells.to_frame(self.spark).withColumn("encoder", F.lit(encoder.name))
-        self.replace(rows, files, centroids, _TRAINED)
+        self.replace(rows, files, centroids)
+
+    def _rows_of(self, commits: list[Commit], schema: str) -> DataFrame:
+        """The rows of these writes that no later one among them supersedes."""
+        rows = self._table.read_commits(commits, schema)
+        if len(commits) == 1:
+            return rows.drop(COMMIT)
+        superseded = (
+            self._table.read_commits(commits[1:], _FILES_SCHEMA, _FILES)
+            .where("supersedes")
+            .select(F.col("source").alias("_source"), F.col(COMMIT).alias("_since"))
+        )
+        is_stale = (F.col("source") == F.col("_source")) & (F.col(COMMIT) < F.col("_since"))
+        return rows.join(broadcast_if_small(superseded), is_stale, "left_anti").drop(COMMIT)
+
+    def _supersede(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The records, superseding only where there are rows, and a count of those rows by cell.
+
+        New files thus add nothing to what every reader has to skip.
+        """
+        changed = broadcast_if_small(files.where("supersedes").select("source"))
+        stale = self.rows().join(changed, "source", "left_semi")
+        outdated = materialize(stale.groupBy("source", "cell_id").count())
+        had_rows = outdated.select("source", F.lit(True).alias("supersedes")).distinct()
+        records = files.drop("supersedes").join(had_rows, "source", "left")
+        return records.fillna(False, ["supersedes"]), outdated
+
+    def _merge(self, commits: list[Commit]) -> Parts:
+        """The newest writes as one, which supersedes whatever any of them did."""
+        rows = self._rows_of(commits, INDEX_SCHEMA)
+        records = self._table.read_commits(commits, _FILES_SCHEMA, _FILES)
+        fields = records.drop("source", "supersedes", COMMIT).columns
+        files = records.groupBy("source").agg(
+            *(F.max_by(name, COMMIT).alias(name) for name in fields),
+            F.max("supersedes").alias("supersedes"),
+        )
+        if not self._table.has_part(_SIZES, commits[-1]):
+            return self._parts(rows.hint("rebalance"), files)
+        return self._parts(_by_cell(rows), files) | {_SIZES: self._sizes()}
+
+    def _sizes(self) -> DataFrame:
+        last = self._table.commits()[-1:]
+        return self._table.read_commits(last, _SIZES_SCHEMA, _SIZES).drop(COMMIT)
 
     def _parts(self, rows: DataFrame, files: DataFrame | None) -> dict[str, DataFrame]:
         if files is None:
@@ -132,5 +169,12 @@ class VectorIndex:
         return {ROWS: conform(rows, INDEX_SCHEMA), _FILES: conform(files, _FILES_SCHEMA)}
 
 
+def _in_cells(rows: DataFrame, other_counts: DataFrame) -> Parts:
+    """The rows sorted by cell, and the sizes that they and the other counts add up to."""
+    counts = rows.select("cell_id", F.lit(1).alias("count")).union(other_counts)
+    sizes = counts.where(F.col("cell_id").isNotNull()).groupBy("cell_id").agg(F.sum("count"))
+    return {ROWS: _by_cell(rows), _SIZES: sizes.toDF("cell_id", "count")}
+
+
 def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "cell_id").sortWithinPartitions("cell_id")

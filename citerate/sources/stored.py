@@ -4,10 +4,14 @@ Every write goes to a folder of its own, ``<part>/commit=<name>``, and counts on
 marker under ``_commits`` exists. A job that stops halfway therefore leaves nothing visible, a
 job may replace a table that it is reading, and no file is ever overwritten or deleted. A table
 takes one writer at a time.
+
+The first current write is the base. Later ones are folded together by size, so that a table is
+read from few folders, a row is rewritten a logarithmic number of times, and the base never is.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -19,23 +23,41 @@ from citerate.sources.filesystem import SharedPath
 
 COMMIT = "commit"
 ROWS = "rows"
+# The subfolders that a write may be laid out in; readers do not show them as columns.
+BUCKET_COUNT, BUCKET = "hash_buckets", "hash_bucket"
 
-_FULL, _DELTA = "full", "delta"
-_MAX_COMMITS = 32
+_FEWEST_FOLDED = 8
+_LEAST_GROWTH = 3
 _LABELS_REMEMBERED = 100
 
+Parts = Mapping[str, DataFrame]
+
 
 class Commit(NamedTuple):
-    """One finished write. Names sort in the order of writing."""
+    """One finished write. It replaces the earlier ones whose number is ``since`` or higher."""
 
-    number: str
-    kind: str
+    number: int
+    since: int
+    n_bytes: int
     attempt: str
     label: str
 
     @property
     def name(self) -> str:
-        return "_".join(self)
+        """Names sort in the order of writing."""
+        return f"{self.number:010d}_{self.attempt}"
+
+
+def due_for_folding(commits: list[Commit]) -> list[Commit]:
+    """The longest run of newest writes, never the base, that far outweighs its first write.
+
+    What is left shrinks geometrically from the oldest write on, whatever the sizes that arrive.
+    """
+    for first in range(1, len(commits) - _FEWEST_FOLDED + 1):
+        sizes = [commit.n_bytes for commit in commits[first:]]
+        if _LEAST_GROWTH * sizes[0] <= sum(sizes):
+            return commits[first:]
+    return []
 
 
 class StoredTable:
@@ -47,18 +69,13 @@ class StoredTable:
         self._markers = f"{self.location}/_commits"
 
     def commits(self) -> list[Commit]:
-        """The writes that make up the current content: the last full one and those after it."""
-        current = []
-        for commit in self._newest_first(self._markers):
-            current.insert(0, commit)
-            if commit.kind == _FULL:
-                break
+        """The writes that make up the current content, oldest first."""
+        shelf = cache(lambda folder: {c.number: c for c in self._newest_first(folder)})
+        current = list(islice(self._newest_first(self._markers), 1))
+        while current and (number := current[0].since - 1) >= 0:
+            current.insert(0, shelf(self._shelf_of(number))[number])
         return current
 
-    def is_fragmented(self) -> bool:
-        """Whether so many writes have piled up that they should be folded into one."""
-        return len(self.commits()) > _MAX_COMMITS
-
     def has_label(self, label: str) -> bool:
         """Whether a write with this label is among the last hundred; a stream replays one."""
         recent = islice(self._newest_first(self._markers), _LABELS_REMEMBERED)
@@ -69,88 +86,94 @@ class StoredTable:
         names = SharedPath(self.spark, self.location).names()
         return "_commits" not in names and any(name[0] not in "_." for name in names)
 
-    def read(
-        self, schema: StructType | str | None = None, part: str = ROWS, with_commit: bool = False
-    ) -> DataFrame:
-        """The current rows of a part, optionally with the name of the commit that wrote each."""
-        rows = self._read(self.commits(), schema, part)
-        return rows if with_commit else rows.drop(COMMIT)
+    def has_part(self, part: str, commit: Commit) -> bool:
+        return SharedPath(self.spark, self._folder_of(part, commit)).exists()
+
+    def read(self, schema: StructType | str | None = None, part: str = ROWS) -> DataFrame:
+        """The current rows of a part."""
+        return self.read_commits(self.commits(), schema, part).drop(COMMIT)
 
-    def read_first(self, schema: str, part: str) -> DataFrame | None:
-        """A part that only the first of the current writes can have, if it does."""
-        for commit in self.commits()[:1]:
-            if SharedPath(self.spark, f"{self.location}/{part}/{COMMIT}={commit.name}").exists():
-                return self._read([commit], schema, part).drop(COMMIT)
-        return None
+    def read_commits(
+        self, commits: list[Commit], schema: StructType | str | None, part: str = ROWS
+    ) -> DataFrame:
+        """The rows of some writes, each with the name of its ``commit``."""
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored at {self.location}")
+        reader = self.spark.read.option("basePath", f"{self.location}/{part}")
+        folders = (self._folder_of(part, commit) for commit in commits)
+        rows = (reader.schema(schema) if schema else reader).parquet(*folders)
+        return rows.drop(BUCKET_COUNT, BUCKET)
 
     def latest(
         self, key: Sequence[str], schema: StructType | str | None = None, part: str = ROWS
     ) -> DataFrame:
         """The row last written for each key, which is how upserted tables are read.
 
-        The first write is usually by far the largest, so it is only filtered, not ranked.
+        The base is usually by far the largest write, so it is only filtered, not ranked.
         """
         commits = self.commits()
-        first = self._read(commits[:1], schema, part).drop(COMMIT)
+        base = self.read_commits(commits[:1], schema, part).drop(COMMIT)
         if len(commits) == 1:
-            return first
-        later = self._read(commits[1:], first.schema, part)
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT)))
-        newest = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", COMMIT)
+            return base
+        later = self.read_commits(commits[1:], base.schema, part)
         rewritten = later.select(F.struct(*key).alias("_key"))
-        untouched = first.join(rewritten, F.struct(*key) == F.col("_key"), "left_anti")
-        return untouched.unionByName(newest)
+        untouched = base.join(rewritten, F.struct(*key) == F.col("_key"), "left_anti")
+        return untouched.unionByName(_newest(later, key))
 
-    def write(
-        self, parts: Mapping[str, DataFrame], *, replace: bool = False, label: str = "job"
-    ) -> None:
-        """Write all the parts, then make them visible at once."""
+    def write(self, parts: Parts, *, since: int | None = None, label: str = "job") -> None:
+        """Write all the parts, then show them at once, in place of the writes from ``since`` on."""
         if self.holds_other_files():
             raise FileExistsError(f"{self.location} holds other files; choose a new location")
         SharedPath(self.spark, self._markers).make_folder()
-        last = next(self._newest_first(self._markers), None)
-        number = f"{int(last.number) + 1 if last else 0:010d}"
-        commit = Commit(number, _FULL if replace else _DELTA, uuid.uuid4().hex[:12], label)
-        for part, rows in parts.items():
-            rows.write.parquet(f"{self.location}/{part}/{COMMIT}={commit.name}")
-        marker = f"{self._markers}/{number[:5]}/{number[5:8]}/{commit.name}"
-        SharedPath(self.spark, marker).create_file()
+        number = next((last.number + 1 for last in self._newest_first(self._markers)), 0)
+        commit = Commit(number, number if since is None else since, 0, uuid.uuid4().hex[:12], label)
+        n_bytes = sum(self._save(rows, self._folder_of(p, commit)) for p, rows in parts.items())
+        marker = f"{number:010d}_{commit.since}_{n_bytes}_{commit.attempt}_{label}"
+        SharedPath(self.spark, f"{self._shelf_of(number)}/{marker}").create_file()
+
+    def fold(self, merge: Callable[[list[Commit]], Parts]) -> None:
+        """If small writes have piled up, replace them with what ``merge`` makes of them."""
+        if due := due_for_folding(self.commits()):
+            self.write(merge(due), since=due[0].since)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        self.write({ROWS: rows}, replace=True)
+        self.write({ROWS: rows}, since=0)
         return self.read(rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        self.write({ROWS: rows})
+    def append(self, rows: DataFrame, label: str = "job") -> None:
+        self.write({ROWS: rows}, label=label)
+        self.fold(lambda due: {ROWS: _packed(self.read_commits(due, rows.schema))})
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append unless a write with this label has finished, and fold old writes now and then."""
+        """Append unless a write with this label has finished."""
         if not self.has_label(label):
-            self.write({ROWS: rows}, label=label)
-        if self.is_fragmented():
-            self.replace(self.read(rows.schema))
+            self.append(rows, label)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add or replace rows by their unique key, folding old writes together now and then."""
-        self.append(rows)
-        if self.is_fragmented():
-            self.replace(self.latest(key, rows.schema))
+        """Add or replace rows by their unique key."""
+        self.write({ROWS: rows})
+        self.fold(lambda due: {ROWS: _newest(self.read_commits(due, rows.schema), key)})
 
-    def _read(self, commits: list[Commit], schema: StructType | str | None, part: str) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"nothing has been stored at {self.location}")
-        base = f"{self.location}/{part}"
-        reader = self.spark.read.option("basePath", base)
-        folders = (f"{base}/{COMMIT}={commit.name}" for commit in commits)
-        return (reader.schema(schema) if schema else reader).parquet(*folders)
+    def _save(self, rows: DataFrame, folder: str) -> int:
+        """Write rows to a new folder, and give their size in bytes."""
+        rows.write.parquet(folder)
+        return SharedPath(self.spark, folder).size()
 
-    def _newest_first(self, folder: str) -> Iterator[Commit]:
+    def _folder_of(self, part: str, commit: Commit) -> str:
+        return f"{self.location}/{part}/{COMMIT}={commit.name}"
+
+    def _shelf_of(self, number: int) -> str:
         """Markers lie a hundred to a folder, so those of a long past are never listed."""
-        names = SharedPath(self.spark, folder).names()[::-1]
-        for subfolder in filter(str.isdigit, names):
-            yield from self._newest_first(f"{folder}/{subfolder}")
-        yield from (Commit(*name.split("_", 3)) for name in names if not name.isdigit())
+        return f"{self._markers}/{number // 10**5:05d}/{number // 100 % 1000:03d}"
+
+    def _newest_first(self, folder: str) -> Iterator[Commit]:
+        for name in reversed(SharedPath(self.spark, folder).names()):
+            if name.isdigit():
+                yield from self._newest_first(f"{folder}/{name}")
+            else:
+                *numbers, attempt, label = name.split("_", 4)
+                yield Commit(*map(int, numbers), attempt, label)
 
 
 def read_any(spark: SparkSession, location: str) -> DataFrame:
@@ -163,3 +186,12 @@ def write_report(rows: DataFrame, location: str, *order: Column | str) -> DataFr
     """Store a table of a few rows as one sorted file, and return it as stored."""
     ordered = rows.repartition(1).sortWithinPartitions(*order)
     return StoredTable(rows.sparkSession, location).replace(ordered)
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    return rows.drop(COMMIT).hint("rebalance")
+
+
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(COMMIT)))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", COMMIT)

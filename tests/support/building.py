@@ -42,6 +42,14 @@ def two_small_trees(spark: SparkSession) -> DataFrame:
     return frame(spark, "tree_nodes", nodes)
 
 
+def mount(spark: SparkSession, folder: Path) -> str:
+    """The URI of a local folder on a federated file system, which only Hadoop can open."""
+    cluster = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{cluster}.link./documents"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{cluster}/documents"
+
+
 @dataclass(frozen=True)
 class Journal:
     """Lets tasks note down what they were given, in files that a test can read."""

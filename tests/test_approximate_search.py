@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citerate.functions.distances import closest_pairs
 from citerate.functions.vectors import is_sound, to_matrix
 from citerate.operators.retrieval import cells as cell_training
 from citerate.operators.retrieval.approximate import choose_probe_count
 from citerate.operators.retrieval.cells import group_into_cells, train_cells
 from citerate.operators.retrieval.neighbours import NeighbourJoin
+from citerate.operators.retrieval.regions import Regions
 from citerate.plans import indexing
 from citerate.plans.search import build_approximate_index, open_retriever, search_index
 from citerate.plugins.encoders import HashingEncoder
@@ -18,6 +20,7 @@ from citerate.queries import answers, chat, chat_sql, indexing_sql, search, sear
 from citerate.queries.workspace import Workspace
 from citerate.settings import Settings
 from citerate.sources.folders import PackedFolder
+from citerate.sources.index import VectorIndex
 from tests.support.building import frame
 from tests.support.comparing import rows_of, run_sql
 
@@ -71,6 +74,45 @@ def test_an_empty_cell_is_started_again(spark, monkeypatch):
     assert len(train_cells(vectors).sizes.nonzero()[0]) == 3
 
 
+def test_regions_find_nearly_every_nearest_centroid_from_few_distances():
+    random = np.random.default_rng(0)
+    centroids = random.normal(size=(50, 32)).repeat(50, axis=0) + random.normal(0, 0.5, (2500, 32))
+    vectors = centroids[random.integers(2500, size=400)] + random.normal(0, 0.2, (400, 32))
+    regions = Regions.around(centroids)
+    blocks = regions.blocks(vectors)
+    n_distances = len(regions.centres) + sum(len(rows) * len(own) for rows, own in blocks) / 400
+    assert n_distances == pytest.approx(4 * math.sqrt(len(centroids)), rel=0.1)
+    found = closest_pairs(vectors, centroids, 1, blocks).candidate
+    assert (found == squared_distances(vectors, centroids).argmin(axis=1)).mean() > 0.97
+
+
+def test_a_region_that_loses_its_cells_is_given_up():
+    regions = Regions(np.array([[0.0], [5.0], [9.0]]), np.array([0, 1, 2, 2]))
+    centres, of_cell = regions.after_moving(np.array([1]), np.array([[8.0]]))
+    assert (centres.tolist(), of_cell.tolist()) == ([[0.0], [9.0]], [0, 1, 1, 1])
+
+
+@pytest.mark.parametrize(("strict", "n_full_passes"), [(False, 0), (True, 1)])
+def test_passes_do_not_compare_with_every_centroid(space, monkeypatch, strict, n_full_passes):
+    used, sum_cells = [], cell_training._sum_cells
+    monkeypatch.setattr(cell_training, "_sum_cells", lambda *a: used.append(a[2]) or sum_cells(*a))
+    trained, rows = group_into_cells(space.retriever().passages, strict=strict)
+    assert sum(regions is None for regions in used) == n_full_passes < len(used)
+    assert rows_of(rows.groupBy("cell_id").count()) == list(enumerate(trained.sizes))
+
+
+def test_opening_an_index_reads_its_regions_and_sizes_but_no_rows(spark, space, monkeypatch):
+    settings = space.approximate_settings()
+    index = indexing.append_pages(space.table("doc_pages"), settings)
+    rows = index.searchable(settings.encoder)
+    monkeypatch.delattr(VectorIndex, "_rows_of")
+    opened = index.cells_to_search(settings.encoder)
+    assert rows_of(rows.groupBy("cell_id").count()) == list(enumerate(opened.sizes))
+    assert opened.sizes.sum() > index.cells(settings.encoder).sizes.sum()
+    again = opened.assign(rows.withColumnRenamed("cell_id", "stored"))
+    assert opened.regions and again.where("stored != cell_id").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("query", "exact_sql", "key"),
     [
@@ -187,9 +229,24 @@ def test_answers_cite_the_refreshed_index(spark, data_dir, space):
 
 
 def test_chat_from_cells_mostly_equals_the_exact_chat(spark, data_dir):
-    found = chat.chat_from_approx_index(spark, data_dir).toPandas()
+    found = chat.chat_from_approx_index(spark, data_dir).toArrow().to_pandas()
     exact = run_sql(chat_sql.CHAT, data_dir).to_pandas()
-    both = found.merge(exact, on=["conv_id", "turn", "n_earlier"])
+    both = found.merge(exact, on=["conv_id", "turn", "n_earlier"]).sort_values(["conv_id", "turn"])
     assert len(both) == len(found) == len(exact) and set(found["n_hits"]) == {0, 3}
     opening = both[both["n_earlier"] == 0]
     assert (opening["answer_x"] == opening["answer_y"]).mean() >= 0.85
+
+    statement = f"""WITH {search_sql.SEARCHABLE}, {search_sql.hits("SELECT text FROM chat_turns")}
+        SELECT conv_id, turn, list(passage_id ORDER BY rank) AS ids, max(score) AS last_score
+        FROM (SELECT DISTINCT * FROM chat_turns) AS said JOIN hits ON said.text = question
+        GROUP BY ALL"""
+    best = {row[:2]: row for row in run_sql(statement, data_dir).to_pandas().itertuples(False)}
+    is_right, strayed, n_later_turns = [], set(), 0
+    for row in both.itertuples():
+        if wanted := best.get((row.conv_id, row.turn)):
+            is_right += [hit["score"] <= wanted.last_score + 1e-9 for hit in row.hits]
+            if [hit["passage_id"] for hit in row.hits] != list(wanted.ids):
+                strayed.add(row.conv_id)
+        assert (row.answer_x == row.answer_y) or row.conv_id in strayed
+        n_later_turns += row.n_earlier > 0 and row.conv_id not in strayed
+    assert np.mean(is_right) >= 0.9 and n_later_turns > 20
