@@ -2,8 +2,8 @@
 
 Spark's state store puts each conversation in order: it holds the next turn, whether the
 conversation has ended, and the turns that came early. Only the questions that it releases are
-searched and answered. The table of answers is the conversations' memory, so no history is ever
-rewritten.
+searched and answered. The table of answers is the conversations' memory. It is kept in hash buckets
+of ``conv_id``, so a batch reads the histories of those who speak and passes over the silent ones.
 """
 
 from collections.abc import Iterator
@@ -23,9 +23,9 @@ from citerate.operators.retrieval.conversations import (
 )
 from citerate.plans.answering import open_assistant
 from citerate.plans.search import open_retriever
-from citerate.runtime import broadcast_if_small, materialize
+from citerate.runtime import materialize
 from citerate.settings import Settings
-from citerate.sources.stored import StoredTable
+from citerate.sources.keyed import KeyedTable
 from citerate.streaming.feeds import Run
 
 _QUESTIONS_SCHEMA = "conv_id bigint, turn bigint, text string"
@@ -39,14 +39,13 @@ def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -
 
     def answer(batch: DataFrame, label: str) -> None:
         # The state store must see each batch whole and once, even one whose answers are stored.
-        questions, table = materialize(batch), StoredTable(batch.sparkSession, output)
+        questions, table = materialize(batch), KeyedTable(batch.sparkSession, output, "conv_id")
         if table.has_label(label):
             return
         script = with_context(questions, open_retriever(batch.sparkSession, settings))
-        if table.commits():
-            script = script.unionByName(_memories(table, questions), allowMissingColumns=True)
+        script = script.unionByName(_memories(table, questions), allowMissingColumns=True)
         answers = answer_in_order(script.withColumn("role", F.lit("user")), assistant)
-        table.append_once(answers.drop("call_id"), label)
+        table.append_once(answers, label)
 
     question = F.when(is_question() & ~is_exit(), F.col("text"))
     turns = messages.select(*MESSAGE_ID, is_exit().alias("is_exit"), question.alias("text"))
@@ -56,11 +55,10 @@ def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -
     return run.each_batch(released, answer)
 
 
-def _memories(answers: StoredTable, questions: DataFrame) -> DataFrame:
+def _memories(answers: KeyedTable, questions: DataFrame) -> DataFrame:
     """The earlier questions of these conversations, each with its ``saved`` answer."""
-    speaking = broadcast_if_small(questions.select("conv_id"))
-    earlier = answers.read(f"{_QUESTIONS_SCHEMA}, answer string")
-    return earlier.join(speaking, "conv_id", "left_semi").withColumnRenamed("answer", "saved")
+    earlier = answers.rows_of(questions, f"{_QUESTIONS_SCHEMA}, answer string")
+    return earlier.withColumnRenamed("answer", "saved")
 
 
 def _release_in_order(

@@ -1,16 +1,19 @@
 """Real folders, stored tables and the shared scratch space."""
 
+import math
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from citerate import runtime
-from citerate.sources import stored
-from citerate.sources.filesystem import SharedPath
+from citerate.sources import folders, keyed, stored
+from citerate.sources.filesystem import FileEntry, SharedPath
 from citerate.sources.folders import FileFilter, Folder
-from citerate.sources.stored import StoredTable, read_any, write_report
+from citerate.sources.keyed import KeyedTable
+from citerate.sources.stored import Commit, StoredTable, due_for_folding, read_any, write_report
 from citerate.sources.tables import require_schema
-from tests.support.building import frame
+from tests.support.building import frame, mount
 from tests.support.comparing import rows_of
 from tests.support.stopping import stopping
 
@@ -38,6 +41,27 @@ def test_folder_lists_hidden_and_empty_files_but_no_subfolders(spark, tmp_path,
     assert dict(rows_of(files, "path", "content")) == expected
 
 
+def test_a_remote_folder_is_listed_one_page_at_a_time(spark, tmp_path, monkeypatch):
+    (tmp_path / "data/sub.pdf").mkdir(parents=True)
+    names = ["_a.pdf", ".b.pdf", "c%20 é.pdf", *(f"{number}.pdf" for number in range(22))]
+    for name in names:
+        (tmp_path / "data" / name).write_text(name)
+    events, files, create_file = [], SharedPath.files, SharedPath.create_file
+    monkeypatch.setattr(folders, "_NAMES_PER_PAGE", 10)
+    monkeypatch.setattr(SharedPath, "files", lambda p: (events.append(".") or e for e in files(p)))
+    monkeypatch.setattr(SharedPath, "create_file", lambda *a: events.append("|") or create_file(*a))
+    found = Folder(mount(spark, tmp_path)).files(spark, FileFilter())
+    assert "".join(events) == "..........|..........|.....|"
+    assert dict(rows_of(found, "path", "content")) == {f"data/{n}": n.encode() for n in names}
+    assert Folder(mount(spark, tmp_path)).files(spark, FileFilter(suffix=".txt")).count() == 0
+
+
+def test_a_time_in_whole_seconds_is_trusted_only_once_it_has_passed():
+    times_ns = [100 * 10**9, 100 * 10**9 + 5, 97 * 10**9]
+    stamps = [folders._stamp(FileEntry("a", 3, ns), listed_ns=101 * 10**9) for ns in times_ns]
+    assert stamps == [None, "3:100000000005", "3:97000000000"]
+
+
 def test_a_table_can_be_replaced_from_itself(spark, table):
     table.append(pairs(spark, (1, "a")))
     table.append(pairs(spark, (2, "b")))
@@ -68,21 +92,61 @@ def test_forty_batches_are_read_from_few_folders(spark, table):
     for number in [*range(40), 3]:
         table.append_once(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
     assert rows_of(table.read()) == [(number,) for number in range(40)]
-    assert len(table.commits()) == 8
+    assert len(table.commits()) <= 8
+
+
+def test_a_hundred_appends_rewrite_no_file_of_the_base(spark, table):
+    base_files = set(table.replace(spark.range(100, 100_000)).inputFiles())
+    for number in range(100):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert base_files < set(table.read().inputFiles()) and len(table.commits()) <= 8
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_000, 100_000)
+    assert spark.read.parquet(f"{table.location}/rows").where("id >= 100").count() == 99_900
+
+
+@pytest.mark.parametrize("sizes", ["equal", "rising", "falling", "wild"])
+def test_folding_keeps_both_folders_and_rewrites_logarithmic(sizes):
+    n_writes, commits, most_folders, rewritten = 5000, [], 0, 0
+    sizes = {
+        "equal": [1] * n_writes,
+        "rising": range(1, n_writes),
+        "falling": range(n_writes, 0, -1),
+        "wild": np.random.default_rng(0).lognormal(10, 3, n_writes).astype(int) + 1,
+    }[sizes]
+    for number, size in enumerate(sizes):
+        commits.append(Commit(number, number, size, "", ""))
+        if due := due_for_folding(commits):
+            commits[-len(due) :] = [due[-1]._replace(n_bytes=sum(c.n_bytes for c in due))]
+            rewritten += commits[-1].n_bytes
+        most_folders = max(most_folders, len(commits))
+    assert commits[0].number == 0
+    assert most_folders <= 4 * math.log2(n_writes)
+    assert rewritten <= math.log(n_writes, 3) * sum(sizes)
+
+
+def test_a_fold_that_stops_loses_and_repeats_nothing(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "_FEWEST_FOLDED", 2)
+    monkeypatch.setattr(stored, "_LEAST_GROWTH", 1)
+    with stopping(SharedPath, "create_file", on_call=4):
+        for number in range(3):
+            table.append_once(pairs(spark, (number, "a")), f"batch-{number}")
+    for number in (2, 3):
+        table.append_once(pairs(spark, (number, "a")), f"batch-{number}")
+    assert (rows_of(table.read(), "key"), len(table.commits())) == ([(0,), (1,), (2,), (3,)], 2)
 
 
 def test_the_markers_of_a_long_past_are_not_listed(spark, table, monkeypatch):
     table.replace(pairs(spark, (1, "first")))
-    SharedPath(spark, f"{table.location}/_commits/00000/041/0000004199_delta_0_job").create_file()
-    table.replace(pairs(spark, (2, "last")))
+    SharedPath(spark, f"{table.location}/_commits/00000/041/0000004199_4199_0_0_job").create_file()
+    table.write({"rows": pairs(spark, (2, "folded"))}, since=1)
     listed, names = [], SharedPath.names
     monkeypatch.setattr(SharedPath, "names", lambda path: listed.extend(names(path)) or names(path))
-    assert rows_of(table.read()) == [(2, "last")]
-    assert [name[:10] for name in listed if not name.isdigit()] == ["0000004200"]
+    assert rows_of(table.read()) == [(1, "first"), (2, "folded")]
+    assert [name[:10] for name in listed if not name.isdigit()] == ["0000004200", "0000000000"]
 
 
 def test_upserts_keep_the_last_row_of_each_key_and_are_folded(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "_MAX_COMMITS", 3)
+    monkeypatch.setattr(stored, "_FEWEST_FOLDED", 4)
     expected = {}
     for step, keys in enumerate([(None, 1, 2), (None, 3), (1, 3), (4,), (2,)]):
         expected |= dict.fromkeys(keys, str(step))
@@ -92,6 +156,21 @@ def test_upserts_keep_the_last_row_of_each_key_and_are_folded(spark, table, monk
     assert len(table.commits()) == 2
 
 
+def test_keyed_rows_are_found_in_writes_of_any_size_and_after_folding(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2**14)
+    monkeypatch.setattr(stored, "_FEWEST_FOLDED", 3)
+    monkeypatch.setattr(stored, "_LEAST_GROWTH", 1)
+    by_key, schema = KeyedTable(spark, table.location, "key"), "key bigint, value string"
+    wanted = frame(spark, "key bigint", [(0,), (7,), (7,), (299,), (-1,), (None,)])
+    assert rows_of(by_key.rows_of(wanted, schema)) == []
+    for n_rows in (0, 3000, 1, 700, 9):
+        by_key.append(spark.range(n_rows).selectExpr("id % 300 AS key", "md5(string(id)) AS value"))
+        expected = rows_of(table.read().where("key IN (0, 7, 299)"))
+        assert rows_of(by_key.rows_of(wanted, schema)) == expected
+    assert (table.read().count(), len(table.commits()), len(expected)) == (3710, 3, 41)
+    assert rows_of(by_key.rows_of(wanted.limit(0), schema)) == []
+
+
 def test_other_peoples_files_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):

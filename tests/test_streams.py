@@ -8,11 +8,13 @@ from citerate.plugins.language_models import DigestModel
 from citerate.queries import answers_sql, chat_sql, indexing_sql, models_sql, search_sql
 from citerate.queries.recalibration_sql import RECALIBRATION_STREAM
 from citerate.queries.workspace import Workspace
+from citerate.sources import keyed
+from citerate.sources.filesystem import SharedPath
 from citerate.sources.index import VectorIndex
 from citerate.sources.stored import StoredTable
 from citerate.streaming import chat, portfolio, retrieval
 from citerate.streaming.feeds import Run, read_feed, replay
-from tests.support.comparing import assert_same_rows, run_sql
+from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.stopping import stopping
 
 
@@ -125,3 +127,26 @@ def test_chat_keeps_memory_and_waiting_turns(spark, space, deliveries, agrees_wi
         deliveries("chat_turns"), lambda feed: chat.start_chat(feed, settings, output, space.run())
     )
     agrees_with(StoredTable(spark, output).read(), chat_sql.CHAT_STREAM)
+
+
+def test_a_chat_batch_reads_no_more_when_more_conversations_are_silent(spark, space, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2**16)
+    settings, memories, bytes_read = space.settings(model=DigestModel(None)), chat._memories, []
+
+    def measured(*arguments):
+        earlier = memories(*arguments)
+        bytes_read.append(sum(SharedPath(spark, file).size() for file in earlier.inputFiles()))
+        return earlier
+
+    monkeypatch.setattr(chat, "_memories", measured)
+    for n_silent in (1500, 24_000):
+        inbox, output = space.output(f"inbox{n_silent}"), space.output(f"answers{n_silent}")
+        # The chat turns are made up for the test: everybody speaks once, and one speaks again.
+        for turn, n_speaking in enumerate([n_silent + 1, 1]):
+            said = "id AS conv_id", f"{turn}L AS turn", "'user' AS role", "string(id) AS text"
+            spark.range(n_speaking).selectExpr(*said).coalesce(1).write.parquet(inbox, "append")
+        feed, run = read_feed(spark, inbox, "chat_turns", 1), space.run().part(str(n_silent))
+        chat.start_chat(feed, settings, output, run).awaitTermination()
+        answers = StoredTable(spark, output).read().groupBy("n_earlier").count()
+        assert rows_of(answers) == [(0, n_silent + 1), (1, 1)]
+    assert 0 < bytes_read[3] < 1.5 * bytes_read[1] < 1.5 * keyed.BUCKET_BYTES
