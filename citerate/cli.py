@@ -62,6 +62,12 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
             print(row.error or row.answer, *(f"- {source}" for source in row.sources), sep="\n")
 
 
+def _renew(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask again those stored questions whose answers the index has outdated."""
+    answers = answering.update_stale_answers(spark, options.settings, options.answers)
+    print(f"{answers.where('stale').count()} answers renewed")
+
+
 def _chat(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the conversations in a message log, with memory."""
     answering.chat(read_any(spark, options.log), options.settings, options.output)
@@ -90,6 +96,7 @@ def _recalibrate(spark: SparkSession, options: argparse.Namespace) -> None:
     portfolio.write_business_case(
         contracts, f"{output}/business_case", target=target, lifetime_years=options.lifetime
     ).show()
+    portfolio.write_retention_forecast(contracts, f"{output}/retention", target=target).show()
 
 
 def _contracts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -113,19 +120,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citerate", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="job")
     jobs = {}
-    for job in (_index, _cells, _search, _ask, _chat, _load, _analyse, _recalibrate):
+    for job in (_index, _cells, _search, _ask, _renew, _chat, _load, _analyse, _recalibrate):
         jobs[job] = subparsers.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].set_defaults(job=job)
-    for job in (_index, _cells, _search, _ask, _chat):
+    for job in (_index, _cells, _search, _ask, _renew, _chat):
         jobs[job].add_argument("settings", type=_settings, help="a TOML file of settings")
     jobs[_cells].add_argument("--count", type=int, help="by default the root of the row count")
-    for job in (_search, _ask, _chat):
+    for job in (_search, _ask, _renew, _chat):
         jobs[job].add_argument("--approximate", action="store_true", help="probe the nearest cells")
     for job in (_search, _ask):
         asked = jobs[job].add_mutually_exclusive_group(required=True)
         asked.add_argument("--question", help="one question")
         asked.add_argument("--questions", help="a table of query_id and question")
         jobs[job].add_argument("--output", help="store the result here instead of printing it")
+    jobs[_renew].add_argument("answers", help="the output of an earlier ask")
     jobs[_chat].add_argument("log", help="a table of conv_id, turn, role and text")
     jobs[_load].add_argument("csv", help="a CSV file or a folder of them")
     for job in (_analyse, _recalibrate):

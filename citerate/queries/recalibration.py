@@ -57,6 +57,13 @@ def recalibration_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalibration.sensitivity(bands.band_totals(_contracts(spark, data_dir)))
 
 
+def fit_lapse_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic fit of lapses to the price ratio, and the contracts that the cap would retain."""
+    space = Workspace(spark, data_dir)
+    contracts = space.table("motor_contracts")
+    return portfolio.write_retention_forecast(contracts, space.output("retention"))
+
+
 def apply_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract's premium before and after the cap, from a stored copy of the portfolio."""
     space = Workspace(spark, data_dir)

@@ -109,6 +109,36 @@ SELECT target_pct, lifetime_years, n_bands, n_contracts, loss, 100 * loss / {_RE
 FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS lifetime_years FROM by_target)
 """
 
+FIT_LAPSE_RESPONSE = f"""
+WITH RECURSIVE {_PRICED},
+newton(step, a, b) AS (
+    SELECT 0, 0::DOUBLE, 0::DOUBLE FROM motor_contracts
+    HAVING min(ct) FILTER (resilie) < max(ct) FILTER (NOT resilie)
+       AND min(ct) FILTER (NOT resilie) < max(ct) FILTER (resilie)
+    UNION ALL
+    SELECT step + 1, a + (h2 * g0 - h1 * g1) / (h0 * h2 - h1 * h1),
+           b + (h0 * g1 - h1 * g0) / (h0 * h2 - h1 * h1)
+    FROM (
+        SELECT step, a, b, sum(resilie::INT - p) AS g0, sum((resilie::INT - p) * ct) AS g1,
+               sum(p - p * p) AS h0, sum((p - p * p) * ct) AS h1, sum((p - p * p) * ct * ct) AS h2
+        FROM (
+            SELECT *, 1 / (1 + exp(least(-a - b * ct, 700))) AS p
+            FROM newton JOIN motor_contracts ON step < 50 AND ct + resilie::INT IS NOT NULL)
+        GROUP BY step, a, b)),
+fit AS (SELECT arg_max(a, step) AS a, arg_max(b, step) AS b FROM newton),
+repriced AS (
+    SELECT unnest([band, 'TOTAL']) AS band, ct, ct * 1.25 / (kept.ptf / kept.an) AS new_ct
+    FROM motor_contracts JOIN priced USING (contract_id) JOIN kept USING (band)
+    UNION ALL
+    SELECT 'TOTAL', NULL, NULL)
+SELECT band, count(ct) AS n_contracts, a AS intercept, b AS slope,
+       coalesce(sum(1 / (1 + exp(-a - b * ct))), a - a) AS lapses_before,
+       coalesce(sum(1 / (1 + exp(-a - b * new_ct))), a - a) AS lapses_after,
+       lapses_before - lapses_after AS retained
+FROM (SELECT *, (SELECT a FROM fit) AS a, (SELECT b FROM fit) AS b FROM repriced)
+GROUP BY band, a, b
+"""
+
 APPLY_RECALIBRATION = f"""
 WITH {_PRICED}
 SELECT contract_id, band_ct IS NOT NULL AS repriced, prime_ptf AS old_ptf,

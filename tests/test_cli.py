@@ -32,6 +32,8 @@ def test_index_search_ask_and_chat_share_one_settings_file(spark, run, tmp_path,
     listing = run("search", settings, "--question", "Breakage, glass?")
     assert listing == f"1. (Score: 0.0000)\nglass breakage\n{'-' * 50}\n"
     assert run("ask", settings, "--question", "hail").endswith("\n- notes/cover.txt\n")
+    run("ask", settings, "--question", "hail", "--output", tmp_path / "asked")
+    assert run("renew", settings, tmp_path / "asked") == "0 answers renewed\n"
     assert run("cells", settings).startswith("2 cells trained")
     assert run("search", settings, "--approximate", "--question", "Breakage, glass?") == listing
     run("chat", settings, data_root / "sf0.001/chat_turns.parquet", tmp_path / "answers")
