@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from citerate.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a folder."""
     with duckdb.connect(config={"threads": 4}) as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
