@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, n_rows: int)
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
 
 
+def commonest(table: DataFrame, n_rows: int) -> pa.Table:
+    """At most ``n_rows`` rows, those with the highest ``count``.
+
+    N tokens have fewer than √(2N) different counts, so the histogram of the counts is small.
+    """
+    order = [("count", "descending")]
+    histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by(order)
+    left_out = histogram["count"].to_numpy()[histogram["rows"].to_numpy().cumsum() > n_rows]
+    return table.where(F.col("count") > int(left_out.max(initial=0))).toArrow().sort_by(order)
+
+
 def sum_vectors(cells: DataFrame, size: int) -> np.ndarray:
     """Add up sparse integer vectors, given as rows of ``cell`` and ``amount``, to a dense one."""
     table = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()

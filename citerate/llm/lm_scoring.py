@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from citerate.functions.batches import gather
 from citerate.llm.arrays import lists_of, offsets_of, owners_of
+from citerate.llm.frames import commonest
 from citerate.llm.suffix_tree import KeyFilter, Sequences, join_keys, smooth_level, weigh_states
 from citerate.llm.text import split_words, text_slices
 from citerate.runtime import store
@@ -98,7 +99,7 @@ class _TreeHead:
 
     @classmethod
     def of(cls, tree: DataFrame, settings: TreeSettings) -> "_TreeHead":
-        head = _commonest(tree.drop("depth"), settings.broadcast_sequences)
+        head = commonest(tree.drop("depth"), settings.broadcast_sequences)
         by_depth = dict(tree.groupBy("depth").count().collect())
         n_states = [by_depth.get(depth + 1, 0) for depth in range(settings.max_context)]
         keys = pd.Index(head["key"].to_numpy())
@@ -179,7 +180,7 @@ class SuffixTreeModel:
         symbol = F.when(is_end, _END).when(F.col("count") < settings.min_count, _RARE)
         vocabulary = vocabulary.withColumn("symbol", symbol.otherwise(F.xxhash64("word")))
         short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
-        lexicon = _Lexicon(vocabulary, _commonest(short, settings.broadcast_words))
+        lexicon = _Lexicon(vocabulary, commonest(short, settings.broadcast_words))
         symbols = np.append(lexicon.common["symbol"].to_numpy(), _RARE)
         ranked, _ = lexicon.rank(texts.withColumn("doc_id", F.lit(None)))
 
@@ -233,17 +234,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
 
 
-def _commonest(table: DataFrame, n_rows: int) -> pa.Table:
-    """At most ``n_rows`` rows, those with the highest ``count``.
-
-    N tokens have fewer than √(2N) different counts, so the histogram of the counts is small.
-    """
-    order = [("count", "descending")]
-    histogram = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by(order)
-    left_out = histogram["count"].to_numpy()[histogram["rows"].to_numpy().cumsum() > n_rows]
-    return table.where(F.col("count") > int(left_out.max(initial=0))).toArrow().sort_by(order)
-
-
 def _root(vocabulary: DataFrame, mass: float) -> DataFrame:
     """The level of the single symbols. The rare one also holds the prior of the unseen words."""
     priors = _PRIOR * (F.count("*") + (F.col("key") == _RARE).cast("int"))

@@ -13,12 +13,23 @@ from citerate.llm.pivot_index import PivotIndex, quantize
 from citerate.llm.quality import select_by_labels
 from citerate.llm.sharding import assign_shards
 from citerate.llm.simhash import group_near_duplicates
+from citerate.llm.token_alignment import align_tokens, count_pairs, groups_checksum, score_links
+from citerate.llm.token_spans import TokenizerPair
 from citerate.llm.tokens import read_tokenizer
 from citerate.llm.toxicity import ToxicityModel
-from citerate.runtime import on_all_cores, ship_package
+from citerate.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from citerate.llm.whitening import Whitening
+from citerate.runtime import on_all_cores, ship_package, store
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 N_SHARDS = 16
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,9 +62,7 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the highest quantised inner product."""
-    vectors = open_table(spark, data_dir, "embeddings").select(
-        "vec_id", quantize(F.col("embedding"), 256).alias("vector")
-    )
+    vectors = _quantized_vectors(spark, data_dir)
     return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), 5, skip_own_id=True)
 
 
@@ -138,6 +147,57 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest of four rules that fits them, and its verdict."""
+    pages = open_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "n_rules")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quantised vector's first four whitened coordinates, with measures of the fit.
+
+    ``deviation`` is its squared distance from the mean, times the square of the ``n`` distinct
+    vectors, as an exact integer; null if that takes more than 64 bits.
+    """
+    vectors = _quantized_vectors(spark, data_dir)
+    model = Whitening.fit(vectors, n_components=4)
+    n = F.lit(model.centre.n).cast("bigint")
+    sums = F.lit(list(map(str, model.centre.sums))).try_cast("array<bigint>")
+    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    return (
+        model.apply(vectors)
+        .withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained)[F.col("axis")].alias("explained"),
+            F.lit(model.identity_error()).alias("identity_error"),
+        )
+    )
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how typically."""
+    docs = _documents(spark, data_dir).selectExpr("bigint(doc_id)", "text")
+    aligned = align_tokens(docs, TokenizerPair.read(*ALIGNED_TOKENIZER_FILES)).drop("text")
+    aligned = store(aligned.withColumn("groups_sha256", groups_checksum()), "tokens")
+    return score_links(aligned, count_pairs(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def _quantized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    vector = quantize(F.col("embedding"), 256).alias("vector")
+    return open_table(spark, data_dir, "embeddings").select("vec_id", vector)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(open_table(spark, data_dir, "documents"))
 

@@ -41,3 +41,35 @@ SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
 FROM split LEFT JOIN found USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+URL_VERDICTS = """
+WITH rules(domain, start, action) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), split AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || start, length(domain || start)) AS rule,
+    coalesce(arg_max(action, length(domain || start)), 'allow') AS verdict, count(domain) AS n_rules
+FROM split LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+GROUP BY page_id, host, path
+"""
+
+CENTRED_DEVIATIONS = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda c: floor(256 * c::DOUBLE)::BIGINT) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+), sums AS (
+    SELECT place, count(*) AS n, sum(x) AS total
+    FROM (SELECT DISTINCT vector FROM usable), unnest(vector) WITH ORDINALITY AS own(x, place)
+    GROUP BY place
+)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM (FROM usable, unnest(vector) WITH ORDINALITY AS own(x, place)) JOIN sums USING (place)
+GROUP BY vec_id, n
+"""

@@ -32,22 +32,29 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
         for part in slices_within(sizes, n_bytes):
             yield batch[part]
-    # A worker outlives its task, and both allocators would keep its peak for the jobs that follow.
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and both allocators would keep its peak for later jobs."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, n_bytes: int = SLICE_BYTES
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    n_bytes: int = SLICE_BYTES,
+    text: str = "string(text)",
 ) -> Column:
-    """A column computed from ``text``, by a function from some texts to as many results."""
+    """A column computed from a SQL expression, by a function from some texts to as many results."""
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = text_slices([pa.record_batch({"text": texts})], n_bytes)
         return pa.concat_arrays([compute(part["text"]) for part in parts])
 
     # The mark keeps the optimizer from running it again for each filter or field that reads it.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.expr(text))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
