@@ -1,317 +1,155 @@
 """Score texts with a variable-order language model of words: a probabilistic suffix tree.
 
-The root is the smoothed distribution of all the training words. Contexts are grown one word at a
-time, each length in one counting pass over all the training text, from the sequences that reach a
-fixed least count. Words below it share one symbol in contexts, and are told apart by their counts
-at the root.
+Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end. Contexts
+are grown one word at a time from all the sequences that reach a fixed least count. Words below it
+share one symbol in contexts, and are told apart by their counts at the root.
 
-The vocabulary and the tree grow with the corpus and stay tables. Their commonest rows are
-broadcast, and the remaining words and sequences of a text are joined to them.
+The vocabulary and the tree grow with the corpus, so no part of them is collected or broadcast. The
+texts to learn from and those to score are counted together, and each block of texts is told about
+just the words, sequences and contexts that it holds.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citerate.functions.batches import gather
-from citerate.llm.arrays import lists_of, offsets_of, owners_of
-from citerate.llm.frames import commonest
-from citerate.llm.suffix_tree import KeyFilter, Sequences, join_keys, smooth_level, weigh_states
-from citerate.llm.text import split_words, text_slices
-from citerate.runtime import store
-
-_END, _RARE = range(2)
-# No word is empty, so the empty string can stand for the end of a text in the vocabulary.
-_END_WORD = ""
-_PRIOR = 0.5
-_LONGEST_COMMON_WORD = 48
-_SLICE_BYTES = 4 * 2**20
-_KEYS_AT_ONCE = 2**20
-_ROWS_PER_BATCH = 2**17
-_RANKED = "doc_id bigint, text binary, others array<string>"
-_COUNTED = "prefix bigint, suffix bigint, count bigint"
-_SCORED = """row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double,
-    lift double, others array<bigint>"""
+from citerate.llm.arrays import offsets_of
+from citerate.llm.block_lookup import Questions, map_blocks
+from citerate.llm.sequence_counts import Block, Level, SequenceCounts, Totals
+from citerate.llm.suffix_tree import CONTEXT_SUMS, Smoothing, choose_states
+from citerate.runtime import materialize, scratch_folder, store
+from citerate.sources.task_files import TaskFiles
+
+_WORD_SUMS = "n_tokens bigint, n_distinct bigint, n_rare_tokens bigint, n_rare_distinct bigint"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """The longest context, and the least count of a sequence in the tree.
 
-    ``smoothing`` and ``divergence`` are those of ``weigh_states``. Up to ``broadcast_words`` words
-    of at most 48 bytes and ``broadcast_sequences`` sequences are looked up without a join, which
-    changes no score.
+    ``smoothing`` and ``divergence`` are those of ``choose_states``.
     """
 
     max_context: int = 3
     min_count: int = 4
     smoothing: float = 20.0
     divergence: float = 1.0
-    broadcast_words: int = 500_000
-    broadcast_sequences: int = 750_000
-
-
-@dataclass(frozen=True)
-class _Lexicon:
-    """The ``word``, ``count`` and ``symbol`` of all words as a table, and of the commonest ones."""
-
-    vocabulary: DataFrame
-    common: pa.Table
-
-    def rank(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each ``text`` as the 32-bit ranks of its words, and the known uncommon words by ``row``.
 
-        Those of them that have a symbol of their own are also listed with their text, in ``own``.
-        """
-        shared = docs.sparkSession.sparkContext.broadcast(self.common["word"].combine_chunks())
+    def __post_init__(self):
+        if min(self.max_context, self.min_count) < 1 or self.smoothing <= 0:
+            raise ValueError(f"unusable settings: {self}")
 
-        def rank_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_rank(batch, shared.value) for batch in text_slices(batches, _SLICE_BYTES))
 
-        ranked = docs.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(rank_texts, _RANKED)
-        ranked = store(ranked.withColumn("row", F.monotonically_increasing_id()), "ranks")
-        others = ranked.select("row", F.posexplode("others").alias("place", "word"))
-        known = others.join(self.vocabulary.hint("shuffle_hash"), "word")
-        known = store(known.drop("word"), "words")
-        own = (
-            known.where(F.col("symbol") != _RARE)
-            .groupBy("row")
-            .agg(F.collect_list(F.struct("place", "symbol")).alias("own"))
-        )
-        return ranked.drop("others").join(store(own, "symbols"), "row", "left"), known
-
-
-@dataclass(frozen=True)
-class _TreeHead:
-    """The weights of the commonest sequences, a filter of all, and the states of each depth."""
-
-    keys: pd.Index
-    weights: np.ndarray
-    weighted: KeyFilter
-    n_states: list[int]
-
-    @classmethod
-    def of(cls, tree: DataFrame, settings: TreeSettings) -> "_TreeHead":
-        head = commonest(tree.drop("depth"), settings.broadcast_sequences)
-        by_depth = dict(tree.groupBy("depth").count().collect())
-        n_states = [by_depth.get(depth + 1, 0) for depth in range(settings.max_context)]
-        keys = pd.Index(head["key"].to_numpy())
-        return cls(keys, np.append(head["weight"].to_numpy(), 0), KeyFilter(tree), n_states)
-
-    def lifts(self, symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Each text's sum of these weights, and its other keys that may have a weight."""
-        levels = [Sequences(np.arange(len(symbols)), symbols)]
-        for _ in self.n_states:
-            levels.append(levels[-1].extend(opens)[0])
-        found = Sequences(*map(np.concatenate, zip(*levels)))
-        ends, keys = found.where(~opens[found.ends] & self.weighted.passes(found.keys))
-        text_no, n_texts = (opens.cumsum() - 1)[ends], int(opens.sum())
-        places = self.keys.get_indexer(keys)
-        missed = np.flatnonzero(places < 0)
-        missed = missed[np.argsort(text_no[missed], kind="stable")]
-        lifts = np.bincount(text_no, self.weights[places], n_texts).astype(float)
-        return lifts, lists_of(keys[missed], text_no[missed], n_texts)
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """The part of the model that is broadcast. ``mass`` is the denominator at the root."""
-
-    symbols: np.ndarray
-    counts: np.ndarray
-    tree: _TreeHead
-    n_ends: int
-    mass: float
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score ranked texts as if only the common words and sequences were known."""
-        at_root = np.log10((np.append(self.counts, [0, self.n_ends]) + _PRIOR) / self.mass)
-        for batch in text_slices(batches):
-            ranks, text_no, symbols, opens = _spell(batch, self.symbols)
-            n_common = np.bincount(text_no[ranks < len(self.counts)], minlength=len(batch))
-            lifts, others = self.tree.lifts(symbols, opens)
-            yield pa.record_batch(
-                {
-                    "row": batch["row"],
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.bincount(text_no, minlength=len(batch)) + 1,
-                    "n_known": n_common + (self.n_ends > 0),
-                    "base_score": np.bincount(text_no, at_root[ranks], len(batch)) + at_root[-1],
-                    "lift": lifts,
-                    "others": others,
-                }
-            )
+class Scoring(NamedTuple):
+    """The stored ``scores`` and ``states``, and the number of training tokens.
 
-
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """The words of all ``n_tokens`` training tokens, and the weights of the tree over them.
-
-    Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end.
+    Every input row gets its ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+    The scores are log10 probabilities of the whole text, at the root alone and by the tree.
+    ``n_known`` counts the tokens seen in training.
     """
 
-    lexicon: _Lexicon
-    tree: DataFrame
+    scores: DataFrame
+    states: DataFrame
     n_tokens: int
-    scorer: _Scorer
-
-    @property
-    def vocabulary(self) -> DataFrame:
-        return self.lexicon.vocabulary.select("word", "count")
-
-    @classmethod
-    def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTreeModel":
-        """Learn from every row; a null text is empty, and a repeated row counts each time."""
-        texts = docs.selectExpr("string(text)")
-        counted = texts.mapInArrow(_count_words, "word string, count bigint")
-        vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-        is_end = F.col("word") == _END_WORD
-        totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
-        n_tokens, n_distinct, n_ends = (total or 0 for total in totals.first())
-        mass = n_tokens + _PRIOR * (n_distinct + 1)
-
-        symbol = F.when(is_end, _END).when(F.col("count") < settings.min_count, _RARE)
-        vocabulary = vocabulary.withColumn("symbol", symbol.otherwise(F.xxhash64("word")))
-        short = vocabulary.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
-        lexicon = _Lexicon(vocabulary, commonest(short, settings.broadcast_words))
-        symbols = np.append(lexicon.common["symbol"].to_numpy(), _RARE)
-        ranked, _ = lexicon.rank(texts.withColumn("doc_id", F.lit(None)))
-
-        levels = [_root(vocabulary, mass)]
-        for depth in range(settings.max_context):
-            known = KeyFilter(levels[-1]) if depth else None
-            longer = _count_longer(ranked, symbols, depth + 1, known, settings.min_count)
-            levels.append(smooth_level(longer, levels[-1], settings.smoothing))
-        tree = weigh_states(levels[0], levels[1:], settings.smoothing, settings.divergence)
-        counts, head = lexicon.common["count"].to_numpy(), _TreeHead.of(tree, settings)
-        return cls(lexicon, tree, n_tokens, _Scorer(symbols, counts, head, n_ends, mass))
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
-
-        The scores are log10 probabilities of the whole text, at the root alone and by the tree.
-        ``n_known`` counts the tokens seen in training. A null or empty text is just an end. Rows
-        are scored one by one, whatever their ids; other columns are not read.
-        """
-        shared = docs.sparkSession.sparkContext.broadcast(self.scorer)
-        ranked, known = self.lexicon.rank(docs)
-        scored = store(ranked.mapInArrow(lambda rows: shared.value.score(rows), _SCORED), "scores")
-        words = known.groupBy("row").agg(
-            F.count("*").alias("n_found"),
-            F.sum(F.log10(F.col("count") / _PRIOR + 1)).alias("gain"),
-        )
-        sequences = (
-            scored.select("row", F.explode("others").alias("key"))
-            .join(self.tree.hint("shuffle_hash"), "key")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("other_lift"))
-        )
-        found = scored.join(words, "row", "left").join(sequences, "row", "left")
-        return found.selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_known + nvl(n_found, 0) AS n_known",
-            "base_score + nvl(gain, 0) AS base_score",
-            "least(base_score + nvl(gain, 0) + lift + nvl(other_lift, 0), 0) AS score",
-        )
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, _ = split_words(pc.ascii_lower(batch["text"]))
-        tokens = pa.concat_arrays([words, pa.array([_END_WORD] * len(batch), words.type)])
-        return pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
-
-    for counts in gather(map(tally, text_slices(batches, _SLICE_BYTES)), _KEYS_AT_ONCE):
-        summed = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        yield from summed.rename_columns(["word", "count"]).to_batches(_ROWS_PER_BATCH)
-
-
-def _root(vocabulary: DataFrame, mass: float) -> DataFrame:
-    """The level of the single symbols. The rare one also holds the prior of the unseen words."""
-    priors = _PRIOR * (F.count("*") + (F.col("key") == _RARE).cast("int"))
-    symbols = vocabulary.withColumnRenamed("symbol", "key").groupBy("key")
-    root = symbols.agg(
-        F.sum("count").alias("count"), ((F.sum("count") + priors) / mass).alias("probability")
-    )
-    return store(root.withColumn("suffix", F.lit(None).cast("bigint")), "sequences")
-
-
-def _rank(batch: pa.RecordBatch, common: pa.Array) -> pa.RecordBatch:
-    """Words that are not common take the rank after the last, and are listed in order."""
-    words, n_words = split_words(pc.ascii_lower(batch["text"]))
-    ranks = pc.index_in(words, common).fill_null(len(common)).to_numpy()
-    is_other = ranks == len(common)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "text": [ranks[start:end].tobytes() for start, end in pairwise(offsets_of(n_words))],
-            "others": lists_of(words.filter(is_other), owners_of(n_words)[is_other], len(batch)),
-        }
-    )
 
 
-def _spell(batch: pa.RecordBatch, by_rank: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rank and text number of each word of ranked texts, and their symbols and ``opens``."""
-    ranks = np.frombuffer(b"".join(batch["text"].to_pylist()), np.int32)
-    n_words = pc.binary_length(batch["text"]).to_numpy() // ranks.itemsize
-    text_no, edges = owners_of(n_words), offsets_of(n_words + 2)
-    symbols, opens = np.full(edges[-1], _END), np.zeros(edges[-1], bool)
-    places = np.arange(len(ranks)) + 2 * text_no + 1
-    symbols[places], opens[edges[:-1]] = by_rank[ranks], True
+def score_corpus(
+    docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()
+) -> Scoring:
+    """Learn from the rows for which ``is_training`` is true, and score all the rows.
 
-    others = np.flatnonzero(ranks == len(by_rank) - 1)
-    owners = owners_of(batch["own"].value_lengths().fill_null(0).to_numpy())
-    numbers, own = map(np.asarray, batch["own"].flatten().flatten())
-    symbols[places[others[np.searchsorted(text_no[others], owners) + numbers]]] = own
-    return ranks, text_no, symbols, opens
+    A null or empty text is just an end, and a repeated row counts each time. Rows are scored one by
+    one, whatever their ids; other columns are not read. Without training rows every score is 0.
+    """
+    flag = is_training.eqNullSafe(True).alias("is_training")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), flag)
+    spark, depth = docs.sparkSession, settings.max_context
+    with TaskFiles.until_success(spark, scratch_folder(spark, "sequences")) as files:
+        counts, blocks = SequenceCounts.gather(texts, files, depth + 1, settings.min_count)
+        names, n_blocks = materialize(blocks.drop("doc_ids")), counts.lookups.n_blocks
+        owned = map_blocks(names, n_blocks, partial(_sum_words, counts), _WORD_SUMS)
+        totals = (total or 0 for total in owned.groupBy().sum().first())
+        tree = _Tree(counts, Smoothing(*totals, settings.smoothing))
+
+        sums = map_blocks(names, n_blocks, tree.sum_by_context, CONTEXT_SUMS)
+        states = choose_states(sums, depth, settings.smoothing, settings.divergence)
+        facts = states.withColumn("shard", F.col("context") % counts.lookups.n_shards)
+        counts.lookups.run("states", names, tree.ask, 1, tree.answer, facts)
+        scores = store(map_blocks(blocks, n_blocks, tree.score, _SCORES), "scores")
+    return Scoring(scores, states, tree.smoothing.n_tokens)
+
+
+def _sum_words(counts: SequenceCounts, block: int, name: str) -> pa.RecordBatch:
+    words, _ = counts.read(block, Block.load(counts.lookups.files, name), 1)
+    owned = words.counts * words.is_owned
+    rare = owned[1:][words.ids[1:] == 0]
+    sums = [[measure(some)] for some in (owned, rare) for measure in (np.sum, np.count_nonzero)]
+    return pa.record_batch(sums, ["n_tokens", "n_distinct", "n_rare_tokens", "n_rare_distinct"])
 
 
-def _count_longer(
-    ranked: DataFrame, by_rank: np.ndarray, length: int, known: KeyFilter | None, least: int
-) -> DataFrame:
-    """The sequences of ``length + 1`` symbols that occur at least ``least`` times.
+@dataclass(frozen=True)
+class _Tree:
+    """What tasks do with blocks and shards once all the sequences are counted."""
+
+    counts: SequenceCounts
+    smoothing: Smoothing
+
+    def sum_by_context(self, block: int, name: str) -> pa.RecordBatch:
+        return self.smoothing.sum_by_context(self._open(block, name, self._depth + 1)[2])
+
+    def ask(self, block: int, name: str) -> Questions:
+        keys = np.sort(self._context_keys(self._open(block, name, self._depth)[2]))
+        return self._shards(keys), keys[:, None]
+
+    def answer(self, questions: np.ndarray, states: pa.Table) -> np.ndarray:
+        """The bits of a positive double for a state, and 0 for any other context."""
+        keys = states["context"].to_numpy() * self._depth + states["depth"].to_numpy() - 1
+        factors = np.append(10 ** states["backoff"].to_numpy(), 0).view(np.int64)
+        return factors[pd.Index(keys).get_indexer(questions[:, 0]), None]
+
+    def score(self, block: int, name: str, doc_ids: list[int | None]) -> pa.RecordBatch:
+        texts, words, levels = self._open(block, name, self._depth + 1)
+        is_token, starts = texts.is_token(), offsets_of(texts.sizes)[:-1]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values * is_token, starts)
+
+        base = per_text(np.log10(self.smoothing.at_root(words.counts))[texts.codes])
+        lifts = self.smoothing.lifts(levels, self._backoffs(block, levels[:-1]), len(is_token))
+        columns = {
+            "doc_id": pa.array(doc_ids, pa.int64()),
+            "n_tokens": texts.sizes - 1,
+            "n_known": per_text(np.sign(words.counts)[texts.codes]),
+            "base_score": base,
+            "score": np.minimum(base + per_text(lifts), 0),
+        }
+        return pa.record_batch(columns)
 
-    Their prefixes and suffixes occur as often, so only those that pass ``known`` are extended.
-    """
-    shared = ranked.sparkSession.sparkContext.broadcast((by_rank, known))
-
-    def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-        alphabet, frequent = shared.value
-        *_, symbols, opens = _spell(batch, alphabet)
-        found = Sequences(np.arange(len(symbols)), symbols)
-        for _ in range(length - 1):
-            found = found.extend(opens)[0]
-        if frequent is not None:
-            found = found.where(frequent.passes(found.keys))
-        longer, prefixes, suffixes = found.extend(opens)
-        return pa.record_batch({"key": longer.keys, "prefix": prefixes, "suffix": suffixes})
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in gather(map(candidates, text_slices(batches)), _KEYS_AT_ONCE):
-            numbers, keys = pd.factorize(found["key"].to_numpy())
-            rows = np.empty(len(keys), np.int64)
-            rows[numbers] = np.arange(len(numbers))
-            distinct = found.drop_columns("key").take(rows)
-            counts = pa.array(np.bincount(numbers))
-            yield from distinct.append_column("count", counts).to_batches(_ROWS_PER_BATCH)
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = join_keys(batch["prefix"].to_numpy(), batch["suffix"].to_numpy())
-            yield batch.append_column("key", pa.array(keys))
-
-    return (
-        ranked.mapInArrow(tally, _COUNTED)
-        .groupBy("prefix", "suffix")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= least)
-        .mapInArrow(add_keys, f"{_COUNTED}, key bigint")
-    )
+    @property
+    def _depth(self) -> int:
+        return self.counts.max_length - 1
+
+    def _open(self, block: int, name: str, n_levels: int) -> tuple[Block, Totals, list[Level]]:
+        texts = Block.load(self.counts.lookups.files, name)
+        return texts, *self.counts.read(block, texts, n_levels)
+
+    def _context_keys(self, levels: list[Level]) -> np.ndarray:
+        return np.concatenate([own.totals.ids * self._depth + no for no, own in enumerate(levels)])
+
+    def _shards(self, keys: np.ndarray) -> np.ndarray:
+        return keys // self._depth % self.counts.lookups.n_shards
+
+    def _backoffs(self, block: int, levels: list[Level]) -> list[np.ndarray]:
+        keys = self._context_keys(levels)
+        order, factors = np.argsort(keys, kind="stable"), np.empty(len(keys))
+        told = self.counts.lookups.answers("states", block, self._shards(keys[order]), 1)
+        factors[order] = told[:, 0].view(np.float64)
+        backoffs = np.log10(np.where(factors > 0, factors, np.nan))
+        return np.split(backoffs, offsets_of([len(level.totals.ids) for level in levels])[1:-1])

@@ -7,7 +7,7 @@ from citerate.llm.decontamination import find_contamination
 from citerate.llm.language_id import LanguageTagger
 from citerate.llm.license_rules import BASE_RULES, RULES
 from citerate.llm.licenses import scan_licenses
-from citerate.llm.lm_scoring import SuffixTreeModel
+from citerate.llm.lm_scoring import score_corpus
 from citerate.llm.packing import cut_pieces, place_pieces
 from citerate.llm.pivot_index import PivotIndex, quantize
 from citerate.llm.quality import select_by_labels
@@ -107,13 +107,13 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree learnt from four fifths of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1, 5)
-    model = SuffixTreeModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    scoring = score_corpus(docs, ~held_out)
+    return scoring.scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(scoring.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )

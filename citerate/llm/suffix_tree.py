@@ -1,108 +1,122 @@
-"""A probabilistic suffix tree over 64-bit symbols (Ron, Singer and Tishby, 1996), held in tables.
+"""A probabilistic suffix tree of words (Ron, Singer and Tishby, 1996), from counted sequences.
 
-The sequences of each length form one level. A symbol is its own key, and a longer sequence is keyed
-by a 64-bit hash of the keys of its ``prefix`` and ``suffix``, which are both one symbol shorter.
+The root is the smoothed distribution of all the training words. Any other context's distribution
+is its counts plus ``smoothing`` observations drawn from that of its suffix, which is its parent in
+the tree. Continuations too rare to be counted share their total in the parent's proportions.
 
-The finished tree is one weight for each sequence. Over all the sequences in a text, the weights add
-up to log10 of its probability by the tree over that at the root, so they can be found in any order.
+A block can work out the probability of each of its counted sequences on its own. Only whether a
+context is a state, and what it leaves for the rare continuations, depends on the whole corpus.
 """
 
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citerate.llm.text import mix
+from citerate.llm.sequence_counts import Level
 from citerate.runtime import store
 
-_CELL_BITS = 21
-_BIT_SHIFTS = (25, 31, 37)
-
-
-def join_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return mix(mix(prefixes.view(np.uint64), 1) + suffixes.view(np.uint64)).view(np.int64)
-
-
-class Sequences(NamedTuple):
-    """Sequences of one length in some texts: the positions where they end, and their keys.
-
-    A text is given as its symbols between two boundary symbols; ``opens`` marks the first of those,
-    which is a context but is not predicted.
-    """
-
-    ends: np.ndarray
-    keys: np.ndarray
-
-    def where(self, kept: np.ndarray) -> "Sequences":
-        return Sequences(self.ends[kept], self.keys[kept])
-
-    def extend(self, opens: np.ndarray) -> tuple["Sequences", np.ndarray, np.ndarray]:
-        """The sequences whose prefix and suffix are among these, and the keys of those two."""
-        first = np.flatnonzero((np.diff(self.ends) == 1) & ~opens[self.ends[1:]])
-        prefixes, suffixes = self.keys[first], self.keys[first + 1]
-        return Sequences(self.ends[first + 1], join_keys(prefixes, suffixes)), prefixes, suffixes
-
-
-class KeyFilter:
-    """A Bloom filter of fixed size. It passes every ``key`` of a table, and spares most others."""
-
-    def __init__(self, table: DataFrame):
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _BIT_SHIFTS)
-        cell = F.shiftright("key", 64 - _CELL_BITS).alias("cell")
-        filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-        self._cells = np.zeros(2**_CELL_BITS, np.int64)
-        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in _BIT_SHIFTS))
-        return self._cells[keys >> 64 - _CELL_BITS] & bits == bits
-
-
-def smooth_level(counted: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
-    """Give each sequence the ``probability`` of its last symbol after the others, its context.
-
-    A context's distribution is its counts plus ``smoothing`` observations drawn from that of its
-    suffix, which is its ``parent`` in the tree.
-    """
-    contexts = shorter.selectExpr("key AS prefix", "count AS total", "suffix AS parent")
-    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
-    probability = (F.col("count") + smoothing * F.col("inherited")) / (F.col("total") + smoothing)
-    level = counted.join(contexts, "prefix").join(suffixes, "suffix")
-    return store(level.withColumn("probability", probability), "sequences")
-
-
-def weigh_states(
-    root: DataFrame, levels: list[DataFrame], smoothing: float, divergence: float
+PRIOR = 0.5
+CONTEXT_SUMS = """depth bigint, context bigint, parent bigint, total bigint, n_kept bigint,
+    count double, inherited double, gain double"""
+
+
+class _Chances(NamedTuple):
+    """For each sequence of a level: its count, and the probability of its last symbol."""
+
+    counts: np.ndarray
+    probabilities: np.ndarray
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """The numbers of training tokens and of different ones, in all and among the rare words."""
+
+    n_tokens: int
+    n_distinct: int
+    n_rare_tokens: int
+    n_rare_distinct: int
+    strength: float
+
+    def at_root(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + PRIOR) / (self.n_tokens + PRIOR * (self.n_distinct + 1))
+
+    def sum_by_context(self, levels: list[Level]) -> pa.RecordBatch:
+        """What the divergence tests need, summed over the continuations that a block owns."""
+        parts, chances = [], self._chances(levels)
+        for depth, (shorter, level) in enumerate(pairwise(levels), 1):
+            totals, probabilities = chances[depth - 1]
+            prefixes, suffixes = level.parts[level.totals.is_owned].T
+            counts, inherited = level.totals.counts[level.totals.is_owned], probabilities[suffixes]
+            contexts, rows, n_kept = np.unique(prefixes, return_inverse=True, return_counts=True)
+            parents = levels[depth - 2].totals.ids[shorter.parts[contexts, 1]] if depth > 1 else 0
+            keys = {"depth": depth, "context": shorter.totals.ids[contexts], "parent": parents}
+            gains = counts * np.log(counts / totals[prefixes] / inherited)
+            amounts = {"count": counts, "inherited": inherited, "gain": gains}
+            columns = {name: np.full(len(contexts), key) for name, key in keys.items()}
+            columns |= {"total": totals[contexts], "n_kept": n_kept}
+            columns |= {name: np.bincount(rows, own).astype(float) for name, own in amounts.items()}
+            parts.append(pa.record_batch(columns))
+        return pa.concat_batches(parts)
+
+    def lifts(self, levels: list[Level], backoffs: list[np.ndarray], n_places: int) -> np.ndarray:
+        """For each symbol, log10 of its probability in the longest state over that at the root.
+
+        ``backoffs`` has a value for each context of each level, which is NaN unless it is a state.
+        A state's suffixes are states too, so the steps from each to the next add up to the whole.
+        """
+        lifts, chances = np.zeros(n_places + 1), self._chances(levels)
+        for depth, (shorter, level) in enumerate(pairwise(levels)):
+            steps = np.zeros(n_places + 1)
+            steps[shorter.ends + 1] = np.nan_to_num(backoffs[depth])[shorter.rows]
+            prefixes, suffixes = level.parts.T
+            ratios = chances[depth + 1].probabilities / chances[depth].probabilities[suffixes]
+            is_state = ~np.isnan(backoffs[depth][prefixes])
+            steps[level.ends] = (np.log10(ratios) * is_state)[level.rows]
+            lifts += steps
+        return lifts[:-1]
+
+    def _chances(self, levels: list[Level]) -> list[_Chances]:
+        """The rare symbol has the counts of the rare words, their priors and that of the unseen."""
+        counts = np.append(self.n_rare_tokens, levels[0].totals.counts[1:])
+        probabilities = self.at_root(counts)
+        probabilities[0] = self.at_root(self.n_rare_tokens + PRIOR * self.n_rare_distinct)
+        chances = [_Chances(counts, probabilities)]
+        for level in levels[1:]:
+            (totals, inherited), (prefixes, suffixes) = chances[-1], level.parts.T
+            observed = level.totals.counts + self.strength * inherited[suffixes]
+            probabilities = observed / (totals[prefixes] + self.strength)
+            chances.append(_Chances(level.totals.counts, probabilities))
+        return chances
+
+
+def choose_states(
+    sums: DataFrame, max_depth: int, smoothing: float, divergence: float
 ) -> DataFrame:
-    """``key``, ``count`` and ``weight`` of the states and their continuations, and ``depth``.
+    """The ``depth``, ``context`` and ``backoff`` of every state, from the blocks' partial sums.
 
-    The states are the contexts that pass a divergence test, with all their suffixes; only they have
-    a depth. A context passes if its count times its Kullback-Leibler divergence from the suffix
-    exceeds ``divergence`` nats for each continuation that it stores. Continuations too rare to be
-    counted share their total in the suffix's proportions: that gives the weight of a state, and the
-    weight of a counted continuation makes up the difference to its own probability.
+    The states are the contexts that pass a divergence test, with all their suffixes. A context
+    passes if its count times its Kullback-Leibler divergence from its parent exceeds ``divergence``
+    nats for each continuation that it stores. ``backoff`` is log10 of the factor by which it scales
+    its parent's probability of any other continuation.
     """
-    count, total, inherited = map(F.col, ["count", "total", "inherited"])
-    rest, rest_mass = total - F.sum(count), F.greatest(1 - F.sum(inherited), F.lit(1e-15))
-    surprise = F.greatest(rest, F.lit(1)) / total / rest_mass
-    gain = F.sum(count * F.log(count / total / inherited)) + rest * F.log(surprise)
-
-    parts = [root.selectExpr("key", "count", "0D AS weight", "int(NULL) AS depth").limit(0)]
-    parents = root.selectExpr("key AS prefix", "true AS needed").limit(0)
-    for depth, level in reversed(list(enumerate(levels, 1))):
-        contexts = level.groupBy("prefix", "total", "parent").agg(
-            (gain > divergence * F.count("*")).alias("passes"),
-            F.log10((rest / rest_mass + smoothing) / (total + smoothing)).alias("backoff"),
-        )
-        states = store(contexts.join(parents, "prefix", "left").where("passes OR needed"), "states")
-        parents = states.selectExpr("parent AS prefix", "true AS needed").distinct()
-        parts += [
-            states.selectExpr("prefix", "total", "backoff", str(depth)),
-            level.join(states.select("prefix", "backoff"), "prefix").selectExpr(
-                "key", "count", "log10(probability / inherited) - backoff", "NULL"
-            ),
-        ]
-    by_key = reduce(DataFrame.union, parts).groupBy("key", "count")
-    return store(by_key.agg(F.sum("weight").alias("weight"), F.max("depth").alias("depth")), "tree")
+    total = F.col("total")
+    rest, rest_mass = total - F.sum("count"), F.greatest(1 - F.sum("inherited"), F.lit(1e-15))
+    gain = F.sum("gain") + rest * F.log(F.greatest(rest, F.lit(1)) / total / rest_mass)
+    tested = sums.groupBy("depth", "context", "parent", "total").agg(
+        (gain > divergence * F.sum("n_kept")).alias("passes"),
+        F.log10((rest / rest_mass + smoothing) / (total + smoothing)).alias("backoff"),
+    )
+    contexts = store(tested, "contexts")
+    states = [contexts.where(f"depth = {max_depth} AND passes")]
+    for depth in reversed(range(1, max_depth)):
+        parents = states[-1].selectExpr("parent AS context", "true AS needed").distinct()
+        level = contexts.where(f"depth = {depth}").join(parents, "context", "left")
+        states.append(level.where("passes OR needed").drop("needed"))
+    chosen = reduce(DataFrame.unionByName, states)
+    return store(chosen.select("depth", "context", "backoff"), "states")

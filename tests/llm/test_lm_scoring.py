@@ -4,10 +4,14 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from citerate.llm import queries
-from citerate.llm.lm_scoring import SuffixTreeModel, TreeSettings
+from citerate.llm import queries, sequence_counts, varints
+from citerate.llm.lm_scoring import TreeSettings, score_corpus
 from tests.llm.corpora import ODD_ROWS, ascii_words, docs_frame, in_order
 from tests.support.comparing import rows_of
 
@@ -17,7 +21,7 @@ END, RARE = b"", b" "
 class PlainModel:
     """The same model, with dictionaries and recursion."""
 
-    def __init__(self, texts, settings=TreeSettings(max_context=0)):
+    def __init__(self, texts, settings=TreeSettings()):
         self.settings = settings
         self.words = Counter(word for text in texts for word in [*ascii_words(text), END])
         self.mass = self.words.total() + 0.5 * (len(self.words) + 1)
@@ -80,42 +84,61 @@ def phrases(rng: random.Random) -> str:
     return " ".join(rng.choices(parts, k=rng.randint(0, 12)))
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 10**6])
-def test_scores_equal_a_plain_suffix_tree(spark, broadcast_words):
-    rng, settings = random.Random(0), TreeSettings(broadcast_words=broadcast_words)
+def score_texts(spark, training, texts, settings=TreeSettings()):
+    """The scoring of a corpus made of both, and the rows of the texts that are not learnt from."""
+    docs = docs_frame(spark, [*training, *texts])
+    scoring = score_corpus(docs, F.col("doc_id") < len(training), settings)
+    return scoring, rows_of(scoring.scores)[len(training) :]
+
+
+def test_scores_equal_a_plain_suffix_tree(spark):
+    rng = random.Random(0)
     training = [phrases(rng) for _ in range(300)]
     texts = [*(phrases(rng) for _ in range(40)), "x y never seen b b", "a b c x", "a b c y"]
-    model = SuffixTreeModel.fit(docs_frame(spark, training), settings)
-    plain = PlainModel(training, settings)
-    found = rows_of(model.score(docs_frame(spark, texts)))
+    (scoring, found), plain = score_texts(spark, training, texts), PlainModel(training)
     for row, text in zip(found, texts, strict=True):
         assert row[1:] == pytest.approx((*plain.base(text), plain.score(text)))
     assert found[-2][-1] > found[-1][-1] + 1
     assert sum(plain.predict((b"a", b"b", b"c")).values()) == pytest.approx(1)
-    assert 2 <= model.scorer.tree.n_states[2] < sum(len(gram) == 3 for gram in plain.grams) / 4
+    n_deepest = scoring.states.where("depth = 3").count()
+    assert 2 <= n_deepest < sum(len(gram) == 3 for gram in plain.grams) / 4
+    assert scoring.states.count() == sum(map(plain.is_state, plain.grams))
 
 
 def test_a_large_corpus_keeps_the_sequences_at_the_least_count(spark):
-    docs = docs_frame(spark, ["filler " * 13_000] * 100 + ["a b c x", "d b c y"] * 4)
-    found = SuffixTreeModel.fit(docs).score(docs_frame(spark, ["a b c x", "x c b a"]))
-    (_, seen), (_, backwards) = rows_of(found, "doc_id", "score")
-    assert seen > backwards + 10
+    training = ["filler " * 13_000] * 100 + ["a b c x", "d b c y"] * 4
+    _, (seen, backwards) = score_texts(spark, training, ["a b c x", "x c b a"])
+    assert seen[-1] > backwards[-1] + 10
 
 
-def test_joined_words_and_sequences_score_as_in_a_plain_suffix_tree(spark):
-    rng, settings = random.Random(1), TreeSettings(broadcast_words=4, broadcast_sequences=20)
+def test_many_blocks_score_as_one_plain_suffix_tree(spark):
+    rng, settings = random.Random(1), TreeSettings(max_context=4, min_count=3)
     texts = [phrases(rng).replace("x", "x" * 60) for _ in range(240)]
-    model = SuffixTreeModel.fit(docs_frame(spark, texts[:200]), settings)
+    docs = docs_frame(spark, texts).repartition(13)
+    scores = score_corpus(docs, F.col("doc_id") < 200, settings).scores
     plain = PlainModel(texts[:200], settings)
-    assert 0 < len(model.scorer.tree.keys) <= 20 < model.tree.count()
-    found = [row[-1] for row in rows_of(model.score(docs_frame(spark, texts)))]
-    assert found == pytest.approx([plain.score(text) for text in texts])
+    assert [row[-1] for row in rows_of(scores)] == pytest.approx(list(map(plain.score, texts)))
+
+
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
+def test_varints_make_a_round_trip(values):
+    data, offsets = varints.encode(np.array(values, np.int64))
+    decoded, lasts = varints.decode(data.tobytes())
+    assert (decoded.tolist(), lasts.tolist()) == (values, (offsets[1:] - 1).tolist())
+    assert np.diff(offsets).tolist() == [max(math.ceil(n.bit_length() / 7), 1) for n in values]
+
+
+@pytest.mark.parametrize("n_bits", [10, 62])
+def test_keys_are_sorted_with_or_without_room_for_their_places(n_bits):
+    keys = np.random.default_rng(0).integers(2**n_bits, size=100)
+    assert keys[sequence_counts._sort_order(keys, n_bits)].tolist() == sorted(keys)
 
 
 def test_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, data_dir, documents):
     texts = {row["doc_id"]: row["text"] for row in documents}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
-    plain = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out])
+    training = [text for doc_id, text in texts.items() if doc_id not in held_out]
+    plain = PlainModel(training, TreeSettings(max_context=1))
     rows = queries.language_model_scores(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert {row.train_tokens for row in rows} == {plain.words.total()}
@@ -127,16 +150,21 @@ def test_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, dat
     assert sum(row.score for row in unseen) > 0.97 * sum(row.base_score for row in unseen)
 
 
-def test_odd_rows(odd_docs):
-    model = SuffixTreeModel.fit(odd_docs, TreeSettings(broadcast_words=5))
-    plain = PlainModel([text for _, text in ODD_ROWS])
+@pytest.mark.parametrize("n_training", [2, len(ODD_ROWS)])
+def test_odd_rows(odd_docs, n_training):
+    is_training = F.col("doc_id").isin(-(2**63), 2**63 - 1) | F.lit(n_training > 2)
+    plain = PlainModel([text for _, text in ODD_ROWS[-n_training:]])
     expected = in_order((doc_id, *plain.base(text)) for doc_id, text in ODD_ROWS)
-    for row, wanted in zip(rows_of(model.score(odd_docs)), expected, strict=True):
+    found = rows_of(score_corpus(odd_docs, is_training).scores)
+    for row, wanted in zip(found, expected, strict=True):
         assert row[:4] == pytest.approx(wanted)
         assert -math.inf < row[4] < 0
-    assert model.score(odd_docs.limit(0)).collect() == []
+
+
+def test_an_empty_table_has_no_scores(odd_docs):
+    assert score_corpus(odd_docs.limit(0), F.lit(True)).scores.collect() == []
 
 
 def test_a_model_of_no_text_knows_nothing(odd_docs):
-    found = SuffixTreeModel.fit(odd_docs.limit(0)).score(odd_docs)
+    found = score_corpus(odd_docs, F.lit(False)).scores
     assert rows_of(found, "n_known", "base_score", "score") == [(0, 0, 0)] * len(ODD_ROWS)
