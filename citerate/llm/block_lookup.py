@@ -5,36 +5,54 @@ one packet of its sorted distinct keys, as differences, and gets back one packet
 same order. That takes a few bytes a key, and no key is hot, since a block asks for it only once.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.llm import varints
-from citerate.llm.arrays import offsets_of
+from citerate.llm.arrays import offsets_of, slices_within
 from citerate.llm.text import release_memory
 from citerate.runtime import task_count
 from citerate.sources.task_files import TaskFiles
 
-_PACKETS = "block bigint, shard bigint, packet binary"
+_PACKETS = "block bigint, shard bigint, n_rows bigint, packet binary"
+_ROWS_AT_ONCE = 2**14
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The shard of each of a block's questions, and the questions as rows of non-negative integers whose
-# first column does not fall.
-Questions = tuple[np.ndarray, np.ndarray]
+# The shard of each of a block's questions, and the questions as columns of non-negative integers,
+# of which the first does not fall.
+Questions = tuple[np.ndarray, list[np.ndarray]]
 
 
-def save_integers(files: TaskFiles, name: str, values: np.ndarray) -> None:
-    _save(files, name, varints.encode(values)[0])
+def save_arrays(files: TaskFiles, name: str, *arrays: np.ndarray) -> None:
+    """Store non-negative integers in the least width, first bytes first, which compresses best."""
+    kinds = [np.min_scalar_type(-1 - int(values.max(initial=0))) for values in arrays]
+    sizes = [len(arrays), *map(len, arrays), *(kind.itemsize for kind in kinds)]
+    planes = (
+        values.astype(kind).view(np.uint8)[byte :: kind.itemsize].tobytes()
+        for values, kind in zip(arrays, kinds)
+        for byte in range(kind.itemsize)
+    )
+    parts = chain([np.array(sizes).tobytes()], planes)
+    files.write(name, b"".join(pa.compress(part, "zstd") for part in parts))
 
 
-def load_integers(files: TaskFiles, name: str) -> np.ndarray:
-    return varints.decode(pa.input_stream(pa.py_buffer(files.read(name)), "zstd").read())[0]
+def load_arrays(files: TaskFiles, name: str) -> list[np.ndarray]:
+    content = pa.input_stream(pa.py_buffer(files.read(name)), "zstd")
+    n_arrays = int.from_bytes(content.read(8), sys.byteorder)
+    lengths, widths = np.frombuffer(content.read(16 * n_arrays), np.int64).reshape(2, -1).tolist()
+    arrays = [np.empty(length, f"i{width}") for length, width in zip(lengths, widths)]
+    for values, width in zip(arrays, widths):
+        for byte in range(width):
+            values.view(np.uint8)[byte::width] = np.frombuffer(content.read(len(values)), np.uint8)
+    return arrays
 
 
 def map_blocks(blocks: DataFrame, n_blocks: int, work: Callable, schema: str) -> DataFrame:
@@ -61,38 +79,35 @@ class Lookups:
         topic: str,
         blocks: DataFrame,
         ask: Callable[..., Questions],
-        width: int,
-        answer: Callable[..., np.ndarray],
+        answer: Callable[..., list[np.ndarray]],
         facts: DataFrame | None = None,
     ) -> None:
-        """Have every block ``ask`` questions of ``width`` numbers, and every shard ``answer`` them.
+        """Have every block ``ask`` its questions, and every shard ``answer`` them.
 
-        ``answer`` gets all of a shard's questions, always in the same order, and gives a row of
-        non-negative integers for each. With ``facts``, it also gets their rows of its ``shard``.
+        ``answer`` gets all of a shard's questions, as rows that are always in the same order, and
+        gives columns of non-negative integers. With ``facts``, it also gets those of its ``shard``.
         """
 
         def send(block: int, **fields) -> pa.RecordBatch:
             shards, questions = ask(block, **fields)
-            sizes, questions = np.bincount(shards), questions[self._by_shard(shards)]
+            sizes, order = np.bincount(shards), self._by_shard(shards)
+            firsts, *others = (column.take(order) for column in questions)
             asked = np.flatnonzero(sizes)
-            edges, firsts = offsets_of(sizes[asked]), questions[:, 0].copy()
-            questions[1:, 0] -= firsts[:-1]
-            questions[edges[:-1], 0] = firsts[edges[:-1]]
-            return _packets(np.full(len(asked), block), asked, questions, edges)
+            edges, steps = offsets_of(sizes[asked]), np.diff(firsts, prepend=0)
+            steps[edges[:-1]] = firsts[edges[:-1]]
+            return _packets(np.full(len(asked), block), asked, [steps, *others], edges)
 
         def reply(packets: pa.Table, *own_facts: pa.Table) -> pa.Table:
             packets = packets.sort_by("block")
-            values, lasts = varints.decode(b"".join(packets["packet"].to_pylist()))
-            questions = values.reshape(-1, width)
-            edges = np.searchsorted(lasts, offsets_of(pc.binary_length(packets["packet"]))) // width
+            questions, edges = _unpack(packets)
             sums = offsets_of(questions[:, 0])
             questions[:, 0] = sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges))
             senders = (packets[name].to_numpy() for name in ("block", "shard"))
             return pa.table(_packets(*senders, answer(questions, *own_facts), edges))
 
         def keep(packets: pa.Table) -> pa.Table:
-            content = b"".join(packets.sort_by("shard")["packet"].to_pylist())
-            _save(self.files, f"{topic}-{packets['block'][0]}", content)
+            answers, _ = _unpack(packets.sort_by("shard"))
+            save_arrays(self.files, f"{topic}-{packets['block'][0]}", *answers.T)
             return packets.select(["block"])[:1]
 
         asked = map_blocks(blocks, self.n_blocks, send, _PACKETS)
@@ -107,28 +122,37 @@ class Lookups:
             kept.write.format("noop").mode("append").save()
 
     def answers(self, topic: str, block: int, shards: np.ndarray, width: int) -> np.ndarray:
-        """Inside a task, the answers that a block got, in the order in which it asked."""
-        rows = np.empty((len(shards), width), np.int64)
+        """Inside a task, the columns of answers that a block got, in the order of its questions."""
+        columns, order = np.empty((width, len(shards)), np.int64), self._by_shard(shards)
         if len(shards):
-            values = load_integers(self.files, f"{topic}-{block}")
-            rows[self._by_shard(shards)] = values.reshape(-1, width)
-        return rows
+            for column, values in zip(columns, load_arrays(self.files, f"{topic}-{block}")):
+                column[order] = values
+        return columns
 
     def _by_shard(self, shards: np.ndarray) -> np.ndarray:
         return np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
 
 
 def _packets(
-    blocks: np.ndarray, shards: np.ndarray, rows: np.ndarray, edges: np.ndarray
+    blocks: np.ndarray, shards: np.ndarray, columns: list[np.ndarray], edges: np.ndarray
 ) -> pa.RecordBatch:
-    data, offsets = varints.encode(rows.ravel())
-    buffers = map(pa.py_buffer, [offsets[edges * rows.shape[1]].astype(np.int32), data])
-    packets = pa.Array.from_buffers(pa.binary(), len(blocks), [None, *buffers])
-    return pa.record_batch({"block": blocks, "shard": shards, "packet": packets})
-
-
-def _save(files: TaskFiles, name: str, content: bytes | np.ndarray) -> None:
-    files.write(name, pa.compress(content, "zstd"))
+    n_rows, packets = np.diff(edges), [pa.array([], pa.binary())]
+    for some in slices_within(n_rows, _ROWS_AT_ONCE):
+        own = edges[some.start : some.stop + 1]
+        rows = np.column_stack([column[own[0] : own[-1]] for column in columns])
+        data, offsets = varints.encode(rows.ravel())
+        buffers = map(pa.py_buffer, [offsets[(own - own[0]) * len(columns)].astype(np.int32), data])
+        packets.append(pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, *buffers]))
+    fields = [blocks, shards, n_rows, pa.concat_arrays(packets)]
+    return pa.record_batch(fields, ["block", "shard", "n_rows", "packet"])
+
+
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in some packets, and where those of each packet begin."""
+    n_rows, contents = packets["n_rows"].to_numpy(), packets["packet"].to_numpy()
+    parts = slices_within(n_rows, _ROWS_AT_ONCE)
+    values = np.concatenate([varints.decode(b"".join(contents[some])) for some in parts])
+    return values.reshape(n_rows.sum(), -1), offsets_of(n_rows)
 
 
 @contextmanager

@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citerate.llm.arrays import offsets_of
-from citerate.llm.block_lookup import Questions, map_blocks
-from citerate.llm.sequence_counts import Block, Level, SequenceCounts, Totals
+from citerate.llm.block_lookup import Questions, load_arrays, map_blocks, save_arrays
+from citerate.llm.sequence_counts import Level, SequenceCounts, sort_order
 from citerate.llm.suffix_tree import CONTEXT_SUMS, Smoothing, choose_states
-from citerate.runtime import materialize, scratch_folder, store
+from citerate.runtime import scratch_folder, store
 from citerate.sources.task_files import TaskFiles
 
-_WORD_SUMS = "n_tokens bigint, n_distinct bigint, n_rare_tokens bigint, n_rare_distinct bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -73,25 +72,18 @@ def score_corpus(
     spark, depth = docs.sparkSession, settings.max_context
     with TaskFiles.until_success(spark, scratch_folder(spark, "sequences")) as files:
         counts, blocks = SequenceCounts.gather(texts, files, depth + 1, settings.min_count)
-        names, n_blocks = materialize(blocks.drop("doc_ids")), counts.lookups.n_blocks
-        owned = map_blocks(names, n_blocks, partial(_sum_words, counts), _WORD_SUMS)
-        totals = (total or 0 for total in owned.groupBy().sum().first())
-        tree = _Tree(counts, Smoothing(*totals, settings.smoothing))
+        numbers, lookups = blocks.select("block"), counts.lookups
+        totals = blocks.groupBy().sum("n_tokens", "n_distinct", "n_rare_tokens", "n_rare_distinct")
+        smoothing = Smoothing(*(total or 0 for total in totals.first()), settings.smoothing)
+        tree = _Tree(counts, smoothing, depth)
 
-        sums = map_blocks(names, n_blocks, tree.sum_by_context, CONTEXT_SUMS)
+        sums = map_blocks(numbers, lookups.n_blocks, tree.sum_by_context, CONTEXT_SUMS)
         states = choose_states(sums, depth, settings.smoothing, settings.divergence)
-        facts = states.withColumn("shard", F.col("context") % counts.lookups.n_shards)
-        counts.lookups.run("states", names, tree.ask, 1, tree.answer, facts)
-        scores = store(map_blocks(blocks, n_blocks, tree.score, _SCORES), "scores")
-    return Scoring(scores, states, tree.smoothing.n_tokens)
-
-
-def _sum_words(counts: SequenceCounts, block: int, name: str) -> pa.RecordBatch:
-    words, _ = counts.read(block, Block.load(counts.lookups.files, name), 1)
-    owned = words.counts * words.is_owned
-    rare = owned[1:][words.ids[1:] == 0]
-    sums = [[measure(some)] for some in (owned, rare) for measure in (np.sum, np.count_nonzero)]
-    return pa.record_batch(sums, ["n_tokens", "n_distinct", "n_rare_tokens", "n_rare_distinct"])
+        facts = states.withColumn("shard", F.col("context") % lookups.n_shards)
+        lookups.run("states", numbers, tree.ask, tree.answer, facts)
+        per_text = blocks.select("block", "doc_ids", "n_known", "log_counts")
+        scores = store(map_blocks(per_text, lookups.n_blocks, tree.score, _SCORES), "scores")
+    return Scoring(scores, states, smoothing.n_tokens)
 
 
 @dataclass(frozen=True)
@@ -100,56 +92,43 @@ class _Tree:
 
     counts: SequenceCounts
     smoothing: Smoothing
-
-    def sum_by_context(self, block: int, name: str) -> pa.RecordBatch:
-        return self.smoothing.sum_by_context(self._open(block, name, self._depth + 1)[2])
-
-    def ask(self, block: int, name: str) -> Questions:
-        keys = np.sort(self._context_keys(self._open(block, name, self._depth)[2]))
-        return self._shards(keys), keys[:, None]
-
-    def answer(self, questions: np.ndarray, states: pa.Table) -> np.ndarray:
-        """The bits of a positive double for a state, and 0 for any other context."""
-        keys = states["context"].to_numpy() * self._depth + states["depth"].to_numpy() - 1
+    depth: int
+
+    def sum_by_context(self, block: int) -> pa.RecordBatch:
+        """Also note down the block's contexts, to ask about them once the states are chosen."""
+        _, levels = self.counts.read(block, self.depth + 1)
+        steps = np.diff(np.sort(self._context_keys(levels[:-1])), prepend=0)
+        save_arrays(self.counts.lookups.files, f"contexts-{block}", steps)
+        return self.smoothing.sum_by_context(levels)
+
+    def ask(self, block: int) -> Questions:
+        keys = load_arrays(self.counts.lookups.files, f"contexts-{block}")[0].cumsum(dtype=np.int64)
+        return self._shards(keys), [keys]
+
+    def answer(self, questions: np.ndarray, states: pa.Table) -> list[np.ndarray]:
+        """The bits of its backoff factor for a state, and 0 for any other context."""
+        keys = states["context"].to_numpy() * self.depth + states["depth"].to_numpy() - 1
         factors = np.append(10 ** states["backoff"].to_numpy(), 0).view(np.int64)
-        return factors[pd.Index(keys).get_indexer(questions[:, 0]), None]
-
-    def score(self, block: int, name: str, doc_ids: list[int | None]) -> pa.RecordBatch:
-        texts, words, levels = self._open(block, name, self._depth + 1)
-        is_token, starts = texts.is_token(), offsets_of(texts.sizes)[:-1]
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values * is_token, starts)
-
-        base = per_text(np.log10(self.smoothing.at_root(words.counts))[texts.codes])
-        lifts = self.smoothing.lifts(levels, self._backoffs(block, levels[:-1]), len(is_token))
-        columns = {
-            "doc_id": pa.array(doc_ids, pa.int64()),
-            "n_tokens": texts.sizes - 1,
-            "n_known": per_text(np.sign(words.counts)[texts.codes]),
-            "base_score": base,
-            "score": np.minimum(base + per_text(lifts), 0),
-        }
-        return pa.record_batch(columns)
-
-    @property
-    def _depth(self) -> int:
-        return self.counts.max_length - 1
-
-    def _open(self, block: int, name: str, n_levels: int) -> tuple[Block, Totals, list[Level]]:
-        texts = Block.load(self.counts.lookups.files, name)
-        return texts, *self.counts.read(block, texts, n_levels)
+        return [factors[pd.Index(keys).get_indexer(questions[:, 0])]]
+
+    def score(self, block: int, doc_ids: list, n_known: list, log_counts: list) -> pa.RecordBatch:
+        texts, levels = self.counts.read(block, self.depth + 1)
+        n_tokens = texts.sizes.astype(np.int64) - 1
+        base = log_counts - n_tokens * np.log10(self.smoothing.mass)
+        lifts = self.smoothing.lifts(levels, self._backoffs(block, levels[:-1]))
+        scores = np.minimum([base, base + texts.add_up(lifts)], 0) * bool(self.smoothing.n_tokens)
+        columns = [pa.array(doc_ids, pa.int64()), n_tokens, n_known, *scores]
+        return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     def _context_keys(self, levels: list[Level]) -> np.ndarray:
-        return np.concatenate([own.totals.ids * self._depth + no for no, own in enumerate(levels)])
+        return np.concatenate([own.totals.ids * self.depth + no for no, own in enumerate(levels)])
 
     def _shards(self, keys: np.ndarray) -> np.ndarray:
-        return keys // self._depth % self.counts.lookups.n_shards
+        return keys // self.depth % self.counts.lookups.n_shards
 
     def _backoffs(self, block: int, levels: list[Level]) -> list[np.ndarray]:
         keys = self._context_keys(levels)
-        order, factors = np.argsort(keys, kind="stable"), np.empty(len(keys))
-        told = self.counts.lookups.answers("states", block, self._shards(keys[order]), 1)
-        factors[order] = told[:, 0].view(np.float64)
-        backoffs = np.log10(np.where(factors > 0, factors, np.nan))
+        order, backoffs = sort_order(keys), np.full(len(keys), np.nan)
+        (told,) = self.counts.lookups.answers("states", block, self._shards(keys[order]), 1)
+        backoffs[order[told > 0]] = np.log10(told[told > 0].view(np.float64))
         return np.split(backoffs, offsets_of([len(level.totals.ids) for level in levels])[1:-1])

@@ -1,14 +1,14 @@
 """Exact counts of the words and the frequent word sequences of a corpus, delivered to every text.
 
-Texts are stored once, in blocks, as numbers of the block's own words. Then, one length after
-another, each block sends out its distinct sequences with their counts, and gets back their totals.
-A sequence can only be frequent if its prefix and its suffix are, so no others are sent; and it is
-named by the ids of those two, which are small numbers because common sequences get the first ones.
+Texts are stored in blocks. One length after another, each block sends out its distinct sequences
+with their counts, and gets back their totals. A sequence can only be frequent if its prefix and its
+suffix are, so no others are sent; and it is named by the ids of those two, which are small numbers
+because common sequences get the first ones.
 """
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -21,96 +21,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citerate.functions.batches import gather
-from citerate.llm.arrays import offsets_of, owners_of
-from citerate.llm.block_lookup import Lookups, Questions, load_integers, save_integers
+from citerate.llm.arrays import offsets_of
+from citerate.llm.block_lookup import Lookups, Questions, load_arrays, map_blocks, save_arrays
 from citerate.llm.frames import number_rows
-from citerate.llm.text import bucket_of, mix, split_words, text_slices
+from citerate.llm.text import split_words, text_slices
 from citerate.runtime import store, task_count
 from citerate.sources.task_files import TaskFiles
 
-# The id of the one symbol that stands for all the words below the least count.
-RARE = 0
+# The ids of the symbol for all the words below the least count, and of the edge of a text.
+RARE, BOUNDARY = 0, 1
+# What is added to every word's count at the root.
+PRIOR = 0.5
 
-_TOKENS_PER_BLOCK = 3 * 2**19
+_TOKENS_PER_BLOCK = 5 * 2**19
 _TOKENS_PER_SHARD = 2**21
-# A word is named by 77 bits of its hash; two of ten billion words share them once in 3,000 corpora.
+# A word is named by 77 bits of its hash: among ten billion, the odds of any clash are 1 in 3,000.
 _HASH_BITS = np.array([42, 35], np.uint64)
-_BLOCKS = "name string, n_tokens bigint, doc_ids array<bigint>"
+_WRITTEN = "name string, size bigint, doc_ids array<bigint>"
+_SPELT = """block bigint, doc_ids array<bigint>, n_known array<bigint>, log_counts array<double>,
+    n_tokens bigint, n_distinct bigint, n_rare_tokens bigint, n_rare_distinct bigint"""
 
 
-class Block(NamedTuple):
-    """Some texts, each as its words between two boundary symbols.
+class Texts(NamedTuple):
+    """The layout of a block: each text is its words between two boundaries.
 
-    ``codes`` are rows of ``names``, the sorted hashes of the words; row 0 is the boundary. A text's
-    first boundary is a context but not a token, and its second is the token that ends it.
+    A text's first boundary is a context but not a token, and its second is the token that ends it.
     """
 
     sizes: np.ndarray
     is_training: np.ndarray
-    names: np.ndarray
-    codes: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Table) -> "Block":
-        words = pc.list_flatten(texts["words"]).combine_chunks().dictionary_encode()
-        digests = map(xxhash.xxh3_128_digest, words.dictionary.cast(pa.binary()).to_pylist())
-        hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2) >> 64 - _HASH_BITS
-        order = np.argsort(hashes[:, 0])
-        sizes = pc.list_value_length(texts["words"]).to_numpy() + 2
-        codes = np.zeros(sizes.sum(), np.int64)
-        places = np.arange(len(words)) + 2 * owners_of(sizes - 2) + 1
-        codes[places] = (np.argsort(order) + 1)[words.indices.to_numpy()]
-        names = np.vstack([[0, 0], hashes[order].view(np.int64)])
-        return cls(sizes, texts["is_training"].to_numpy(), names, codes)
+    @property
+    def starts(self) -> np.ndarray:
+        return offsets_of(self.sizes)[:-1]
 
-    @classmethod
-    def load(cls, files: TaskFiles, name: str) -> "Block":
-        values = load_integers(files, name)
-        sizes, is_training, names, codes = np.split(values[3:], values[:3].cumsum())
-        names = np.column_stack([names[::2].cumsum(), names[1::2]])
-        return cls(sizes.copy(), is_training.astype(bool), names, codes.astype(np.int32))
-
-    def save(self, files: TaskFiles, name: str) -> None:
-        names = np.column_stack([np.diff(self.names[:, 0], prepend=0), self.names[:, 1]])
-        parts = [self.sizes, self.is_training, names.ravel()]
-        save_integers(files, name, np.concatenate([list(map(len, parts)), *parts, self.codes]))
-
-    def is_token(self) -> np.ndarray:
-        flags = np.ones(len(self.codes), bool)
-        flags[offsets_of(self.sizes)[:-1]] = False
+    def tokens(self, training_only: bool = False) -> np.ndarray:
+        """Which places hold a token."""
+        flags = np.repeat((self.is_training > 0) | (not training_only), self.sizes)
+        flags[self.starts] = False
         return flags
 
+    def add_up(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum over its tokens."""
+        values[self.starts] = 0
+        return np.add.reduceat(values, self.starts)
+
 
 class Totals(NamedTuple):
-    """For some sequences: the id, 0 unless frequent; the count; and whether this block owns it.
+    """For some sequences: the id, the count, and whether this block owns it.
 
     Exactly one block owns each counted sequence, so sums over the owned ones cover the corpus.
     """
 
     ids: np.ndarray
     counts: np.ndarray
-    is_owned: np.ndarray
+    is_owned: np.ndarray | None = None
 
 
 class Level(NamedTuple):
-    """A block's distinct frequent sequences of one length, in order of id, and where they occur.
+    """A block's distinct sequences of one length, and where they occur.
 
-    The one in row ``rows[i]`` ends at the place ``ends[i]``. ``parts`` has the rows of each one's
-    prefix and suffix in the level below.
+    The one in row ``rows[i]`` ends at the place ``ends[i]``. ``prefixes`` and ``suffixes`` are rows
+    of the level below. Once it has ``totals``, a level holds only frequent ones, in order of id.
     """
 
-    totals: Totals
-    parts: np.ndarray | None
     ends: np.ndarray
     rows: np.ndarray
+    prefixes: np.ndarray | None = None
+    suffixes: np.ndarray | None = None
+    totals: Totals | None = None
 
 
 @dataclass(frozen=True)
 class SequenceCounts:
-    """Hands each block the training counts of its sequences of up to ``max_length`` symbols."""
+    """Hands each block the training counts of its frequent sequences."""
 
     lookups: Lookups
-    max_length: int
     min_count: int
 
     @classmethod
@@ -119,114 +105,172 @@ class SequenceCounts:
     ) -> tuple["SequenceCounts", DataFrame]:
         """Count rows of ``doc_id``, ``text`` and ``is_training``, and give the table of blocks.
 
-        That has the number ``block``, the ``name`` of its file, and its ``doc_ids``.
+        For each text of a block, that has its id, its number of known tokens and the sum of log10
+        of their counts with the prior. It also has the block's share of the vocabulary's totals.
         """
-        written = store(texts.mapInArrow(partial(_write_blocks, files), _BLOCKS), "blocks")
-        blocks, n_blocks = number_rows(written.select("name"), [F.col("name")], "block")
-        n_tokens = written.agg(F.sum("n_tokens")).first()[0] or 0
-        n_shards = max(task_count(texts.sparkSession), n_tokens // _TOKENS_PER_SHARD)
-        counts = cls(Lookups(files, n_blocks, n_shards), max_length, min_count)
-        for length in range(1, max_length + 1):
+        spark = texts.sparkSession
+        with TaskFiles.until_success(spark, files.location) as words:
+            written = store(texts.mapInArrow(partial(_write_words, words), _WRITTEN), "blocks")
+            names, n_blocks = number_rows(written.select("name"), [F.col("name")], "block")
+            size = written.agg(F.sum("size")).first()[0] or 0
+            lookups = Lookups(words, n_blocks, max(task_count(spark), size // _TOKENS_PER_SHARD))
+            counts = cls(lookups, min_count)
+            lookups.run("length1", names, counts._ask_words, partial(counts._add_up, 1))
+            named, spell = names.join(written.drop("size"), "name"), partial(counts._spell, files)
+            blocks = store(map_blocks(named, n_blocks, spell, _SPELT), "blocks")
+        counts = cls(replace(lookups, files=files), min_count)
+        for length in range(2, max_length + 1):
             ask, answer = partial(counts._ask, length), partial(counts._add_up, length)
-            counts.lookups.run(f"length{length}", blocks, ask, 3, answer)
-        return counts, blocks.join(written.drop("n_tokens"), "name")
-
-    def read(self, number: int, block: Block, n_levels: int) -> tuple[Totals, list[Level]]:
-        """Inside a task, the totals of all of a block's words, and its first levels."""
-        words = self._totals(1, number, block.names)
-        kept, row_of_word = _frequent(words)
-        # Row 0 is for the rare symbol. A boundary that is not frequent is part of no sequence.
-        symbols = Totals(*(np.insert(column[kept], 0, RARE) for column in words))
-        ends = np.flatnonzero(block.codes | (words.ids[0] > 0)).astype(np.int32)
-        levels = [Level(symbols, None, ends, (row_of_word + 1)[block.codes[ends]])]
-        while len(levels) < n_levels:
-            parts, ends, rows = _candidates(levels[-1], block)
-            totals = self._totals(len(levels) + 1, number, levels[-1].totals.ids[parts])
-            kept, new_row = _frequent(totals)
-            rows = new_row[rows]
-            totals = Totals(*(column[kept] for column in totals))
-            levels.append(Level(totals, parts[kept], ends[rows >= 0], rows[rows >= 0]))
-        return words, levels
-
-    def _ask(self, length: int, block: int, name: str) -> Questions:
-        texts = Block.load(self.lookups.files, name)
-        is_counted = texts.is_token() & np.repeat(texts.is_training, texts.sizes)
-        if length == 1:
-            names, counted = texts.names, texts.codes[is_counted]
-        else:
-            shorter = self.read(block, texts, length - 1)[1][-1]
-            parts, ends, rows = _candidates(shorter, texts)
-            names, counted = shorter.totals.ids[parts], rows[is_counted[ends]]
-        counts = np.bincount(counted, minlength=len(names))
-        return self._shards(names), np.column_stack([names, counts])
-
-    def _add_up(self, length: int, questions: np.ndarray) -> np.ndarray:
-        """For each question, the rank among the shard's frequent sequences, and count and owner."""
+            counts.lookups.run(f"length{length}", blocks.select("block"), ask, answer)
+        return counts, blocks
+
+    def read(self, block: int, n_levels: int) -> tuple[Texts, list[Level]]:
+        """Inside a task, a block's layout and its first levels."""
+        *layout, steps, counts, rows = load_arrays(self.lookups.files, f"symbols-{block}")
+        totals = Totals(steps.cumsum(dtype=np.int64), counts.astype(np.int64))
+        texts, places = Texts(*layout), np.arange(len(rows), dtype=np.int32)
+        levels = [Level(places, rows, totals=totals)]
+        for length in range(2, n_levels + 1):
+            found = _extend(levels[-1], texts)
+            ids = levels[-1].totals.ids
+            shards = self._shards(ids[found.prefixes], ids[found.suffixes])
+            kept, totals, _ = self._frequent(length, block, shards)
+            rows = _places_among(kept, len(shards)).take(found.rows)
+            occurrences = (column[rows >= 0] for column in (found.ends, rows))
+            levels.append(Level(*occurrences, found.prefixes[kept], found.suffixes[kept], totals))
+        return texts, levels
+
+    def _ask_words(self, block: int, name: str) -> Questions:
+        *layout, steps, low, codes = load_arrays(self.lookups.files, name)
+        counted = codes[Texts(*layout).tokens(training_only=True)]
+        return self._questions(steps.cumsum(dtype=np.int64), low.astype(np.int64), counted)
+
+    def _spell(self, files: TaskFiles, block: int, name: str, doc_ids: list) -> pa.RecordBatch:
+        """Store a block anew as its symbols, which takes far less room than its words."""
+        *layout, steps, low, codes = load_arrays(self.lookups.files, name)
+        shards = self._shards(steps.cumsum(dtype=np.int64), low)
+        kept, words, told = self._frequent(1, block, shards)
+        kept, ids, counts = np.append(0, kept[kept > 0]), words.ids[kept > 0], told >> 1
+        rows = _places_among(kept, len(counts)) + 1
+        symbols = np.diff(np.append([RARE, BOUNDARY], ids), prepend=0), np.append(0, counts[kept])
+        save_arrays(files, f"symbols-{block}", *layout, *symbols, rows.take(codes))
+
+        texts, owned = Texts(*layout), counts * (told & 1)
+        fields = {
+            "block": block,
+            "doc_ids": pa.scalar(doc_ids, pa.list_(pa.int64())),
+            "n_known": texts.add_up(np.sign(counts).take(codes)),
+            "log_counts": texts.add_up(np.log10(counts + PRIOR).take(codes)),
+            "n_tokens": owned.sum(),
+            "n_distinct": np.count_nonzero(owned),
+            "n_rare_tokens": owned[rows == 0].sum(),
+            "n_rare_distinct": np.count_nonzero(owned[rows == 0]),
+        }
+        return pa.RecordBatch.from_pylist([fields])
+
+    def _ask(self, length: int, block: int) -> Questions:
+        texts, levels = self.read(block, length - 1)
+        found, ids = _extend(levels[-1], texts), levels[-1].totals.ids
+        counted = found.rows[texts.tokens(training_only=True).take(found.ends)]
+        return self._questions(ids[found.prefixes], ids[found.suffixes], counted)
+
+    def _shards(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left + right) % self.lookups.n_shards
+
+    def _questions(self, left: np.ndarray, right: np.ndarray, counted: np.ndarray) -> Questions:
+        """Within a shard the remainder of the right half follows from the left, and is not sent."""
+        counts = np.bincount(counted, minlength=len(left))
+        return self._shards(left, right), [left, right // self.lookups.n_shards, counts]
+
+    def _add_up(self, length: int, questions: np.ndarray) -> list[np.ndarray]:
+        """Each sequence's rank among the frequent, from 2, and twice its count or that plus one.
+
+        The one goes to the first block that asks. Only words are told counts below the least one.
+        """
         (left, _), (right, distinct) = (pd.factorize(questions[:, side]) for side in (0, 1))
-        rows, _ = pd.factorize(left * len(distinct) + right)
+        rows, _ = pd.factorize(left * len(distinct) + right, size_hint=len(left))
         totals = np.bincount(rows, questions[:, 2]).astype(np.int64)
         frequent = np.flatnonzero(totals >= self.min_count)
         ranks = np.zeros(len(totals), np.int64)
-        ranks[frequent[np.argsort(-totals[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
-        # Only words are scored by counts below the least one.
+        ranks[frequent[np.argsort(-totals[frequent], kind="stable")]] = np.arange(len(frequent)) + 2
         told = (totals if length == 1 else totals * (ranks > 0))[rows]
         is_first = np.diff(np.maximum.accumulate(rows), prepend=-1) > 0
-        return np.column_stack([ranks[rows], 2 * told + (is_first & (told > 0))])
-
-    def _totals(self, length: int, block: int, names: np.ndarray) -> Totals:
-        shards = self._shards(names)
-        ranks, rest = self.lookups.answers(f"length{length}", block, shards, 2).T
-        ids = (ranks * self.lookups.n_shards + shards) * (ranks > 0)
-        return Totals(ids, rest >> 1, rest & 1 > 0)
+        return [ranks[rows], 2 * told + (is_first & (told > 0))]
+
+    def _frequent(
+        self, length: int, block: int, shards: np.ndarray
+    ) -> tuple[np.ndarray, Totals, np.ndarray]:
+        """The frequent rows in order of id, their totals, and the second answer for every row."""
+        ranks, told = self.lookups.answers(f"length{length}", block, shards, 2)
+        kept = np.flatnonzero(ranks > 0)
+        ids = ranks[kept] * self.lookups.n_shards + shards[kept]
+        order = sort_order(ids)
+        kept = kept[order]
+        return kept, Totals(ids[order], told[kept] >> 1, told[kept] & 1 > 0), told
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of non-negative longs, several times faster where each has room for its place."""
+    n_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + n_bits > 63:
+        return np.argsort(keys)
+    order = keys << n_bits
+    order |= np.arange(len(keys), dtype=np.int32)
+    order.sort()
+    order &= 2**n_bits - 1
+    return order
 
-    def _shards(self, names: np.ndarray) -> np.ndarray:
-        left, right = names.view(np.uint64).T
-        return bucket_of(mix(mix(left) + right), 31) * self.lookups.n_shards >> 31
 
+def _write_words(files: TaskFiles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store blocks as the sorted hashes of their words, and a row of those for every place.
 
-def _write_blocks(files: TaskFiles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every attempt of a task names its files anew, so none is ever replaced by other rows."""
+    Row 0 is the boundary. Every attempt of a task names its files anew, so none is ever replaced.
+    """
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, n_words = split_words(pc.ascii_lower(batch["text"]))
         lists = pa.ListArray.from_arrays(offsets_of(n_words), words)
-        return batch.drop_columns("text").append_column("words", lists)
+        # Copies, since a slice would keep the texts of its whole batch in memory.
+        return batch.drop_columns("text").take(np.arange(len(batch))).append_column("words", lists)
 
-    def n_symbols(batch: pa.RecordBatch) -> int:
+    def n_places(batch: pa.RecordBatch) -> int:
         return len(batch["words"].values) + 2 * len(batch)
 
-    for texts in gather(map(split, text_slices(batches)), _TOKENS_PER_BLOCK, n_symbols):
-        block, name = Block.of(texts), uuid.uuid4().hex
-        block.save(files, name)
-        doc_ids = pa.ListArray.from_arrays([0, len(texts)], texts["doc_id"].combine_chunks())
-        yield pa.record_batch({"name": [name], "n_tokens": [len(block.codes)], "doc_ids": doc_ids})
-
-
-def _frequent(totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with an id, in order of id, and the place of every row among them or else -1."""
-    kept = np.flatnonzero(totals.ids)
-    kept = kept[np.argsort(totals.ids[kept])]
-    places = np.full(len(totals.ids), -1, np.int32)
-    places[kept] = np.arange(len(kept))
-    return kept, places
-
-
-def _candidates(shorter: Level, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``parts``, ``ends`` and ``rows`` of the sequences made of two that overlap in a text."""
-    adjacent = np.flatnonzero((np.diff(shorter.ends) == 1) & block.is_token()[shorter.ends[1:]])
+    for rows in gather(map(split, text_slices(batches)), _TOKENS_PER_BLOCK, n_places):
+        words = pc.list_flatten(rows["words"]).dictionary_encode().combine_chunks()
+        digests = map(xxhash.xxh3_128_digest, np.asarray(words.dictionary.cast(pa.binary())))
+        hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2) >> 64 - _HASH_BITS
+        high, low = np.vstack([[0, 0], hashes.view(np.int64)]).T
+        order = np.append(0, sort_order(high[1:]) + 1)
+
+        sizes = pc.list_value_length(rows["words"]).to_numpy() + 2
+        texts, name = Texts(sizes, rows["is_training"].to_numpy()), uuid.uuid4().hex
+        is_token = texts.tokens()
+        codes, by_word = np.zeros(len(is_token), np.int32), _places_among(order, len(order))[1:]
+        codes[is_token & np.roll(is_token, -1)] = by_word.take(words.indices)
+        save_arrays(files, name, *texts, np.diff(high[order], prepend=0), low[order], codes)
+        doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks())
+        yield pa.record_batch({"name": [name], "size": [len(codes)], "doc_ids": doc_ids})
+
+
+def _places_among(kept: np.ndarray, n_rows: int) -> np.ndarray:
+    """For every row its place among the kept ones, or else -1."""
+    places = np.full(n_rows, -1, np.int32)
+    places[kept] = np.arange(len(kept), dtype=np.int32)
+    return places
+
+
+def _extend(shorter: Level, texts: Texts) -> Level:
+    """The sequences that are made of two shorter ones overlapping within a text."""
+    ends = shorter.ends[1:]
+    overlap = (np.diff(shorter.ends) == 1) & texts.tokens().take(ends)
     n_bits = len(shorter.totals.ids).bit_length()
-    keys = shorter.rows[adjacent].astype(np.int64) << n_bits | shorter.rows[adjacent + 1]
-    order = _sort_order(keys, 2 * n_bits)
-    is_new = np.diff(keys[order], prepend=-1) > 0
-    rows, distinct = np.empty(len(keys), np.int32), keys[order[is_new]]
+    keys = shorter.rows[:-1][overlap].astype(np.int64)
+    keys <<= n_bits
+    keys |= shorter.rows[1:][overlap]
+    order = sort_order(keys)
+    keys, is_new = keys.take(order), np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
+    rows, keys = np.empty(len(keys), np.int32), keys[is_new]
     rows[order] = is_new.cumsum(dtype=np.int32) - 1
-    parts = np.column_stack([distinct >> n_bits, distinct & 2**n_bits - 1])
-    return parts, shorter.ends[adjacent + 1], rows
-
-
-def _sort_order(keys: np.ndarray, n_bits: int) -> np.ndarray:
-    """``argsort``, several times faster where each key has room for its place beside it."""
-    spare = 63 - n_bits
-    if len(keys) > 2**spare:
-        return np.argsort(keys)
-    return np.sort(keys << spare | np.arange(len(keys))) & 2**spare - 1
+    return Level(ends[overlap], rows, keys >> n_bits, keys & 2**n_bits - 1)

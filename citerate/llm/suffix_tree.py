@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citerate.llm.sequence_counts import Level
+from citerate.llm.sequence_counts import PRIOR, Level
 from citerate.runtime import store
 
-PRIOR = 0.5
 CONTEXT_SUMS = """depth bigint, context bigint, parent bigint, total bigint, n_kept bigint,
     count double, inherited double, gain double"""
 
@@ -43,18 +42,21 @@ class Smoothing:
     n_rare_distinct: int
     strength: float
 
-    def at_root(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + PRIOR) / (self.n_tokens + PRIOR * (self.n_distinct + 1))
+    @property
+    def mass(self) -> float:
+        """The denominator at the root."""
+        return self.n_tokens + PRIOR * (self.n_distinct + 1)
 
     def sum_by_context(self, levels: list[Level]) -> pa.RecordBatch:
         """What the divergence tests need, summed over the continuations that a block owns."""
         parts, chances = [], self._chances(levels)
         for depth, (shorter, level) in enumerate(pairwise(levels), 1):
             totals, probabilities = chances[depth - 1]
-            prefixes, suffixes = level.parts[level.totals.is_owned].T
-            counts, inherited = level.totals.counts[level.totals.is_owned], probabilities[suffixes]
+            owned = np.flatnonzero(level.totals.is_owned)
+            counts, prefixes = level.totals.counts[owned], level.prefixes[owned]
+            inherited = probabilities[level.suffixes[owned]]
             contexts, rows, n_kept = np.unique(prefixes, return_inverse=True, return_counts=True)
-            parents = levels[depth - 2].totals.ids[shorter.parts[contexts, 1]] if depth > 1 else 0
+            parents = levels[depth - 2].totals.ids[shorter.suffixes[contexts]] if depth > 1 else 0
             keys = {"depth": depth, "context": shorter.totals.ids[contexts], "parent": parents}
             gains = counts * np.log(counts / totals[prefixes] / inherited)
             amounts = {"count": counts, "inherited": inherited, "gain": gains}
@@ -64,17 +66,17 @@ class Smoothing:
             parts.append(pa.record_batch(columns))
         return pa.concat_batches(parts)
 
-    def lifts(self, levels: list[Level], backoffs: list[np.ndarray], n_places: int) -> np.ndarray:
+    def lifts(self, levels: list[Level], backoffs: list[np.ndarray]) -> np.ndarray:
         """For each symbol, log10 of its probability in the longest state over that at the root.
 
         ``backoffs`` has a value for each context of each level, which is NaN unless it is a state.
         A state's suffixes are states too, so the steps from each to the next add up to the whole.
         """
-        lifts, chances = np.zeros(n_places + 1), self._chances(levels)
+        lifts, chances = np.zeros(len(levels[0].ends) + 1), self._chances(levels)
         for depth, (shorter, level) in enumerate(pairwise(levels)):
-            steps = np.zeros(n_places + 1)
+            steps = np.zeros(len(lifts))
             steps[shorter.ends + 1] = np.nan_to_num(backoffs[depth])[shorter.rows]
-            prefixes, suffixes = level.parts.T
+            prefixes, suffixes = level.prefixes, level.suffixes
             ratios = chances[depth + 1].probabilities / chances[depth].probabilities[suffixes]
             is_state = ~np.isnan(backoffs[depth][prefixes])
             steps[level.ends] = (np.log10(ratios) * is_state)[level.rows]
@@ -84,13 +86,13 @@ class Smoothing:
     def _chances(self, levels: list[Level]) -> list[_Chances]:
         """The rare symbol has the counts of the rare words, their priors and that of the unseen."""
         counts = np.append(self.n_rare_tokens, levels[0].totals.counts[1:])
-        probabilities = self.at_root(counts)
-        probabilities[0] = self.at_root(self.n_rare_tokens + PRIOR * self.n_rare_distinct)
+        probabilities = (counts + PRIOR) / self.mass
+        probabilities[0] += PRIOR * self.n_rare_distinct / self.mass
         chances = [_Chances(counts, probabilities)]
         for level in levels[1:]:
-            (totals, inherited), (prefixes, suffixes) = chances[-1], level.parts.T
-            observed = level.totals.counts + self.strength * inherited[suffixes]
-            probabilities = observed / (totals[prefixes] + self.strength)
+            totals, inherited = chances[-1]
+            observed = level.totals.counts + self.strength * inherited[level.suffixes]
+            probabilities = observed / (totals[level.prefixes] + self.strength)
             chances.append(_Chances(level.totals.counts, probabilities))
         return chances
 

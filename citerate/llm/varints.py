@@ -20,8 +20,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def decode(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The values in some bytes, and the place of each value's last byte."""
+def decode(content: bytes) -> np.ndarray:
     data = np.frombuffer(content, np.uint8)
     lasts = np.flatnonzero(data < 128)
     values, longer = data[lasts].astype(np.int64), np.flatnonzero(data[lasts - 1] > 127)
@@ -30,4 +29,4 @@ def decode(content: bytes) -> tuple[np.ndarray, np.ndarray]:
         values[longer] = values[longer] << 7 | data[places] & 127
         goes_on = np.flatnonzero(data[places - 1] > 127)
         longer, places = longer[goes_on], places[goes_on] - 1
-    return values, lasts
+    return values

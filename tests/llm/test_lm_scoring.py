@@ -123,15 +123,14 @@ def test_many_blocks_score_as_one_plain_suffix_tree(spark):
 @given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
 def test_varints_make_a_round_trip(values):
     data, offsets = varints.encode(np.array(values, np.int64))
-    decoded, lasts = varints.decode(data.tobytes())
-    assert (decoded.tolist(), lasts.tolist()) == (values, (offsets[1:] - 1).tolist())
+    assert varints.decode(data.tobytes()).tolist() == values
     assert np.diff(offsets).tolist() == [max(math.ceil(n.bit_length() / 7), 1) for n in values]
 
 
 @pytest.mark.parametrize("n_bits", [10, 62])
 def test_keys_are_sorted_with_or_without_room_for_their_places(n_bits):
     keys = np.random.default_rng(0).integers(2**n_bits, size=100)
-    assert keys[sequence_counts._sort_order(keys, n_bits)].tolist() == sorted(keys)
+    assert keys[sequence_counts.sort_order(keys)].tolist() == sorted(keys)
 
 
 def test_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, data_dir, documents):
