@@ -1,8 +1,10 @@
 """Select the documents that resemble a target corpus, by importance resampling.
 
-Two bags of hashed words and word pairs model the target and the raw corpus. A document's weight is
-the ratio of its probabilities under them, and the ``k`` greatest log weights after adding Gumbel
-noise are a weighted sample without replacement (Xie, Santurkar, Ma and Liang, 2023).
+Two bags of hashed words, word pairs and letter pairs model the target and the raw corpus. A
+document's weight is the ratio of its probabilities under them, and the ``k`` greatest log weights
+after adding Gumbel noise are a weighted sample without replacement (Xie, Santurkar, Ma and Liang,
+2023). Unknown words fall into buckets that known ones share, so it is the letter pairs that expose
+gibberish.
 """
 
 import math
@@ -15,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citerate.llm.arrays import owners_of
 from citerate.llm.frames import labelled_texts, number_rows, sum_vectors
-from citerate.llm.text import DIGIT, Characters, bucket_of, map_texts, mix, text_slices
+from citerate.llm.text import DIGIT, MARK, Characters, bucket_of, map_texts, mix, text_slices
 from citerate.operators.sampling import SEED, random_fraction
 from citerate.runtime import materialize
 
@@ -28,22 +31,28 @@ _STRATUM_WIDTH = 4.0
 class Resampling:
     """Settings of the two models and of the draw.
 
-    ``prior_count`` is added to every bucket of both models, and pulls rare buckets to a ratio of
-    1. A document with more than ``passage_grams`` n-grams is read whole and weighs as much as its
-    average passage of that size, so that length alone decides nothing. ``max_target`` bounds the
-    labelled documents that ``select_by_labels`` takes as its target.
+    ``prior_count`` is added to every bucket of words in both models, and pulls rare buckets to a
+    ratio of 1; ``letter_prior_count`` does that for letters. So that length alone decides nothing,
+    every document weighs as much as ``passage_grams`` of its average n-gram. The average includes
+    ``neutral_grams`` n-grams of ratio 1, which temper the verdict on a word or two. ``max_target``
+    bounds the labelled documents that ``select_by_labels`` takes as its target.
     """
 
     bucket_bits: int = 14
     prior_count: float = 16.0
+    letter_prior_count: float = 0.25
     passage_grams: int = 128
+    neutral_grams: int = 8
     max_target: int = 50_000
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """The log ratio of each bucket's probability in the target to that in the raw corpus."""
+    """The log ratio of each bucket's probability in the target to that in the raw corpus.
+
+    The buckets of the letter pairs follow those of the words.
+    """
 
     log_ratios: np.ndarray
     settings: Resampling
@@ -54,12 +63,13 @@ class ImportanceModel:
     ) -> "ImportanceModel":
         """Count all the n-grams of both tables. If one has none, every ratio is 1."""
         seen, everywhere = (_count_grams(docs, settings.bucket_bits) for docs in (target, raw))
-        expected = everywhere * (seen.sum() / everywhere.sum()) if everywhere.any() else seen
-        prior = settings.prior_count
-        return cls(np.log((seen + prior) / (expected + prior)), settings)
+        n_seen, n_raw = (counts.sum(axis=1, keepdims=True) for counts in (seen, everywhere))
+        expected = np.where(n_raw, everywhere * (n_seen / n_raw.clip(1)), seen)
+        prior = [[settings.prior_count], [settings.letter_prior_count]]
+        return cls(np.log((seen + prior) / (expected + prior)).ravel(), settings)
 
     def weigh(self, docs: DataFrame) -> DataFrame:
-        """Add ``log_weight``, 0 for a null or blank text, and the noisy ``sample_key``.
+        """Add ``log_weight`` and the noisy ``sample_key``; both are null for a null or blank text.
 
         The noise is a function of the seed and ``doc_id``, so a retried task repeats it.
         """
@@ -70,13 +80,17 @@ class ImportanceModel:
     def _log_weights(self, texts: pa.Array) -> pa.Array:
         buckets, text_no = hashed_grams(texts, self.settings.bucket_bits)
         totals = np.bincount(text_no, self.log_ratios[buckets], len(texts))
-        passages = np.bincount(text_no, minlength=len(texts)) / self.settings.passage_grams
-        return pa.array(totals / np.maximum(passages, 1))
+        n_grams = np.bincount(text_no, minlength=len(texts))
+        means = totals / np.maximum(n_grams + self.settings.neutral_grams, 1)
+        return pa.array(self.settings.passage_grams * means, mask=n_grams == 0)
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The outcome of a draw: the stored keys of all the rows, and the least key that was drawn."""
+    """The outcome of a draw: the stored keys of all the rows, and the least key that was drawn.
+
+    A null or blank text is never drawn.
+    """
 
     model: ImportanceModel
     keys: DataFrame
@@ -84,7 +98,8 @@ class Selection:
 
     def verdicts(self) -> DataFrame:
         """``doc_id``, ``log_weight``, ``sample_key`` and ``selected`` for every row."""
-        return self.keys.withColumn("selected", F.col("sample_key") >= self.least_key)
+        is_drawn = F.col("sample_key") >= self.least_key
+        return self.keys.withColumn("selected", is_drawn.eqNullSafe(True))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The selected rows, unchanged. Weighing them again is cheaper than shuffling them."""
@@ -103,7 +118,7 @@ def select_by_labels(
     """Draw as many rows as are estimated to be good, with those of ``quality`` 1 as the target.
 
     The estimate is stratified by weight and uses all the labels. Null labels say nothing; with no
-    label at all, every row is selected.
+    label at all, every row with some text is selected.
     """
     target = labelled_texts(docs, labels.where("quality = 1"), "quality", settings.max_target)
     model = ImportanceModel.fit(target, docs, settings)
@@ -112,7 +127,7 @@ def select_by_labels(
 
 
 def hashed_grams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and text number of every token and pair of tokens.
+    """The bucket and text number of every token, pair of tokens and pair of letters.
 
     Tokens are runs of word characters or of punctuation. Case is kept, since it tells of quality,
     and a word that repeats the word before it is read as one common ditto mark.
@@ -124,18 +139,25 @@ def hashed_grams(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndar
     tokens[words[1:][(np.diff(tokens[words]) == 0) & (np.diff(text_no[words]) == 0)]] = _DITTO
     adjacent = text_no[1:] == text_no[:-1]
     pairs = mix(mix(tokens[:-1]) + tokens[1:])[adjacent]
-    grams = np.concatenate([tokens, pairs])
-    return bucket_of(grams, bucket_bits), np.concatenate([text_no, text_no[1:][adjacent]])
+
+    is_letter, codes = characters.kinds >= MARK, characters.codes
+    firsts = np.flatnonzero(is_letter[:-1] & is_letter[1:])
+    letters = mix(codes[firsts].astype(np.uint64) << np.uint64(32) | codes[firsts + 1])
+    letter_text_no = owners_of(np.diff(np.searchsorted(firsts, characters.bounds)))
+
+    buckets = [bucket_of(grams, bucket_bits) for grams in (tokens, pairs, letters)]
+    buckets[-1] += 2**bucket_bits
+    return np.concatenate(buckets), np.concatenate([text_no, text_no[1:][adjacent], letter_text_no])
 
 
 def _count_grams(docs: DataFrame, bucket_bits: int) -> np.ndarray:
     tally = partial(_tally_grams, bucket_bits)
     cells = docs.selectExpr("string(text)").mapInArrow(tally, "cell bigint, amount bigint")
-    return sum_vectors(cells, 2**bucket_bits)
+    return sum_vectors(cells, 2 << bucket_bits).reshape(2, -1)
 
 
 def _tally_grams(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2**bucket_bits, np.int64)
+    counts = np.zeros(2 << bucket_bits, np.int64)
     for batch in text_slices(batches):
         counts += np.bincount(hashed_grams(batch["text"], bucket_bits)[0], minlength=len(counts))
     cells = np.flatnonzero(counts)
@@ -147,7 +169,7 @@ def _store_keys(model: ImportanceModel, docs: DataFrame) -> DataFrame:
 
 
 def _top_keys(model: ImportanceModel, keys: DataFrame, k: int) -> Selection:
-    ranked, n_rows = number_rows(keys.select("sample_key"), [F.desc("sample_key")], "rank")
+    ranked, n_rows = number_rows(keys.select("sample_key").dropna(), [F.desc("sample_key")], "rank")
     last = ranked.where(F.col("rank") == min(k, n_rows) - 1).collect()
     return Selection(model, keys, last[0].sample_key if last else math.inf)
 
@@ -159,7 +181,8 @@ def _estimate_good_rows(keys: DataFrame, labels: DataFrame) -> int:
     """
     good = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).cast("int").alias("good"))
     strata = (
-        keys.join(good, "doc_id", "left")
+        keys.dropna(subset="log_weight")
+        .join(good, "doc_id", "left")
         .groupBy(F.floor(F.col("log_weight") / _STRATUM_WIDTH).alias("level"))
         .agg(F.count("*").alias("size"), F.avg("good").alias("share"))
         .toArrow()

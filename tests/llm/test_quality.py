@@ -1,9 +1,13 @@
 import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from citerate.llm import queries
 from citerate.llm.quality import (
@@ -14,6 +18,7 @@ from citerate.llm.quality import (
     select_by_labels,
 )
 from tests.llm.corpora import ODD_ROWS, docs_frame, in_order, prose
+from tests.support.building import frame
 from tests.support.comparing import rows_of
 
 
@@ -21,25 +26,47 @@ def buckets_of(text: str) -> np.ndarray:
     return hashed_grams(pa.array([text]), Resampling().bucket_bits)[0]
 
 
-def test_weights_are_log_ratios_of_the_two_models_whatever_the_batches(spark):
-    rng = random.Random(0)
-    raw = [prose(rng, rng.randint(1, 150)) for _ in range(30)] + ["ka ka", "ka ka !!"] * 3
-    model = ImportanceModel.fit(docs_frame(spark, raw[:10]), docs_frame(spark, raw))
-    seen, everywhere = (
-        np.bincount(np.concatenate([buckets_of(text) for text in texts]), minlength=2**14)
-        for texts in (raw[:10], raw)
-    )
-    prior = Resampling().prior_count
-    ratios = np.log((seen + prior) / (everywhere * seen.sum() / everywhere.sum() + prior))
-    grams = [ratios[buckets_of(text)] for text in raw]
-    found = dict(rows_of(model.weigh(docs_frame(spark, raw)), "doc_id", "log_weight"))
-    assert list(found.values()) == pytest.approx([g.mean() * min(len(g), 128) for g in grams])
+def plain_grams(text: str) -> tuple[list, list]:
+    """The n-grams of words and those of letters, unhashed."""
+    tokens, last_word = [], None
+    for token in re.findall(r"[a-z]+|[^a-z\s]+", text):
+        tokens.append("〃" if token == last_word else token)
+        last_word = token if token.isalpha() else last_word
+    return [*tokens, *pairwise(tokens)], re.findall("(?=([a-z]{2}))", text)
+
+
+def test_weights_and_draw_equal_a_plain_version(spark):
+    rng, settings = random.Random(0), Resampling(bucket_bits=22)
+    raw = [prose(rng, rng.randint(1, 150), "ka lo") for _ in range(30)] + ["ka ka", "zu zu !!"] * 3
+    grams, totals = list(map(plain_grams, raw)), np.zeros(len(raw))
+    for kind, prior in enumerate([settings.prior_count, settings.letter_prior_count]):
+        seen, overall = (Counter(g for own in grams[:n] for g in own[kind]) for n in (10, None))
+        scale = seen.total() / overall.total()
+        ratios = {g: (seen[g] + prior) / (n * scale + prior) for g, n in overall.items()}
+        totals += [sum(math.log(ratios[g]) for g in own[kind]) for own in grams]
+    weights = 128 * totals / [len(words) + len(letters) + 8 for words, letters in grams]
+
+    seed = xxhash.xxh64_intdigest(b"gumbel:42", 42)
+    bits = [xxhash.xxh64_intdigest(n.to_bytes(8, "little"), seed) for n in range(len(raw))]
+    keys = weights - np.log(-np.log([(value >> 11) / 2**53 for value in bits]))
+    labels, strata = {n: int(n < 10) for n in [*range(12), 30, 31]}, weights // 4
+
+    def share_of_good(stratum):
+        nearest = min(strata[list(labels)], key=lambda other: (abs(other - stratum), -other))
+        return np.mean([label for n, label in labels.items() if strata[n] == nearest])
+
+    k = round(sum(map(share_of_good, strata)))
+    known = frame(spark, "doc_id bigint, quality int", labels.items())
+    found = rows_of(select_by_labels(docs_frame(spark, raw), known, settings).verdicts())
+    assert 10 < k < 33
+    expected = zip(range(len(raw)), weights, keys, keys >= np.sort(keys)[-k])
+    np.testing.assert_allclose(found, list(expected))
 
 
 def test_draw_has_exactly_k_rows_in_proportion_to_their_weights(spark):
-    ratios = np.zeros(2**14)
+    ratios = np.zeros(2 * 2**14)
     ratios[buckets_of("heavy")] = math.log(3)
-    model = ImportanceModel(ratios, Resampling())
+    model = ImportanceModel(ratios, Resampling(passage_grams=1, neutral_grams=0))
     docs = docs_frame(spark, ["heavy", "light"] * 20_000)
     drawn = rows_of(resample(docs, model, 1000).apply(docs))
     assert len(drawn) == 1000
@@ -58,6 +85,17 @@ def test_documents_with_hidden_labels_are_told_apart(spark, data_dir, labels):
         assert low <= np.mean([selected[i] for i in hidden]) <= high
 
 
+def test_blank_texts_and_short_junk_are_rejected(spark, data_dir, labels):
+    docs, known = (queries.open_table(spark, data_dir, name) for name in ("documents", "labels"))
+    # The junk is made up for the test.
+    junk = [None, "", " \n"] * 20 + ["xq zzk vvw"] * 20 + ["qwrt kjhg"]
+    planted = docs_frame(spark, [(-number, text) for number, text in enumerate(junk, 1)])
+    verdicts = select_by_labels(docs.select("doc_id", "text").union(planted), known).verdicts()
+    selected = dict(rows_of(verdicts, "doc_id", "selected"))
+    assert not any(is_selected for doc_id, is_selected in selected.items() if doc_id < 0)
+    assert np.mean([selected[i] for i, row in labels.items() if row["quality"]]) > 0.98
+
+
 def test_query_gives_a_verdict_on_every_document(spark, data_dir, documents, labels):
     selected = dict(rows_of(queries.quality_selection(spark, data_dir), "doc_id", "selected"))
     assert len(selected) == len(documents)
@@ -65,13 +103,14 @@ def test_query_gives_a_verdict_on_every_document(spark, data_dir, documents, lab
 
 
 @pytest.mark.parametrize("known", [[], [(5, 1), (5, 1), (5, 0), (1, 1), (4, None), (None, 0)]])
-def test_odd_rows_all_stay_when_none_is_known_to_be_bad(spark, odd_docs, known):
+def test_odd_texts_all_stay_when_none_is_known_to_be_bad(spark, odd_docs, known):
     selection = select_by_labels(odd_docs, spark.createDataFrame(known, "doc_id long, quality int"))
     kept = selection.apply(odd_docs)
     assert kept.columns == odd_docs.columns
-    unchanged = in_order((*row, "extra") for row in ODD_ROWS)
+    unchanged = in_order((*row, "extra") for row in ODD_ROWS[3:])
     assert rows_of(kept, "doc_id", "text", "log_weight") == unchanged
-    assert rows_of(selection.verdicts().where("doc_id IN (1, 2, 3)"), "log_weight") == [(0,)] * 3
+    blank = selection.verdicts().where("doc_id IN (1, 2, 3)")
+    assert rows_of(blank, "log_weight", "selected") == [(None, False)] * 3
 
 
 def test_empty_table(spark, odd_docs):
