@@ -113,7 +113,9 @@ class Annuli:
         self.n_scored += len(queries) * n_rows
         kind = float if longest_query * self._longest[annulus] < _EXACT_IN_FLOATS else object
         scores = queries.astype(kind) @ members.reshape(n_rows, -1).T.astype(kind)
-        return (scores if kind is float else scores.clip(NO_SCORE + 1, -NO_SCORE)).astype(np.int64)
+        if kind is object and np.abs(scores).max() >= -NO_SCORE:
+            raise OverflowError("an inner product does not fit in 64 bits; scale the vectors down")
+        return scores.astype(np.int64)
 
 
 class _Leaders:

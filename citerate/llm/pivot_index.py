@@ -36,11 +36,13 @@ _QUERIES_AT_ONCE = 2048
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null where that is not a finite 64-bit integer."""
+    """``floor(scale * x)`` of each component; null unless finite, and an error beyond 64 bits."""
 
     def to_integer(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        too_large = F.raise_error(F.format_string("%s is too large to quantise", value))
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(F.abs(value) < math.inf, too_large)
 
     return F.transform(vector, to_integer)
 
@@ -50,8 +52,8 @@ class PivotIndex:
     """Integer vectors, as rows of ``vec_id`` and ``vector``, sorted into annuli around pivots.
 
     A row takes no part, on either side, if its id, its vector or a component is null. Missing
-    components of a shorter vector are zero, so an empty one scores 0. A score beyond 64 bits stops
-    at the end of that range. Other columns are not read.
+    components of a shorter vector are zero, so an empty one scores 0. A score beyond 64 bits is an
+    error. Other columns are not read.
     """
 
     pivots: Broadcast

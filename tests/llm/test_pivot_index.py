@@ -74,20 +74,24 @@ def test_odd_vectors(spark):
     assert rows_of(found) == list(plain_search([*usable, usable[0]], usable, 10, False))
 
 
-def test_huge_vectors_score_exactly_and_overflow_stops_at_the_range(spark):
+def test_huge_vectors_score_exactly_and_an_overflow_is_refused(spark):
     frame = vector_frame(spark, [(1, [3, 1]), (2, [2**60 + 1, 1]), (3, [-(2**60), 0])])
-    found = rows_of(PivotIndex.build(frame).search(frame.where("vec_id < 3"), 3))
-    assert [row[2:] for row in found] == [
-        *[(2, 3 * 2**60 + 4), (1, 10), (3, -3 * 2**60)],
-        *[(2, 2**63 - 1), (1, 3 * 2**60 + 4), (3, -(2**63) + 2)],
-    ]
-
-
-def test_components_that_cannot_be_quantised_become_null(spark):
-    values = [0.5, -0.001, math.nan, math.inf, -math.inf, 3e38, None]
-    frame = spark.createDataFrame([(values,), (None,)], "embedding array<float>")
-    found = [row[0] for row in frame.select(quantize(F.col("embedding"), 256)).collect()]
-    assert found == [[128, -1, None, None, None, None, None], None]
+    index = PivotIndex.build(frame)
+    found = rows_of(index.search(frame.where("vec_id = 1"), 3))
+    assert [row[2:] for row in found] == [(2, 3 * 2**60 + 4), (1, 10), (3, -3 * 2**60)]
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        index.search(frame.where("vec_id = 2"), 3).collect()
+
+
+def test_components_become_null_unless_finite_and_are_refused_if_too_large(spark):
+    def quantized(*vectors):
+        frame = spark.createDataFrame(list(zip(vectors)), "embedding array<float>")
+        return [row[0] for row in frame.select(quantize(F.col("embedding"), 256)).collect()]
+
+    values = [0.5, -0.001, math.nan, math.inf, -math.inf, None]
+    assert quantized(values, None) == [[128, -1, None, None, None, None], None]
+    with pytest.raises(Exception, match="too large to quantise"):
+        quantized([3e38])
 
 
 def test_empty_sides_and_a_lone_vector(spark):
