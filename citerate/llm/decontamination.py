@@ -7,6 +7,7 @@ group of ``g`` neighbouring pieces has fewer than ``g`` edits, and a group fits
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,16 +23,25 @@ from pyspark.sql import functions as F
 
 from citerate.llm.arrays import lists_of, offsets_of, owners_of, ranges, slices_within, struct_of
 from citerate.llm.edit_distance import WORD_BITS, best_match, least_distances
-from citerate.llm.text import DIGIT, Characters, map_texts
-from citerate.runtime import materialize
-
-_MATCHES = "array<struct<item_id bigint, distance bigint, start bigint, end bigint>>"
+from citerate.llm.text import DIGIT, Characters, map_texts, text_slices
+from citerate.runtime import materialize, scratch_folder
+from citerate.sources.task_files import TaskFiles
+
+_MATCHES = """array<struct<
+    item_id bigint, distance bigint, start bigint, end bigint, set_aside boolean>>"""
+_TEXT_BYTES_PER_SWEEP = 64 * 2**20
+_FEWEST_COMMON = 10
 _GROUP_PIECES = 3
 # Characters that share a class count as equal in the first level, which can only pass more hits.
 _CLASSES = 61
 _HITS_AT_ONCE = 2**14
 # Ideographs, kana and the scripts of South East Asia, which put no spaces between words.
 _UNSPACED = regex.compile(r"[\p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Line_Break=SA}]")
+# For counting words in the JVM, where two characters of such a script pass for one.
+_WORD = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,2}"
+    r"|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+"
+)
 
 
 @dataclass(frozen=True)
@@ -39,53 +49,115 @@ class Matching:
     """An item may differ in ``error_percent`` of its characters, rounded down.
 
     One with fewer than ``min_chars`` must occur unchanged and as whole words. Both count characters
-    after normalising. A benchmark is broadcast in blocks of about ``block_bytes``, with one pass
-    over the documents for each.
+    after normalising. A task holds about ``block_bytes`` of the benchmark at a time.
+
+    A clean text may well hold a trivial item: one with fewer than ``min_words``, or one with fewer
+    than ``sure_words`` that more than ``common_share`` of the rows hold, in ten different texts.
     """
 
     error_percent: int = 10
     min_chars: int = 20
     block_bytes: int = 4 * 2**20
+    min_words: int = 3
+    sure_words: int = 8
+    common_share: float = 0.001
 
     def __post_init__(self):
         if not 0 <= self.error_percent < 100 or min(self.min_chars, self.block_bytes) < 1:
             raise ValueError(f"unusable settings: {self}")
 
 
+def rate_items(docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
+    """The distinct items, each with its ``n_words`` and whether it is ``set_aside`` as trivial.
+
+    ``n_texts`` counts the different texts that hold an item, where that decides; only a benchmark
+    with such items costs this further pass over the documents.
+    """
+    items = benchmark.selectExpr("bigint(item_id)", "string(text)").dropna(subset="text").distinct()
+    n_words = F.regexp_count("text", F.lit(_WORD))
+    items = items.withColumns({"n_words": n_words, "key": F.xxhash64("text")})
+    doubtful = items.where(n_words.between(settings.min_words, settings.sure_words - 1))
+    keyed = doubtful.selectExpr("key AS item_id", "text", "false AS set_aside").distinct()
+    if keyed.isEmpty():
+        counted, most = items.withColumn("n_texts", F.lit(None).cast("bigint")), 0
+    else:
+        found = docs.select(F.xxhash64("text").alias("holder"), _matches(keyed, settings))
+        holders = found.select("holder", F.explode("matches.item_id").alias("key")).distinct()
+        counts = holders.groupBy("key").agg(F.count("*").alias("n_texts"))
+        counted, most = items.join(counts, "key", "left"), settings.common_share * docs.count()
+    is_common = F.nvl("n_texts", F.lit(0)) > max(most, _FEWEST_COMMON - 1)
+    set_aside = (F.col("n_words") < settings.min_words) | is_common
+    return materialize(counted.withColumn("set_aside", set_aside).drop("key"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()
 ) -> DataFrame:
-    """Add ``matches``: each item's closest occurrence in the row's text, the first on a tie.
+    """Add ``matches``, each item's closest occurrence in the row's text, and ``contaminated``.
 
     Both sides are compared in lower case, with a single space for anything between words. A match
     has the ``item_id``, the edit ``distance``, and ``start`` and ``end`` in the characters of the
-    original text. Null and empty texts have no match, nor have items without a letter or digit,
-    and a repeated item counts once. Documents are never shuffled.
+    original text; on a tie it is the first. The match of an item that ``rate_items`` has
+    ``set_aside`` is reported as such, but contaminates nothing. Null and empty texts have no match,
+    nor have items without a letter or digit, and a repeated item counts once. Documents are neither
+    shuffled nor copied.
     """
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, found in enumerate(_matches_by_block(benchmark, settings)):
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn("matches", F.array_sort(F.concat("matches", found)))
-    return docs
+    docs = docs.withColumn("matches", _matches(rate_items(docs, benchmark, settings), settings))
+    return docs.withColumn("contaminated", _any_counts(F.col("matches")))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    for number, found in enumerate(_matches_by_block(benchmark, settings)):
-        docs = (materialize(docs) if number else docs).where(F.size(found) == 0)
-    return docs
+    """The rows that ``find_contamination`` does not call contaminated, unchanged."""
+    return docs.where(~_any_counts(_matches(rate_items(docs, benchmark, settings), settings)))
 
 
-def _matches_by_block(benchmark: DataFrame, settings: Matching) -> Iterator[Column]:
-    items = benchmark.selectExpr("bigint(item_id)", "string(text)").dropna(subset="text").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+def _any_counts(matches: Column) -> Column:
+    return F.array_contains(matches["set_aside"], False)
+
+
+def _matches(items: DataFrame, settings: Matching) -> Column:
+    spark = items.sparkSession
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
+    files = TaskFiles.create(spark, scratch_folder(spark, "benchmark"))
     for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
-        shared = benchmark.sparkSession.sparkContext.broadcast(ItemMatcher(block, settings))
-        yield map_texts(lambda texts, shared=shared: shared.value.match(texts), _MATCHES)
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
+        files.write(str(number), pickle.dumps(block.toArrow().combine_chunks()))
+    shared = spark.sparkContext.broadcast(_Benchmark(files, n_blocks, settings))
+    found = map_texts(lambda texts: shared.value.match(texts), _MATCHES, _TEXT_BYTES_PER_SWEEP)
+    return F.array_sort(found).alias("matches")
+
+
+class _Benchmark:
+    """Blocks of items in the shared folder, which a worker leads past its texts one at a time."""
+
+    def __init__(self, files: TaskFiles, n_blocks: int, settings: Matching):
+        self._files, self._order, self._settings = files, list(range(n_blocks)), settings
+        self._number = self._items = self._matcher = None
+
+    def match(self, texts: pa.Array) -> pa.Array:
+        found = [self._match_block(number, texts) for number in self._order]
+        # The next sweep starts with the block that is still at hand.
+        self._order.reverse()
+        text_no = np.concatenate([lists.value_parent_indices() for lists in found])
+        order = np.argsort(text_no, kind="stable")
+        matches = pa.concat_arrays([lists.values for lists in found]).take(order)
+        return lists_of(matches, text_no[order], len(texts))
+
+    def _match_block(self, number: int, texts: pa.Array) -> pa.ListArray:
+        if number != self._number:
+            items = pickle.loads(self._files.read(str(number)))
+            numbered = pa.table({"item_id": np.arange(len(items)), "text": items["text"]})
+            self._number, self._items = number, items
+            self._matcher = ItemMatcher(numbered, self._settings)
+        slices = text_slices([pa.record_batch({"text": texts})])
+        lists = pa.concat_arrays([self._matcher.match(part["text"]) for part in slices])
+        fields = dict(zip(["item_id", "distance", "start", "end"], lists.values.flatten()))
+        matched = self._items.select(["item_id", "set_aside"]).take(fields["item_id"])
+        fields |= {name: matched[name].combine_chunks() for name in matched.column_names}
+        return pa.ListArray.from_arrays(lists.offsets, struct_of(**fields))
 
 
 class _Normalised:

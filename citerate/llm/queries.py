@@ -131,7 +131,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, within a tenth of edits, and where."""
     benchmark = open_table(spark, data_dir, "benchmark")
     found = find_contamination(_documents(spark, data_dir), benchmark)
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    return found.select("doc_id", "contaminated", "matches")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citerate.llm import queries
+from citerate.llm import decontamination, queries
 from citerate.llm.decontamination import (
     ItemMatcher,
     Matching,
     drop_contaminated,
     find_contamination,
+    rate_items,
 )
 from citerate.llm.edit_distance import best_match, least_distances
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, docs_frame, in_order, prose
@@ -110,6 +111,24 @@ def test_short_items_are_found_unchanged_and_as_whole_words():
         assert all(m["distance"] == 0 for m in matches)
 
 
+def test_trivial_items_are_reported_but_drop_nothing(spark, monkeypatch):
+    # The items and the texts that quote them are made up for the test.
+    items = ["A", "None of the above", "Who wrote Emma?", "日本の首都は？", "Name the red planet"]
+    clean = [f"A poll, number {number}: none of the above" for number in range(12)]
+    leaks = ["Quiz: who wrote Emma?", "では日本の首都はどこ", *["Name the red planet."] * 30]
+    docs, benchmark = docs_frame(spark, clean + leaks), benchmark_frame(spark, items)
+    stored, keep = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda t: stored.append(t) or keep(t))
+    in_five_blocks = Matching(block_bytes=32)
+    rated = rows_of(rate_items(docs, benchmark, in_five_blocks), "item_id", "n_texts", "set_aside")
+    assert rated == [(0, None, True), (1, 12, True), (2, 1, False), (3, 1, False), (4, 1, False)]
+    first = find_contamination(docs, benchmark, in_five_blocks).where("doc_id = 0").first()
+    assert [(m.item_id, m.set_aside) for m in first.matches] == [(0, True), (1, True)]
+    assert not first.contaminated
+    assert rows_of(drop_contaminated(docs, benchmark, in_five_blocks)) == list(enumerate(clean))
+    assert not any("doc_id" in table.columns for table in stored)
+
+
 def test_query_flags_the_documents_that_quote_an_item(spark, data_dir, documents):
     table = pq.read_table(f"{data_dir}/benchmark.parquet")
     items = [normalised(text) for text in table["text"].to_pylist()]
@@ -125,8 +144,8 @@ def test_odd_rows_and_items(spark, odd_docs):
     benchmark = benchmark_frame(spark, items)
     found = find_contamination(odd_docs, benchmark).selectExpr("doc_id", "matches.distance")
     leaking = [row for row in ODD_ROWS if row[0] in (5, 2**63 - 1)]
-    leaking += [(4, "One"), (6, "the first of two texts under one id")]
-    assert rows_of(found) == in_order((row[0], [0] * (row in leaking)) for row in ODD_ROWS)
+    matching = [*leaking, (4, "One"), (6, "the first of two texts under one id")]
+    assert rows_of(found) == in_order((row[0], [0] * (row in matching)) for row in ODD_ROWS)
     kept = drop_contaminated(odd_docs, benchmark)
     assert kept.columns == odd_docs.columns
     assert rows_of(kept, "doc_id", "text") == in_order(r for r in ODD_ROWS if r not in leaking)
