@@ -69,10 +69,13 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shuffled shards of equal row counts, with size and checksum."""
     content = F.nvl("text", F.lit("")).cast("binary")
-    return assign_shards(open_table(spark, data_dir, "documents"), N_SHARDS).select(
+    measured = open_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+    )
+    return assign_shards(measured, N_SHARDS).select(
+        *measured.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -70,8 +70,9 @@ def assign_shards(
     """Add ``row_no`` from 0 in order of ``key``, and the ``shard`` and ``slot`` it is shuffled to.
 
     Shard sizes are at most one row apart and slots are gapless from 0. Every row gets a slot of
-    its own, whatever its text. Null keys come first, and rows that share a key are ordered by a
-    hash of their content, so the result never depends on the partitioning.
+    its own, whatever its text, so equal texts are spread like any others. Null keys come first, and
+    rows that share a key are ordered by a hash of their content, so the result never depends on the
+    partitioning.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
