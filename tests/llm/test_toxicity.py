@@ -3,11 +3,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from citerate.llm import queries
 from citerate.llm.frames import labelled_texts
-from citerate.llm.toxicity import ToxicityModel, Training
+from citerate.llm.text import Characters
+from citerate.llm.toxicity import ToxicityModel, Training, _NoisyOr
 from tests.llm.corpora import ODD_ROWS, docs_frame, prose
 from tests.support.comparing import rows_of
 
@@ -54,6 +56,55 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert together == pytest.approx(1 - math.prod(1 - score for score in alone))
 
 
+def plain_noisy_or(evidence_by_sentence, bias=-3.0):
+    """Each sentence is harmless with its logistic chance, relative to one without evidence."""
+    harmless = ((1 + math.exp(bias)) / (1 + math.exp(bias + e)) for e in evidence_by_sentence)
+    return 1 - math.prod(harmless)
+
+
+def test_scores_equal_a_plain_noisy_or_over_words_and_stems(spark):
+    words, stems = {"zwirf": 2.0, "ka": 0.25}, {"grob": 1.5, "grobnak": 1.0, "kal": 0.5}
+
+    def cue(text, salt):
+        return Characters(pa.array([text])).hashes(np.array([0]), np.array([len(text)]), salt)[0]
+
+    def evidence(sentence):
+        own = sentence.lower().split()
+        weights = [weight for word, weight in words.items() if word in own]
+        return sum(weights) + sum(stems[s] for s in stems if any(w.startswith(s) for w in own))
+
+    cues = [cue(text, salt) for salt, texts in enumerate([words, stems]) for text in texts]
+    model = ToxicityModel(np.array(cues), np.array([*words.values(), *stems.values()]))
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(1, 40), "ka lo GROB nak zwirf") for _ in range(50)]
+    expected = [plain_noisy_or(map(evidence, text.split("."))) for text in texts]
+    found = rows_of(model.score(docs_frame(spark, texts)), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected)
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    bags, labels = [[[0, 1], [2]], [[1]], [], [[0], [0, 2]]], [True, False, True, False]
+    hits = [[{"opens": c == own[0], "cue": c} for own in bag for c in own] for bag in bags]
+    kind = pa.list_(pa.struct({"opens": pa.bool_(), "cue": pa.int64()}))
+    table = pa.table({"bag": pa.array(hits, kind), "label": labels, "share": [2**32] * 4})
+    settings, z_scores = Training(), np.array([2.0, 3.0, 4.0])
+
+    def loss(values):
+        *weights, log_leak = values
+        total = np.dot(weights, settings.sparsity / z_scores**2 + settings.ridge * values[:-1] / 2)
+        for bag, is_toxic in zip(bags, labels):
+            clean = 1 - plain_noisy_or(sum(weights[c] for c in sentence) for sentence in bag)
+            clean *= math.exp(-math.exp(log_leak))
+            total -= math.log(1 - clean if is_toxic else clean)
+        return total
+
+    values = np.array([0.5, 1.5, 2.5, -3.0])
+    expected = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    # The last slope is taken along the leak, not its logarithm; the fit uses only the sign.
+    expected[-1] /= math.exp(values[-1])
+    assert _NoisyOr(table, z_scores, settings)._gradient(values) == pytest.approx(expected)
+
+
 def test_sample_is_bounded_and_fit_does_not_depend_on_the_partitioning(corpus, model):
     sample = labelled_texts(*corpus, "toxic", 20)
     assert rows_of(sample.groupBy("label").count()) == [(0, 20), (1, 20)]
