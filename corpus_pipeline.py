@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the
-tables ``labels`` and ``benchmark``. The first four drop documents and leave the others unchanged.
+tables ``labels`` and ``benchmark``. The first four drop documents and leave the others unchanged,
+whatever further columns they have. All read texts of any length whole, and make an empty table of
+an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,33 +16,50 @@ from citerate.llm.queries import TOKENIZER_FILE, open_table
 from citerate.llm.simhash import drop_near_duplicates
 from citerate.llm.tokens import read_tokenizer
 from citerate.llm.toxicity import ToxicityModel
-from citerate.runtime import on_all_cores, ship_package, store
+from citerate.runtime import on_all_cores, scratch_folder, ship_package
+from citerate.sources.stored import StoredTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards the good ones draws."""
+    """Keep the documents that importance resampling towards the good ones draws.
+
+    Null and blank texts go, and repeats of a row share its fate. Without labels all others stay.
+    """
     labels, docs = open_table(spark, sf_dir, "labels"), on_all_cores(docs)
     return select_by_labels(docs, labels).apply(docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that more likely than not hold a toxic sentence."""
+    """Drop the documents that more likely than not hold a toxic sentence.
+
+    A score of just 0.5 goes too. Null and empty texts stay, as all do if no label says toxic.
+    """
     return ToxicityModel.fit(docs, open_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near copies."""
+    """Keep the document with the least id of each group of SimHash near copies.
+
+    Of repeated rows one stays. Null and blank texts are copies of each other.
+    """
     ship_package(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, unless the item is trivial.
+
+    Null and empty texts stay, and repeated rows are judged one by one.
+    """
     return drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum, and its place."""
+    """One row per piece of a document, with its token ids, their checksum, and its place.
+
+    A null or empty text is one closing token, and a long one is cut into full sequences and a rest.
+    A repeated row is packed each time. Other columns are not carried on.
+    """
     ship_package(spark)
     pieces = pack_documents(docs, read_tokenizer(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
@@ -55,9 +74,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet under ``output``.
+
+    A stage whose result is already there is skipped, so a run that stopped can be taken up again.
+    Other inputs need another ``output``; by default it is a new place in the shared folder.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = open_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        result = StoredTable(spark, f"{output}/{name}")
+        docs = result.read() if result.commits() else result.replace(stage(spark, docs, sf_dir))
     return docs
