@@ -4,8 +4,10 @@ import pytest
 import corpus_pipeline
 from citerate.llm import queries
 from citerate.runtime import store
-from tests.llm.corpora import ODD_ROWS
+from citerate.sources.stored import StoredTable
+from tests.llm.corpora import ODD_ROWS, docs_frame
 from tests.support.comparing import rows_of
+from tests.support.stopping import stopping
 
 
 @pytest.fixture(scope="module")
@@ -53,5 +55,29 @@ def test_odd_and_empty_tables(spark, odd_docs, tmp_path, n_rows):
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     firsts = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
-    expected = [-(2**63), 1, 4, 5, 6, 6, 7, 8, 2**63 - 1][:n_rows]
+    expected = [-(2**63), 4, 5, 6, 6, 7, 8, 2**63 - 1][:n_rows]
     assert rows_of(firsts, "doc_id") == [(doc_id,) for doc_id in expected]
+
+
+def test_a_stopped_run_resumes_and_odd_rows_are_judged(spark, data_dir, stages, tmp_path):
+    names = ("quality", "toxicity", "decontamination")
+    good, harmless, clean = (stages[name].select("doc_id", "text") for name in names)
+    toxic_text, clean_text = (min(rows_of(docs))[1] for docs in (good.subtract(harmless), clean))
+    odd = [(-1, None), (-2, " "), (None, toxic_text), (-3, toxic_text), *[(-4, clean_text)] * 2]
+    for name in ("documents", "labels", "benchmark"):
+        table = queries.open_table(spark, data_dir, name)
+        if name == "documents":
+            table = table.unionByName(docs_frame(spark, odd), allowMissingColumns=True)
+        table.withColumnRenamed("lang", "score").write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def odd_ids_after(name):
+        kept = StoredTable(spark, f"{tmp_path}/out/{name}").read()
+        return [doc_id for (doc_id,) in rows_of(kept.where("nvl(doc_id, -1) < 0"), "doc_id")]
+
+    with stopping(StoredTable, "replace", on_call=4):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/*/rows/commit=*"))) == len(corpus_pipeline.STAGES)
+    assert odd_ids_after("quality") == [None, -4, -4, -3]
+    assert odd_ids_after("toxicity") == [-4, -4]
+    assert odd_ids_after("decontamination") == [-4]
