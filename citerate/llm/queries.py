@@ -13,7 +13,7 @@ from citerate.llm.pivot_index import PivotIndex, quantize
 from citerate.llm.quality import select_by_labels
 from citerate.llm.sharding import assign_shards
 from citerate.llm.simhash import group_near_duplicates
-from citerate.llm.token_alignment import align_tokens, count_pairs, groups_checksum, score_links
+from citerate.llm.token_alignment import align_tokens, count_pairs, score_links
 from citerate.llm.token_spans import TokenizerPair
 from citerate.llm.tokens import read_tokenizer
 from citerate.llm.toxicity import ToxicityModel
@@ -189,11 +189,9 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its sentence pieces, and how typically."""
     docs = _documents(spark, data_dir).selectExpr("bigint(doc_id)", "text")
-    aligned = align_tokens(docs, TokenizerPair.read(*ALIGNED_TOKENIZER_FILES)).drop("text")
-    aligned = store(aligned.withColumn("groups_sha256", groups_checksum()), "tokens")
-    return score_links(aligned, count_pairs(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    tokenizers = TokenizerPair.read(*ALIGNED_TOKENIZER_FILES)
+    aligned = store(align_tokens(docs, tokenizers).drop("text"), "tokens")
+    return score_links(aligned, count_pairs(aligned))
 
 
 def _quantized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

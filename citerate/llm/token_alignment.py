@@ -38,7 +38,7 @@ _BITS = 21
 _MASK = 2**_BITS - 1
 _GROUPS = "array<struct<start bigint, end bigint, a_ids array<int>, b_ids array<int>>>"
 _TOTALS = """n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint,
-    count_sum bigint, rare_links array<struct<pair bigint, n_links bigint>>"""
+    count_sum bigint, groups_sha256 string, rare_links array<struct<pair bigint, n_links bigint>>"""
 
 
 class _Side(NamedTuple):
@@ -119,11 +119,6 @@ def with_groups(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return aligned.withColumn("groups", _map_sides(list_groups, _GROUPS))
 
 
-def groups_checksum() -> Column:
-    """The SHA-256 of a row's groups, written like ``1,2|7;3|8,9``; empty if it has no tokens."""
-    return _map_sides(_checksums, "string")
-
-
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """A stored table of ``a_id`` and ``b_id``, with the ``count`` of the rows that link them.
 
@@ -146,8 +141,9 @@ def score_links(
     """Replace the tokens by ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum``.
 
     ``n_best`` counts the links whose pair is best in ``pairs``, and ``count_sum`` adds up the
-    counts of all. Without tokens all six are 0. The commonest pairs are broadcast; the others, of
-    which none can be hot, are joined, which changes no result.
+    counts of all. ``groups_sha256`` is the hash of the groups, written like ``1,2|7;3|8,9``.
+    Without tokens it is empty and the six numbers are 0. The commonest pairs are broadcast; the
+    others, of which none can be hot, are joined, which changes no result.
     """
     pair = (F.shiftleft(F.col("a_id").cast("bigint"), _BITS) + F.col("b_id")).alias("pair")
     pairs = pairs.select(pair, "count", F.col("is_best").cast("bigint"))
@@ -224,6 +220,7 @@ def _total_links(
         n_links=links.per_text(1),
         n_best=links.per_text(is_best[places]),
         count_sum=links.per_text(counts[places]),
+        groups_sha256=_checksums(a, b),
         rare_links=pa.ListArray.from_arrays(np.searchsorted(missed, links.edges), rare),
     )
 
