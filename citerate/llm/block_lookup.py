@@ -22,8 +22,8 @@ from citerate.llm.text import release_memory
 from citerate.runtime import task_count
 from citerate.sources.task_files import TaskFiles
 
-_PACKETS = "block bigint, shard bigint, n_rows bigint, packet binary"
-_ROWS_AT_ONCE = 2**14
+_PACKETS = "block bigint, shard bigint, n_rows bigint, packet array<binary>"
+_ROWS_AT_ONCE = 2**15
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The shard of each of a block's questions, and the questions as columns of non-negative integers,
@@ -84,8 +84,8 @@ class Lookups:
     ) -> None:
         """Have every block ``ask`` its questions, and every shard ``answer`` them.
 
-        ``answer`` gets all of a shard's questions, as rows that are always in the same order, and
-        gives columns of non-negative integers. With ``facts``, it also gets those of its ``shard``.
+        ``answer`` gets all of a shard's questions, always in the same order, and gives columns of
+        non-negative integers too. With ``facts``, it also gets those of its ``shard``.
         """
 
         def send(block: int, **fields) -> pa.RecordBatch:
@@ -99,15 +99,15 @@ class Lookups:
 
         def reply(packets: pa.Table, *own_facts: pa.Table) -> pa.Table:
             packets = packets.sort_by("block")
-            questions, edges = _unpack(packets)
-            sums = offsets_of(questions[:, 0])
-            questions[:, 0] = sums[1:] - np.repeat(sums[edges[:-1]], np.diff(edges))
+            (steps, *others), n_rows = _unpack(packets), packets["n_rows"].to_numpy()
+            sums, edges = offsets_of(steps), offsets_of(n_rows)
+            questions = [sums[1:] - np.repeat(sums[edges[:-1]], n_rows), *others]
             senders = (packets[name].to_numpy() for name in ("block", "shard"))
             return pa.table(_packets(*senders, answer(questions, *own_facts), edges))
 
         def keep(packets: pa.Table) -> pa.Table:
-            answers, _ = _unpack(packets.sort_by("shard"))
-            save_arrays(self.files, f"{topic}-{packets['block'][0]}", *answers.T)
+            answers = _unpack(packets.sort_by("shard"))
+            save_arrays(self.files, f"{topic}-{packets['block'][0]}", *answers)
             return packets.select(["block"])[:1]
 
         asked = map_blocks(blocks, self.n_blocks, send, _PACKETS)
@@ -136,23 +136,27 @@ class Lookups:
 def _packets(
     blocks: np.ndarray, shards: np.ndarray, columns: list[np.ndarray], edges: np.ndarray
 ) -> pa.RecordBatch:
-    n_rows, packets = np.diff(edges), [pa.array([], pa.binary())]
-    for some in slices_within(n_rows, _ROWS_AT_ONCE):
-        own = edges[some.start : some.stop + 1]
-        rows = np.column_stack([column[own[0] : own[-1]] for column in columns])
-        data, offsets = varints.encode(rows.ravel())
-        buffers = map(pa.py_buffer, [offsets[(own - own[0]) * len(columns)].astype(np.int32), data])
-        packets.append(pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, *buffers]))
-    fields = [blocks, shards, n_rows, pa.concat_arrays(packets)]
+    """A packet holds one column after another, so that the shuffle can compress runs."""
+    parts = pa.concat_arrays([part for column in columns for part in _encode_runs(column, edges)])
+    by_packet = np.arange(len(parts)).reshape(len(columns), -1).T.ravel()
+    packets = pa.ListArray.from_arrays(np.arange(len(edges)) * len(columns), parts.take(by_packet))
+    fields = [blocks, shards, np.diff(edges), packets]
     return pa.record_batch(fields, ["block", "shard", "n_rows", "packet"])
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in some packets, and where those of each packet begin."""
-    n_rows, contents = packets["n_rows"].to_numpy(), packets["packet"].to_numpy()
-    parts = slices_within(n_rows, _ROWS_AT_ONCE)
-    values = np.concatenate([varints.decode(b"".join(contents[some])) for some in parts])
-    return values.reshape(n_rows.sum(), -1), offsets_of(n_rows)
+def _encode_runs(values: np.ndarray, edges: np.ndarray) -> Iterator[pa.Array]:
+    for some in slices_within(np.diff(edges), _ROWS_AT_ONCE):
+        own = edges[some.start : some.stop + 1]
+        data, offsets = varints.encode(values[own[0] : own[-1]])
+        buffers = map(pa.py_buffer, [offsets[own - own[0]].astype(np.int32), data])
+        yield pa.Array.from_buffers(pa.binary(), len(own) - 1, [None, *buffers])
+
+
+def _unpack(packets: pa.Table) -> list[np.ndarray]:
+    """The columns of some packets, joined end to end."""
+    runs = list(slices_within(packets["n_rows"].to_numpy(), _ROWS_AT_ONCE))
+    columns = zip(*packets["packet"].to_pylist())
+    return [np.concatenate([varints.decode(b"".join(c[some])) for some in runs]) for c in columns]
 
 
 @contextmanager

@@ -105,11 +105,11 @@ class _Tree:
         keys = load_arrays(self.counts.lookups.files, f"contexts-{block}")[0].cumsum(dtype=np.int64)
         return self._shards(keys), [keys]
 
-    def answer(self, questions: np.ndarray, states: pa.Table) -> list[np.ndarray]:
+    def answer(self, questions: list[np.ndarray], states: pa.Table) -> list[np.ndarray]:
         """The bits of its backoff factor for a state, and 0 for any other context."""
         keys = states["context"].to_numpy() * self.depth + states["depth"].to_numpy() - 1
         factors = np.append(10 ** states["backoff"].to_numpy(), 0).view(np.int64)
-        return [factors[pd.Index(keys).get_indexer(questions[:, 0])]]
+        return [factors[pd.Index(keys).get_indexer(questions[0])]]
 
     def score(self, block: int, doc_ids: list, n_known: list, log_counts: list) -> pa.RecordBatch:
         texts, levels = self.counts.read(block, self.depth + 1)

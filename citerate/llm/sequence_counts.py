@@ -33,7 +33,8 @@ RARE, BOUNDARY = 0, 1
 # What is added to every word's count at the root.
 PRIOR = 0.5
 
-_TOKENS_PER_BLOCK = 5 * 2**19
+# The more a block holds, the more repeats it merges before asking; a token costs a task 90 bytes.
+_TOKENS_PER_BLOCK = 5_000_000
 _TOKENS_PER_SHARD = 2**21
 # A word is named by 77 bits of its hash: among ten billion, the odds of any clash are 1 in 3,000.
 _HASH_BITS = np.array([42, 35], np.uint64)
@@ -182,14 +183,14 @@ class SequenceCounts:
         counts = np.bincount(counted, minlength=len(left))
         return self._shards(left, right), [left, right // self.lookups.n_shards, counts]
 
-    def _add_up(self, length: int, questions: np.ndarray) -> list[np.ndarray]:
+    def _add_up(self, length: int, questions: list[np.ndarray]) -> list[np.ndarray]:
         """Each sequence's rank among the frequent, from 2, and twice its count or that plus one.
 
         The one goes to the first block that asks. Only words are told counts below the least one.
         """
-        (left, _), (right, distinct) = (pd.factorize(questions[:, side]) for side in (0, 1))
+        (left, _), (right, distinct) = map(pd.factorize, questions[:2])
         rows, _ = pd.factorize(left * len(distinct) + right, size_hint=len(left))
-        totals = np.bincount(rows, questions[:, 2]).astype(np.int64)
+        totals = np.bincount(rows, questions[2]).astype(np.int64)
         frequent = np.flatnonzero(totals >= self.min_count)
         ranks = np.zeros(len(totals), np.int64)
         ranks[frequent[np.argsort(-totals[frequent], kind="stable")]] = np.arange(len(frequent)) + 2
