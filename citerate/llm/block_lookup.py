@@ -117,9 +117,8 @@ class Lookups:
         else:
             both = shards.cogroup(facts.repartition(self.n_shards, "shard").groupBy("shard"))
             replies = both.applyInArrow(lambda packets, rows: reply(packets, rows), _PACKETS)
-        with _dropping_shuffle_files(blocks.sparkSession):
-            kept = replies.groupBy("block").applyInArrow(keep, "block bigint")
-            kept.write.format("noop").mode("append").save()
+        kept = replies.groupBy("block").applyInArrow(keep, "block bigint")
+        kept.write.format("noop").mode("append").save()
 
     def answers(self, topic: str, block: int, shards: np.ndarray, width: int) -> np.ndarray:
         """Inside a task, the columns of answers that a block got, in the order of its questions."""
@@ -160,7 +159,7 @@ def _unpack(packets: pa.Table) -> list[np.ndarray]:
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Free each query's shuffle files when it ends, not at some later garbage collection."""
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citerate.llm.arrays import offsets_of
-from citerate.llm.block_lookup import Questions, load_arrays, map_blocks, save_arrays
+from citerate.llm.block_lookup import (
+    Questions,
+    dropping_shuffle_files,
+    load_arrays,
+    map_blocks,
+    save_arrays,
+)
 from citerate.llm.sequence_counts import Level, SequenceCounts, sort_order
 from citerate.llm.suffix_tree import CONTEXT_SUMS, Smoothing, choose_states
 from citerate.runtime import scratch_folder, store
@@ -70,7 +76,8 @@ def score_corpus(
     flag = is_training.eqNullSafe(True).alias("is_training")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), flag)
     spark, depth = docs.sparkSession, settings.max_context
-    with TaskFiles.until_success(spark, scratch_folder(spark, "sequences")) as files:
+    scratch = scratch_folder(spark, "sequences")
+    with TaskFiles.until_success(spark, scratch) as files, dropping_shuffle_files(spark):
         counts, blocks = SequenceCounts.gather(texts, files, depth + 1, settings.min_count)
         numbers, lookups = blocks.select("block"), counts.lookups
         totals = blocks.groupBy().sum("n_tokens", "n_distinct", "n_rare_tokens", "n_rare_distinct")
@@ -106,10 +113,10 @@ class _Tree:
         return self._shards(keys), [keys]
 
     def answer(self, questions: list[np.ndarray], states: pa.Table) -> list[np.ndarray]:
-        """The bits of its backoff factor for a state, and 0 for any other context."""
+        """For a state the bits of its backoff factor, in single precision, and otherwise 0."""
         keys = states["context"].to_numpy() * self.depth + states["depth"].to_numpy() - 1
-        factors = np.append(10 ** states["backoff"].to_numpy(), 0).view(np.int64)
-        return [factors[pd.Index(keys).get_indexer(questions[0])]]
+        factors = np.append(10 ** states["backoff"].to_numpy(), 0).astype(np.float32)
+        return [factors.view(np.int32)[pd.Index(keys).get_indexer(questions[0])]]
 
     def score(self, block: int, doc_ids: list, n_known: list, log_counts: list) -> pa.RecordBatch:
         texts, levels = self.counts.read(block, self.depth + 1)
@@ -130,5 +137,6 @@ class _Tree:
         keys = self._context_keys(levels)
         order, backoffs = sort_order(keys), np.full(len(keys), np.nan)
         (told,) = self.counts.lookups.answers("states", block, self._shards(keys[order]), 1)
-        backoffs[order[told > 0]] = np.log10(told[told > 0].view(np.float64))
+        factors = told[told > 0].astype(np.int32).view(np.float32)
+        backoffs[order[told > 0]] = np.log10(factors, dtype=np.float64)
         return np.split(backoffs, offsets_of([len(level.totals.ids) for level in levels])[1:-1])
