@@ -136,7 +136,8 @@ def _packets(
     blocks: np.ndarray, shards: np.ndarray, columns: list[np.ndarray], edges: np.ndarray
 ) -> pa.RecordBatch:
     """A packet holds one column after another, so that the shuffle can compress runs."""
-    parts = pa.concat_arrays([part for column in columns for part in _encode_runs(column, edges)])
+    runs = [run for column in columns for run in _encode_runs(column, edges)]
+    parts = pa.chunked_array(runs, pa.binary()).combine_chunks()
     by_packet = np.arange(len(parts)).reshape(len(columns), -1).T.ravel()
     packets = pa.ListArray.from_arrays(np.arange(len(edges)) * len(columns), parts.take(by_packet))
     fields = [blocks, shards, np.diff(edges), packets]

@@ -10,7 +10,6 @@ just the words, sequences and contexts that it holds.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
