@@ -167,9 +167,12 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Whitening.fit(vectors, n_components=4)
     n = F.lit(model.centre.n).cast("bigint")
     sums = F.lit(list(map(str, model.centre.sums))).try_cast("array<bigint>")
-    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
-    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+
+    def square(value: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(n, F.nvl(value, F.lit(0))), total)
+        return F.try_multiply(gap, gap)
+
+    deviation = F.aggregate(F.zip_with("vector", sums, square), F.lit(0).cast("bigint"), F.try_add)
     return (
         model.apply(vectors)
         .withColumn("deviation", deviation)
