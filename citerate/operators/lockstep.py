@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from citerate.runtime import scratch_folder
+from citerate.runtime import shared_folder
 from citerate.sources.task_files import TaskFiles
 
 FAN_IN = 8
@@ -92,19 +92,19 @@ def run_in_lockstep[Step](
     lost, the stage starts again from the saved steps, on as many cores as are then left.
     """
     spark = rows.sparkSession
-    progress = TaskFiles.create(spark, scratch_folder(spark, "lockstep"))
     saved, n_idle = [], 0
-    while True:
-        try:
-            n_tasks = min(max_tasks, task_slots(spark))
-            _run_stage(rows, work, n_tasks, progress, saved, steps_per_save)
-            return _steps_of(progress.read_series(_SAVED_STEPS))
-        except (Py4JJavaError, PySparkException) as failure:
-            before, saved = saved, list(progress.read_series(_SAVED_STEPS))
-            n_idle = n_idle + 1 if len(saved) == len(before) else 0
-            if n_idle == _MAX_IDLE_ATTEMPTS or "SPARK_JOB_CANCELLED" in str(failure):
-                raise
-            log.warning("the stage failed; resuming from its save number %d", len(saved))
+    with TaskFiles.until_success(spark, shared_folder(spark)) as progress:
+        while True:
+            try:
+                n_tasks = min(max_tasks, task_slots(spark))
+                _run_stage(rows, work, n_tasks, progress, saved, steps_per_save)
+                return _steps_of(progress.read_series(_SAVED_STEPS))
+            except (Py4JJavaError, PySparkException) as failure:
+                before, saved = saved, list(progress.read_series(_SAVED_STEPS))
+                n_idle = n_idle + 1 if len(saved) == len(before) else 0
+                if n_idle == _MAX_IDLE_ATTEMPTS or "SPARK_JOB_CANCELLED" in str(failure):
+                    raise
+                log.warning("the stage failed; resuming from its save number %d", len(saved))
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ BUCKET_BYTES = 4 * 2**20
 
 
 class KeyedTable(StoredTable):
-    """Each write is laid out in hash buckets of ``key``, as many as keep them to ``BUCKET_BYTES``.
+    """Each write is laid out in hash buckets of ``key``, of about ``BUCKET_BYTES`` or half that.
 
     A key's rows therefore cost one small file for each of the few current writes, however many
     other keys the table holds. The table can also be read whole, like any stored table.

@@ -25,6 +25,7 @@ from citerate.plans.answering import open_assistant
 from citerate.plans.search import open_retriever
 from citerate.runtime import materialize
 from citerate.settings import Settings
+from citerate.sources.call_log import stage_journal
 from citerate.sources.keyed import KeyedTable
 from citerate.streaming.feeds import Run
 
@@ -44,8 +45,9 @@ def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -
             return
         script = with_context(questions, open_retriever(batch.sparkSession, settings))
         script = script.unionByName(_memories(table, questions), allowMissingColumns=True)
-        answers = answer_in_order(script.withColumn("role", F.lit("user")), assistant)
-        table.append_once(answers, label)
+        script = script.withColumn("role", F.lit("user"))
+        with stage_journal(table.spark, questions.count(), settings.replies_per_save) as journal:
+            table.append(answer_in_order(script, assistant, journal), label)
 
     question = F.when(is_question() & ~is_exit(), F.col("text"))
     turns = messages.select(*MESSAGE_ID, is_exit().alias("is_exit"), question.alias("text"))

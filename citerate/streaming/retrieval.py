@@ -17,6 +17,7 @@ from citerate.plans.search import open_retriever
 from citerate.plugins.encoders import Encoder
 from citerate.runtime import materialize
 from citerate.settings import Settings
+from citerate.sources.call_log import stage_journal
 from citerate.sources.stored import StoredTable
 from citerate.sources.tables import empty_frame
 from citerate.streaming.feeds import Run
@@ -42,14 +43,16 @@ def start_answering(
 
     Ids stay in the state store for good, since a repeat may come at any later time.
     """
-    complete = partial(generate, model=settings.ready_model(), temperature=settings.temperature)
+    call = partial(generate, model=settings.ready_model(), temperature=settings.temperature)
 
     def answer(batch: DataFrame, label: str) -> None:
         # The state store must see each batch whole and once, even one whose answers are stored.
-        batch = materialize(batch)
-        retriever = open_retriever(batch.sparkSession, settings)
-        answers = answer_from_passages(batch, retriever, complete, settings.question_template)
-        StoredTable(batch.sparkSession, output).append_once(answers, label)
+        batch, spark = materialize(batch), batch.sparkSession
+        retriever = open_retriever(spark, settings)
+        with stage_journal(spark, batch.count(), settings.replies_per_save) as journal:
+            complete = partial(call, journal=journal)
+            answers = answer_from_passages(batch, retriever, complete, settings.question_template)
+            StoredTable(spark, output).append_once(answers, label)
 
     asked = questions.where(is_asked("question")).select("query_id", "question")
     return run.each_batch(asked.dropDuplicates(["query_id"]), answer)

@@ -1,11 +1,14 @@
 """Small tables and observable plug-ins."""
 
 import json
+import os
+import time
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,3 +99,23 @@ class EchoModel(LanguageModel):
             return f"[{prompt}]"
 
         return complete
+
+
+@dataclass(frozen=True)
+class FragileModel(EchoModel):
+    """Takes down the first ``n_losses`` attempts of a task, at a prompt that ends in ``fatal``."""
+
+    fatal: str | tuple[str, ...] = ()
+    n_losses: int = 2
+
+    def connect(self, temperature):
+        complete, attempt = super().connect(temperature), TaskContext.get().attemptNumber()
+
+        def complete_or_die(prompt):
+            if prompt.endswith(self.fatal) and attempt < self.n_losses:
+                # The other tasks end meanwhile, so that none is cut off in the middle of a call.
+                time.sleep(0.5 * attempt)
+                os._exit(1)
+            return complete(prompt)
+
+        return complete_or_die

@@ -24,7 +24,7 @@ from citerate.settings import Settings
 from citerate.sources.folders import PackedFolder
 from citerate.sources.stored import StoredTable
 from citerate.sources.task_files import TaskFiles
-from tests.support.building import EchoModel, Journal, frame
+from tests.support.building import EchoModel, FragileModel, Journal, frame
 from tests.support.comparing import rows_of
 
 
@@ -144,26 +144,6 @@ def test_answering_refuses_to_start_without_model_or_key(spark, settings, output
         replace(settings, index_location="", temperature=None)
 
 
-@dataclass(frozen=True)
-class FragileModel(EchoModel):
-    """Takes down the first ``n_losses`` attempts of a task, at a prompt that ends in ``fatal``."""
-
-    fatal: str | tuple[str, ...] = ()
-    n_losses: int = 2
-
-    def connect(self, temperature):
-        complete, attempt = super().connect(temperature), TaskContext.get().attemptNumber()
-
-        def complete_or_die(prompt):
-            if prompt.endswith(self.fatal) and attempt < self.n_losses:
-                # The other tasks end meanwhile, so that none is cut off in the middle of a call.
-                time.sleep(0.5 * attempt)
-                os._exit(1)
-            return complete(prompt)
-
-        return complete_or_die
-
-
 def test_a_restart_sends_only_prompts_without_a_saved_answer(spark, calls, output):
     texts = [f"prompt {number}" for number in range(10)]
     prompts = frame(spark, "query_id int, prompt string", enumerate([*texts, *texts, "", None]))

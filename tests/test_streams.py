@@ -14,6 +14,7 @@ from citerate.sources.index import VectorIndex
 from citerate.sources.stored import StoredTable
 from citerate.streaming import chat, portfolio, retrieval
 from citerate.streaming.feeds import Run, read_feed, replay
+from tests.support.building import FragileModel, Journal, frame
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.stopping import stopping
 
@@ -149,4 +150,21 @@ def test_a_chat_batch_reads_no_more_when_more_conversations_are_silent(spark, sp
         chat.start_chat(feed, settings, output, run).awaitTermination()
         answers = StoredTable(spark, output).read().groupBy("n_earlier").count()
         assert rows_of(answers) == [(0, n_silent + 1), (1, 1)]
-    assert 0 < bytes_read[3] < 1.5 * bytes_read[1] < 1.5 * keyed.BUCKET_BYTES
+        # Buckets are counted in powers of two, so one holds between half its share and all of it.
+        assert 0.4 < bytes_read[-1] / keyed.BUCKET_BYTES < 1.2
+    assert SharedPath(spark, output).size() > 12 * bytes_read[-1]
+
+
+@pytest.mark.parametrize(
+    ("table", "start"), [("questions", retrieval.start_answering), ("chat_turns", chat.start_chat)]
+)
+def test_a_lost_task_of_a_batch_repeats_no_saved_call(spark, space, tmp_path, table, start):
+    # The questions and chat turns are made up for the test.
+    rows = [(n, f"q{n}") if table == "questions" else (0, n, "user", f"q{n}") for n in range(6)]
+    frame(spark, table, rows).write.parquet(inbox := space.output("inbox"))
+    calls, output = Journal(tmp_path), space.output("answers")
+    model = FragileModel(calls, fatal=("q3", "q5"), n_losses=1)
+    settings = space.settings(model=model, replies_per_save=1)
+    start(read_feed(spark, inbox, table), settings, output, space.run()).awaitTermination()
+    answers = rows_of(StoredTable(spark, output).read(), "answer")
+    assert answers == sorted((f"[{prompt}]",) for prompt in calls.entries()) and len(answers) == 6
