@@ -17,7 +17,7 @@ from itertools import batched, count
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import TaskContext
+from pyspark import BarrierTaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,11 +35,15 @@ log = logging.getLogger(__name__)
 
 
 class Peers:
-    """One task's view of the stage. All the tasks must call ``add_up`` equally often."""
+    """One task's view of the stage. All the tasks must call ``add_up`` equally often.
 
-    def __init__(self, files: TaskFiles, rank: int, n_tasks: int):
+    Spark itself runs a stage again if its input was lost; no ``attempt`` sees another's files.
+    """
+
+    def __init__(self, files: TaskFiles, rank: int, n_tasks: int, attempt: str = "0"):
         self.rank, self.n_tasks = rank, n_tasks
-        self._files, self._hops, self._written = files, count(), []
+        self._files, self._written = files, []
+        self._hops = (f"{attempt}-{number}" for number in count())
 
     def add_up(self, values: np.ndarray) -> np.ndarray:
         """The sum of every task's array, the same bit for bit in all of them.
@@ -125,7 +129,9 @@ def _run_stage(
     sums = TaskFiles.create(rows.sparkSession, progress.location)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        peers = Peers(sums, TaskContext.get().partitionId(), n_tasks)
+        task = BarrierTaskContext.get()
+        attempt = min(task.allGather(str(task.taskAttemptId())))
+        peers = Peers(sums, task.partitionId(), n_tasks, attempt)
         steps = work(batches, peers, _steps_of(saved))
         for number, some in enumerate(batched(steps, steps_per_save), len(saved)):
             if peers.rank == 0:

@@ -38,6 +38,13 @@ def test_a_task_gives_up_on_a_silent_peer(tmp_path, monkeypatch):
         Peers(TaskFiles(str(tmp_path)), 0, 2).add_up(np.ones(1))
 
 
+def test_the_files_of_an_earlier_attempt_are_not_read(tmp_path, monkeypatch):
+    monkeypatch.setattr(lockstep, "_MAX_WAIT_SECONDS", 0.01)
+    for rank, attempt in [(0, "first"), (1, "second")]:
+        with pytest.raises(TimeoutError):
+            Peers(TaskFiles(str(tmp_path)), rank, 2, attempt).add_up(np.ones(1))
+
+
 def test_steps_cover_the_rows_of_all_the_tasks(spark):
     def power_sums(batches, peers, taken):
         ids = np.concatenate([np.zeros(0, int), *(batch["id"] for batch in batches)])
