@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citerate.runtime import broadcast_if_small, scratch_folder
+from citerate.runtime import broadcast_if_small, shared_folder
 from citerate.sources.filesystem import SharedPath
 from citerate.sources.stored import BUCKET, BUCKET_COUNT, ROWS, StoredTable
 from citerate.sources.tables import empty_frame
+from citerate.sources.task_files import TaskFiles
 
 BUCKET_BYTES = 4 * 2**20
 
@@ -48,10 +49,14 @@ class KeyedTable(StoredTable):
         }
 
     def _save(self, rows: DataFrame, folder: str) -> int:
-        draft = scratch_folder(self.spark, "unsorted")
-        n_bytes = super()._save(rows, draft)
-        rows = self.spark.read.schema(rows.schema).parquet(draft)
-        n_buckets = 2 ** (n_bytes // BUCKET_BYTES).bit_length()
+        """The rows are drafted first, since their size decides the number of buckets."""
+        with TaskFiles.until_success(self.spark, shared_folder(self.spark)) as scratch:
+            n_bytes = super()._save(rows, draft := f"{scratch.location}/rows")
+            drafted = self.spark.read.schema(rows.schema).parquet(draft)
+            self._deal(drafted, 2 ** (n_bytes // BUCKET_BYTES).bit_length(), folder)
+        return SharedPath(self.spark, folder).size()
+
+    def _deal(self, rows: DataFrame, n_buckets: int, folder: str) -> None:
         folder = f"{folder}/{BUCKET_COUNT}={n_buckets}"
         if n_buckets == 1:
             # Unlike a partitioned write, this leaves a file with the schema even without rows.
@@ -59,7 +64,6 @@ class KeyedTable(StoredTable):
         else:
             placed = rows.withColumn(BUCKET, self._bucket(n_buckets)).repartition(BUCKET)
             placed.write.partitionBy(BUCKET).parquet(folder)
-        return SharedPath(self.spark, folder).size()
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(n_buckets))
