@@ -5,19 +5,22 @@ more than the pass. So does the stage's own ``allGather``, which wakes once a se
 every message through one machine. The tasks therefore add up their arrays through the shared
 folder, each reading those of a few others.
 
-Barrier stages need a fixed set of executors: Spark refuses them under dynamic allocation.
+Spark refuses barrier stages under dynamic allocation. There the same tasks form a plain stage, no
+wider than the live executors, and one that Spark tries again on its own fails the stage instead.
 """
 
 import logging
 import pickle
 import time
+import traceback
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import BarrierTaskContext
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,18 +130,43 @@ def _run_stage(
     steps_per_save: int,
 ) -> None:
     sums = TaskFiles.create(rows.sparkSession, progress.location)
+    barrier = _allows_barrier(rows.sparkSession)
+    join = _join_at_barrier if barrier else _join_once
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = BarrierTaskContext.get()
-        attempt = min(task.allGather(str(task.taskAttemptId())))
-        peers = Peers(sums, task.partitionId(), n_tasks, attempt)
-        steps = work(batches, peers, _steps_of(saved))
-        for number, some in enumerate(batched(steps, steps_per_save), len(saved)):
-            if peers.rank == 0:
-                progress.write(_SAVED_STEPS.format(number), pickle.dumps(some))
+        with join(sums, n_tasks) as peers:
+            steps = work(batches, peers, _steps_of(saved))
+            for number, some in enumerate(batched(steps, steps_per_save), len(saved)):
+                if peers.rank == 0:
+                    progress.write(_SAVED_STEPS.format(number), pickle.dumps(some))
         yield pa.record_batch({"rank": [peers.rank]})
 
-    rows.repartition(n_tasks).mapInArrow(run_task, "rank bigint", barrier=True).collect()
+    rows.repartition(n_tasks).mapInArrow(run_task, "rank bigint", barrier).collect()
+
+
+def _allows_barrier(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true"
+
+
+@contextmanager
+def _join_at_barrier(sums: TaskFiles, n_tasks: int) -> Iterator[Peers]:
+    task = BarrierTaskContext.get()
+    attempt = min(task.allGather(str(task.taskAttemptId())))
+    yield Peers(sums, task.partitionId(), n_tasks, attempt)
+
+
+@contextmanager
+def _join_once(sums: TaskFiles, n_tasks: int) -> Iterator[Peers]:
+    """A task's second attempt could not catch up with its peers, so it reports the first's fate."""
+    rank = TaskContext.get().partitionId()
+    if fate := sums.read(name := f"fate-{rank}"):
+        raise RuntimeError(f"task {rank} cannot rejoin its peers after this:\n{fate.decode()}")
+    sums.write(name, b"its worker was lost")
+    try:
+        yield Peers(sums, rank, n_tasks)
+    except Exception:
+        sums.write(name, traceback.format_exc().encode())
+        raise
 
 
 def _steps_of(saves: Iterable[bytes]) -> list:

@@ -1,6 +1,7 @@
 """Tasks that run at the same time and add up arrays between them."""
 
 import math
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,7 +46,30 @@ def test_the_files_of_an_earlier_attempt_are_not_read(tmp_path, monkeypatch):
             Peers(TaskFiles(str(tmp_path)), rank, 2, attempt).add_up(np.ones(1))
 
 
-def test_steps_cover_the_rows_of_all_the_tasks(spark):
+@pytest.fixture(params=["barrier", "plain"])
+def either_stage(request, monkeypatch):
+    monkeypatch.setattr(lockstep, "_allows_barrier", lambda _: request.param == "barrier")
+
+
+def test_steps_resume_after_a_worker_is_lost(spark, either_stage, tmp_path):
+    starts, lost = Journal(tmp_path / "starts"), tmp_path / "lost"
+
+    def multiples(batches, peers, taken):
+        n_rows = sum(map(len, batches))
+        if peers.rank == 0:
+            starts.note([len(taken)])
+        for factor in range(len(taken), 8):
+            total = peers.add_up(np.array([factor * n_rows])).item()
+            if (peers.rank, factor) == (1, 4) and not lost.exists():
+                lost.touch()
+                os._exit(1)
+            yield total
+
+    steps = run_in_lockstep(spark.range(100), multiples, max_tasks=2, steps_per_save=2)
+    assert steps == list(range(0, 800, 100)) and starts.entries() == [0, 4]
+
+
+def test_steps_cover_the_rows_of_all_the_tasks(spark, either_stage):
     def power_sums(batches, peers, taken):
         ids = np.concatenate([np.zeros(0, int), *(batch["id"] for batch in batches)])
         for power in range(len(taken), 5):
@@ -56,7 +80,7 @@ def test_steps_cover_the_rows_of_all_the_tasks(spark):
     assert steps == [(n_slots, sum(n**power for n in range(100))) for power in range(5)]
 
 
-def test_work_that_always_fails_is_not_tried_for_ever(spark, tmp_path):
+def test_work_that_always_fails_is_not_tried_for_ever(spark, either_stage, tmp_path):
     attempts = Journal(tmp_path)
 
     def fail(batches, peers, taken):
