@@ -23,17 +23,19 @@ class TaskFiles:
     location: str
 
     @classmethod
-    def create(cls, spark: SparkSession, parent: str) -> "TaskFiles":
-        """Make a folder with a new name under ``parent``."""
-        folder = SharedPath(spark, f"{parent}/{uuid.uuid4().hex}")
+    def create(cls, spark: SparkSession, parent: str, prefix: str = "") -> "TaskFiles":
+        """Make a folder under ``parent``, with a new name that starts with ``prefix``."""
+        folder = SharedPath(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         folder.make_folder()
         return cls(folder.resolved())
 
     @classmethod
     @contextmanager
-    def until_success(cls, spark: SparkSession, parent: str) -> Iterator["TaskFiles"]:
+    def until_success(
+        cls, spark: SparkSession, parent: str, prefix: str = ""
+    ) -> Iterator["TaskFiles"]:
         """Create a folder, and remove it unless the body fails."""
-        files = cls.create(spark, parent)
+        files = cls.create(spark, parent, prefix)
         yield files
         filesystem, folder = files._opened
         # A task that Spark has given up on may still be writing there.

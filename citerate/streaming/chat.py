@@ -21,11 +21,11 @@ from citerate.operators.retrieval.conversations import (
     is_question,
     with_context,
 )
-from citerate.plans.answering import open_assistant
+from citerate.plans.answering import open_assistant, with_paid_answers
 from citerate.plans.search import open_retriever
 from citerate.runtime import materialize
 from citerate.settings import Settings
-from citerate.sources.call_log import stage_journal
+from citerate.sources.call_log import BatchLog
 from citerate.sources.keyed import KeyedTable
 from citerate.streaming.feeds import Run
 
@@ -35,7 +35,10 @@ _STATE_SCHEMA = """next_turn bigint, ended boolean,
 
 
 def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -> StreamingQuery:
-    """Answer each question once all the turns before it have arrived, and append to ``output``."""
+    """Answer each question once all the turns before it have arrived, and append to ``output``.
+
+    A batch that is replayed after a stop repeats no call whose answer was saved.
+    """
     assistant = open_assistant(settings)
 
     def answer(batch: DataFrame, label: str) -> None:
@@ -46,8 +49,10 @@ def start_chat(messages: DataFrame, settings: Settings, output: str, run: Run) -
         script = with_context(questions, open_retriever(batch.sparkSession, settings))
         script = script.unionByName(_memories(table, questions), allowMissingColumns=True)
         script = script.withColumn("role", F.lit("user"))
-        with stage_journal(table.spark, questions.count(), settings.replies_per_save) as journal:
-            table.append(answer_in_order(script, assistant, journal), label)
+        with BatchLog.open(table.spark, output, label) as calls:
+            script = with_paid_answers(script, calls)
+            with calls.journal(questions.count(), settings.replies_per_save) as journal:
+                table.append(answer_in_order(script, assistant, journal), label)
 
     question = F.when(is_question() & ~is_exit(), F.col("text"))
     turns = messages.select(*MESSAGE_ID, is_exit().alias("is_exit"), question.alias("text"))

@@ -1,7 +1,5 @@
 """Streams that keep an index, the answers to questions and standing searches current."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from citerate.functions.text import digest
 from citerate.functions.vectors import is_searchable
 from citerate.operators.repeats import once_per_value
-from citerate.operators.retrieval.answers import answer_from_passages, generate, is_asked
+from citerate.operators.retrieval.answers import answer_from_passages, is_asked
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.operators.retrieval.search import distinct_questions
+from citerate.plans.answering import SavingCaller
 from citerate.plans.indexing import merge_changes
 from citerate.plans.search import open_retriever
 from citerate.plugins.encoders import Encoder
 from citerate.runtime import materialize
 from citerate.settings import Settings
-from citerate.sources.call_log import stage_journal
+from citerate.sources.call_log import BatchLog
 from citerate.sources.stored import StoredTable
 from citerate.sources.tables import empty_frame
 from citerate.streaming.feeds import Run
@@ -41,18 +40,20 @@ def start_answering(
 ) -> StreamingQuery:
     """Answer each ``query_id`` once, from the index as it is when the question arrives.
 
-    Ids stay in the state store for good, since a repeat may come at any later time.
+    Ids stay in the state store for good, since a repeat may come at any later time. A batch that is
+    replayed after a stop repeats no call whose answer was saved.
     """
-    call = partial(generate, model=settings.ready_model(), temperature=settings.temperature)
+    model, template = settings.ready_model(), settings.question_template
 
     def answer(batch: DataFrame, label: str) -> None:
         # The state store must see each batch whole and once, even one whose answers are stored.
-        batch, spark = materialize(batch), batch.sparkSession
-        retriever = open_retriever(spark, settings)
-        with stage_journal(spark, batch.count(), settings.replies_per_save) as journal:
-            complete = partial(call, journal=journal)
-            answers = answer_from_passages(batch, retriever, complete, settings.question_template)
-            StoredTable(spark, output).append_once(answers, label)
+        batch, table = materialize(batch), StoredTable(batch.sparkSession, output)
+        if table.has_label(label):
+            return
+        retriever = open_retriever(table.spark, settings)
+        with BatchLog.open(table.spark, output, label) as calls:
+            caller = SavingCaller(model, settings.temperature, calls, settings.replies_per_save)
+            table.append(answer_from_passages(batch, retriever, caller.complete, template), label)
 
     asked = questions.where(is_asked("question")).select("query_id", "question")
     return run.each_batch(asked.dropDuplicates(["query_id"]), answer)

@@ -14,7 +14,7 @@ from citerate.sources.index import VectorIndex
 from citerate.sources.stored import StoredTable
 from citerate.streaming import chat, portfolio, retrieval
 from citerate.streaming.feeds import Run, read_feed, replay
-from tests.support.building import FragileModel, Journal, frame
+from tests.support.building import EchoModel, FragileModel, Journal, frame
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.stopping import stopping
 
@@ -155,13 +155,42 @@ def test_a_chat_batch_reads_no_more_when_more_conversations_are_silent(spark, sp
     assert SharedPath(spark, output).size() > 12 * bytes_read[-1]
 
 
-@pytest.mark.parametrize(
+streams_that_call_a_model = pytest.mark.parametrize(
     ("table", "start"), [("questions", retrieval.start_answering), ("chat_turns", chat.start_chat)]
 )
-def test_a_lost_task_of_a_batch_repeats_no_saved_call(spark, space, tmp_path, table, start):
+
+
+def numbered_questions(spark, table, numbers):
     # The questions and chat turns are made up for the test.
-    rows = [(n, f"q{n}") if table == "questions" else (0, n, "user", f"q{n}") for n in range(6)]
-    frame(spark, table, rows).write.parquet(inbox := space.output("inbox"))
+    rows = [(n, f"q{n}") if table == "questions" else (0, n, "user", f"q{n}") for n in numbers]
+    return frame(spark, table, rows)
+
+
+@streams_that_call_a_model
+def test_a_replayed_batch_repeats_no_saved_call(spark, space, tmp_path, table, start):
+    inbox, output, calls = space.output("inbox"), space.output("answers"), Journal(tmp_path)
+
+    def run(model):
+        feed, settings = read_feed(spark, inbox, table), space.settings(model=model)
+        start(feed, settings, output, space.run()).awaitTermination()
+
+    numbered_questions(spark, table, range(4)).write.parquet(inbox)
+    for fail_on, n_calls in [("q3", 4), (None, 5)]:
+        # The stop comes after the calls, but before the batch counts as stored.
+        with stopping(StoredTable, "_save", after=True):
+            run(EchoModel(calls, fail_on))
+        assert len(calls.entries()) == n_calls
+    numbered_questions(spark, table, [4, 5]).write.parquet(inbox, "append")
+    run(EchoModel(calls))
+    answers = rows_of(StoredTable(spark, output).read(), "answer")
+    assert answers == sorted((f"[{prompt}]",) for prompt in set(calls.entries()))
+    assert (len(answers), len(calls.entries())) == (6, 7)
+    assert len(SharedPath(spark, f"{output}/_calls/_batches").names()) == 2
+
+
+@streams_that_call_a_model
+def test_a_lost_task_of_a_batch_repeats_no_saved_call(spark, space, tmp_path, table, start):
+    numbered_questions(spark, table, range(6)).write.parquet(inbox := space.output("inbox"))
     calls, output = Journal(tmp_path), space.output("answers")
     model = FragileModel(calls, fatal=("q3", "q5"), n_losses=1)
     settings = space.settings(model=model, replies_per_save=1)
