@@ -6,6 +6,11 @@ import numpy as np
 
 from citerate.llm.arrays import offsets_of, owners_of, ranges
 
+BLOCK_LENGTH = 256
+
+# A block's transfer matrix costs the cube of the labels per position, which only few labels repay.
+_MAX_LABELS_FOR_BLOCKS = 64
+
 
 class Posterior(NamedTuple):
     """Each label's probability at each position, and the expected count of each transition."""
@@ -14,12 +19,72 @@ class Posterior(NamedTuple):
     transitions: np.ndarray
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, block: int = BLOCK_LENGTH
+) -> Posterior:
     """Exact inference in consecutive chains of the given lengths.
 
     ``scores`` has a row per label and a column per position, and ``transitions[a, b]`` scores
-    label ``b`` after ``a``. The columns are rearranged step by step with the longest chain first,
-    so each step is one matrix product over all the chains that are still running.
+    label ``b`` after ``a``. Chains longer than ``block`` are worked on in blocks side by side,
+    which changes no result.
+    """
+    evidence = np.exp(scores - scores.max(axis=0))
+    moves = np.exp(transitions - transitions.max()).astype(evidence.dtype)
+    across_cuts = 0
+    if lengths.max(initial=0) > block and len(moves) <= _MAX_LABELS_FOR_BLOCKS:
+        lengths, across_cuts = _cut_into_blocks(evidence, moves, lengths, block)
+    marginals, within_blocks = _sweep(evidence, moves, lengths)
+    return Posterior(marginals, within_blocks + across_cuts)
+
+
+def _cut_into_blocks(
+    evidence: np.ndarray, moves: np.ndarray, lengths: np.ndarray, block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of the blocks, and the expected transitions from one block to the next.
+
+    What the rest of its chain says about a block's first and last label is multiplied into
+    ``evidence``, so that the block can stand as a chain of its own.
+    """
+    n_blocks = -(-lengths // block)
+    chain_no = owners_of(n_blocks)
+    sizes = np.minimum(lengths[chain_no] - block * ranges(0, n_blocks), block)
+    linked = np.flatnonzero(n_blocks[chain_no] > 1)
+    firsts = offsets_of(sizes)[linked]
+    transfers = _transfer_matrices(evidence, moves, firsts, sizes[linked])
+
+    followers = np.flatnonzero(np.diff(chain_no[linked]) == 0) + 1
+    from_before, from_after = np.ones((2, len(linked), len(moves)))
+    for number in followers:
+        message = from_before[number - 1] @ transfers[number - 1] @ moves
+        from_before[number] = message / message.max()
+    across_cuts = np.zeros(moves.shape)
+    for number in followers[::-1]:
+        onward = moves * (transfers[number] @ from_after[number])
+        from_after[number - 1] = onward.sum(axis=1) / onward.max()
+        joint = (from_before[number - 1] @ transfers[number - 1])[:, None] * onward
+        across_cuts += joint / joint.sum()
+    evidence[:, firsts] *= from_before.T
+    evidence[:, firsts + sizes[linked] - 1] *= from_after.T
+    return sizes, across_cuts
+
+
+def _transfer_matrices(
+    evidence: np.ndarray, moves: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """For each block, the relative weight of all its paths by their first and their last label."""
+    transfers = np.eye(len(moves)) * evidence.T[firsts, None]
+    for step in range(1, sizes.max()):
+        running = np.flatnonzero(sizes > step)
+        longer = transfers[running] @ moves * evidence.T[firsts[running] + step, None]
+        transfers[running] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    return transfers
+
+
+def _sweep(evidence: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> Posterior:
+    """Filter forwards and smooth backwards.
+
+    The columns are rearranged step by step with the longest chain first, so each step is one matrix
+    product over all the chains that are still running.
     """
     longest_first = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
@@ -29,8 +94,7 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
         (slice(before, before + end - start), slice(start, end))
         for before, start, end in zip(edges, edges[1:], edges[2:])
     ]
-    evidence = np.exp(scores - scores.max(axis=0)).take(order, axis=1)
-    moves = np.exp(transitions - transitions.max()).astype(evidence.dtype)
+    evidence = evidence.take(order, axis=1)
 
     beliefs = evidence / evidence.sum(axis=0)
     predicted = np.empty_like(beliefs)

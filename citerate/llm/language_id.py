@@ -83,7 +83,8 @@ class LanguageTagger:
         The prediction is the language with the greatest expected share of the words, the first in
         sorted order on a tie, and the score is that share. A span is a longest run of words with
         one likeliest language, from ``start`` to ``end`` in characters from 0. A text that is
-        null or has no letter, like any text if nothing was learnt, is ``und`` with score 0.
+        null or has no letter, like any text if nothing was learnt, is ``und`` with score 0. A line
+        of any length is one chain, and is labelled exactly.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         labels = map_texts(lambda texts: shared.value._label(texts), _RESULT, _SLICE_BYTES)
