@@ -3,25 +3,31 @@
 A document is a bag of sentences and is toxic if any of them is: its probability is the noisy-or of
 theirs (Viola, Platt and Zhang, 2005). A sentence is scored by logistic regression on cues, which
 are words and their stems. Spark counts all the candidates in the labelled texts and reduces each
-text to its cues; only those bags go into the fit. Near copies share the vote of one document.
+text to its cues. Those bags stay in the tasks of one barrier stage, which add up their gradients.
+Near copies share the vote of one document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from citerate.llm.arrays import lists_of, owners_of, struct_of
 from citerate.llm.frames import labelled_texts, with_fields
 from citerate.llm.simhash import group_near_duplicates
 from citerate.llm.text import DIGIT, Characters, Spans, map_texts, mix, text_slices
-from citerate.runtime import materialize
+from citerate.operators.lockstep import Peers, run_in_lockstep
+from citerate.runtime import BROADCAST_BYTES, collect_at_most, materialize
+
+# A cue is broadcast as its hash and one double.
+MAX_CUES = BROADCAST_BYTES // 16
 
 _VERDICT = "score double, offending array<struct<start bigint, end bigint, score double>>"
 _BAG = "array<struct<opens boolean, cue bigint>>"
@@ -30,8 +36,11 @@ _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?\n。！？؟।"])
 _STEPS = 200
 _BIAS = -3.0
 _LEAST_LOG_LEAK = -12.0
-# Shares of a vote are whole numbers, so their sums do not depend on the partitioning.
+_HITS_PER_TASK = 2**16
+_MIN_TASKS = 2
+# Shares of a vote and slopes are whole numbers, so their sums do not depend on the partitioning.
 _VOTE = 2**32
+_FIXED_POINT = 2**26
 
 
 @dataclass(frozen=True)
@@ -59,22 +68,21 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float = _BIAS
 
+    def __post_init__(self):
+        if len(self.cues) > MAX_CUES:
+            raise ValueError(f"a model of over {MAX_CUES} cues is too large to broadcast")
+
     @classmethod
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: Training = Training()
     ) -> "ToxicityModel":
-        """Learn from ``labels.toxic``. Null labels do not count.
+        """Learn from ``labels.toxic``. Null ids, texts and labels do not count.
 
-        Equal texts and SimHash near copies with one label count once together. Without a toxic
-        example the model finds nothing toxic.
+        Equal texts and SimHash near copies with one label count once together. A text of any length
+        is one bag, read whole by one task. Without a toxic example the model finds nothing toxic.
+        A sample with over ``MAX_CUES`` candidate cues is refused rather than cut.
         """
-        flags = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-        examples = _share_votes(labelled_texts(docs, flags, "toxic", settings.max_per_label))
-        cues, z_scores = _screen_cues(examples, settings)
-        bag = map_texts(partial(_to_bags, pd.Index(cues)), _BAG).alias("bag")
-        bags = examples.select("doc_id", "label", "share", bag)
-        weights = _NoisyOr(bags.toArrow().sort_by("doc_id"), z_scores, settings).fit()
-        return cls(cues[weights > 0], weights[weights > 0])
+        return _fit_each(_examples(docs, labels, settings.max_per_label), [settings])[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``score`` from 0 to 1, and its ``offending`` sentences.
@@ -82,16 +90,24 @@ class ToxicityModel:
         Those are the sentences that score at least 0.5, as ``start`` and ``end`` in characters
         from 0, with their scores. A text with no cue, null and empty ones included, scores 0.
         """
-        return with_fields(docs, map_texts(self._judge, _VERDICT))
+        return with_fields(docs, self._verdict(docs))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        return docs.where(map_texts(self._judge, _VERDICT)["score"] < threshold)
+        return docs.where(self._verdict(docs)["score"] < threshold)
+
+    def _verdict(self, docs: DataFrame) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        return map_texts(lambda texts: shared.value._judge(texts), _VERDICT)
+
+    @cached_property
+    def _cue_index(self) -> pd.Index:
+        return pd.Index(self.cues)
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         found = _Sentences.of(texts)
         starts, ends, text_no = found.spans
-        sentences, cues = found.hits(pd.Index(self.cues))
+        sentences, cues = found.hits(self._cue_index)
         hazards = _hazards(np.bincount(sentences, self.weights[cues], len(starts)), self.bias)
         toxic = hazards >= np.log(2)
         located = struct_of(start=starts[toxic], end=ends[toxic], score=-np.expm1(-hazards[toxic]))
@@ -101,6 +117,33 @@ class ToxicityModel:
         )
 
 
+def cross_validate(
+    docs: DataFrame, labels: DataFrame, candidates: Sequence[Training], n_folds: int = 3
+) -> dict[Training, float]:
+    """The mean squared error of each candidate's scores on examples that it has not learnt from.
+
+    Only the given labels are used, so penalties can be chosen without a look at a test set. Near
+    copies share a fold. The candidates must agree on ``max_per_label`` and ``min_lift``. With no
+    example, every error is 0.
+    """
+    if len({(each.max_per_label, each.min_lift) for each in candidates}) != 1:
+        raise ValueError("the candidates must share one max_per_label and one min_lift")
+    examples = _examples(docs, labels, candidates[0].max_per_label)
+    fold, errors = F.pmod(F.xxhash64("root"), n_folds), np.zeros(len(candidates))
+    for number in range(n_folds):
+        unseen = examples.where(fold == number)
+        misses = [
+            model._verdict(unseen)["score"] - F.col("label").cast("int")
+            for model in _fit_each(examples.where(fold != number), candidates)
+        ]
+        by_model = unseen.select("share", F.posexplode(F.array(*misses)).alias("place", "miss"))
+        totals = by_model.groupBy("place").agg(F.expr("sum(share * miss * miss)"))
+        for place, error in totals.collect():
+            errors[place] += error
+    n_votes = examples.agg(F.sum("share")).first()[0] or 1
+    return dict(zip(candidates, (errors / n_votes).tolist()))
+
+
 class _Sentences(NamedTuple):
     """The sentences of some texts, and the hash and sentence number of each candidate cue."""
 
@@ -131,16 +174,40 @@ class _Sentences(NamedTuple):
         return np.divmod(np.unique(self.sentence_no[found] * n_cues + numbers[found]), n_cues)
 
 
-def _share_votes(sample: DataFrame) -> DataFrame:
-    """The distinct examples, each with an equal ``share`` of the vote of its near copies."""
+def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """A sample of labelled texts. Near copies have one ``root``, and each a ``share`` of a vote."""
+    flags = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    sample = labelled_texts(docs, flags, "toxic", per_label)
     examples = materialize(sample.distinct().withColumn("doc_id", F.xxhash64("text", "label")))
     members = group_near_duplicates(examples).join(F.broadcast(examples.drop("text")), "doc_id")
     members = materialize(members.select("doc_id", "root", "label"))
     groups = members.groupBy("root", "label").agg(F.floor(_VOTE / F.count("*")).alias("share"))
-    shares = members.join(F.broadcast(groups), ["root", "label"]).select("doc_id", "share")
+    shares = members.join(F.broadcast(groups), ["root", "label"]).drop("label")
     return examples.join(F.broadcast(materialize(shares)), "doc_id")
 
 
+def _fit_each(examples: DataFrame, candidates: Sequence[Training]) -> list[ToxicityModel]:
+    """A model for each candidate, from one set of bags. Finished ones survive a lost task."""
+    cues, z_scores = _screen_cues(examples, candidates[0])
+    if not len(cues):
+        return [ToxicityModel(cues, np.zeros(0))] * len(candidates)
+    broadcast = examples.sparkSession.sparkContext.broadcast
+    shared_cues, shared_scores = broadcast(pd.Index(cues)), broadcast(z_scores)
+    bag = map_texts(lambda texts: _to_bags(shared_cues.value, texts), _BAG)
+    bags = materialize(examples.select("label", "share", bag.alias("bag")))
+    no_bags = to_arrow_schema(bags.schema).empty_table()
+
+    def fit_rest(batches: Iterator[pa.RecordBatch], peers: Peers, done: list) -> Iterator:
+        own = pa.Table.from_batches(held) if (held := list(batches)) else no_bags
+        for settings in candidates[len(done) :]:
+            yield _NoisyOr(own, shared_scores.value, settings, peers.add_up).fit()
+
+    n_hits = bags.agg(F.sum(F.size("bag"))).first()[0]
+    n_tasks = max(n_hits // _HITS_PER_TASK, _MIN_TASKS)
+    fitted = run_in_lockstep(bags, fit_rest, n_tasks, steps_per_save=1)
+    return [ToxicityModel(cues[weights > 0], weights[weights > 0]) for weights in fitted]
+
+
 def _screen_cues(examples: DataFrame, settings: Training) -> tuple[np.ndarray, np.ndarray]:
     """All the features that favour toxic documents, with their two-proportion z-scores."""
     sizes = dict(examples.groupBy("label").agg(F.sum("share") / _VOTE).collect())
@@ -150,14 +217,16 @@ def _screen_cues(examples: DataFrame, settings: Training) -> tuple[np.ndarray, n
     variance = pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean)
     z_score = (toxic / n_toxic - clean / n_clean) / F.sqrt(variance)
     telling = (toxic > 1) & (toxic / n_toxic >= settings.min_lift * clean / n_clean)
-    cues = (
+    passed = (
         examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
         .agg(z_score.alias("z_score"), telling.alias("telling"))
         .where("telling AND z_score > 0")
-        .toArrow()
-        .sort_by([("z_score", "descending"), ("feature", "ascending")])
     )
+    cues = collect_at_most(passed, MAX_CUES)
+    if cues is None:
+        raise ValueError(f"over {MAX_CUES} cues pass; lower max_per_label or raise min_lift")
+    cues = cues.sort_by([("z_score", "descending"), ("feature", "ascending")])
     return cues["feature"].to_numpy().view(np.uint64), cues["z_score"].to_numpy()
 
 
@@ -190,20 +259,31 @@ def _hazards(evidence: np.ndarray, bias: float) -> np.ndarray:
     return np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias)
 
 
+def _in_fixed_point(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * _FIXED_POINT).astype(np.int64)
+
+
 class _NoisyOr:
     """The likelihood of the labels of some bags, as a function of the weights of their cues.
 
     Every bag also has a learnt leak, which takes the blame for toxic labels that no cue explains.
-    Its logarithm follows the weights in every vector of ``values``.
+    Its logarithm follows the weights in every vector of ``values``. ``table`` holds one task's
+    bags, and ``add_up`` turns its sums into those of all the tasks, so all take the same steps.
     """
 
-    def __init__(self, table: pa.Table, z_scores: np.ndarray, settings: Training):
+    def __init__(
+        self,
+        table: pa.Table,
+        z_scores: np.ndarray,
+        settings: Training,
+        add_up: Callable[[np.ndarray], np.ndarray],
+    ):
         bags = table["bag"].combine_chunks()
         opens, self._cue = map(np.asarray, bags.flatten().flatten())
         self._sentence = opens.cumsum() - 1
         self._bag = bags.value_parent_indices().to_numpy()[opens]
         self._is_toxic, self._n_cues = table["label"].to_numpy(), len(z_scores)
-        self._votes = table["share"].to_numpy() / _VOTE
+        self._votes, self._add_up = table["share"].to_numpy() / _VOTE, add_up
         self._sparsity, self._settings = settings.sparsity / z_scores**2, settings
 
     def fit(self) -> np.ndarray:
@@ -228,16 +308,21 @@ class _NoisyOr:
         evidence, hazards = self._forward(values)
         by_bag = self._votes * np.where(self._is_toxic, -1 / np.expm1(hazards.clip(max=100)), 1)
         by_sentence = by_bag[self._bag] / (1 + np.exp(-_BIAS - evidence))
-        by_cue = np.bincount(self._cue, by_sentence[self._sentence], self._n_cues)
+        slopes = np.append(self._sum_by_cue(by_sentence), _in_fixed_point(by_bag).sum())
         penalties = self._sparsity + self._settings.ridge * values[:-1]
-        return np.append(by_cue + penalties, by_bag.sum())
+        return self._add_up(slopes) / _FIXED_POINT + np.append(penalties, 0)
 
     def _strengths(self, values: np.ndarray) -> np.ndarray:
         """The mean score of the sentences that hold each cue."""
         scores = -np.expm1(-_hazards(self._forward(values)[0], _BIAS))
-        votes = self._votes[self._bag][self._sentence]
-        totals = np.bincount(self._cue, votes * scores[self._sentence], self._n_cues)
-        return totals / np.bincount(self._cue, votes, self._n_cues)
+        votes = self._votes[self._bag]
+        totals = self._add_up(self._sum_by_cue(votes * scores))
+        return totals / self._add_up(self._sum_by_cue(votes))
+
+    def _sum_by_cue(self, by_sentence: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._n_cues, np.int64)
+        np.add.at(sums, self._cue, _in_fixed_point(by_sentence)[self._sentence])
+        return sums
 
     def _forward(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         evidence = np.bincount(self._sentence, values[self._cue], len(self._bag))

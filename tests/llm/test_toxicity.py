@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 
@@ -6,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citerate.llm import queries
+from citerate.llm import queries, toxicity
 from citerate.llm.frames import labelled_texts
 from citerate.llm.text import Characters
-from citerate.llm.toxicity import ToxicityModel, Training, _NoisyOr
+from citerate.llm.toxicity import ToxicityModel, Training, _NoisyOr, cross_validate
+from citerate.operators.lockstep import run_in_lockstep
 from tests.llm.corpora import ODD_ROWS, docs_frame, prose
 from tests.support.comparing import rows_of
 
@@ -102,7 +104,8 @@ def test_the_gradient_is_that_of_the_plain_likelihood():
     expected = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
     # The last slope is taken along the leak, not its logarithm; the fit uses only the sign.
     expected[-1] /= math.exp(values[-1])
-    assert _NoisyOr(table, z_scores, settings)._gradient(values) == pytest.approx(expected)
+    alone = _NoisyOr(table, z_scores, settings, add_up=lambda sums: sums)
+    assert alone._gradient(values) == pytest.approx(expected)
 
 
 def test_sample_is_bounded_and_fit_does_not_depend_on_the_partitioning(corpus, model):
@@ -112,6 +115,53 @@ def test_sample_is_bounded_and_fit_does_not_depend_on_the_partitioning(corpus, m
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_more_tasks_give_the_same_model_though_one_is_lost(corpus, model, monkeypatch, tmp_path):
+    def losing_a_task(bags, work, n_tasks, steps_per_save):
+        def work_or_die(batches, peers, done):
+            batches = list(batches)
+            (tmp_path / f"bags-{peers.rank}").write_text(str(sum(map(len, batches))))
+            if peers.rank == 1 and not (tmp_path / "lost").exists():
+                (tmp_path / "lost").touch()
+                os._exit(1)
+            return work(batches, peers, done)
+
+        assert n_tasks == 2
+        return run_in_lockstep(bags, work_or_die, 4, steps_per_save)
+
+    monkeypatch.setattr(toxicity, "run_in_lockstep", losing_a_task)
+    assert np.array_equal(ToxicityModel.fit(*corpus).weights, model.weights)
+    held = [int(path.read_text()) for path in tmp_path.glob("bags-*")]
+    assert (tmp_path / "lost").exists() and sum(held) == 400 and max(held) < 120
+
+
+def test_too_many_cues_are_refused(corpus, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_CUES", 2)
+    with pytest.raises(ValueError, match="lower max_per_label"):
+        ToxicityModel.fit(*corpus)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        ToxicityModel(np.arange(3, dtype=np.uint64), np.ones(3))
+
+
+def test_an_insult_is_learnt_from_the_ends_of_very_long_texts(spark, corpus):
+    # The insult is made up for the test. Most long texts are clean, so length explains no label.
+    rng, endings = random.Random(3), dict(enumerate(["vuxxel"] * 12 + ["lo"] * 36, 1000))
+    texts = [(n, f"{prose(rng, 50_000)} Ka {word} mi.") for n, word in endings.items()]
+    docs = corpus[0].union(docs_frame(spark, texts))
+    known = corpus[1].union(labels_frame(spark, ((n, int(endings[n] != "lo")) for n in endings)))
+    unseen = docs_frame(spark, [prose(random.Random(99), 200), "Lo vuxxel."])
+    assert rows_of(ToxicityModel.fit(docs, known).drop_toxic(unseen), "doc_id") == [(0,)]
+
+
+def test_cross_validation_tells_useful_penalties_from_crushing_ones(spark, corpus):
+    crushing = Training(sparsity=1e9)
+    errors = cross_validate(*corpus, [crushing, Training()], n_folds=2)
+    assert errors[crushing] == pytest.approx(103 / 400)
+    assert errors[Training()] == pytest.approx(3 / 400, abs=0.002)
+    assert cross_validate(corpus[0], labels_frame(spark, []), [crushing], 2) == {crushing: 0}
+    with pytest.raises(ValueError, match="must share"):
+        cross_validate(*corpus, [Training(), Training(min_lift=2)])
+
+
 def test_thousands_of_different_insults_are_all_learnt(spark):
     # Insults made up for the test: one ideograph each, so each is a single cue.
     insults = [chr(0x4E00 + n) for n in range(4200)]
