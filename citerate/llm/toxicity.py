@@ -178,7 +178,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """A sample of labelled texts. Near copies have one ``root``, and each a ``share`` of a vote."""
     flags = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     sample = labelled_texts(docs, flags, "toxic", per_label)
-    examples = materialize(sample.distinct().withColumn("doc_id", F.xxhash64("text", "label")))
+    examples = materialize(sample.withColumn("doc_id", F.monotonically_increasing_id()))
     members = group_near_duplicates(examples).join(F.broadcast(examples.drop("text")), "doc_id")
     members = materialize(members.select("doc_id", "root", "label"))
     groups = members.groupBy("root", "label").agg(F.floor(_VOTE / F.count("*")).alias("share"))
