@@ -3,8 +3,8 @@
 A document is a bag of sentences and is toxic if any of them is: its probability is the noisy-or of
 theirs (Viola, Platt and Zhang, 2005). A sentence is scored by logistic regression on cues, which
 are words and their stems. Spark counts all the candidates in the labelled texts and reduces each
-text to its cues. Those bags stay in the tasks of one barrier stage, which add up their gradients.
-Near copies share the vote of one document.
+text to its cues. Those bags stay in the tasks of one stage, which add up their gradients. Near
+copies share the vote of one document.
 """
 
 from collections.abc import Callable, Iterator, Sequence
