@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 from citerate.llm.frames import look_up, spare_name
 from citerate.llm.prefix_sweep import innermost_prefix
+from citerate.llm.url_forms import as_requested, canonical_host, canonical_path, unescaped
 from citerate.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_CREDENTIALS_OR_PORT = r"(?s)\A.*@|\.?(:[0-9]*)?\z"
 _RULE_TYPE = "struct<host: string, path: string, action: string>"
+# The syntax of published lists: comments, the address that opens a line of a hosts file, an entry.
+_COMMENT = r"(?s)\A\s*!.*|(\A|\s)#.*"
+_SINK_ADDRESS = r"\A\s*(0\.0\.0\.0|127\.0\.0\.1|::1?)\s"
+_ENTRY = r"(?U)\A(?:(?:@@)?\|\||\w+://)?(?:\*?\.)?(\w[\w.-]*)(/[^?#*^$|]*)?\^?\z"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -31,14 +35,33 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<{_RULE_TYPE}>")))
 
 
+def rules_from_lines(lines: DataFrame, action: str = BLOCK) -> DataFrame:
+    """The rules in a published list, as ``spark.read.text`` gives it, each with its ``entry``.
+
+    An entry is a host, perhaps with a scheme and a path. Lines of a hosts file and ``||host^`` are
+    understood too, and ``@@||host^`` allows whatever the list's ``action``. Comments, null and
+    blank lines give nothing. Any other entry, such as one with a query or a wildcard in its path,
+    gets a null host: it fits no url and can be reported.
+    """
+    content = F.regexp_replace(F.regexp_replace("value", _COMMENT, ""), _SINK_ADDRESS, "")
+    entry = F.explode(F.regexp_extract_all(content, F.lit(r"\S+"), 0)).alias("entry")
+    host, path = (F.regexp_extract("entry", _ENTRY, group) for group in (1, 2))
+    return lines.select(entry).select(
+        F.nullif(canonical_host(host), F.lit("")).alias("host"),
+        path.alias("path"),
+        F.when(F.col("entry").startswith("@@"), ALLOW).otherwise(action).alias("action"),
+        "entry",
+    )
+
+
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_hosts: bool = False
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, and its ``rule``, ``n_rules`` and ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case, and
-    the path from there to a ``?`` or ``#``. With ``bare_hosts``, credentials, a port and a final
-    dot are taken off the host. A null url, or one without ``://``, has an empty host and path.
+    the path from there to a ``?`` or ``#``. A null url, or one without ``://``, has an empty host
+    and path. With ``canonical``, both are respelt by ``url_forms``, and the rules' paths decoded.
 
     ``rules`` has ``host``, ``path`` and an ``action`` of allow or block; any other is an error. A
     rule fits its host and all subdomains, where the path starts with its own; a null path fits
@@ -49,9 +72,12 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}, not {default}")
     url, address = F.nvl(F.col("url").cast("string"), F.lit("")), spare_name(pages, "address")
+    url = as_requested(url) if canonical else url
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    if bare_hosts:
-        host = F.regexp_replace(host, _CREDENTIALS_OR_PORT, "")
+    if canonical:
+        host, path = canonical_host(host), canonical_path(path)
+        # A rule's path is only a start, in which a final "/." stands for hidden files.
+        rules = rules.withColumns({"host": F.lower("host"), "path": unescaped(F.col("path"))})
     pages = (
         pages.drop("rule", "n_rules", "verdict")
         .withColumns({"host": _ascii_lower(host), "path": path})
@@ -71,9 +97,9 @@ def judge_urls(
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The rows that ``judge_urls`` allows, unchanged. A port or credentials do not hide a host."""
+    """The rows that ``judge_urls`` allows, unchanged, judged by their canonical addresses."""
     packed = pages.select("url", F.struct("*").alias("row"))
-    judged = judge_urls(packed, rules, default, bare_hosts=True)
+    judged = judge_urls(packed, rules, default, canonical=True)
     return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
 

@@ -2,12 +2,14 @@
 
 import random
 import re
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from citerate.llm import prefix_sweep, queries, queries_sql, url_filters
 from citerate.llm.url_filters import ALLOW, BLOCK, drop_blocked, judge_urls, rule_table
+from citerate.llm.url_forms import canonical_path
 from tests.llm.corpora import in_order
 from tests.support.building import frame
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
@@ -106,6 +108,46 @@ def test_a_port_or_credentials_do_not_hide_a_blocked_host(spark):
     assert rows_of(kept) == rows_of(pages)[3:]
 
 
+def test_no_other_spelling_hides_a_blocked_page(spark):
+    hidden = ["/%64e/", "/en/../de/x", "/./de/", "//de//x", "/x/%2E%2e/de/.", "\\de\\", "/d\te/"]
+    blocked = [f"http://example.com{path}" for path in [*hidden, "/caf%c3%a9", "/café", "/.git"]]
+    blocked += [" http://a.net ", "http://A.%4Eet..?x", "http://a.net\\@b.org/", "http://É.org/"]
+    others = ["/de/../en/", "/de%2Fx", "/%2564e/", "/de", "/.../../x", "/%", "/%ff", "/a+b", ""]
+    allowed = [f"http://example.com{path}" for path in others] + ODD_URLS[:4] + ODD_URLS[-1:]
+    rules = [("example.com", path, BLOCK) for path in ("/caf%C3%A9", "/.", "/a b")]
+    rules = rule_table(spark, [*queries.URL_RULES, *rules, ("é.org", "", BLOCK)])
+    kept = drop_blocked(pages_frame(spark, allowed + blocked), rules)
+    assert rows_of(kept) == list(enumerate(allowed))
+
+
+def plain_canonical_path(path):
+    parts = re.split("(%2[35Ff]|%3[Ff])", re.sub("%(?![0-9A-Fa-f]{2})", "%25", path))
+    decoded = "".join(part.upper() if no % 2 else unquote(part) for no, part in enumerate(parts))
+    segments, kept = decoded.split("/")[1:], []
+    for segment in segments:
+        kept = {".": kept, "..": kept[:-1]}.get(segment, [*kept, segment])
+    return re.sub("/+", "/", "/" + "/".join(kept) + "/" * (segments[-1] in (".", "..")))
+
+
+def test_canonical_paths_equal_walking_the_segments(spark):
+    rng, bits = random.Random(1), "/ / / . .. a é 😀 + % %2e %2f %25 %3F %41 %C3%A9 f".split()
+    paths = ["/" + "".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(5000)]
+    found = pages_frame(spark, paths).select("page_id", canonical_path(F.col("url")).alias("path"))
+    assert rows_of(found) == list(enumerate(map(plain_canonical_path, paths)))
+
+
+def test_published_lists_become_rules(spark):
+    lines = ["# a.org", "! b.org", "", None, "0.0.0.0 Ads.example.com\tx.example.com # two"]
+    lines += ["*.example.net.", "https://example.org/bad/", "||example.edu^"]
+    lines += ["@@||ok.example.edu^", "example.org/?id=1", "example.org/*/x", "example.org##.banner"]
+    rules = url_filters.rules_from_lines(frame(spark, "value string", zip(lines)))
+    assert rows_of(rules.where("host IS NULL"), "entry") == sorted(zip(lines[-3:]))
+    blocked = ["ads.example.com", "x.example.com/", "a.example.net", "example.org/bad/1"]
+    allowed = ["a.org", "b.org", "example.com", "example.org/?id=1", "ok.example.edu", "0.0.0.0"]
+    urls = [f"http://{address}" for address in [*allowed, *blocked, "example.edu"]]
+    assert rows_of(drop_blocked(pages_frame(spark, urls), rules)) == list(enumerate(urls[:6]))
+
+
 def test_a_hot_host_is_swept_in_many_ranges(spark):
     key = F.expr("binary(if(id % 3 = 0, 'net.hot.?/', string(id % 1000)) || id)").alias("key")
     keys = spark.range(30_000).select(key)
