@@ -184,7 +184,7 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
             "deviation",
             "whitened",
             F.lit(model.explained)[F.col("axis")].alias("explained"),
-            F.lit(model.identity_error()).alias("identity_error"),
+            F.lit(model.identity_error(model.fitted)).alias("identity_error"),
         )
     )
 

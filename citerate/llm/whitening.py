@@ -5,6 +5,7 @@ way. It takes two passes, the first for the mean and the second for the products
 one square matrix leaves each task.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -12,13 +13,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from citerate.functions.vectors import from_matrix, to_matrix
 from citerate.llm.eigenpairs import eigenpairs
 from citerate.runtime import store
+from citerate.sources.stored import StoredTable
 
 # The covariance of this many dimensions takes 128 MB.
 MAX_WIDTH = 4096
@@ -62,7 +64,7 @@ class Whitening:
     no part. A shorter vector is filled up with zeros to the width of the longest.
     """
 
-    fitted: DataFrame
+    fitted: DataFrame | None
     centre: Centre
     axes: np.ndarray
     variances: np.ndarray
@@ -86,6 +88,25 @@ class Whitening:
         kept = np.flatnonzero(variances > _LEAST_VARIANCE * variances.max(initial=0))[:n_components]
         return cls(fitted, centre, axes[:, kept], variances[kept], float(matrix.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "Whitening":
+        """A saved whitening, which gives the very same values. It has no ``fitted`` table."""
+        table = StoredTable(spark, location)
+        dimensions = table.read(part="dimensions").toArrow().sort_by("dimension")
+        n, sums, variances, total_variance = table.read(part="fit").first()
+        axes, centre = to_matrix(dimensions["axes"]), Centre(n, json.loads(sums))
+        return cls(None, centre, axes, np.array(variances), total_variance)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the whitening, so that later vectors and queries can be put in the same space."""
+        dimensions = {"dimension": np.arange(len(self.axes)), "axes": from_matrix(self.axes)}
+        # As text, sums of integers stay exact beyond 64 bits.
+        fit = {"n": [self.centre.n], "sums": [json.dumps(self.centre.sums)]}
+        fit |= {"variances": from_matrix(self.variances[None]), "total": [self.total_variance]}
+        parts = {"dimensions": pa.table(dimensions), "fit": pa.table(fit)}
+        frames = {name: spark.createDataFrame(part) for name, part in parts.items()}
+        StoredTable(spark, location).write(frames, since=0)
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the total variance."""
@@ -110,9 +131,12 @@ class Whitening:
         fitting = F.when(_is_usable() & (F.size("vector") <= width), _at_width(width))
         return rows.withColumn("whitened", whiten.asNondeterministic()(fitting))
 
-    def identity_error(self) -> float:
-        """Whiten the fitted vectors, and measure how far their covariance is from the identity."""
-        whitened = self.apply(self.fitted).select(F.col("whitened").alias("vector"))
+    def identity_error(self, rows: DataFrame) -> float:
+        """Whiten some rows, and measure how far their covariance is from the identity; 0 for none.
+
+        On the ``fitted`` vectors this is rounding. On later ones it shows when to fit again.
+        """
+        whitened = self.apply(rows).select(F.col("whitened").alias("vector")).dropna()
         matrix = covariance(whitened, Centre.of(whitened))
         return float(np.abs(matrix - np.eye(len(matrix))).max(initial=0))
 

@@ -116,6 +116,27 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert queries.whitened_components(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(("kind", "offset"), [("bigint", 10**17), ("double", 0.1)])
+def test_a_saved_whitening_gives_the_same_values_and_shows_drift(spark, tmp_path, kind, offset):
+    vectors = np.random.default_rng(3).integers(-(10**6), 10**6, size=(300, 5))
+    rows, wider = (
+        frame(spark, f"id int, vector array<{kind}>", enumerate([*(v + offset).tolist(), None]))
+        for v in (vectors, 2 * vectors)
+    )
+    model = Whitening.fit(rows, n_components=3)
+    model.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert loaded.centre == model.centre and (loaded.explained == model.explained).all()
+    assert rows_of(loaded.apply(rows)) == rows_of(model.apply(rows))
+    errors = [loaded.identity_error(some) for some in (rows, wider, rows.limit(0))]
+    assert errors == pytest.approx([0, 3, 0], abs=1e-4)
+
+
+def test_a_whitening_of_nothing_can_be_saved(spark, tmp_path):
+    Whitening.fit(frame(spark, "vector array<float>", [])).save(spark, str(tmp_path))
+    assert Whitening.load(spark, str(tmp_path)).axes.shape == (0, 0)
+
+
 def test_too_wide_a_covariance_is_refused(spark):
     with pytest.raises(ValueError, match="at most 4096"):
         Whitening.fit(spark.range(1).select(F.array_repeat("id", MAX_WIDTH + 1).alias("vector")))
