@@ -1,12 +1,13 @@
 """The stored vector index."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citerate.functions.vectors import is_searchable
 from citerate.operators.retrieval.cells import CELLS_SCHEMA, Cells
 from citerate.plugins.encoders import Encoder
 from citerate.runtime import broadcast_if_small, materialize
+from citerate.sources.keyed import KeyedSummary
 from citerate.sources.stored import COMMIT, ROWS, Commit, Parts, StoredTable
 from citerate.sources.tables import conform, empty_frame
 
@@ -20,6 +21,8 @@ _CENTROIDS = "centroids"
 _CENTROIDS_SCHEMA = f"{CELLS_SCHEMA}, encoder string"
 _SIZES = "cell_sizes"
 _SIZES_SCHEMA = "cell_id int, count bigint"
+# An entry holds either a source's record in one write, or the count of its rows in one cell.
+_LEDGER_SCHEMA = f"source string, written string, record struct<{_FILES_SCHEMA}>, {_SIZES_SCHEMA}"
 
 
 class VectorIndex:
@@ -31,6 +34,9 @@ class VectorIndex:
     are folded together, and only ``replace`` rewrites the base. A plain Parquet table of passages
     can be opened too, for reading only.
 
+    An update also reads only what concerns its files. It finds their records, and how many rows
+    they have in each cell, in a ledger that is laid out in hash buckets of ``source``.
+
     Once it has been given cells, the index also serves approximate searches. Its files are then
     sorted by cell, every later row joins a cell, and every write records the cells' sizes.
     """
@@ -38,6 +44,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._table = StoredTable(spark, location)
+        self._ledger = KeyedSummary(self._table, "source", _LEDGER_SCHEMA, self._ledger_entries)
 
     def is_written(self) -> bool:
         return bool(self._table.commits())
@@ -59,6 +66,12 @@ class VectorIndex:
             return empty_frame(self.spark, _FILES_SCHEMA)
         return self._table.latest(["source"], _FILES_SCHEMA, _FILES)
 
+    def files_of(self, sources: DataFrame) -> DataFrame:
+        """The ``files`` whose ``source`` is among these, for a job that is about to change them."""
+        records = self._ledger.rows_of(sources).where(F.col("record").isNotNull())
+        last = F.max_by("record", "written").alias("record")
+        return records.groupBy("source").agg(last).select("record.*")
+
     def quarantine(self) -> DataFrame:
         """The files whose current content cannot be read, each with the reason."""
         return self.files().where(F.col("error").isNotNull()).select("source", "change_id", "error")
@@ -139,13 +152,25 @@ class VectorIndex:
 
         New files thus add nothing to what every reader has to skip.
         """
-        changed = broadcast_if_small(files.where("supersedes").select("source"))
-        stale = self.rows().join(changed, "source", "left_semi")
-        outdated = materialize(stale.groupBy("source", "cell_id").count())
+        entries, written = self._ledger.rows_of(files.where("supersedes")), F.col("written")
+        since = F.max(F.when(F.col("record.supersedes"), written).otherwise(""))
+        outdated = materialize(
+            entries.withColumn("since", since.over(Window.partitionBy("source")))
+            .where(F.col("count").isNotNull() & (written >= F.col("since")))
+            .select("source", "cell_id", "count")
+        )
         had_rows = outdated.select("source", F.lit(True).alias("supersedes")).distinct()
         records = files.drop("supersedes").join(had_rows, "source", "left")
         return records.fillna(False, ["supersedes"]), outdated
 
+    def _ledger_entries(self, commit: Commit) -> DataFrame:
+        rows = self._table.read_commits([commit], INDEX_SCHEMA).dropna(subset="source")
+        files = self._table.read_commits([commit], _FILES_SCHEMA, _FILES).drop(COMMIT)
+        records = files.select("source", F.struct("*").alias("record"))
+        counts = rows.groupBy("source", "cell_id").count()
+        entries = records.unionByName(counts, allowMissingColumns=True)
+        return entries.withColumn("written", F.lit(commit.name))
+
     def _merge(self, commits: list[Commit]) -> Parts:
         """The newest writes as one, which supersedes whatever any of them did."""
         rows = self._rows_of(commits, INDEX_SCHEMA)

@@ -1,11 +1,14 @@
-"""An appended table from which the rows of a few keys can be read without scanning the rest."""
+"""Tables from which the rows of a few keys can be read without scanning the rest."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citerate.runtime import broadcast_if_small, shared_folder
 from citerate.sources.filesystem import SharedPath
-from citerate.sources.stored import BUCKET, BUCKET_COUNT, ROWS, StoredTable
+from citerate.sources.stored import BUCKET, BUCKET_COUNT, ROWS, Commit, StoredTable
 from citerate.sources.tables import empty_frame
 from citerate.sources.task_files import TaskFiles
 
@@ -25,21 +28,9 @@ class KeyedTable(StoredTable):
 
     def rows_of(self, wanted: DataFrame, schema: str) -> DataFrame:
         """The rows whose key occurs in ``wanted``. Only their buckets are listed and opened."""
-        keys, layouts = wanted.select(self.key), self._layouts()
-        if not layouts:
-            return empty_frame(self.spark, schema)
-        # Counts are powers of two, so a bucket of the largest write tells that of any other.
-        finest = keys.select(self._bucket(max(layouts.values()))).distinct().toArrow()[0]
-        candidates = {
-            f"{folder}/{BUCKET}={bucket % n_buckets}"
-            for folder, n_buckets in layouts.items()
-            for bucket in finest.to_pylist()
-        }
-        folders = sorted(name for name in candidates if SharedPath(self.spark, name).exists())
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.join(broadcast_if_small(keys), self.key, "left_semi")
+        return _read_buckets(self.layouts(), wanted.select(self.key), schema)
 
-    def _layouts(self) -> dict[str, int]:
+    def layouts(self) -> dict[str, int]:
         """The folder that holds the buckets of each current write, and their number."""
         folders = (self._folder_of(ROWS, commit) for commit in self.commits())
         return {
@@ -62,8 +53,50 @@ class KeyedTable(StoredTable):
             # Unlike a partitioned write, this leaves a file with the schema even without rows.
             rows.coalesce(1).write.parquet(f"{folder}/{BUCKET}=0")
         else:
-            placed = rows.withColumn(BUCKET, self._bucket(n_buckets)).repartition(BUCKET)
+            placed = rows.withColumn(BUCKET, _bucket(self.key, n_buckets)).repartition(BUCKET)
             placed.write.partitionBy(BUCKET).parquet(folder)
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets))
+
+@dataclass(frozen=True)
+class KeyedSummary:
+    """What ``summarise`` makes of each write of a table, kept beside it in buckets of ``key``.
+
+    A write never changes, so it is summarised once, by the first look-up that meets it. Look-ups
+    are thus a matter for the table's one writer. A stopped summary is simply made again.
+    """
+
+    table: StoredTable
+    key: str
+    schema: str
+    summarise: Callable[[Commit], DataFrame]
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all the current writes' summaries whose key occurs in ``wanted``."""
+        layouts = {}
+        for commit in self.table.commits():
+            location = f"{self.table.location}/_by_{self.key}/{commit.name}"
+            summary = KeyedTable(self.table.spark, location, self.key)
+            if not (layout := summary.layouts()):
+                summary.write({ROWS: self.summarise(commit)})
+            layouts |= layout or summary.layouts()
+        return _read_buckets(layouts, wanted.select(self.key), self.schema)
+
+
+def _read_buckets(layouts: dict[str, int], keys: DataFrame, schema: str) -> DataFrame:
+    spark, (key,) = keys.sparkSession, keys.columns
+    if not layouts:
+        return empty_frame(spark, schema)
+    # Counts are powers of two, so a bucket of the largest write tells that of any other.
+    finest = keys.select(_bucket(key, max(layouts.values()))).distinct().toArrow()[0]
+    candidates = {
+        f"{folder}/{BUCKET}={bucket % n_buckets}"
+        for folder, n_buckets in layouts.items()
+        for bucket in finest.to_pylist()
+    }
+    folders = sorted(name for name in candidates if SharedPath(spark, name).exists())
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows.join(broadcast_if_small(keys), key, "left_semi")
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets))
