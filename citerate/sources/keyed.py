@@ -52,9 +52,13 @@ class KeyedTable(StoredTable):
         if n_buckets == 1:
             # Unlike a partitioned write, this leaves a file with the schema even without rows.
             rows.coalesce(1).write.parquet(f"{folder}/{BUCKET}=0")
-        else:
-            placed = rows.withColumn(BUCKET, _bucket(self.key, n_buckets)).repartition(BUCKET)
-            placed.write.partitionBy(BUCKET).parquet(folder)
+            return
+        placed = rows.withColumn(BUCKET, _bucket(self.key, n_buckets)).repartition(BUCKET)
+        placed.write.partitionBy(BUCKET).parquet(folder)
+        # Empty buckets get a folder too, so that a look-up need not ask for each whether it exists.
+        names = {f"{BUCKET}={bucket}" for bucket in range(n_buckets)}
+        for name in names.difference(SharedPath(self.spark, folder).names()):
+            SharedPath(self.spark, f"{folder}/{name}").make_folder()
 
 
 @dataclass(frozen=True)
@@ -88,13 +92,12 @@ def _read_buckets(layouts: dict[str, int], keys: DataFrame, schema: str) -> Data
         return empty_frame(spark, schema)
     # Counts are powers of two, so a bucket of the largest write tells that of any other.
     finest = keys.select(_bucket(key, max(layouts.values()))).distinct().toArrow()[0]
-    candidates = {
+    folders = {
         f"{folder}/{BUCKET}={bucket % n_buckets}"
         for folder, n_buckets in layouts.items()
         for bucket in finest.to_pylist()
     }
-    folders = sorted(name for name in candidates if SharedPath(spark, name).exists())
-    rows = spark.read.schema(schema).parquet(*folders)
+    rows = spark.read.schema(schema).parquet(*sorted(folders))
     return rows.join(broadcast_if_small(keys), key, "left_semi")
 
 

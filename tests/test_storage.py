@@ -171,6 +171,14 @@ def test_keyed_rows_are_found_in_writes_of_any_size_and_after_folding(spark, tab
     assert rows_of(by_key.rows_of(wanted.limit(0), schema)) == []
 
 
+def test_a_key_that_holds_every_row_leaves_readable_empty_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2**13)
+    by_key, schema = KeyedTable(spark, table.location, "id"), "id bigint, value string"
+    by_key.append(spark.range(2000).selectExpr("0L AS id", "md5(string(id)) AS value"))
+    counts = [by_key.rows_of(spark.range(first, 20), schema).count() for first in (0, 1)]
+    assert [*counts, table.read().count()] == [2000, 0, 2000] and max(by_key.layouts().values()) > 4
+
+
 def test_other_peoples_files_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
