@@ -25,6 +25,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from citerate.runtime import shared_folder
+from citerate.sources.filesystem import SharedPath
 from citerate.sources.task_files import TaskFiles
 
 FAN_IN = 8
@@ -91,16 +92,23 @@ def run_in_lockstep[Step](
     work: Callable[[Iterator[pa.RecordBatch], Peers, list[Step]], Iterator[Step]],
     max_tasks: int,
     steps_per_save: int,
+    fingerprint: str = "",
 ) -> list[Step]:
     """Deal the rows evenly over tasks that run at the same time, and give the steps they agree on.
 
     ``work`` gets a task's rows, its peers and the steps taken so far, and yields the further ones,
     which are small and the same in every task. They are saved as they come. If an executor is
     lost, the stage starts again from the saved steps, on as many cores as are then left.
+
+    With a ``fingerprint`` of the rows and the work, a run also takes over the steps of an equal one
+    that stopped, even in another application.
     """
-    spark = rows.sparkSession
-    saved, n_idle = [], 0
-    with TaskFiles.until_success(spark, shared_folder(spark)) as progress:
+    spark, n_idle = rows.sparkSession, 0
+    runs = f"{shared_folder(spark)}/citerate/lockstep"
+    saved = _furthest_stopped_run(spark, runs, fingerprint) if fingerprint else []
+    with TaskFiles.until_success(spark, runs, fingerprint) as progress:
+        for number, save in enumerate(saved):
+            progress.write(_SAVED_STEPS.format(number), save)
         while True:
             try:
                 n_tasks = min(max_tasks, task_slots(spark))
@@ -121,6 +129,12 @@ def task_slots(spark: SparkSession) -> int:
     return max(context.maxNumConcurrentTasks(profile), 1)
 
 
+def _furthest_stopped_run(spark: SparkSession, runs: str, fingerprint: str) -> list[bytes]:
+    names = (name for name in SharedPath(spark, runs).names() if name.startswith(fingerprint))
+    folders = (TaskFiles(SharedPath(spark, f"{runs}/{name}").resolved()) for name in names)
+    return max((list(folder.read_series(_SAVED_STEPS)) for folder in folders), key=len, default=[])
+
+
 def _run_stage(
     rows: DataFrame,
     work: Callable,
