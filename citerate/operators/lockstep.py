@@ -31,6 +31,7 @@ from citerate.sources.task_files import TaskFiles
 FAN_IN = 8
 
 _SAVED_STEPS = "steps-{}"
+_TAKEN_OVER = "taken-over"
 _MAX_IDLE_ATTEMPTS = 4
 _MIN_PAUSE_SECONDS, _MAX_PAUSE_SECONDS = 2e-5, 0.25
 _MAX_WAIT_SECONDS = 6 * 3600
@@ -105,10 +106,9 @@ def run_in_lockstep[Step](
     """
     spark, n_idle = rows.sparkSession, 0
     runs = f"{shared_folder(spark)}/citerate/lockstep"
-    saved = _furthest_stopped_run(spark, runs, fingerprint) if fingerprint else []
+    stopped = _stopped_runs(spark, runs, fingerprint) if fingerprint else []
     with TaskFiles.until_success(spark, runs, fingerprint) as progress:
-        for number, save in enumerate(saved):
-            progress.write(_SAVED_STEPS.format(number), save)
+        saved = _take_over(stopped, progress)
         while True:
             try:
                 n_tasks = min(max_tasks, task_slots(spark))
@@ -129,10 +129,20 @@ def task_slots(spark: SparkSession) -> int:
     return max(context.maxNumConcurrentTasks(profile), 1)
 
 
-def _furthest_stopped_run(spark: SparkSession, runs: str, fingerprint: str) -> list[bytes]:
+def _stopped_runs(spark: SparkSession, runs: str, fingerprint: str) -> list[TaskFiles]:
     names = (name for name in SharedPath(spark, runs).names() if name.startswith(fingerprint))
     folders = (TaskFiles(SharedPath(spark, f"{runs}/{name}").resolved()) for name in names)
-    return max((list(folder.read_series(_SAVED_STEPS)) for folder in folders), key=len, default=[])
+    return [folder for folder in folders if folder.read(_TAKEN_OVER) is None]
+
+
+def _take_over(stopped: list[TaskFiles], progress: TaskFiles) -> list[bytes]:
+    """Copy the saves of the run that came furthest, and mark all so that none is used again."""
+    saved = max((list(run.read_series(_SAVED_STEPS)) for run in stopped), key=len, default=[])
+    for number, save in enumerate(saved):
+        progress.write(_SAVED_STEPS.format(number), save)
+    for run in stopped:
+        run.write(_TAKEN_OVER, progress.location.encode())
+    return saved
 
 
 def _run_stage(
