@@ -117,3 +117,28 @@ def test_a_task_emits_k_rows_per_query_however_many_batches_it_reads(spark):
     emitted = search(right.selectExpr("*", "6 _group").sortWithinPartitions(-right.c))
     expected = brute_force(queries, candidates, 4)
     assert rows_of(emitted) == sorted((q, c, score) for q, _, c, score in expected)
+
+
+def test_probing_more_cells_moves_no_more_rows(spark, monkeypatch):
+    def unranked(self, search, group, candidates):
+        return search(candidates.select("c", "embedding", group.alias("_group")))
+
+    monkeypatch.setattr(NeighbourJoin, "_rank", unranked)
+    queries, candidates = crowded_vectors(8, 30), crowded_vectors(9, 200)
+    left = [(q, list(range(40)), vector) for q, vector in enumerate(queries)]
+    right = [(c, c % 40, vector) for c, vector in enumerate(candidates)]
+    emitted = NeighbourJoin(3, ["q"], ["c"], broadcast_bytes=0).in_cells(
+        frame(spark, "q int, probes array<int>, embedding array<float>", left),
+        frame(spark, "c int, cell_id int, embedding array<float>", right),
+    )
+    expected = brute_force(queries, candidates, 3)
+    assert rows_of(emitted) == sorted((q, c, score) for q, _, c, score in expected)
+
+
+def test_stored_candidates_keep_their_width_and_precision(spark):
+    rows = [(0, [0.1]), (1, [0.1, 0.2]), (2, [0.3]), (3, [0.1, 0.2, 0.3])]
+    vectors = frame(spark, "q int, embedding array<double>", rows).coalesce(1)
+    candidates, join = vectors.withColumnRenamed("q", "c"), NeighbourJoin(2, ["q"], ["c"])
+    hits = join.exact(vectors.where("q != 2"), candidates.where("c < 3"))
+    assert rows_of(hits) == [(0, 1, 0, 0.0), (0, 2, 2, (0.3 - 0.1) ** 2), (1, 1, 1, 0.0)]
+    assert join.exact(vectors, candidates.limit(0)).isEmpty()
