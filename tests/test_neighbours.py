@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citerate.functions import distances
+from citerate.functions.sketches import SketchFilter
 from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from citerate.runtime import BROADCAST_BYTES
@@ -142,3 +143,49 @@ def test_stored_candidates_keep_their_width_and_precision(spark):
     hits = join.exact(vectors.where("q != 2"), candidates.where("c < 3"))
     assert rows_of(hits) == [(0, 1, 0, 0.0), (0, 2, 2, (0.3 - 0.1) ** 2), (1, 1, 1, 0.0)]
     assert join.exact(vectors, candidates.limit(0)).isEmpty()
+
+
+def vectors_on_topics(n_rows, noise):
+    random = np.random.default_rng(0)
+    topics = random.normal(size=(12, 64))[random.integers(12, size=n_rows)]
+    return topics + noise * random.normal(size=(n_rows, 64))
+
+
+def search_with_sketches(queries, candidates, k, decimals=None):
+    """The pairs found, and the share of all pairs whose full vectors were compared."""
+    limits, sizes = np.full(len(queries), np.inf), []
+
+    def blocks():
+        whole = [(np.arange(len(queries)), np.arange(len(candidates)))]
+        for askers, members in SketchFilter(queries).narrow(candidates, whole, limits):
+            sizes.append(len(askers) * len(members))
+            yield askers, members
+
+    pairs = distances.closest_pairs(queries, candidates, k, blocks(), decimals, limits)
+    return list(zip(*pairs)), sum(sizes) / len(queries) / len(candidates)
+
+
+def test_sketches_spare_most_comparisons():
+    queries, candidates = np.split(vectors_on_topics(9000, 0.4).astype(np.float32), [1100])
+    found, share = search_with_sketches(queries, candidates, 3)
+    assert found == list(zip(*distances.closest_pairs(queries, candidates, 3)))
+    assert share < 0.25
+
+
+@pytest.mark.parametrize(
+    ("noise", "scale", "offset"),
+    [(0, 1, 0), (0.2, 1, 0), (9, 1, 0), (0.4, 1e-25, 0), (0.4, 1e9, 1e2), (0.4, 1e30, 0)],
+)
+def test_sketches_never_lose_a_neighbour(noise, scale, offset):
+    vectors = ((vectors_on_topics(1900, noise).round() + offset) * scale).astype(np.float32)
+    vectors[[0, -1]] *= 100
+    vectors[[1, -2]] = 0
+    queries, candidates = vectors[:1100], vectors[1000:]
+    expected = [(q, c, score) for q, _, c, score in brute_force(queries, candidates, 4)]
+    assert search_with_sketches(queries, candidates, 4)[0] == expected
+
+
+def test_sketches_keep_pairs_that_tie_once_rounded():
+    queries, candidates = np.split(vectors_on_topics(3000, 0.4) / 8, [1100])
+    expected = distances.closest_pairs(queries, candidates, 3, decimals=1)
+    assert search_with_sketches(queries, candidates, 3, decimals=1)[0] == list(zip(*expected))
