@@ -189,3 +189,17 @@ def test_sketches_keep_pairs_that_tie_once_rounded():
     queries, candidates = np.split(vectors_on_topics(3000, 0.4) / 8, [1100])
     expected = distances.closest_pairs(queries, candidates, 3, decimals=1)
     assert search_with_sketches(queries, candidates, 3, decimals=1)[0] == list(zip(*expected))
+
+
+@pytest.mark.parametrize("n_stretches", [1, 4])
+def test_more_candidates_make_more_tasks(spark, monkeypatch, n_stretches):
+    monkeypatch.setattr(neighbours, "_CANDIDATES_PER_TASK", 50)
+    monkeypatch.setattr(neighbours, "_MIN_BLOCK_ROWS", 10)
+    monkeypatch.setattr(neighbours, "_STREAMED_QUERIES", 10)
+    queries, candidates = crowded_vectors(10, 20), crowded_vectors(11, 50 * n_stretches - 1)
+    left = frame(spark, "q int, embedding array<float>", enumerate(queries))
+    right = frame(spark, "c int, embedding array<float>", enumerate(candidates)).repartition(3)
+    join = NeighbourJoin(4, ["q"], ["c"], broadcast_bytes=0)
+    search = join._by_side_table(left.selectExpr("*", "array(6) _group"))
+    assert search(right.selectExpr("*", "6 _group")).rdd.getNumPartitions() == 2 * n_stretches
+    assert rows_of(join.exact(left, right)) == list(brute_force(queries, candidates, 4))
