@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,3 +66,22 @@ def test_chunks_inherit_the_columns_of_their_page(spark):
     pages = frame(spark, "page int, text string", [(1, "aaa bbb ccc"), (2, None), (None, "x")])
     chunks = split_pages(pages, Splitter(10, 4))
     assert rows_of(chunks) == [(None, 0, "x"), (1, 0, "aaa bbb"), (1, 1, "bbb ccc")]
+
+
+def test_a_batch_of_long_pages_is_split_in_little_memory(spark):
+    class MeasuringSplitter(Splitter):
+        """Gives the peak of memory between the pages ``start`` and ``end`` as the latter's text."""
+
+        def chunks(self, text):
+            if text == "start":
+                tracemalloc.start()
+            elif text == "end":
+                text = str(tracemalloc.get_traced_memory()[1])
+                tracemalloc.stop()
+            return super().chunks(text)
+
+    texts = ["start", *[("x" * 399 + "\n") * 250] * 100, None, "end"]
+    pages = frame(spark, "page int, text string", enumerate(texts)).coalesce(1)
+    *chunks, (_, _, peak) = split_pages(pages, MeasuringSplitter()).collect()
+    assert [chunk.page for chunk in chunks] == [0, *sorted([*range(1, 101)] * 250)]
+    assert 0 < int(peak) < 3 * 2**20
