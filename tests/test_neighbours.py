@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citerate.functions import distances
+from citerate.functions import distances, sketches
 from citerate.functions.sketches import SketchFilter
 from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.neighbours import NeighbourJoin
@@ -172,6 +172,29 @@ def test_sketches_spare_most_comparisons():
     assert share < 0.25
 
 
+def test_far_neighbourhoods_are_ruled_out_without_their_sketches(monkeypatch):
+    sizes, lowest_products = [], sketches._lowest_products
+
+    def counted(rows, others):
+        sizes.append(len(rows) * len(others))
+        return lowest_products(rows, others)
+
+    monkeypatch.setattr(sketches, "_lowest_products", counted)
+    queries, candidates = np.split(vectors_on_topics(12000, 0.4).astype(np.float32), [4000])
+    found, _ = search_with_sketches(queries, candidates, 3)
+    assert found == list(zip(*distances.closest_pairs(queries, candidates, 3)))
+    assert sum(sizes) < 0.2 * len(queries) * len(candidates)
+
+
+@pytest.mark.parametrize(("n_axes", "offset"), [(0, 0), (1, 0), (1, 300), (2, 0), (3, 30)])
+def test_bounds_without_any_room_lose_no_neighbour(n_axes, offset):
+    random = np.random.default_rng(n_axes)
+    grid = random.integers(-40, 40, (1800, n_axes)) @ random.normal(size=(n_axes, 32))
+    queries, candidates = np.split((grid + offset).astype(np.float32), [1100])
+    expected = [(q, c, score) for q, _, c, score in brute_force(queries, candidates, 4)]
+    assert search_with_sketches(queries, candidates, 4)[0] == expected
+
+
 @pytest.mark.parametrize(
     ("noise", "scale", "offset"),
     [(0, 1, 0), (0.2, 1, 0), (9, 1, 0), (0.4, 1e-25, 0), (0.4, 1e9, 1e2), (0.4, 1e30, 0)],
