@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from citerate.functions.distances import closest_pairs
 from citerate.functions.vectors import is_sound, to_matrix
 from citerate.operators.retrieval import cells as cell_training
+from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.approximate import choose_probe_count
 from citerate.operators.retrieval.cells import group_into_cells, train_cells
 from citerate.operators.retrieval.neighbours import NeighbourJoin
@@ -145,6 +146,19 @@ def test_more_cells_are_probed_where_vectors_do_not_cluster(spark):
     assert counts[0] <= 4 < 10 <= counts[1]
 
 
+@pytest.mark.parametrize(("n_cells", "size", "n_tasks"), [(4, 10, 1), (40, 10, 1), (4, 50, 2)])
+def test_shuffled_hits_follow_the_probed_cells_not_the_index(
+    spark, monkeypatch, n_cells, size, n_tasks
+):
+    monkeypatch.setattr(neighbours, "_CANDIDATES_PER_TASK", 50)
+    rows = [(c, c % n_cells, [float(c)]) for c in range(n_cells * size)]
+    candidates = frame(spark, "c int, _group int, embedding array<float>", rows)
+    query = frame(spark, "q int, _group array<int>, embedding array<float>", [(0, [0, 1], [0.0])])
+    emitted = rows_of(NeighbourJoin(3, ["q"], ["c"])._by_side_table(query)(candidates), "c")
+    assert len(emitted) == 3 * n_tasks
+    assert emitted[:3] == [(0,), (1,), (n_cells,)]
+
+
 def test_recall_report_agrees_with_brute_force(spark, data_dir, space, cells, passages):
     queries = matrix_of(space.table("query_vectors").where(is_sound(F.col("embedding"), 384)))
     centroids, scores = to_matrix(cells["centroid"]), squared_distances(queries, passages)
