@@ -114,4 +114,6 @@ def _cell_retriever(space: Workspace, strict: bool = False) -> Retriever:
     exact = space.retriever(top_k=_VECTOR_NEIGHBOURS)
     vectors = exact.passages.select(*PASSAGE_ORDER, "text", "encoder", "embedding")
     cells, in_cells = group_into_cells(vectors, strict=strict)
-    return replace(exact, index=store(in_cells, "cells"), cells=cells)
+    # Unsorted, every block that a search reads would hold a few rows of each cell.
+    by_cell = store(in_cells.sortWithinPartitions("cell_id"), "cells")
+    return replace(exact, index=by_cell, cells=cells)

@@ -173,6 +173,12 @@ def test_recall_report_agrees_with_brute_force(spark, data_dir, space, cells, pa
         assert row.compared_share == pytest.approx(seen.mean())
 
 
+def test_a_temporary_index_keeps_the_rows_of_a_cell_together(spark, space):
+    files = search._cell_retriever(space).index.inputFiles()
+    cell_ids = [spark.read.parquet(file).toArrow()["cell_id"].to_pylist() for file in files]
+    assert any(cell_ids) and cell_ids == list(map(sorted, cell_ids))
+
+
 def test_stored_index_refuses_another_encoder_or_width(spark, space, tmp_path):
     build_approximate_index(spark, space.settings(), str(tmp_path), n_cells=4)
     settings = space.settings(index_location=str(tmp_path), approximate=True)
