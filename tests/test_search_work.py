@@ -1,6 +1,10 @@
 """How much a search task is given, reads, compares and holds."""
 
+import tracemalloc
 
+import numpy as np
+
+from citerate.functions import distances
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from tests.support.building import frame
 from tests.support.comparing import rows_of
@@ -11,3 +15,19 @@ def test_a_task_meets_about_a_quarter_million_candidates_at_most(spark):
     query = frame(spark, "q int, _group array<int>, embedding array<float>", [(0, [1], [0.0])])
     emitted = NeighbourJoin(1, ["q"], ["c"])._by_side_table(query)(candidates)
     assert rows_of(emitted, "c") == [(0,), (150_000,)]
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_repeated_vectors_are_found_without_a_copy_of_the_block():
+    vectors = np.random.default_rng(6).random((8000, 128), np.float32)
+    vectors[::1000] = 0.5
+    kept, peak = with_peak_bytes(lambda: distances.first_copies(vectors, np.arange(8000), 2))
+    assert np.setdiff1d(np.arange(8000), kept).tolist() == list(range(2000, 8000, 1000))
+    assert peak < vectors.nbytes / 3
