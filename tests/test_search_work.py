@@ -25,6 +25,16 @@ def with_peak_bytes(action):
         tracemalloc.stop()
 
 
+def test_estimates_beyond_the_limit_are_not_held():
+    vectors = np.random.default_rng(4).random((8200, 8), np.float32)
+    limits = np.zeros(len(vectors))
+    pairs, peak = with_peak_bytes(
+        lambda: distances.closest_pairs(vectors, vectors[::41], 1, limits=limits)
+    )
+    assert list(zip(*pairs)) == [(41 * c, c, 0) for c in range(200)]
+    assert peak < 8200 * 200 * 4 / 3
+
+
 def test_repeated_vectors_are_found_without_a_copy_of_the_block():
     vectors = np.random.default_rng(6).random((8000, 128), np.float32)
     vectors[::1000] = 0.5
