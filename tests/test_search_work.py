@@ -3,8 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from citerate.functions import distances
+from citerate.functions.vectors import from_matrix
+from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from tests.support.building import frame
 from tests.support.comparing import rows_of
@@ -17,6 +21,28 @@ def test_a_task_meets_about_a_quarter_million_candidates_at_most(spark):
     assert rows_of(emitted, "c") == [(0,), (150_000,)]
 
 
+def test_queries_that_probe_the_same_cells_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_task_count", lambda queries: 4)
+    asking = [(q, [q % 8 + 8, q % 8] if q < 80 else [20], [0.0]) for q in range(160)]
+    stored = [(cell, cell, [float(cell)]) for cell in range(21)]
+    search = NeighbourJoin(1, ["q"], ["c"])._by_side_table(
+        frame(spark, "q int, _group array<int>, embedding array<float>", asking)
+    )
+    emitted = search(frame(spark, "c int, _group int, embedding array<float>", stored))
+    met = rows_of(emitted.select(F.spark_partition_id().alias("task"), "c"))
+    assert len(set(met)) <= 9 + 3
+    assert np.bincount([task for task, _ in met]).max() <= 45
+
+
+def test_a_task_skips_the_stored_cells_that_it_does_not_probe(spark):
+    vectors, ids = np.random.default_rng(3).random((12000, 256), np.float32), np.arange(12000)
+    rows = pa.table({"c": ids, "embedding": from_matrix(vectors), "_group": ids // 300})
+    [stored] = neighbours._StoredCandidates.write(spark.createDataFrame(rows).coalesce(1), 2)
+    read = pa.Table.from_batches(stored.batches([39, 7]))["c"].to_numpy()
+    assert np.isin(ids[np.isin(ids // 300, [7, 39])], read).all()
+    assert len(read) < len(ids) / 3
+
+
 def with_peak_bytes(action):
     tracemalloc.start()
     try:
