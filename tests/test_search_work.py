@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from citerate.functions import distances
@@ -43,6 +44,18 @@ def test_a_task_skips_the_stored_cells_that_it_does_not_probe(spark):
     assert len(read) < len(ids) / 3
 
 
+@pytest.mark.parametrize(("most_queries", "n_tasks"), [(10, 16), (30, 8), (40, 8)])
+def test_small_shares_of_queries_read_a_stretch_together(spark, monkeypatch, most_queries, n_tasks):
+    monkeypatch.setattr(neighbours, "_task_count", lambda queries: 4)
+    monkeypatch.setattr(neighbours, "_CANDIDATES_PER_TASK", 25)
+    monkeypatch.setattr(neighbours, "_STREAMED_QUERIES", most_queries)
+    rows = spark.range(100).selectExpr("id c", "array(float(id)) embedding", "1 _group")
+    queries = rows.where("c < 40").selectExpr("c q", "embedding", "array(1) _group")
+    emitted = NeighbourJoin(1, ["q"], ["c"])._by_side_table(queries)(rows)
+    assert emitted.rdd.getNumPartitions() == n_tasks
+    assert rows_of(emitted.where("score = 0"), "q", "c") == [(q, q) for q in range(40)]
+
+
 def with_peak_bytes(action):
     tracemalloc.start()
     try:
