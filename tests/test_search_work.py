@@ -56,6 +56,13 @@ def test_small_shares_of_queries_read_a_stretch_together(spark, monkeypatch, mos
     assert rows_of(emitted.where("score = 0"), "q", "c") == [(q, q) for q in range(40)]
 
 
+def test_stored_candidates_are_quick_to_decode(spark):
+    rows = spark.range(8).selectExpr("id c", "array(float(id)) embedding", "1 _group").coalesce(1)
+    [stored] = neighbours._StoredCandidates.write(rows, 1)
+    [codec] = (file.metadata.row_group(0).column(1).compression for file in stored.table._files())
+    assert codec.startswith("LZ4")
+
+
 def with_peak_bytes(action):
     tracemalloc.start()
     try:
