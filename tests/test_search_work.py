@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citerate.functions import distances
-from citerate.functions.vectors import from_matrix
+from citerate.functions.vectors import from_matrix, to_sorted_matrix
 from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from tests.support.building import frame
@@ -81,6 +81,16 @@ def test_estimates_beyond_the_limit_are_not_held():
     assert peak < 8200 * 200 * 4 / 3
 
 
+def test_a_block_is_sorted_in_one_copy():
+    random = np.random.default_rng(5)
+    vectors, order = random.random((3000, 128), np.float32), random.permutation(3000)
+    lists = from_matrix(vectors)
+    chunks = pa.chunked_array([lists[:0], lists[:1], lists[1:1200], lists[1200:]])
+    matrix, peak = with_peak_bytes(lambda: to_sorted_matrix(chunks, order))
+    assert matrix.dtype == np.float32 and np.array_equal(matrix, vectors[order])
+    assert peak < 1.1 * vectors.nbytes
+
+
 def test_repeated_vectors_are_found_without_a_copy_of_the_block():
     vectors = np.random.default_rng(6).random((8000, 128), np.float32)
     vectors[::1000] = 0.5
