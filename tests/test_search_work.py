@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from citerate.functions import distances
+from citerate.functions.sketches import SketchFilter
 from citerate.functions.vectors import from_matrix, to_sorted_matrix
 from citerate.operators.retrieval import neighbours
 from citerate.operators.retrieval.neighbours import NeighbourJoin
 from tests.support.building import frame
 from tests.support.comparing import rows_of
+from tests.test_neighbours import brute_force, search_with_sketches, vectors_on_topics
 
 
 def test_a_task_meets_about_a_quarter_million_candidates_at_most(spark):
@@ -22,6 +24,34 @@ def test_a_task_meets_about_a_quarter_million_candidates_at_most(spark):
     assert rows_of(emitted, "c") == [(0,), (150_000,)]
 
 
+def test_candidates_are_met_in_few_large_rings_despite_strays():
+    queries, candidates = np.split(vectors_on_topics(13100, 0.6).astype(np.float32), [1100])
+    candidates[::20] = (candidates[::20] + candidates[1::20]) / 2
+    limits = distances.closest_pairs(queries, candidates, 1).score
+    whole = [(np.arange(len(queries)), np.arange(len(candidates)))]
+    blocks = list(SketchFilter(queries).narrow(candidates, whole, limits))
+    assert len(blocks) < len(candidates) / 120
+    assert sum(len(left) * len(right) for left, right in blocks) < 0.11 * 1100 * len(candidates)
+    assert np.array_equal(distances.closest_pairs(queries, candidates, 1, blocks).score, limits)
+
+
+def test_long_sketches_settle_close_calls():
+    queries, candidates = np.split(vectors_on_topics(9000, 1.0).astype(np.float32), [1100])
+    found, share = search_with_sketches(queries, candidates, 5)
+    assert found == list(zip(*distances.closest_pairs(queries, candidates, 5)))
+    assert share < 0.33
+
+
+@pytest.mark.parametrize("offset", [0, 30])
+def test_long_sketches_without_any_room_lose_no_neighbour(offset):
+    random = np.random.default_rng(2)
+    axes = np.linalg.qr(random.normal(size=(48, 12)))[0].T
+    grid = random.integers(2, size=(1800, 12)) * [40, 40, *[1] * 10] @ axes
+    queries, candidates = np.split((grid + offset).astype(np.float32), [1100])
+    expected = [(q, c, score) for q, _, c, score in brute_force(queries, candidates, 5)]
+    assert search_with_sketches(queries, candidates, 5)[0] == expected
+
+
 def test_queries_that_probe_the_same_cells_share_a_task(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_task_count", lambda queries: 4)
     asking = [(q, [q % 8 + 8, q % 8] if q < 80 else [20], [0.0]) for q in range(160)]
