@@ -86,6 +86,18 @@ def test_small_shares_of_queries_read_a_stretch_together(spark, monkeypatch, mos
     assert rows_of(emitted.where("score = 0"), "q", "c") == [(q, q) for q in range(40)]
 
 
+@pytest.mark.parametrize("n_candidates", [50, 200])
+def test_a_task_compares_a_bounded_number_of_pairs(spark, monkeypatch, n_candidates):
+    monkeypatch.setattr(neighbours, "_task_count", lambda queries: 4)
+    monkeypatch.setattr(neighbours, "_PAIRS_PER_TASK", 500, raising=False)
+    rows = spark.range(n_candidates).selectExpr("id c", "array(float(id)) embedding", "1 _group")
+    queries = rows.where("c < 40").selectExpr("c q", "embedding", "array(1) _group")
+    every_pair = NeighbourJoin(n_candidates, ["q"], ["c"])._by_side_table(queries)(rows)
+    emitted = rows_of(every_pair.select("q", "c", F.spark_partition_id().alias("task")))
+    assert [(q, c) for q, c, _ in emitted] == list(np.ndindex(40, n_candidates))
+    assert np.bincount([task for *_, task in emitted]).max() <= 500
+
+
 def test_stored_candidates_are_quick_to_decode(spark):
     rows = spark.range(8).selectExpr("id c", "array(float(id)) embedding", "1 _group").coalesce(1)
     [stored] = neighbours._StoredCandidates.write(rows, 1)
