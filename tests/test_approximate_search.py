@@ -75,6 +75,16 @@ def test_an_empty_cell_is_started_again(spark, monkeypatch):
     assert len(train_cells(vectors).sizes.nonzero()[0]) == 3
 
 
+def test_shuffled_sums_do_not_grow_with_the_partitions(spark, monkeypatch):
+    read, sum_cells = [], cell_training._sum_cells
+    monkeypatch.setattr(cell_training, "_sum_cells", lambda *a: read.append(a[0]) or sum_cells(*a))
+    n_cores = spark.sparkContext.defaultParallelism
+    vectors = spark.range(0, 600, 1, 3 * n_cores).selectExpr("array(float(id % 3)) embedding")
+    trained = train_cells(vectors)
+    assert sorted(zip(trained.centroids[:, 0], trained.sizes)) == [(0, 200), (1, 200), (2, 200)]
+    assert {rows.rdd.getNumPartitions() for rows in read} == {n_cores}
+
+
 def test_regions_find_nearly_every_nearest_centroid_from_few_distances():
     random = np.random.default_rng(0)
     centroids = random.normal(size=(50, 32)).repeat(50, axis=0) + random.normal(0, 0.5, (2500, 32))
