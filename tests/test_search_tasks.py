@@ -9,11 +9,12 @@ import pytest
 
 from citerate.functions.vectors import from_matrix
 from citerate.operators.retrieval import neighbours
-from citerate.queries import search
+from citerate.queries import answers, search
 from tests.support.comparing import rows_of
 
 N_QUERIES, N_PASSAGES, MOST_PAIRS = len(ascii_lowercase), 60, 520
 QUERIES = [
+    answers.qa_prompt,
     search.knn_join,
 ]
 
