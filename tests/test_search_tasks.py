@@ -15,6 +15,7 @@ from tests.support.comparing import rows_of
 N_QUERIES, N_PASSAGES, MOST_PAIRS = len(ascii_lowercase), 60, 520
 QUERIES = [
     answers.qa_prompt,
+    answers.answer_questions,
     search.knn_join,
 ]
 
