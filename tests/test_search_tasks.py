@@ -16,6 +16,7 @@ N_QUERIES, N_PASSAGES, MOST_PAIRS = len(ascii_lowercase), 60, 520
 QUERIES = [
     answers.qa_prompt,
     answers.answer_questions,
+    answers.source_citations,
     search.knn_join,
 ]
 
